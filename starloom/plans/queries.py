@@ -14,14 +14,13 @@ from starloom.plans import dimensions, fact, landing, recovery, staging
 from starloom.plans.calendar import date_dimension
 from starloom.plans.cleaning import clean_products
 from starloom.plans.daily_run import DailyRun, run_warehouse
-from starloom.plans.warehouse import STORED_STATE, Warehouse
+from starloom.plans.warehouse import Warehouse
 from starloom.reports import monthly
 from starloom.reports.star import Star, described_fact
 from starloom.scratch import scratch_folder
 from starloom.session import run_together
 from starloom.sources import feeds, seller_files
-from starloom.sources.dataset import scan_table
-from starloom.sources.queries import deliver_feed, deliver_seller_files
+from starloom.sources.dataset import STORED_STATE, deliver_feed, deliver_seller_files, scan_table
 
 DEFAULT_RUN_TIME = datetime(2025, 7, 1, 4)
 # A backfill of the fact pauses at the start of these years before it takes the rest.

@@ -10,7 +10,7 @@ from starloom.operators.history import with_current_flag
 from starloom.plans.calendar import with_period_columns
 from starloom.schemas import PRODUCT_KEY, REVIEW_KEY
 from starloom.scratch import scratch_folder
-from starloom.sources.dataset import table_path
+from starloom.sources.dataset import STORED_STATE, locate
 from starloom.sources.tables import Table
 
 CORE_TABLES = (
@@ -35,13 +35,6 @@ SQL_ALIASES = {
     "dim_reviewer_scd2": "dim_reviewer",
     "fact_review": "fact",
 }
-# The tables of a data folder that hold stored state, and the warehouse table each becomes.
-STORED_STATE = {
-    "landed_reviews": "landed_reviews",
-    "landed_products": "landed_products",
-    "product_versions": "dim_product",
-    "reviewer_versions": "dim_reviewer",
-}
 
 
 class Warehouse:
@@ -64,7 +57,7 @@ class Warehouse:
         """A warehouse that lasts as long as the application, holding copies of stored state."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
         for name in copies:
-            warehouse.core_tables()[STORED_STATE[name]].start_from(table_path(data_dir, name))
+            warehouse.core_tables()[STORED_STATE[name]].start_from(*locate(spark, data_dir, name))
         return warehouse
 
     def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:

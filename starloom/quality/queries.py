@@ -18,7 +18,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.quality import checks, deliveries, stored
 from starloom.quality.suite import WAREHOUSE_CHECKS
 from starloom.session import run_together
-from starloom.sources.dataset import scan_table, scan_tables, table_path
+from starloom.sources.dataset import locate, scan_table, scan_tables
 
 
 def quality_report(
@@ -88,8 +88,10 @@ def quarantine_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dimension_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product versions that lack a title or brand or have a negative price."""
-    with_stored_types = spark.read.parquet(table_path(data_dir, "product_versions"))
-    return stored.unsound_product_versions(with_stored_types)
+    paths = locate(spark, data_dir, "product_versions")
+    # The types in the files are being checked, so the declared ones are not imposed on them.
+    rows = spark.read.parquet(*paths) if paths else scan_table(spark, data_dir, "product_versions")
+    return stored.unsound_product_versions(rows)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,15 @@
-"""A data folder: recorded deliveries and stored state, one Parquet table for each name below."""
+"""A data folder: recorded deliveries and stored state, one Parquet table for each name below.
+
+A warehouse location can stand in for a data folder. Its landing tables and histories are then read
+in their last complete state, so every job on stored state also runs on a live warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.scratch import scratch_folder
+from starloom.sources import feeds, seller_files
+from starloom.sources.tables import Table, scan_parquet
 
 TABLES = {
     "review_feed": schemas.REVIEW_FEED,
@@ -15,18 +22,46 @@ TABLES = {
     "reviewer_versions": schemas.REVIEWER_VERSIONS,
     "sentiment_lexicon": schemas.LEXICON,
 }
+# The tables that hold stored state, and their names inside a warehouse.
+STORED_STATE = {
+    "landed_reviews": "landed_reviews",
+    "landed_products": "landed_products",
+    "product_versions": "dim_product",
+    "reviewer_versions": "dim_reviewer",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies, as a single file or a folder of files."""
+    """Where a table lies in a data folder, as a single file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet paths that make up a table of a data folder or of a warehouse."""
+    if name in STORED_STATE:
+        version = Table(spark, f"{data_dir}/{STORED_STATE[name]}").version()
+        if version.number:
+            return version.paths
+    return [table_path(data_dir, name)]
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared types."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return scan_parquet(spark, TABLES[name], locate(spark, data_dir, name))
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [scan_table(spark, data_dir, name) for name in names]
+
+
+def deliver_feed(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Write a recorded feed back out as the CSV files it arrived in; return their folder."""
+    return feeds.write_feed(scan_table(spark, data_dir, name), scratch_folder(spark, name))
+
+
+def deliver_seller_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write recorded seller files back out as files, and read them from there."""
+    recorded = scan_table(spark, data_dir, name)
+    folder = seller_files.write_files(recorded, scratch_folder(spark, name))
+    return seller_files.scan_files(spark, folder)

@@ -4,22 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.operators.joins import lookup_join
-from starloom.scratch import scratch_folder
-from starloom.sources import feeds, seller_files
+from starloom.sources import seller_files
 from starloom.sources.database import Database, DatabaseTable
-from starloom.sources.dataset import scan_table
-
-
-def deliver_feed(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Write a recorded feed back out as the CSV files it arrived in; return their folder."""
-    return feeds.write_feed(scan_table(spark, data_dir, name), scratch_folder(spark, name))
-
-
-def deliver_seller_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Write recorded seller files back out as files, and read them from there."""
-    recorded = scan_table(spark, data_dir, name)
-    folder = seller_files.write_files(recorded, scratch_folder(spark, name))
-    return seller_files.scan_files(spark, folder)
+from starloom.sources.dataset import deliver_seller_files, scan_table
 
 
 def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.cells import present
+from starloom.functions.dates import unknown_instant
 from starloom.operators.sizing import on_all_cores
 
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -20,16 +21,33 @@ _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 def write_files(files: DataFrame, folder: str) -> str:
     """Write each body as a file under `delivered_at=.../file_id=...`, and return the folder."""
-    rows = on_all_cores(files.select("body", "delivered_at", "file_id"))
+    delivery = F.translate(F.col("delivered_at").cast("string"), " :", "T_")
+    rows = on_all_cores(files.select("body", delivery.alias("delivered_at"), "file_id"))
     rows.write.partitionBy("delivered_at", "file_id").text(folder)
     return folder
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder laid out as by `write_files`, one row per file. A byte order mark is cut."""
-    files = spark.read.schema(schemas.SELLER_FILES).text(folder, wholetext=True)
-    body = F.ltrim("body", F.lit("\N{BYTE ORDER MARK}"))
-    return files.select("file_id", "delivered_at", body.alias("body"))
+    """Read every file below a folder as one row, without a byte order mark.
+
+    Id and delivery time come from a path like `delivered_at=2025-06-26T04_00_00/file_id=7/`. A
+    file elsewhere gets a hash of its path and the time at which it was last modified.
+    """
+
+    def from_path(name: str) -> Column:
+        return F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1)
+
+    modified = F.unix_micros("_metadata.file_modification_time")
+    file_id = F.coalesce(from_path("file_id").try_cast("long"), F.xxhash64("_metadata.file_path"))
+    delivered_at = F.coalesce(
+        F.translate(from_path("delivered_at"), "_", ":").try_cast("timestamp_ntz"),
+        F.timestamp_add("MICROSECOND", modified, unknown_instant()),
+    )
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        file_id.alias("file_id"),
+        delivered_at.alias("delivered_at"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+    )
 
 
 def header(body: Column) -> Column:

@@ -1,10 +1,9 @@
 """Parquet tables whose changes take effect wholly or not at all.
 
 Plain Parquet cannot be overwritten while it is read, and an interrupted append leaves part of its
-rows behind. So each write goes to a new folder under `data/`, and counts only once a small file
-under `versions/` lists it. Nothing is ever overwritten or removed: readers keep the state they
-started with, and a failed write leaves only files that no version names. A table has one writer
-at a time.
+rows behind. So each write goes to a new folder, and counts only once a small file under
+`versions/` lists it. Nothing is ever overwritten or removed: readers keep the state they started
+with, and a failed write leaves only files that no version names. A table has one writer at a time.
 """
 
 import json
@@ -17,7 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from starloom.filesystem import FileSystem
 from starloom.operators.keyed import SchemaDriftError, absent_from, schema_drift, upsert_by_key
@@ -25,6 +24,13 @@ from starloom.operators.sizing import is_small
 from starloom.scratch import materialize
 
 
+def scan_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows at `paths`. Without paths it is a relation that the optimizer knows to be empty."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 class Batch(NamedTuple):
     """One of a writer's increasing batch numbers. A table applies each at most once."""
 
@@ -61,6 +67,9 @@ class Table:
         self.location = location
         self.schema = schema
         self.key = list(key)
+        # Appends are kept apart from rewrites, so that a stream can follow just the new rows.
+        self.appends = f"{location}/appends"
+        self.rewrites = f"{location}/rewrites"
 
     def version(self) -> Version:
         """The last complete state; number 0 if the table was never written."""
@@ -76,15 +85,16 @@ class Table:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.location}")
-        return self._scan(version.schema, version.paths)
+        return scan_parquet(self.spark, version.schema, version.paths)
 
     def ensure(self) -> None:
         """Create the table, empty and with its declared types, if it is missing."""
+        self._files.make_folder(self.appends)
         version = self.version()
         if not version.number:
             self._publish(version)
 
-    def start_from(self, path: str) -> None:
+    def start_from(self, *paths: str) -> None:
         """Create the table as a copy of unpartitioned Parquet data.
 
         Tables never change a file, so the copy shares the files and takes no time at any size.
@@ -92,20 +102,21 @@ class Table:
         version = self.version()
         if version.number:
             raise FileExistsError(f"There is a table at {self.location} already")
-        self._publish(version._replace(paths=[self._files.qualify(path)]))
+        self._publish(version._replace(paths=[self._files.qualify(path) for path in paths]))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content."""
         version = _fitted(self.version()._replace(schema=self.schema), rows)
         if not version.includes(batch):
-            self._publish(version._replace(paths=self._write(rows, version.schema)), batch)
+            paths = self._write(rows, version.schema, self.rewrites)
+            self._publish(version._replace(paths=paths), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, without reading or rewriting stored ones."""
         version = _fitted(self.version(), rows)
         if version.includes(batch):
             return
-        added = self._write(rows, version.schema)
+        added = self._write(rows, version.schema, self.appends)
         if added or batch or not version.number:
             self._publish(version._replace(paths=version.paths + added), batch)
 
@@ -136,32 +147,31 @@ class Table:
         if version.includes(batch):
             return
         schema = version.schema or changes.schema
-        affected, kept = self._scan(schema, version.paths), []
+        affected, kept = scan_parquet(self.spark, schema, version.paths), []
         if version.paths and not is_small(affected):
             changes = materialize(changes)
             touched, kept = self._split_files(affected, changes)
-            affected = self._scan(schema, touched)
+            affected = scan_parquet(self.spark, schema, touched)
             kept = kept if touched else version.paths
         merged = combine(affected, changes)
         version = _fitted(version, merged)
-        self._publish(version._replace(paths=kept + self._write(merged, version.schema)), batch)
+        paths = kept + self._write(merged, version.schema, self.rewrites)
+        self._publish(version._replace(paths=paths), batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the last state no longer needs, for a retention policy to act on."""
-        data = self._files.qualify(f"{self.location}/data")
         used = {part for path in self.version().paths for part in path.split("/")}
-        return [f"{data}/{name}" for name in self._files.names(data) if name not in used]
+        return [
+            f"{parent}/{name}"
+            for parent in (self.appends, self.rewrites)
+            for name in self._files.names(parent)
+            if name not in used
+        ]
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.location)
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
-
     def _split_files(self, stored: DataFrame, changes: DataFrame) -> tuple[list[str], list[str]]:
         """The files of `stored` that hold a changed key, and the others."""
         located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
@@ -172,9 +182,9 @@ class Table:
             (touched if posixpath.basename(uri) in names else untouched).append(unquote(uri))
         return touched, untouched
 
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+    def _write(self, rows: DataFrame, schema: StructType, parent: str) -> list[str]:
         """Write a new data folder, and return it unless it holds no rows."""
-        folder = self._files.qualify(f"{self.location}/data/{uuid.uuid4().hex}")
+        folder = self._files.qualify(f"{parent}/{uuid.uuid4().hex}")
         written = Observation()
         counted = rows.select(*schema.names).observe(written, F.count("*").alias("rows"))
         counted.write.parquet(folder)
