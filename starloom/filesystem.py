@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,13 +34,21 @@ class FileSystem:
         """Create `folder` and its parents."""
         self._hadoop.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str) -> str:
+    def make_folder_until_exit(self, parent: str) -> str:
         """Create a new folder below `parent` that is removed when the application ends."""
-        folder = f"{parent}/starloom-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._make_unique_folder(parent)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder below `parent` that is removed when the block ends."""
+        folder = self._make_unique_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Move `source` to `target`, which must not exist yet."""
         if self.exists(target):
@@ -63,3 +73,8 @@ class FileSystem:
         finally:
             stream.close()
         self.rename(draft, path)
+
+    def _make_unique_folder(self, parent: str) -> str:
+        folder = f"{parent}/starloom-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder

@@ -21,7 +21,7 @@ def versions_at_review_time(
     ):
         versions = history.withColumnRenamed("scd_id", f"{side}_scd_id")
         joined = temporal.point_in_time_join(
-            joined, versions, f"{side}_id", "review_timestamp", columns
+            joined, versions, f"{side}_id", "review_timestamp", columns, keys_as_in=reviews
         )
     return joined.select(
         *REVIEW_KEY, "product_scd_id", "category", "brand", "reviewer_scd_id", "reviewer_name"
@@ -34,9 +34,11 @@ def inclusive_join_fanout(
     """The reviews that left joins with inclusive validity bounds would multiply, and by how much."""
     counted = reviews.select(*REVIEW_KEY, "review_timestamp")
     for side, history in (("product", product_history), ("reviewer", reviewer_history)):
-        counted = temporal.count_inclusive_matches(
-            counted, history, f"{side}_id", "review_timestamp", f"{side}_matches"
-        )
+        key, matches = f"{side}_id", f"{side}_matches"
+        stretches = temporal.inclusive_match_counts(history, key, matches)
+        counted = temporal.join_timeline(
+            counted, stretches, key, "review_timestamp", keys_as_in=reviews
+        ).fillna({matches: 0})
     fact_rows = F.greatest("product_matches", F.lit(1)) * F.greatest("reviewer_matches", F.lit(1))
     return (
         counted.drop("review_timestamp")

@@ -37,7 +37,7 @@ class RatingModel:
         """Add `predicted_rating`, from 1 to 5. Unseen reviewers and products have no offset."""
         product_offsets = self.products.select("product_id", "product_offset")
         known = lookup_join(rows, product_offsets, ["product_id"])
-        known = lookup_join(known, self.reviewers, ["reviewer_id"])
+        known = lookup_join(known, self.reviewers, ["reviewer_id"], keys_as_in=rows)
         offsets = ["product_offset", "reviewer_offset"]
         estimate = F.round(self.mean + F.col("product_offset") + F.col("reviewer_offset"), 6)
         on_scale = F.greatest(F.lit(1.0), F.least(F.lit(5.0), estimate))

@@ -101,7 +101,7 @@ def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_segments(segments.habits(scan_table(spark, data_dir, "landed_reviews")))
 
 
-def review_topics(spark: SparkSession, data_dir: str, count: int = 16) -> DataFrame:
+def review_topics(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The themes of the review bodies, with each theme's share and rating in each category."""
     feed, products = scan_tables(spark, data_dir, "review_feed", "landed_products")
     return topics.themes_by_category(feed, product_attributes(products), count)

@@ -1,113 +1,124 @@
-"""Themes of review bodies, found by clustering their sentences.
+"""Themes of review bodies, found from the words that keep sharing a sentence.
 
-A review touches several themes, such as fit and delivery, but a sentence usually has one. So the
-sentences are clustered by the words they use (spherical k-means), and a review mentions the themes
-of its sentences. Each theme is named by the heaviest words of its centre.
+A review touches several themes, such as fit and delivery, but a sentence usually has one. One pass
+counts the commonest words and a second how often they meet in a sentence. That table has a fixed
+size, and its non-negative factors are the themes. Unlike LDA this takes two passes instead of
+dozens, and the same reviews always give the same themes.
 """
 
-from dataclasses import dataclass
+import json
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cells import present, round_rating
 from starloom.functions.measures import mean_rating, on_star_scale, sums, tenths
 from starloom.functions.text import has_text
 from starloom.operators.keyed import first_per_key
-from starloom.operators.sizing import on_all_cores
 from starloom.plans.cleaning import has_review_ids, review_key
 from starloom.schemas import FEED_ORDER, REVIEW_KEY
-from starloom.scratch import materialize
-
-SENTENCE_END = r"[.!?。]+\s*"
-CONTENT_WORD = r"\p{L}[\p{L}']{2,}"
-WORDS_PER_NAME = 5
-
-
-@dataclass(frozen=True)
-class Themes:
-    """A fitted clustering of sentences. Theme n, counted from 1, is named `names[n - 1]`."""
-
-    vocabulary: list[str]
-    names: list[str]
-    model: PipelineModel | None
-
-    @classmethod
-    def discover(
-        cls, sentences: DataFrame, count: int = 16, vocabulary_size: int = 2000, seed: int = 0
-    ) -> "Themes":
-        """Fit to rows of `terms`. Sentences with the same terms are one weighted point."""
-        points = materialize(sentences.groupBy("terms").agg(F.count("*").alias("weight")))
-        commonest = (
-            points.select(F.explode("terms").alias("term"), "weight")
-            .groupBy("term")
-            .agg(*sums("weight"))
-            .orderBy(F.desc("weight"), "term")
-        )
-        vocabulary = [row["term"] for row in commonest.take(vocabulary_size)]
-        if not vocabulary:
-            return cls([], [], None)
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features"),
-            KMeans(k=count, weightCol="weight", distanceMeasure="cosine", seed=seed, tol=1e-3),
-        ]
-        model = Pipeline(stages=stages).fit(_with_known_term(points, vocabulary))
-        heaviest = [(-centre).argsort(kind="stable") for centre in model.stages[-1].clusterCenters()]
-        names = [", ".join(vocabulary[i] for i in order[:WORDS_PER_NAME]) for order in heaviest]
-        return cls(vocabulary, names, model)
-
-    def assign(self, sentences: DataFrame) -> DataFrame:
-        """Add `topic_no` to the sentences that have a word of the vocabulary."""
-        known = _with_known_term(sentences, self.vocabulary)
-        if self.model is None:
-            return known.withColumn("topic_no", F.lit(None).cast("int"))
-        themed = self.model.transform(known)
-        return themed.select(*known.columns, (F.col("prediction") + 1).alias("topic_no"))
-
-
-def sentence_terms(rows: DataFrame, column: str) -> DataFrame:
-    """One row per sentence of a text column, which is replaced by the sentence's `terms`."""
-    split = rows.withColumn(column, F.explode(F.split(F.lower(column), SENTENCE_END)))
-    tokens = F.array_distinct(F.regexp_extract_all(column, F.lit(CONTENT_WORD), 0))
-    remover = StopWordsRemover(inputCol=column, outputCol="terms", caseSensitive=True)
-    return remover.transform(split.withColumn(column, F.sort_array(tokens))).drop(column)
-
-
-def themes_by_category(feed: DataFrame, products: DataFrame, count: int = 16) -> DataFrame:
-    """For each category and theme, the reviews that mention it and how they rate.
-
-    `review_share` is the part of the category's reviews with a body that mention the theme; shares
-    add up to more than 1. `rating_gap` is the theme's mean rating less the category's.
+from starloom.scratch import materialize, materialize_measured
+
+SENTENCE_END = r"[.!?。]+"
+# Three letters or more, and not the name of an HTML entity.
+CONTENT_WORD = r"(?<![&\p{L}])\p{L}[\p{L}']{2,}"
+VOCABULARY_SIZE = 1000
+MIN_SENTENCE_SHARE = 0.001
+MAX_THEME_WORDS = 5
+# A word belongs to a theme if it has this much of the weight of the theme's heaviest word.
+MIN_WORD_WEIGHT = 0.25
+
+
+def themes_by_category(feed: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """For each category and each of up to `count` themes, the reviews that mention it.
+
+    `review_share` is their part of the category's reviews with a body; a review can mention
+    several themes. `rating_gap` is their mean rating less that of the category.
     """
-    reviews = materialize(_reviews_with_bodies(feed))
-    sentences = materialize(sentence_terms(on_all_cores(reviews), "body"))
-    themes = Themes.discover(sentences, count)
-    mentions = themes.assign(sentences).drop("terms").distinct()
+    reviews, measured = materialize_measured(
+        _reviews_as_sentences(feed), sentences=F.sum(F.size("sentences"))
+    )
+    sentences = reviews.select(F.explode("sentences").alias("terms"))
+    themes = discover_themes(sentences, measured["sentences"] or 0, count)
+    theme_words = F.from_json(F.lit(json.dumps(themes)), "array<array<string>>")
+
     # Every review also counts under a theme 0, which gives the totals of its category.
+    mentioned = F.array_prepend(mentioned_themes(F.col("sentences"), theme_words), 0)
     totals = (
-        mentions.unionByName(reviews.drop("body").withColumn("topic_no", F.lit(0)))
+        reviews.withColumn("topic_no", F.explode(mentioned))
         .groupBy("product_id", "topic_no")
         .agg(F.count("*").alias("review_count"), F.count("tenths").alias("rated"), *sums("tenths"))
         .join(products, "product_id")
         .groupBy("category", "topic_no")
-        .agg(*sums("review_count"), mean_rating(F.sum("tenths"), F.sum("rated")).alias("avg_rating"))
+        .agg(*sums("review_count", "rated", "tenths"))
+        .withColumn("avg_rating", mean_rating("tenths", "rated"))
     )
-    whole_category = Window.partitionBy("category").orderBy("topic_no")
+
+    def of_category(column: str) -> Column:
+        return F.first(column).over(Window.partitionBy("category").orderBy("topic_no"))
+
     return totals.select(
         "category",
         "topic_no",
-        F.get(F.lit(["", *themes.names]), F.col("topic_no")).alias("topic_words"),
+        F.array_join(F.get(theme_words, F.col("topic_no") - 1), ", ").alias("topic_words"),
         "review_count",
-        (F.col("review_count") / F.first("review_count").over(whole_category)).alias("review_share"),
+        (F.col("review_count") / of_category("review_count")).alias("review_share"),
         "avg_rating",
-        (F.col("avg_rating") - F.first("avg_rating").over(whole_category)).alias("rating_gap"),
+        (F.col("avg_rating") - of_category("avg_rating")).alias("rating_gap"),
     ).where(F.col("topic_no") > 0)
 
 
-def _reviews_with_bodies(feed: DataFrame) -> DataFrame:
+def discover_themes(sentences: DataFrame, total: int, count: int) -> list[list[str]]:
+    """The words of up to `count` themes, strongest first, in `total` rows of distinct `terms`."""
+    commonest = materialize(
+        sentences.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .count()
+        .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .where(F.col("count") >= MIN_SENTENCE_SHARE * total)
+        .orderBy(F.desc("count"), "term")
+        .limit(VOCABULARY_SIZE)
+    )
+    vocabulary = sorted(row["term"] for row in commonest.collect())
+    if not vocabulary:
+        return []
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "vector").transform(sentences)
+    company = dict(
+        vectors.select("vector", F.explode("terms").alias("term"))
+        .join(commonest, "term", "left_semi")
+        .groupBy("term")
+        .agg(Summarizer.sum(F.col("vector")))
+        .collect()
+    )
+    together = np.array([company[term].toArray() for term in vocabulary]).round()
+
+    themes = []
+    for weights in _factors(_association(together, total), count):
+        heaviest = np.argsort(-weights, kind="stable")[:MAX_THEME_WORDS]
+        chosen = heaviest[weights[heaviest] >= MIN_WORD_WEIGHT * weights.max()]
+        themes.append([vocabulary[index] for index in chosen])
+    return themes
+
+
+def mentioned_themes(sentences: Column, themes: Column) -> Column:
+    """The numbers, from 1, of the themes that have two of their words in one of the sentences."""
+
+    def number_if_mentioned(theme: Column, index: Column) -> Column:
+        in_sentence = F.exists(
+            sentences,
+            lambda terms: F.arrays_overlap(terms, theme)
+            & (F.size(F.array_intersect(terms, theme)) >= 2),
+        )
+        return F.when(in_sentence, index + 1)
+
+    return F.array_compact(F.transform(themes, number_if_mentioned))
+
+
+def _reviews_as_sentences(feed: DataFrame) -> DataFrame:
+    """The first copy of each review that has a body, with the distinct terms of each sentence."""
     rating = round_rating(F.col("overall"))
     copies = feed.where(has_review_ids()).select(
         *review_key(),
@@ -115,9 +126,34 @@ def _reviews_with_bodies(feed: DataFrame) -> DataFrame:
         present(F.col("reviewtext")).alias("body"),
         F.when(on_star_scale(rating), tenths(rating)).alias("tenths"),
     )
+    sentences = F.transform(
+        F.split(F.lower("body"), SENTENCE_END),
+        lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(CONTENT_WORD), 0)),
+    )
     first_copies = first_per_key(copies, REVIEW_KEY, FEED_ORDER).where(has_text(F.col("body")))
-    return first_copies.select("line_id", "product_id", "tenths", "body")
+    return first_copies.select("product_id", "tenths", sentences.alias("sentences"))
+
 
+def _association(together: np.ndarray, total: int) -> np.ndarray:
+    """How much more often two words meet than by chance, damped for words that are everywhere."""
+    alone = np.outer(together.diagonal(), together.diagonal())
+    excess = np.maximum(together - alone / total, 0) / alone**0.35
+    np.fill_diagonal(excess, 0)
+    np.fill_diagonal(excess, excess.max(axis=1))
+    return excess
 
-def _with_known_term(sentences: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return sentences.where(F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " ")))
+
+def _factors(association: np.ndarray, count: int, sweeps: int = 100) -> np.ndarray:
+    """Symmetric non-negative factors, one per row (Ding, He and Simon, 2005).
+
+    Each starts from the word with the most association still unexplained.
+    """
+    unexplained, starts = association, []
+    while len(starts) < count and unexplained.max() > 1e-6:
+        strongest = unexplained[np.argmax((unexplained**2).sum(axis=1))]
+        starts.append(strongest / np.sqrt(strongest.max()))
+        unexplained = np.maximum(unexplained - np.outer(starts[-1], starts[-1]), 0)
+    factors = np.reshape(starts, (len(starts), len(association))) + 1e-4
+    for _ in range(sweeps):
+        factors *= 0.5 + 0.5 * (factors @ association) / (factors @ factors.T @ factors + 1e-12)
+    return factors

@@ -1,70 +1,62 @@
 """Joining many rows to a lookup table when a few keys hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import estimated_bytes, is_small
+from starloom.operators.sizing import hot_keys, is_small
 from starloom.scratch import materialize
 
-# Past this many hot keys, each further key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-# Hot keys are found in a sample of about this size. It shapes the plan, never the result.
-PROBE_BYTES = 256 * 2**20
-MIN_PROBE_FRACTION = 0.001
+# A hot key is cut finer than a partition, because its pieces land on partitions at random.
+PIECES_PER_PARTITION = 4
 
 
 class KeyedRows:
     """Rows that look things up by the columns `on`, once or repeatedly.
 
     If either side is small the join is left to Spark, which broadcasts by its own size check.
-    Otherwise the rows of each hot key are dealt over as many tasks as they would fill, by a hash
-    of the columns `spread_by` (all by default), and only that key's lookup rows are copied. The
+    Otherwise the rows of each hot key are dealt out in pieces, by a hash of the columns
+    `spread_by` (all by default), and only that key's lookup rows are copied to each piece. The
     salt is a function of the row, so a retried task deals its rows in the same way.
+
+    Hot keys are looked for in `keys_as_in`, if given: a cheaper frame with the same keys.
     """
 
     def __init__(
-        self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        spread_by: Sequence[str] | None = None,
+        keys_as_in: DataFrame | None = None,
     ) -> None:
         self.rows = rows
         self.on = list(on)
         self.spread_by = list(spread_by or rows.columns)
-
-    @cached_property
-    def hot_keys(self) -> dict[int, int]:
-        """The number of shuffle partitions that each hot key would fill, by the key's hash."""
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fraction = PROBE_BYTES / max(estimated_bytes(self.rows), PROBE_BYTES)
-        largest = (
-            self.rows.select(F.hash(*self.on).alias("key"))
-            .sample(max(fraction, MIN_PROBE_FRACTION), seed=0)
-            .rollup("key")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS + 1)
-        )
-        counts = dict(largest)
-        total = counts.pop(None, 0)
-        filled = {key: -(-count * partitions // total) for key, count in counts.items()}
-        return {key: tasks for key, tasks in filled.items() if tasks > 1}
+        self._probed = rows if keys_as_in is None else keys_as_in
 
     def join(self, lookup: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """An inner, left, left semi or left anti join, with `where` as a further condition."""
-        if is_small(lookup) or is_small(self.rows):
+        if is_small(lookup) or is_small(self._probed):
             return _equi_join(self.rows, lookup, self.on, how, where)
         lookup = materialize(lookup)
-        if is_small(lookup) or not self.hot_keys:
+        if is_small(lookup) or not self._pieces:
             return _equi_join(self.rows, lookup, self.on, how, where)
 
-        hot = F.create_map(*[F.lit(value) for entry in self.hot_keys.items() for value in entry])
-        tasks = F.coalesce(F.try_element_at(hot, F.hash(*self.on)), F.lit(1))
-        salt = F.pmod(F.xxhash64(*self.spread_by), tasks).cast("int")
+        by_hash = F.create_map(*[F.lit(part) for entry in self._pieces.items() for part in entry])
+        pieces = F.coalesce(F.try_element_at(by_hash, F.hash(*self.on)), F.lit(1))
+        salt = F.pmod(F.xxhash64(*self.spread_by), pieces).cast("int")
         salted = self.rows.withColumn("_salt", salt)
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return _equi_join(salted, copied, [*self.on, "_salt"], how, where).drop("_salt")
 
+    @cached_property
+    def _pieces(self) -> dict[int, int]:
+        filled = hot_keys(self._probed, self.on)
+        return {key: math.ceil(PIECES_PER_PARTITION * count) for key, count in filled.items()}
+
 
 def lookup_join(
     rows: DataFrame,
@@ -73,9 +65,10 @@ def lookup_join(
     how: str = "left",
     where: Column | None = None,
     spread_by: Sequence[str] | None = None,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a table with few rows per key. See `KeyedRows`."""
-    return KeyedRows(rows, on, spread_by).join(lookup, how, where)
+    return KeyedRows(rows, on, spread_by, keys_as_in).join(lookup, how, where)
 
 
 def _equi_join(

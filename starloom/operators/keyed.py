@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.sizing import where_by_file
+
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -55,14 +57,11 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 
 def newer_than_target(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The source rows strictly past the target's high-water mark; all if the target is empty.
-
-    The mark becomes a literal, so that the scan can skip old row groups by their statistics.
-    """
+    """The source rows strictly past the target's high-water mark; all if the target is empty."""
     (mark,) = target.agg(F.max(column).cast("string")).first()
     if mark is None:
         return source
-    return source.where(F.col(column) > F.lit(mark).cast(target.schema[column].dataType))
+    return where_by_file(source, F.col(column) > F.lit(mark).cast(target.schema[column].dataType))
 
 
 class Drift(NamedTuple):

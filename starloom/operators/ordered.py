@@ -1,19 +1,30 @@
 """Running totals and look-backs over groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are cut into slices of even size
-along (group, order). Each slice is scanned by itself, and what came before it is added from a
-summary that has at most one row per slice.
+A plain window sends a whole group to one task. Here large groups are cut into slices of even size
+along their order. Each slice is scanned by itself, and what came before it is added from a summary
+that has at most one row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import hot_keys
 from starloom.scratch import materialize
 
 _SLICE = "_slice"
+_WHOLE_GROUP = -1
+_EARLIER = (Window.unboundedPreceding, -1)
+
+
+class _Measure(NamedTuple):
+    name: str
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -23,24 +34,35 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    has_slices: bool = True
 
     @classmethod
-    def of(
+    def few(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Cut `rows` into slices, and write them so that every later pass sees the same cuts."""
+        """For a handful of large groups: slice them all, and write them so that the cuts stay."""
         ranged = rows.repartitionByRange(*keys, *order)
         return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
+    @classmethod
+    def many(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "OrderedGroups":
+        """For mostly small groups: slice only the hot ones, sparing the rest a second shuffle."""
+        rows = materialize(rows)
+        whole = rows.withColumn(_SLICE, F.lit(_WHOLE_GROUP))
+        hot = hot_keys(rows, keys)
+        if not hot:
+            return cls(whole, keys, order, has_slices=False)
+        is_hot = F.hash(*keys).isin(*hot)
+        sliced = cls.few(rows.where(is_hot), keys, order).sliced
+        return cls(whole.where(~is_hot).unionByName(sliced), keys, order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> "OrderedGroups":
-        """Keep some rows; later look-backs see only these."""
-        return replace(self, sliced=self.sliced.where(condition))
-
     def with_preceding(
         self,
         sums: Mapping[str, Column] | None = None,
@@ -50,36 +72,45 @@ class OrderedGroups:
 
         The maximum of a struct that starts with the order columns is the previous row.
         """
-        measures = [(name, F.sum, _plus, value) for name, value in (sums or {}).items()]
-        measures += [(name, F.max, F.greatest, value) for name, value in (maxima or {}).items()]
+        measures = [_Measure(*named, F.sum, _plus) for named in (sums or {}).items()]
+        measures += [_Measure(*named, F.max, F.greatest) for named in (maxima or {}).items()]
         part = [*self.keys, _SLICE]
-        earlier = (Window.unboundedPreceding, -1)
-        earlier_rows = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(*earlier)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*earlier)
+        in_slice = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(*_EARLIER)
 
-        carries = {
-            f"_carried_{name}": total(name).over(earlier_slices) for name, total, _, _ in measures
-        }
-        # Only the first group of a slice can have begun earlier: one row per slice at most.
-        carried = (
-            self.sliced.groupBy(*part)
-            .agg(*[total(value).alias(name) for name, total, _, value in measures])
-            .withColumns(carries)
-            .select(*part, *carries)
-            .dropna(how="all", subset=list(carries))
-        )
+        rows = self.sliced
+        if self.has_slices:
+            rows = rows.join(F.broadcast(self._carried(measures)), part, "left")
         results = {
-            name: combine(total(value).over(earlier_rows), F.col(f"_carried_{name}"))
-            for name, total, combine, value in measures
+            name: combine(
+                aggregate(value).over(in_slice),
+                F.col("_carried")[name] if self.has_slices else F.lit(None),
+            )
+            for name, value, aggregate, combine in measures
         }
-        joined = self.sliced.join(F.broadcast(carried), part, "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*carries))
+        return replace(self, sliced=rows.withColumns(results).drop("_carried"))
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Add each row's place in its group, from 1, as a 64-bit number."""
         counted = self.with_preceding(sums={name: F.lit(1)}).sliced
         return replace(self, sliced=counted.withColumn(name, F.col(name) + 1))
 
+    def _carried(self, measures: Sequence[_Measure]) -> DataFrame:
+        """What the earlier slices of a group add up to.
+
+        Only the first group of a slice can have begun earlier, so this has fewer rows than there
+        are shuffle partitions, whatever the data.
+        """
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*_EARLIER)
+        carried = F.struct(*[m.aggregate(m.name).over(across).alias(m.name) for m in measures])
+        return (
+            self.sliced.where(F.col(_SLICE) != _WHOLE_GROUP)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*[m.aggregate(m.value).alias(m.name) for m in measures])
+            .withColumns({"_carried": carried, "_continues": F.count("*").over(across) > 0})
+            .where("_continues")
+            .select(*self.keys, _SLICE, "_carried")
+        )
+
 
 def _plus(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import absent_from, top_per_key
 from starloom.operators.ordered import OrderedGroups
+from starloom.operators.sizing import on_all_cores
 from starloom.scratch import materialize, materialize_measured
 
 # A member with more items than this is busy. The value changes the plan, never the result.
@@ -64,8 +65,13 @@ def _as_partners(edges: DataFrame) -> DataFrame:
 
 def _pairs_of_ordinary_members(edges: DataFrame, min_shared: int) -> DataFrame:
     """With every list complete, each pair is counted once and then mirrored."""
-    meetings = edges.join(_as_partners(edges), "member").where(F.col("item") < F.col("other"))
-    pairs = meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    pairs = (
+        on_all_cores(edges)
+        .join(_as_partners(edges), "member")
+        .where(F.col("item") < F.col("other"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
     mirrored = [F.col(old).alias(new) for old, new in zip(_PAIR[2:] + _PAIR[:2], _PAIR)]
     directions = F.array(F.struct(*_PAIR), F.struct(*mirrored))
     return pairs.where(F.col("shared") >= min_shared).select(F.inline(directions), "shared")
@@ -94,6 +100,6 @@ def _smallest_of_each_trail(busy: DataFrame, count: int) -> DataFrame:
     digest = {
         f"trail_{half}": F.xxhash64(F.lit(half), "member").cast("decimal(28,0)") for half in (0, 1)
     }
-    ordered = OrderedGroups.of(busy, ["item"], [F.desc("activity"), "member"])
+    ordered = OrderedGroups.many(busy, ["item"], [F.desc("activity"), "member"])
     trails = ordered.with_preceding(sums=digest).rows
     return top_per_key(trails, ["member", *digest], ["size", "item"], count).select(*busy.columns)

@@ -1,6 +1,19 @@
-"""Size checks that let a job choose between the plan for small input and the one for large."""
+"""Measuring input, so that a job can choose its plan. Nothing here affects a result."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Past this many hot keys, each further key holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+# Hot keys are looked for in a sample of about this size, and of at least this fraction.
+PROBE_BYTES = 16 * 2**20
+MIN_PROBE_FRACTION = 0.001
+# Less input than this does not repay starting a task.
+MIN_TASK_BYTES = 32 * 2**10
+MAX_NAMED_FILES = 20_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -10,17 +23,54 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out input that may be a single file split, ahead of costly work on each row.
+    """Deal out input that is too small for a file split per core, ahead of costly work per row.
+
+    Anything larger is spread by the scan already and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    if 2 * MIN_TASK_BYTES <= size <= cores * _settings(rows).filesOpenCostInBytes():
+        return rows.repartition(min(cores, size // MIN_TASK_BYTES))
+    return rows
+
 
-    Anything larger is split by the scan already and is not shuffled.
+def where_by_file(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)`, opening the other columns only in files that have a match.
+
+    Spark does not use Parquet statistics for timestamps without a zone, so a plain filter on a
+    load time would read every column of a whole table to find the last day's few files.
     """
-    spark = rows.sparkSession
-    settings = spark._jsparkSession.sessionState().conf()
-    if estimated_bytes(rows) > settings.filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    matching = rows.where(condition)
+    if is_small(rows):
+        return matching
+    try:
+        file = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return matching
+    files = [name for (name,) in matching.select(file).distinct().take(MAX_NAMED_FILES + 1)]
+    return matching.where(file.isin(files)) if len(files) <= MAX_NAMED_FILES else matching
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """How many shuffle partitions a key would fill, for those above half of one, by `hash(keys)`."""
+    partitions = _settings(rows).numShufflePartitions()
+    fraction = PROBE_BYTES / max(estimated_bytes(rows), PROBE_BYTES)
+    counts = dict(
+        rows.select(F.hash(*keys).alias("key"))
+        .sample(max(fraction, MIN_PROBE_FRACTION), seed=0)
+        .rollup("key")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    total = counts.pop(None, 0)
+    filled = {key: partitions * count / total for key, count in counts.items()}
+    return {key: share for key, share in filled.items() if share > 0.5}
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day, unknown_instant
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import first_per_key, last_per_key
+from starloom.scratch import materialize_measured
 
 ALWAYS = -(2**31)
 FOREVER = 2**31 - 1
+BLOCK_DAYS = 64
 # Where an open version ends in a join with inclusive bounds.
 LAST_VALID_DAY = date(9999, 12, 31)
 
@@ -83,12 +85,37 @@ def at_all_times(rows: DataFrame) -> DataFrame:
 
 
 def join_timeline(
-    rows: DataFrame, stretches: DataFrame, key: str, at: str, how: str = "left"
+    rows: DataFrame,
+    stretches: DataFrame,
+    key: str,
+    at: str,
+    how: str = "left",
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each row to the stretches of its key that hold its date `at`."""
+    """Join each row to the stretches of its key that hold its date `at`.
+
+    A key with a long timeline is also matched on the block of days, so that no row is compared
+    with more than a block's worth of stretches. See `KeyedRows` for `keys_as_in`.
+    """
     number = F.unix_date(at)
     holds = (F.col("from_day") <= number) & (number < F.col("until_day"))
-    return lookup_join(rows, stretches, [key], how, holds).drop("from_day", "until_day")
+    # Only a long timeline gets an extent: its first and last bound.
+    whole_key, bound = Window.partitionBy(key), F.nullif("from_day", F.lit(ALWAYS))
+    is_long = F.count(bound).over(whole_key) > BLOCK_DAYS
+    extent = F.when(is_long, F.array(F.min(bound).over(whole_key), F.max(bound).over(whole_key)))
+    stretches, measured = materialize_measured(
+        stretches.withColumn("_extent", extent), long=F.count("_extent")
+    )
+    on, keys_as_in = [key], rows if keys_as_in is None else keys_as_in
+    if measured["long"]:
+        extents = stretches.select(key, "_extent").dropna().distinct()
+        rows = lookup_join(rows, extents, on, keys_as_in=keys_as_in)
+        rows = rows.withColumn("_block", _block(number))
+        blocks = F.sequence(_block(F.col("from_day")), _block(F.col("until_day") - 1))
+        stretches = stretches.withColumn("_in_block", F.explode(blocks))
+        holds &= F.col("_block") == F.col("_in_block")
+    joined = lookup_join(rows, stretches.drop("_extent"), on, how, holds, keys_as_in=keys_as_in)
+    return joined.drop("from_day", "until_day", "_extent", "_block", "_in_block")
 
 
 def point_in_time_join(
@@ -98,17 +125,30 @@ def point_in_time_join(
     at: str,
     columns: Sequence[str],
     backdate_first: bool = False,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add `columns` of the version in force on each row's date. No row is lost or multiplied."""
-    return join_timeline(rows, timeline(history, key, columns, backdate_first), key, at)
+    stretches = timeline(history, key, columns, backdate_first)
+    return join_timeline(rows, stretches, key, at, keys_as_in=keys_as_in)
 
 
-def count_inclusive_matches(
-    rows: DataFrame, history: DataFrame, key: str, at: str, name: str
+def inclusive_join(
+    rows: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add, as `name`, how many history rows a `BETWEEN valid_from AND valid_to` join would match.
+    """A left join on `at BETWEEN valid_from AND valid_to`, as hand-written SQL usually has it.
 
-    The matches are counted from where versions begin and end, without producing them.
+    It repeats a row whose date is a boundary or lies in an overlap; `point_in_time_join` does not.
+    """
+    end = F.coalesce("valid_to", day(LAST_VALID_DAY).cast("timestamp_ntz"))
+    matches = F.col(at).cast("timestamp_ntz").between(F.col("valid_from"), end)
+    versions = history.select(key, "valid_from", "valid_to", *columns)
+    return lookup_join(rows, versions, [key], where=matches).drop("valid_from", "valid_to")
+
+
+def inclusive_match_counts(history: DataFrame, key: str, name: str) -> DataFrame:
+    """A timeline of how many history rows `inclusive_join` would match.
+
+    The matches are counted, as `name`, from where versions begin and end, without producing them.
     """
     start = _next_midnight(F.col("valid_from"))
     end = F.unix_date(F.coalesce(F.col("valid_to").cast("date"), day(LAST_VALID_DAY))) + 1
@@ -116,7 +156,7 @@ def count_inclusive_matches(
         F.struct(start.alias("from_day"), F.lit(1).alias("change")),
         F.struct(end.alias("from_day"), F.lit(-1).alias("change")),
     )
-    stretches = (
+    return (
         history.where(start < end)
         .select(key, F.inline(changes))
         .groupBy(key, "from_day")
@@ -129,7 +169,13 @@ def count_inclusive_matches(
         )
         .where(F.col(name) > 0)
     )
-    return join_timeline(rows, stretches, key, at).fillna({name: 0})
+
+
+def _block(day_number: Column) -> Column:
+    """A day's block; days outside the key's `_extent` share the first or last. 0 without one."""
+    first, last = F.col("_extent")[0], F.col("_extent")[1]
+    inside = F.greatest(first, F.least(last, day_number))
+    return F.when(first.isNotNull(), F.floor(inside / BLOCK_DAYS)).otherwise(0)
 
 
 def _next_midnight(moment: Column) -> Column:

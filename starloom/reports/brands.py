@@ -38,7 +38,7 @@ def ranked_brands(counts: DataFrame) -> DataFrame:
     """Every brand's place by each of the two counts, numbered across tasks; ties go by name."""
     columns = [f"{side}_count" for side in SIDES]
     entries = counts.unpivot("brand", columns, "list", "count")
-    places = OrderedGroups.of(entries, ["list"], [F.desc("count"), "brand"]).numbered("place")
+    places = OrderedGroups.few(entries, ["list"], [F.desc("count"), "brand"]).numbered("place")
 
     def on_list(side: str, column: str):
         return F.max(F.when(F.col("list") == f"{side}_count", F.col(column)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
+from starloom.operators.sizing import where_by_file
 from starloom.plans.dimensions import product_attributes
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import audience, brands, categories, monthly, products
@@ -35,7 +36,7 @@ def incremental_brand_month_ratings(spark: SparkSession, data_dir: str) -> DataF
     loaded = F.col("ingestion_timestamp")
     for (year,) in sorted(reviews.select(F.year(loaded)).distinct().collect()):
         bounds = datetime.min.replace(year=year), datetime.max.replace(year=year)
-        new_loads = reviews.where(loaded.between(*map(instant, bounds)))
+        new_loads = where_by_file(reviews, loaded.between(*map(instant, bounds)))
         summary.add(Star.from_landing(new_loads, landed_products), run=year)
     return summary.read().withColumnRenamed("last_run", "last_run_year")
 

@@ -65,13 +65,13 @@ class Star:
 
 def described_fact(warehouse: Warehouse) -> DataFrame:
     """Every fact row once, with the current category, brand and reviewer name where known."""
-    described = warehouse.fact.read()
+    described = fact = warehouse.fact.read()
     attributes = []
     for history, key, columns in (
         (warehouse.dim_product, "product_id", ["category", "brand"]),
         (warehouse.dim_reviewer, "reviewer_id", ["reviewer_name"]),
     ):
         current = current_versions(history.read(), key, columns)
-        described = lookup_join(described, current, [key], spread_by=["review_sk"])
+        described = lookup_join(described, current, [key], spread_by=["review_sk"], keys_as_in=fact)
         attributes += columns
     return described.select(*schemas.FACT.names, *attributes)

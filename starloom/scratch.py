@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,8 +14,15 @@ from pyspark.sql import functions as F
 from starloom.filesystem import FileSystem
 from starloom.session import is_local
 
-_roots: dict[tuple[str, str], str] = {}
-_roots_lock = threading.Lock()
+# Intermediate files are read once or twice, so a fast write matters more than a small file.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the shared folder.
 
-    Whatever is written there is removed when the application ends.
+    Whatever is written there is removed when the application, or else the enclosing
+    `short_lived_scratch` block, ends.
     """
-    parent = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, parent)
-    with _roots_lock:
-        if owner not in _roots:
-            _roots[owner] = FileSystem(spark, parent).make_temporary_folder(parent)
-    return f"{_roots[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block at its end, as a long-running stream must."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     that later joins broadcast it only if it is small.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -60,3 +78,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows during the same pass."""
     written, measured = materialize_measured(rows, row_count=F.count("*"))
     return written, measured["row_count"]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    with _lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = FileSystem(spark, parent).make_folder_until_exit(parent)
+    return _application_folders[owner]

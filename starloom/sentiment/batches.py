@@ -27,7 +27,7 @@ from starloom.sentiment.keywords import (
 )
 from starloom.sentiment.polarity import FULL_SCORE, LABEL_THRESHOLD
 
-# This is the only code that runs in Python workers; sending it along spares installing it there.
+# These functions run in Python workers; sending them along spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Scorer = Callable[[list[str]], Sequence[str | None]]
@@ -80,7 +80,7 @@ def score_deliveries(
         )
 
     lines = feed.select("line_id", "delivered_at", column)
-    numbered = OrderedGroups.of(lines, ["delivered_at"], ["line_id"]).numbered("place").rows
+    numbered = OrderedGroups.few(lines, ["delivered_at"], ["line_id"]).numbered("place").rows
     result = schemas.schema(
         line_id=schemas.LONG,
         delivered_at=schemas.TIMESTAMP,

@@ -56,11 +56,12 @@ class Lexicon:
 
         def step(tally: Column, found: Column) -> Column:
             score = _word_score(found["polarity"], tally["factor"])
-            return _tally(
+            advanced = _tally(
                 tally["matched"] + found["polarity"].isNotNull().cast("int"),
                 tally["total"] + F.coalesce(score, F.lit(0)),
                 found["factor"],
             )
+            return F.when(found.isNull() & tally["factor"].isNull(), tally).otherwise(advanced)
 
         start = _tally(F.lit(0), F.lit(0).cast("long"), F.lit(None).cast("int"))
         tally = F.aggregate(F.transform(words(F.col(column)), entry), start, step)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import is_low, on_star_scale, rating_totals
-from starloom.functions.text import word_pairs, words
+from starloom.functions.text import words
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import top_per_key
 from starloom.operators.sizing import on_all_cores
@@ -55,7 +55,10 @@ def frequent_phrases(texts: DataFrame, column: str, support: float = 0.002) -> D
     return (
         on_all_cores(texts.select(column))
         .select(words(F.col(column)).alias("words"))
-        .select(F.explode(word_pairs(F.col("words"))).alias("phrase"))
+        # The outer form keeps Spark from splitting each text again to test that it has words.
+        .select("words", F.posexplode_outer("words").alias("at", "word"))
+        .where(F.col("at") > 0)
+        .select(F.concat_ws(" ", F.get("words", F.col("at") - 1), "word").alias("phrase"))
         .agg(sketch.alias("top"), F.count("*").alias("total_phrases"))
         .select(F.inline("top").alias("phrase", "approx_count"), "total_phrases")
         .where(F.col("approx_count") >= 0.75 * support * F.col("total_phrases"))

@@ -5,12 +5,15 @@ file is read whole as one row (`file_id`, `delivered_at`, `body`) and cut into r
 two patterns, so any mix of layouts is read in a single pass without a shuffle.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.filesystem import FileSystem
 from starloom.functions.cells import present
 from starloom.functions.dates import unknown_instant
 from starloom.operators.sizing import on_all_cores
@@ -20,33 +23,48 @@ _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
 def write_files(files: DataFrame, folder: str) -> str:
-    """Write each body as a file under `delivered_at=.../file_id=...`, and return the folder."""
+    """Write each body as a file of its own, named as `scan_files` expects; return the folder.
+
+    Spark's writer needs a folder per file, which on a mounted file system costs several process
+    starts each. There the tasks write plain files; a retried task writes the same ones again.
+    """
     delivery = F.translate(F.col("delivered_at").cast("string"), " :", "T_")
-    rows = on_all_cores(files.select("body", delivery.alias("delivered_at"), "file_id"))
-    rows.write.partitionBy("delivered_at", "file_id").text(folder)
+    rows = on_all_cores(files.select(delivery.alias("delivered_at"), "file_id", "body"))
+    file_system = FileSystem(files.sparkSession, folder)
+    if file_system.exists(folder):
+        raise FileExistsError(folder)
+    scheme, _, mount = file_system.qualify(folder).partition(":")
+    if scheme != "file":
+        rows.write.partitionBy("delivered_at", "file_id").text(folder)
+        return folder
+
+    def write(row: Row) -> None:
+        draft = Path(mount, f".{uuid.uuid4().hex}")
+        # Spark passes over files without a single byte, and an empty line is no record.
+        draft.write_bytes(row.body.encode() or b"\n")
+        draft.replace(Path(mount, f"delivered_at={row.delivered_at}+file_id={row.file_id}.csv"))
+
+    file_system.make_folder(folder)
+    rows.foreach(write)
     return folder
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file below a folder as one row, without a byte order mark.
 
-    Id and delivery time come from a path like `delivered_at=2025-06-26T04_00_00/file_id=7/`. A
-    file elsewhere gets a hash of its path and the time at which it was last modified.
+    Id and delivery time come from `file_id=7` and `delivered_at=2025-06-26T04_00_00` anywhere in
+    the path. Other files get a hash of their path and the time at which they were last modified.
     """
-
-    def from_path(name: str) -> Column:
-        return F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1)
-
-    modified = F.unix_micros("_metadata.file_modification_time")
-    file_id = F.coalesce(from_path("file_id").try_cast("long"), F.xxhash64("_metadata.file_path"))
+    named_id = F.regexp_extract("path", r"file_id=(-?\d+)", 1).try_cast("long")
+    named_time = F.regexp_extract("path", r"delivered_at=([\d.T_-]*\d)", 1)
     delivered_at = F.coalesce(
-        F.translate(from_path("delivered_at"), "_", ":").try_cast("timestamp_ntz"),
-        F.timestamp_add("MICROSECOND", modified, unknown_instant()),
+        F.translate(named_time, "_", ":").try_cast("timestamp_ntz"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), unknown_instant()),
     )
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        file_id.alias("file_id"),
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.coalesce(named_id, F.xxhash64("path")).alias("file_id"),
         delivered_at.alias("delivered_at"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("body"),
     )
 
 
