@@ -30,9 +30,9 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """What breaks the assertion; no rows means that it holds."""
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row with the number of violations as `failures`."""
-        return self.violations(tables).agg(F.count("*").alias("failures"))
+    def offending_values(self, tables: Tables) -> DataFrame:
+        """Each value of the column that breaks the assertion, with its `count` of violations."""
+        return self.violations(tables).groupBy(self.column).count()
 
     def labels(self) -> list[Column]:
         """The columns that identify this check in a report."""
@@ -80,11 +80,10 @@ class RelationshipCheck(Check):
         children = tables[self.table].where(F.col(self.column).isNotNull())
         return lookup_join(children, self._parent_keys(tables), [self.column], "left_anti")
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """Counted per value first, so that only distinct values are shuffled."""
+    def offending_values(self, tables: Tables) -> DataFrame:
+        """Counted before the join, so that only distinct values are shuffled."""
         counts = tables[self.table].select(self.column).dropna().groupBy(self.column).count()
-        orphans = counts.join(self._parent_keys(tables), self.column, "left_anti")
-        return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures"))
+        return counts.join(self._parent_keys(tables), self.column, "left_anti")
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
         return tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
@@ -97,11 +96,11 @@ class TypeCheck(Check):
     expected: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        """One row with the `stored_type` if that is another."""
+        """One row that names the stored type, if that is another."""
         rows = tables[self.table]
         stored = dict(rows.dtypes)[self.column]
         verdict = rows.sparkSession.range(int(stored != self.expected), numPartitions=1)
-        return verdict.select(F.lit(stored).alias("stored_type"))
+        return verdict.select(F.lit(stored).alias(self.column))
 
 
 def not_null(table: str, *columns: str) -> list[RowCheck]:
@@ -156,12 +155,29 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             counted = F.struct(*check.labels(), F.count_if(check.fails()).alias("failures"))
             row_checks[check.table].append(counted)
         else:
-            results.append(check.failures(tables).select(*check.labels(), "failures"))
+            failures = F.coalesce(F.sum("count"), F.lit(0)).alias("failures")
+            results.append(check.offending_values(tables).agg(*check.labels(), failures))
     for table, counts in row_checks.items():
         results.append(tables[table].agg(F.array(*counts).alias("all")).select(F.inline("all")))
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
 
+def list_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Every `offending_value` of every check; its `failures` add up to those of `run_checks`."""
+    row_checks = defaultdict(list)
+    results = []
+    for check in checks:
+        finding = [*check.labels(), F.col(check.column).cast("string").alias("offending_value")]
+        if isinstance(check, RowCheck):
+            row_checks[check.table].append(F.when(check.fails(), F.struct(*finding)))
+        else:
+            results.append(check.offending_values(tables).select(*finding, "count"))
+    for table, findings in row_checks.items():
+        found = tables[table].select(F.inline(F.array(*findings))).dropna(subset=["check_name"])
+        results.append(found.groupBy(*found.columns).count())
+    return stack(results).withColumnRenamed("count", "failures")
+
+
 def failed_row_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once for every check that it fails, with that check's labels."""
     failed = [F.when(check.fails(), F.struct(*check.labels())) for check in checks]

@@ -30,6 +30,14 @@ def quality_report(
     return warehouse.store("quality_report", checks.run_checks(tables, WAREHOUSE_CHECKS))
 
 
+def quality_failures(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The values behind every failed check of the quality report, and how often each fails."""
+    warehouse = Warehouse.scratch(spark, data_dir, "product_versions", "reviewer_versions")
+    return checks.list_failures(_star_tables(warehouse, data_dir, as_of), WAREHOUSE_CHECKS)
+
+
 def review_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of unreadable ratings, epochs and dates, which the load replaces silently."""
     rejects = deliveries.review_rejects(scan_table(spark, data_dir, "review_feed"))

@@ -1,5 +1,7 @@
 """The warehouse loads as streams."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from starloom import schemas
 from starloom.history.exports import exported_products
 from starloom.plans.dimensions import PRODUCTS, REVIEWERS, product_attributes, signature
 from starloom.plans.fact import review_fact
-from starloom.plans.landing import Labeller, land_reviews
+from starloom.plans.landing import Labeller, land_products, land_reviews
 from starloom.plans.warehouse import Warehouse
 from starloom.scratch import materialize
 from starloom.sentiment.keywords import with_keyword_sentiment
@@ -27,7 +29,7 @@ class ReviewIngestion(StreamJob):
     def __init__(
         self,
         warehouse: Warehouse,
-        header: tuple[str, ...] = tuple(schemas.REVIEW_FEED.names),
+        header: Sequence[str] = tuple(schemas.RAW_REVIEW_COLUMNS),
         labeller: Labeller = with_keyword_sentiment,
     ) -> None:
         super().__init__(warehouse)
@@ -43,6 +45,26 @@ class ReviewIngestion(StreamJob):
         land_reviews(self.warehouse.landed_reviews, feeds.as_review_feed(rows), self.labeller)
 
 
+class ProductIngestion(StreamJob):
+    """Lands product CSV files as they arrive."""
+
+    name = "product_ingestion"
+
+    def __init__(
+        self, warehouse: Warehouse, header: Sequence[str] = tuple(schemas.RAW_PRODUCT_COLUMNS)
+    ) -> None:
+        super().__init__(warehouse)
+        self.header = header
+
+    def source(self, *folders: str) -> DataFrame:
+        """One folder of CSV files that all have `header`."""
+        return feeds.stream_csv(self.spark, *folders, self.header)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """The batch load itself: it adds only unseen keys, so a replay adds nothing."""
+        land_products(self.warehouse.landed_products, feeds.as_product_feed(rows))
+
+
 class ProductHistoryUpdate(StreamJob):
     """Keeps the product history current from partial deliveries; absent products stay open."""
 
@@ -86,32 +108,47 @@ class StarRefresh(StreamJob):
         """A folder of landed reviews and one of landed products, as Parquet."""
         return stream_landed(self.spark, *folders)
 
+    def catch_up_with_landing(self) -> None:
+        """Take in whatever was appended to the warehouse's own landing tables since last time."""
+        tables = (self.warehouse.landed_reviews, self.warehouse.landed_products)
+        for table in tables:
+            table.ensure()
+        self.catch_up(*[table.appends for table in tables])
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Update the two dimensions side by side, and the fact once both are done."""
+        """Update the two dimensions side by side, and the fact once both are done.
+
+        A load that was stopped and retried may have written its rows twice, so keys can repeat.
+        """
         reviews, products = split_landed(rows)
         run_together(
             self.spark,
             partial(self._update_products, products, batch),
             partial(self._update_reviewers, reviews, batch),
         )
-        self.warehouse.fact.upsert(review_fact(reviews), batch)
+        self.warehouse.fact.upsert(review_fact(reviews).dropDuplicates(["review_sk"]), batch)
 
     def _update_products(self, products: DataFrame, batch: Batch) -> None:
-        sightings = product_attributes(products, "ingestion_timestamp")
+        sightings = product_attributes(products, "ingestion_timestamp").dropDuplicates(["product_id"])
         combine = partial(PRODUCTS.apply_sightings, seen_at="ingestion_timestamp")
         self.warehouse.dim_product.merge(sightings, combine, batch)
 
     def _update_reviewers(self, reviews: DataFrame, batch: Batch) -> None:
-        remembered = self.names.read().select("reviewer_id", F.col("latest").alias("remembered"))
+        # Load times are kept rising, so a load that is cut in two cannot start two versions at once.
+        remembered = self.names.read().select(
+            "reviewer_id",
+            F.col("latest").alias("remembered"),
+            (F.col("ingestion_timestamp") + F.lit(timedelta(microseconds=1))).alias("not_before"),
+        )
         names = materialize(
             reviews.groupBy("reviewer_id")
-            .agg(
-                F.max(signature()).alias("latest"),
-                F.max("ingestion_timestamp").alias("ingestion_timestamp"),
-            )
+            .agg(F.max(signature()).alias("latest"), F.max("ingestion_timestamp").alias("loaded"))
             .join(remembered, "reviewer_id", "left")
-            .withColumn("latest", F.greatest("latest", "remembered"))
-            .drop("remembered")
+            .select(
+                "reviewer_id",
+                F.greatest("latest", "remembered").alias("latest"),
+                F.greatest("loaded", "not_before").alias("ingestion_timestamp"),
+            )
         )
         sightings = names.select("reviewer_id", "latest.reviewer_name", "ingestion_timestamp")
         combine = partial(REVIEWERS.apply_sightings, seen_at="ingestion_timestamp")
@@ -120,3 +157,24 @@ class StarRefresh(StreamJob):
             partial(self.warehouse.dim_reviewer.merge, sightings, combine, batch),
             partial(self.names.upsert, names, batch),
         )
+
+
+class IntradayLoad:
+    """From arriving CSV files to the star, several times a day.
+
+    Unlike the daily run it reads no file twice and rebuilds no table.
+    """
+
+    def __init__(self, reviews: ReviewIngestion, products: ProductIngestion) -> None:
+        self.reviews = reviews
+        self.products = products
+        self.star = StarRefresh(reviews.warehouse)
+
+    def catch_up(self, review_folder: str, product_folder: str) -> None:
+        """Land the new files of both folders, then carry the new rows into the star."""
+        run_together(
+            self.star.spark,
+            partial(self.reviews.catch_up, review_folder),
+            partial(self.products.catch_up, product_folder),
+        )
+        self.star.catch_up_with_landing()

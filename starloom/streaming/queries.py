@@ -8,7 +8,13 @@ from starloom.operators.keyed import absent_from
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.star import described_fact
 from starloom.sources.dataset import scan_table, scan_tables
-from starloom.streaming.loads import ProductHistoryUpdate, ReviewIngestion, StarRefresh
+from starloom.streaming.loads import (
+    IntradayLoad,
+    ProductHistoryUpdate,
+    ProductIngestion,
+    ReviewIngestion,
+    StarRefresh,
+)
 from starloom.streaming.replay import replay
 from starloom.streaming.reports import BrandSentimentAlerts, CategoryMonthRatings
 from starloom.streaming.streaks import LowRatingStreaks
@@ -22,23 +28,36 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
     at_start = warehouse.landed_reviews.read()
     feed = scan_table(spark, data_dir, "review_feed")
-    replay(ReviewIngestion(warehouse), [feed], "delivered_at", as_csv=True)
+    job = ReviewIngestion(warehouse, feed.columns)
+    replay(job.catch_up, [feed], "delivered_at", as_csv=True)
     return absent_from(warehouse.landed_reviews.read(), at_start, schemas.REVIEW_KEY)
 
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, with current attributes, of a star filled batch by batch from landed rows."""
     warehouse = Warehouse.scratch(spark)
-    replay(StarRefresh(warehouse), scan_tables(spark, data_dir, *_LANDED), "ingestion_timestamp")
+    landed = scan_tables(spark, data_dir, *_LANDED)
+    replay(StarRefresh(warehouse).catch_up, landed, "ingestion_timestamp")
     described = described_fact(warehouse)
     return described.select(*schemas.FACT.names, "reviewer_name", "category", "brand")
 
 
+def stream_feeds_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact, with current attributes, of an empty warehouse that followed both CSV feeds."""
+    warehouse = Warehouse.scratch(spark)
+    reviews, products = scan_tables(spark, data_dir, "review_feed", "product_feed")
+    load = IntradayLoad(
+        ReviewIngestion(warehouse, reviews.columns), ProductIngestion(warehouse, products.columns)
+    )
+    replay(load.catch_up, [reviews, products], "delivered_at", as_csv=True)
+    return described_fact(warehouse)
+
+
 def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product history after a stream of partial deliveries was merged into it."""
     warehouse = Warehouse.scratch(spark, data_dir, "product_versions")
     feed = scan_table(spark, data_dir, "product_feed")
-    replay(ProductHistoryUpdate(warehouse), [feed], "delivered_at")
+    replay(ProductHistoryUpdate(warehouse).catch_up, [feed], "delivered_at")
     return with_current_flag(warehouse.dim_product.read().drop("scd_id", "updated_at"))
 
 
@@ -46,14 +65,14 @@ def stream_category_month_ratings(spark: SparkSession, data_dir: str) -> DataFra
     """The live category-by-month report once all raw reviews have arrived."""
     feed, products = scan_tables(spark, data_dir, "review_feed", "landed_products")
     job = CategoryMonthRatings(Warehouse.scratch(spark), products)
-    replay(job, [feed], "delivered_at")
+    replay(job.catch_up, [feed], "delivered_at")
     return job.report()
 
 
 def stream_reviews_await_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews released as soon as their product had arrived too, and whether they waited."""
     job = ReviewsAwaitProducts(Warehouse.scratch(spark))
-    replay(job, scan_tables(spark, data_dir, *_LANDED), "ingestion_timestamp")
+    replay(job.catch_up, scan_tables(spark, data_dir, *_LANDED), "ingestion_timestamp")
     return job.released.read()
 
 
@@ -61,12 +80,12 @@ def stream_brand_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFra
     """The four-week windows in which at least a quarter of a brand's reviews are negative."""
     reviews, products = scan_tables(spark, data_dir, *_LANDED)
     job = BrandSentimentAlerts(Warehouse.scratch(spark), products)
-    replay(job, [reviews], "ingestion_timestamp")
+    replay(job.catch_up, [reviews], "ingestion_timestamp")
     return job.alerts.read()
 
 
 def stream_low_rating_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a product received its third low rating in a row."""
     job = LowRatingStreaks(Warehouse.scratch(spark))
-    replay(job, [scan_table(spark, data_dir, "landed_reviews")], "ingestion_timestamp")
+    replay(job.catch_up, [scan_table(spark, data_dir, "landed_reviews")], "ingestion_timestamp")
     return job.alerts.read()

@@ -1,6 +1,6 @@
 """Backfilling a stream from recorded rows, in the order in which they once arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.filesystem import FileSystem
 from starloom.operators.keyed import stack
-from starloom.operators.sizing import on_all_cores
 from starloom.scratch import scratch_folder
 from starloom.session import run_together
 from starloom.sources import feeds
-from starloom.streaming.runner import StreamJob
 
 
 def replay(
-    job: StreamJob,
+    catch_up: Callable[..., None],
     tables: Sequence[DataFrame],
     arrived_at: str,
     waves: int = 3,
@@ -25,27 +23,28 @@ def replay(
     """Deliver all rows of `tables`, unchanged, to one inbox each, in `waves` by `arrived_at`.
 
     Rows that arrived at the same time stay in one wave. A wave appears in its inbox by a single
-    rename; the job is then started, works it off and stops, so each later wave is a restart.
+    rename. `catch_up` is then called with the inboxes, so each later wave is a restart.
     """
-    root = scratch_folder(job.spark, "replay")
-    files = FileSystem(job.spark, root)
+    spark = tables[0].sparkSession
+    root = scratch_folder(spark, "replay")
+    files = FileSystem(spark, root)
     wave = _wave_number(tables, arrived_at, waves)
     inboxes = [f"{root}/inbox-{index}" for index in range(len(tables))]
 
     def hold_back(rows: DataFrame, inbox: str) -> None:
-        writer = on_all_cores(rows).withColumn("wave", wave).write.partitionBy("wave")
+        writer = rows.withColumn("wave", wave).write.partitionBy("wave")
         if as_csv:
             writer.options(**feeds.WRITE_OPTIONS).csv(f"{inbox}-held")
         else:
             writer.parquet(f"{inbox}-held")
         files.make_folder(inbox)
 
-    run_together(job.spark, *[partial(hold_back, *pair) for pair in zip(tables, inboxes)])
+    run_together(spark, *[partial(hold_back, *pair) for pair in zip(tables, inboxes)])
     for number in range(waves):
         for inbox in inboxes:
             if files.exists(held := f"{inbox}-held/wave={number}"):
                 files.rename(held, f"{inbox}/wave-{number}")
-        job.catch_up(*inboxes)
+        catch_up(*inboxes)
 
 
 def _wave_number(tables: Sequence[DataFrame], arrived_at: str, waves: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.plans.warehouse import Warehouse
+from starloom.scratch import short_lived_scratch
 from starloom.sources.tables import Batch
 
 
@@ -65,10 +66,14 @@ class StreamJob(ABC):
             self.source(*folders)
             .writeStream.trigger(**trigger)
             .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
+            .foreachBatch(self._handle)
             .start()
         )
 
     def catch_up(self, *folders: str) -> None:
         """Process everything that has arrived since the last start, then stop."""
         self.start(*folders).awaitTermination()
+
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.apply(rows, Batch(self.name, number))
