@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starloom.sources.dataset import TABLES, table_path
 
@@ -55,6 +56,23 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, schema: StructType, *rows: Mapping) -> DataFrame:
+    """Rows given as dictionaries; columns that one does not name are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def write_csv(path: Path, *lines: str) -> str:
+    """Write the lines as a file, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(lines), encoding="utf-8")
+    return str(path.parent)
+
+
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows as plain tuples."""
     return [tuple(row) for row in rows.collect()]
