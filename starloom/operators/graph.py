@@ -78,6 +78,8 @@ def page_rank(
     `1 + M·1 + M²·1 + ...` is summed without it and scaled at the end. If the k-th term adds at
     most a fraction e to every node, all later terms add at most `k·e / (1 - k·e)`; the sum stops
     when that proves every score to be within the relative `tolerance`.
+
+    Any number of links may point at one node, since each task adds up what it sends there.
     """
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.lit(True).alias("outward")),
@@ -93,11 +95,12 @@ def page_rank(
             F.count_if("outward").alias("out_links"),
         )
     )
-    outgoing = KeyedRows(edges, ["source"])
     shares = state.select(
         F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_links").alias("share")
     )
-    outgoing = KeyedRows(materialize(outgoing.join(shares, "inner")), ["source"])
+    weighted = materialize(lookup_join(edges, shares, ["source"], "inner"))
+    # With nulls ruled out up front, all steps scan the edges alike and can share one shuffle.
+    outgoing = KeyedRows(weighted.where("source IS NOT NULL AND target IS NOT NULL"), ["source"])
 
     flow = state.select("node", F.lit(0.0).alias("inflow"), F.lit(1.0).alias("term"))
     for steps in count(STEPS_PER_PASS, STEPS_PER_PASS):
@@ -116,13 +119,14 @@ def page_rank(
 
 def _push(outgoing: KeyedRows, flow: DataFrame) -> DataFrame:
     """Send each node's total, and the newest term of it, along its links."""
-    return (
-        outgoing.join(flow.withColumnRenamed("node", "source"))
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.sum(F.col("share") * (1 + F.coalesce("inflow", F.lit(0.0)))).alias("inflow"),
-            F.sum(F.col("share") * F.col("term")).alias("term"),
-        )
+    senders = flow.withColumnRenamed("node", "source")
+    if outgoing.is_skewed:
+        links = outgoing.join(senders)
+    else:
+        links = outgoing.rows.join(senders, "source", "left")
+    return links.groupBy(F.col("target").alias("node")).agg(
+        F.sum(F.col("share") * (1 + F.coalesce("inflow", F.lit(0.0)))).alias("inflow"),
+        F.sum(F.col("share") * F.col("term")).alias("term"),
     )
 
 

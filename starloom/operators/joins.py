@@ -42,7 +42,7 @@ class KeyedRows:
         if is_small(lookup) or is_small(self._probed):
             return _equi_join(self.rows, lookup, self.on, how, where)
         lookup = materialize(lookup)
-        if is_small(lookup) or not self._pieces:
+        if is_small(lookup) or not self.is_skewed:
             return _equi_join(self.rows, lookup, self.on, how, where)
 
         by_hash = F.create_map(*[F.lit(part) for entry in self._pieces.items() for part in entry])
@@ -52,6 +52,11 @@ class KeyedRows:
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return _equi_join(salted, copied, [*self.on, "_salt"], how, where).drop("_salt")
 
+    @cached_property
+    def is_skewed(self) -> bool:
+        """Whether some key has enough rows to hold up a shuffled join."""
+        return not is_small(self._probed) and bool(self._pieces)
+
     @cached_property
     def _pieces(self) -> dict[int, int]:
         filled = hot_keys(self._probed, self.on)

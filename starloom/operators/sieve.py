@@ -1,0 +1,48 @@
+"""Finding the few rows of a large table that a batch can concern, without shuffling the table."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter never has more rows than this, of two integers each: 64 MB to broadcast.
+WORDS = 2**22
+BITS_PER_KEY = 4
+# At this many keys one row in six gets through for nothing, and soon after nearly all do.
+CAPACITY = 16 * WORDS
+
+
+class KeySieve:
+    """A Bloom filter of a batch's keys, in which all bits of one key share a 64-bit word.
+
+    Joining a day's batch to years of stored rows would shuffle all of them. Sifted first, only
+    those that may match are shuffled. The key columns must have the same types on both sides.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], row_count: int) -> None:
+        digest = F.xxhash64(*keys)
+        self._word = digest.bitwiseAND(WORDS - 1)
+        self._bits = reduce(Column.bitwiseOR, [_bit(digest, n) for n in range(BITS_PER_KEY)])
+        self._is_selective = row_count <= CAPACITY
+        self._words = batch.groupBy(self._word.alias("_word")).agg(
+            F.bit_or(self._bits).alias("_bits")
+        )
+
+    def possible_matches(self, rows: DataFrame) -> DataFrame:
+        """Every row whose key is in the batch, and a few others."""
+        return self._sift(rows, "left_semi") if self._is_selective else rows
+
+    def certain_misses(self, rows: DataFrame) -> DataFrame:
+        """All the rows that are not `possible_matches`."""
+        return self._sift(rows, "left_anti") if self._is_selective else rows.limit(0)
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        has_bits = F.col("_bits").bitwiseAND(self._bits) == self._bits
+        return rows.join(F.broadcast(self._words), [F.col("_word") == self._word, has_bits], how)
+
+
+def _bit(digest: Column, number: int) -> Column:
+    """A word with one bit set, chosen by six high bits of the digest."""
+    place = F.shiftrightunsigned(digest, 58 - 6 * number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -5,12 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import is_low, on_star_scale, rating_totals
+from starloom.functions.measures import is_low, on_star_scale, rating_totals, sums
 from starloom.functions.text import words
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import top_per_key
 from starloom.operators.sizing import on_all_cores
 from starloom.schemas import REVIEW_KEY
+from starloom.scratch import materialize_measured
+
+# The tasks' sketches are merged into this many, so that no single task merges them all.
+SKETCHES = 512
 
 
 def complaint_terms(reviews: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
@@ -46,22 +50,30 @@ def word_polarities(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 def frequent_phrases(texts: DataFrame, column: str, support: float = 0.002) -> DataFrame:
     """The two-word phrases that make up at least `support` of all, from one pass in fixed memory.
 
-    Each task keeps a frequent-items sketch, which with m counters errs by at most 3.5/m of the
-    total. It is sized to err by less than a quarter of `support`, and phrases are reported from
-    three quarters of it. So none with `support` is missed and none with under half is reported.
+    The input is summed up in a fixed number of frequent-items sketches. With m counters a sketch
+    errs by at most 6/m of its total, and the errors add up in proportion. They are sized to err by
+    a quarter of `support`, and phrases are reported from three quarters of it. So none with
+    `support` is missed and none with under half of it is reported.
     """
-    counters, candidates = math.ceil(16 / support), math.ceil(2 / support)
-    sketch = F.call_function("approx_top_k", F.col("phrase"), F.lit(candidates), F.lit(counters))
-    return (
+    counters = F.lit(math.ceil(24 / support))
+    sketch = F.call_function("approx_top_k", F.col("phrase"), counters, counters)
+    sketches, measured = materialize_measured(
         on_all_cores(texts.select(column))
         .select(words(F.col(column)).alias("words"))
         # The outer form keeps Spark from splitting each text again to test that it has words.
         .select("words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("at") > 0)
         .select(F.concat_ws(" ", F.get("words", F.col("at") - 1), "word").alias("phrase"))
-        .agg(sketch.alias("top"), F.count("*").alias("total_phrases"))
-        .select(F.inline("top").alias("phrase", "approx_count"), "total_phrases")
-        .where(F.col("approx_count") >= 0.75 * support * F.col("total_phrases"))
+        .groupBy((F.spark_partition_id() % SKETCHES).alias("sketch_no"))
+        .agg(sketch.alias("top"), F.count("*").alias("phrases")),
+        total=F.sum("phrases"),
+    )
+    total = measured["total"] or 0
+    return (
+        sketches.select(F.inline("top").alias("phrase", "approx_count"))
+        .groupBy("phrase")
+        .agg(*sums("approx_count"), F.lit(total).cast("long").alias("total_phrases"))
+        .where(F.col("approx_count") >= 0.75 * support * total)
     )
 
 

@@ -20,8 +20,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from starloom.filesystem import FileSystem
 from starloom.operators.keyed import SchemaDriftError, absent_from, schema_drift, upsert_by_key
+from starloom.operators.sieve import KeySieve
 from starloom.operators.sizing import is_small
-from starloom.scratch import materialize
+from starloom.scratch import materialize_counted
 
 
 def scan_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -87,6 +88,13 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.location}")
         return scan_parquet(self.spark, version.schema, version.paths)
 
+    def appended_since(self, earlier: Version) -> DataFrame:
+        """The rows added after an `earlier` state, provided that nothing was rewritten since."""
+        version = self.version()
+        if version.paths[: len(earlier.paths)] != earlier.paths:
+            raise ValueError(f"{self.location} was rewritten after version {earlier.number}")
+        return scan_parquet(self.spark, version.schema, version.paths[len(earlier.paths) :])
+
     def ensure(self) -> None:
         """Create the table, empty and with its declared types, if it is missing."""
         self._files.make_folder(self.appends)
@@ -120,9 +128,20 @@ class Table:
         if added or batch or not version.number:
             self._publish(version._replace(paths=version.paths + added), batch)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows`, which are unique by key, whose key is not stored yet.
+
+        Only the key columns of the table are scanned, and hardly any of them are shuffled.
+        """
+        stored = self.read().select(*self.key)
+        if not is_small(stored):
+            rows, count = materialize_counted(rows)
+            stored = KeySieve(rows, self.key, count).possible_matches(stored)
+        return absent_from(rows, stored, self.key)
+
     def insert_if_absent(self, rows: DataFrame) -> None:
-        """Add those of `rows`, which are unique by key, whose key is not stored yet."""
-        self.append(absent_from(rows, self.read(), self.key))
+        """Add the `unseen` rows."""
+        self.append(self.unseen(rows))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, which are unique by key, in place of stored rows with the same key.
@@ -138,26 +157,34 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Rewrite the files that hold a key of `changes` as `combine(their rows, changes)`.
+        """Replace the stored rows that have a key of `changes` by `combine(those, changes)`.
 
-        `combine` must pass rows of other keys through. All other files stay as they are, so new
-        keys cost one scan of the key columns. A small table is simply rewritten.
+        `combine` may be given rows of other keys too and must pass them through. Only files with
+        a changed key are rewritten, and their other rows are copied without a shuffle. A small
+        table is simply combined as a whole.
         """
         version = self.version()
         if version.includes(batch):
             return
-        schema = version.schema or changes.schema
-        affected, kept = scan_parquet(self.spark, schema, version.paths), []
-        if version.paths and not is_small(affected):
-            changes = materialize(changes)
-            touched, kept = self._split_files(affected, changes)
-            affected = scan_parquet(self.spark, schema, touched)
-            kept = kept if touched else version.paths
-        merged = combine(affected, changes)
+        stored = scan_parquet(self.spark, version.schema or changes.schema, version.paths)
+        if not version.paths or is_small(stored):
+            merged, kept = combine(stored, changes), []
+        else:
+            changes, count = materialize_counted(changes)
+            sieve = KeySieve(changes, self.key, count)
+            touched, untouched = self._split_files(stored, changes, sieve)
+            affected = scan_parquet(self.spark, stored.schema, touched)
+            combined = combine(sieve.possible_matches(affected), changes)
+            merged = combined.unionByName(sieve.certain_misses(affected))
+            kept = untouched if touched else version.paths
         version = _fitted(version, merged)
         paths = kept + self._write(merged, version.schema, self.rewrites)
         self._publish(version._replace(paths=paths), batch)
 
+    def compact(self) -> None:
+        """Rewrite the table into files of even size, after many small writes."""
+        self.replace(self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the last state no longer needs, for a retention policy to act on."""
         used = {part for path in self.version().paths for part in path.split("/")}
@@ -172,11 +199,14 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.location)
 
-    def _split_files(self, stored: DataFrame, changes: DataFrame) -> tuple[list[str], list[str]]:
+    def _split_files(
+        self, stored: DataFrame, changes: DataFrame, sieve: KeySieve
+    ) -> tuple[list[str], list[str]]:
         """The files of `stored` that hold a changed key, and the others."""
         located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
-        hits = located.join(changes, self.key, "left_semi").select("_file").distinct().collect()
-        names = {posixpath.basename(uri) for (uri,) in hits}
+        candidates = sieve.possible_matches(located).distinct()
+        hits = candidates.join(changes, self.key, "left_semi").select("_file").distinct()
+        names = {posixpath.basename(uri) for (uri,) in hits.collect()}
         touched, untouched = [], []
         for uri in stored.inputFiles():
             (touched if posixpath.basename(uri) in names else untouched).append(unquote(uri))

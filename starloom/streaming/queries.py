@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.operators.history import with_current_flag
-from starloom.operators.keyed import absent_from
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.star import described_fact
 from starloom.sources.dataset import scan_table, scan_tables
@@ -26,11 +25,11 @@ _LANDED = ("landed_reviews", "landed_products")
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that arriving CSV files add to the landing table, each once across restarts."""
     warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
-    at_start = warehouse.landed_reviews.read()
+    at_start = warehouse.landed_reviews.version()
     feed = scan_table(spark, data_dir, "review_feed")
     job = ReviewIngestion(warehouse, feed.columns)
     replay(job.catch_up, [feed], "delivered_at", as_csv=True)
-    return absent_from(warehouse.landed_reviews.read(), at_start, schemas.REVIEW_KEY)
+    return warehouse.landed_reviews.appended_since(at_start)
 
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom import schemas
 from starloom.functions.cells import parse_review_date, round_rating
 from starloom.functions.dates import in_calendar, month_start
 from starloom.functions.measures import mean_rating, sums
-from starloom.operators.keyed import absent_from, first_per_key
+from starloom.operators.keyed import first_per_key
 from starloom.plans.cleaning import has_review_ids, review_key
 from starloom.plans.dimensions import product_attributes
 from starloom.plans.warehouse import Warehouse
@@ -54,7 +54,7 @@ class CategoryMonthRatings(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Count the unseen reviews, and only then remember them, so a replay finds the same."""
         first_copies = first_per_key(rows, REVIEW_KEY, FEED_ORDER)
-        unseen = materialize(absent_from(first_copies, self.seen.read(), REVIEW_KEY))
+        unseen = materialize(self.seen.unseen(first_copies))
         increments = Star(unseen.where(in_calendar(F.col("date_sk"))), self.products).totals(
             "category",
             [month_start("date_sk").alias("month_start")],

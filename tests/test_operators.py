@@ -12,6 +12,7 @@ from starloom.operators import temporal
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import newer_than_target, top_per_key
 from starloom.operators.ordered import OrderedGroups
+from starloom.operators.sieve import KeySieve
 from starloom.plans.dimensions import PRODUCTS
 from tests.support import assert_same_rows, configured, frame, plan, tuples
 
@@ -66,6 +67,21 @@ def test_top_per_key_is_limited_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_sieve_keeps_every_match_and_little_else_without_a_shuffle(spark, as_if_large):
+    stored = spark.range(1_000_000).selectExpr("string(id) AS key")
+    batch = spark.range(0, 2_000_000, 20).selectExpr("string(id) AS key")
+    sieve = KeySieve(batch, ["key"], 100_000)
+
+    kept = sieve.possible_matches(stored)
+
+    assert kept.where("int(key) % 20 = 0").count() == 50_000 <= kept.count() < 50_100
+    assert sieve.certain_misses(stored).count() == 1_000_000 - kept.count()
+    assert "Exchange" not in plan(kept).split("BroadcastExchange")[0]
+    saturated = KeySieve(batch, ["key"], 10**9)
+    assert saturated.possible_matches(stored).count() == 1_000_000
+    assert saturated.certain_misses(stored).isEmpty()
+
+
 def test_high_water_mark_is_strict_and_reads_only_new_files(spark, as_if_large, tmp_path):
     layout = schemas.schema(loaded=schemas.TIMESTAMP)
     for moment in (T1, T2, T3):

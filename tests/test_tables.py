@@ -120,3 +120,17 @@ def test_the_slower_of_two_writers_fails(table, pairs):
     with pytest.raises(FileExistsError):
         table.merge(pairs(slow=1), overtaken)
     assert content(table) == [("fast", 1)]
+
+
+def test_appends_can_be_told_apart_until_they_are_compacted(table, pairs):
+    table.append(pairs(a=1))
+    earlier = table.version()
+    table.append(pairs(b=2), Batch("stream", 0))
+    assert tuples(table.appended_since(earlier)) == [("b", 2)]
+
+    table.compact()
+
+    assert content(table) == [("a", 1), ("b", 2)] and len(table.read().inputFiles()) == 1
+    assert table.version().includes(Batch("stream", 0))
+    with pytest.raises(ValueError, match="rewritten"):
+        table.appended_since(earlier)
