@@ -31,7 +31,7 @@ def versions_at_review_time(
 def inclusive_join_fanout(
     reviews: DataFrame, product_history: DataFrame, reviewer_history: DataFrame
 ) -> DataFrame:
-    """The reviews that left joins with inclusive validity bounds would multiply, and by how much."""
+    """The reviews that joins with inclusive validity bounds would multiply, and by how much."""
     counted = reviews.select(*REVIEW_KEY, "review_timestamp")
     for side, history in (("product", product_history), ("reviewer", reviewer_history)):
         key, matches = f"{side}_id", f"{side}_matches"

@@ -8,7 +8,7 @@ simpler, but slows to a crawl when a busy reviewer and a popular product share m
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import on_star_scale, rating_totals, sums
@@ -20,14 +20,16 @@ MIDDLE_RATING = 3.0
 
 @dataclass(frozen=True)
 class RatingModel:
-    """The fitted `mean`, `product_offset` of each product and `reviewer_offset` of each reviewer."""
+    """The fitted mean, each product's `product_offset` and each reviewer's `reviewer_offset`."""
 
     mean: float
     products: DataFrame
     reviewers: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> "RatingModel":
+    def fit(
+        cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4
+    ) -> "RatingModel":
         """Fit to all ratings from 1 to 5, until no offset can be off by more than `tolerance`."""
         system = _OffsetSystem(reviews, penalty)
         products = system.solve(tolerance)
@@ -130,6 +132,6 @@ class _OffsetSystem:
         return state.join(returned, "product_id").withColumn("image", image).drop("returned")
 
 
-def _over_reviews(column: str):
+def _over_reviews(column: str) -> Column:
     """The column's sum, counted once for each review of a cell."""
     return F.sum(F.col("review_count") * F.col(column))

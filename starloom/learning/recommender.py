@@ -24,7 +24,8 @@ _RANKS_PER_ROW = 2**16
 
 def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products that each reviewer has not reviewed, or all there are."""
-    seen = materialize(reviews.select("product_id", "reviewer_id").distinct().toDF("item", "member"))
+    pairs = reviews.select("product_id", "reviewer_id").toDF("item", "member")
+    seen = materialize(pairs.distinct())
     activity, measured = materialize_measured(
         seen.groupBy("member").count(), members=F.count("*"), busiest=F.max("count")
     )

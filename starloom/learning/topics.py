@@ -85,9 +85,10 @@ def discover_themes(sentences: DataFrame, total: int, count: int) -> list[list[s
     vocabulary = sorted(row["term"] for row in commonest.collect())
     if not vocabulary:
         return []
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "vector").transform(sentences)
     company = dict(
-        vectors.select("vector", F.explode("terms").alias("term"))
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "vector")
+        .transform(sentences)
+        .select("vector", F.explode("terms").alias("term"))
         .join(commonest, "term", "left_semi")
         .groupBy("term")
         .agg(Summarizer.sum(F.col("vector")))

@@ -23,7 +23,7 @@ class SlowlyChanging:
 
     Values compare exactly, null equal to null. Other columns are carried: they are written with
     a new version and never updated. A damaged history, such as one with several open versions of
-    a key, is accepted; each open version is judged by itself and closed ones are never touched.
+    a key, is accepted; each open version is compared by itself and closed ones are never touched.
     """
 
     key: str

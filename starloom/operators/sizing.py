@@ -56,7 +56,7 @@ def where_by_file(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """How many shuffle partitions a key would fill, for those above half of one, by `hash(keys)`."""
+    """By `hash(keys)`, how many shuffle partitions a key would fill, if over half of one."""
     partitions = _settings(rows).numShufflePartitions()
     fraction = PROBE_BYTES / max(estimated_bytes(rows), PROBE_BYTES)
     counts = dict(

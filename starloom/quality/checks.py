@@ -99,8 +99,8 @@ class TypeCheck(Check):
         """One row that names the stored type, if that is another."""
         rows = tables[self.table]
         stored = dict(rows.dtypes)[self.column]
-        verdict = rows.sparkSession.range(int(stored != self.expected), numPartitions=1)
-        return verdict.select(F.lit(stored).alias(self.column))
+        mismatch = rows.sparkSession.range(int(stored != self.expected), numPartitions=1)
+        return mismatch.select(F.lit(stored).alias(self.column))
 
 
 def not_null(table: str, *columns: str) -> list[RowCheck]:

@@ -2,7 +2,7 @@ WITH versions AS (
     SELECT 'product' AS dimension, product_id AS key_value, valid_from, valid_to
     FROM product_versions
     UNION ALL SELECT 'reviewer', reviewer_id, valid_from, valid_to FROM reviewer_versions
-), judged AS (
+), marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM versions earlier
         WHERE earlier.dimension = v.dimension AND earlier.key_value = v.key_value
@@ -15,6 +15,6 @@ SELECT dimension, key_value, count(*) AS row_count, count(*) - count(valid_to) A
     count(*) - count(DISTINCT valid_from) AS repeated_starts,
     count(*) FILTER (valid_to <= valid_from) AS bad_intervals,
     count(*) FILTER (overlapped) AS overlapping_rows
-FROM judged
+FROM marked
 GROUP BY dimension, key_value
 HAVING open_rows > 1 OR repeated_starts + bad_intervals + overlapping_rows > 0

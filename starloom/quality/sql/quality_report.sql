@@ -2,7 +2,9 @@ WITH staged_reviews AS ({{refresh_staging}}),
     calendar AS (SELECT * EXCLUDE (review_count) FROM ({{build_calendar}})),
     fact AS (SELECT * EXCLUDE (review_summary) FROM ({{build_review_fact}})),
     dim_product AS (SELECT * EXCLUDE (valid_to, updated_at) FROM ({{snapshot_product_dimension}})),
-    dim_reviewer AS (SELECT * EXCLUDE (valid_to, updated_at) FROM ({{snapshot_reviewer_dimension}})),
+    dim_reviewer AS (
+        SELECT * EXCLUDE (valid_to, updated_at) FROM ({{snapshot_reviewer_dimension}})
+    ),
     checked_rows AS (
         SELECT 'staged_reviews' AS table_name, to_json(struct_pack(reviewer_id, product_id)) AS doc
         FROM staged_reviews

@@ -7,6 +7,7 @@ SELECT date_trunc('month', r.ingestion_timestamp)::DATE AS load_month,
         WHEN product_brand IS NULL THEN 'no_brand'
         ELSE 'all_reports'
     END AS outcome,
-    count(*) AS review_count, count(*) FILTER (rating = 0) AS zero_ratings, avg(rating) AS avg_rating
+    count(*) AS review_count, count(*) FILTER (rating = 0) AS zero_ratings,
+    avg(rating) AS avg_rating
 FROM landed_reviews r LEFT JOIN landed_products p USING (product_id)
 GROUP BY ALL

@@ -29,9 +29,9 @@ def split_off_bad_reviews(reviews: DataFrame, products: DataFrame) -> tuple[Data
     reasons = F.concat_ws(",", *[F.when(fails, name) for name, fails in failures.items()])
     known = products.select("product_id", F.lit(True).alias("known"))
     matched = lookup_join(reviews, known, ["product_id"], spread_by=REVIEW_KEY)
-    judged = materialize(matched.select(*reviews.columns, reasons.alias("reasons")))
+    checked = materialize(matched.select(*reviews.columns, reasons.alias("reasons")))
     passes = F.col("reasons") == ""
-    return judged.where(passes).drop("reasons"), judged.where(~passes)
+    return checked.where(passes).drop("reasons"), checked.where(~passes)
 
 
 def unsound_product_versions(history: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def deployed_scorer() -> tuple[str, Scorer]:
 
 
 def with_length_limit(scorer: Scorer, max_length: int) -> Scorer:
-    """A scorer that refuses a batch with a longer text rather than judge a part of that text."""
+    """A scorer that refuses a batch with a longer text rather than score a part of that text."""
 
     def limited(texts: list[str]) -> Sequence[str | None]:
         if max(map(len, texts)) > max_length:

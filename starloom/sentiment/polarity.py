@@ -2,7 +2,7 @@
 
 A word scores its polarity times the factor of the word just before it, limited to -1 to 1, and a
 text scores the mean over its scoring words. Lexicon values have two decimals, so scores are kept
-as whole ten-thousandths and a mean that sits exactly on a threshold is never misjudged.
+as whole ten-thousandths and a mean that sits exactly on a threshold is never mislabelled.
 """
 
 import json

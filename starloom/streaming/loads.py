@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.history.exports import exported_products
+from starloom.operators.keyed import last_per_key
 from starloom.plans.dimensions import PRODUCTS, REVIEWERS, product_attributes, signature
 from starloom.plans.fact import review_fact
 from starloom.plans.landing import Labeller, land_products, land_reviews
@@ -126,15 +127,17 @@ class StarRefresh(StreamJob):
             partial(self._update_products, products, batch),
             partial(self._update_reviewers, reviews, batch),
         )
-        self.warehouse.fact.upsert(review_fact(reviews).dropDuplicates(["review_sk"]), batch)
+        fact_rows = last_per_key(review_fact(reviews), ["review_sk"], ["ingestion_timestamp"])
+        self.warehouse.fact.upsert(fact_rows, batch)
 
     def _update_products(self, products: DataFrame, batch: Batch) -> None:
-        sightings = product_attributes(products, "ingestion_timestamp").dropDuplicates(["product_id"])
+        attributes = product_attributes(products, "ingestion_timestamp")
+        sightings = last_per_key(attributes, ["product_id"], ["ingestion_timestamp"])
         combine = partial(PRODUCTS.apply_sightings, seen_at="ingestion_timestamp")
         self.warehouse.dim_product.merge(sightings, combine, batch)
 
     def _update_reviewers(self, reviews: DataFrame, batch: Batch) -> None:
-        # Load times are kept rising, so a load that is cut in two cannot start two versions at once.
+        # Load times are kept rising, so a load cut in two cannot start two versions at once.
         remembered = self.names.read().select(
             "reviewer_id",
             F.col("latest").alias("remembered"),

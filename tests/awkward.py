@@ -26,7 +26,7 @@ PRICES = [None, 0.0, -0.0, -3.0, 1.5, 1.5, 7.25, 19.99, 120.0, math.nan, math.in
 TEXTS = [
     *["Great fit", "not good", "NOT, very good!", "unhappy", "gloves", "👍 but bad 👎", "plain"],
     *["very very awful bad", "good good bad", "isn't bad", "très élégant", "so-so", "good", "1 2"],
-    *[" ", "\t", "  ", "\x1f", " nan", "None", 'a "quote",\r\nand\\ more\n', "love\rit"],
+    *[" ", "\t", "\u00a0\u2003", "\x1f", " nan", "None", 'a "quote",\r\nand\\ more\n', "love\rit"],
     *["very perfect", "poor", "good poor", "terrible waste", "nice " * 90],
 ]
 RATINGS = ["1.0", "1.0", "2.0", "2.0", "2.5", "3.0", "4.2", "5.0", "5.0", "0.0", "-1.0", "9.9"]
@@ -52,8 +52,9 @@ RAW_RANKS = ["{'Shoes': 12, 'Art': 1}", '{"Men\'s": -3.9}', "{'A': ' 512 '}", "{
 RAW_RANKS += ["{'D\\xe9cor': 2147483648}", "{'': +7.}", "{'A': [1]}", "[14]", "731", "{'A': 1", "x"]
 RAW_RANKS += ["{'A': 1} {'B': 2}", "{'A': true}", "'text'", " ", "1, 2"]
 RAW_PATHS = ["[['Shoes', 'Men'], ['Art']]", "[['Shoes']]", "['Shoes', ['B']]", "[ [ 'Hats' ] ]"]
-RAW_PATHS += ["[['']]", "['']", "[]", "[[], ['B']]", "[3]", "[[3]]", "[[['A']]]", "[['Sho", "{'A': 1}"]
-RAW_PATHS += ["[['Kids\\' 12\" \\\\x41 \\u00e9\\n']]", "['[\"x\"]']"]
+RAW_PATHS += ["[['']]", "['']", "[]", "[[], ['B']]", "[3]", "[[3]]", "[[['A']]]", "[['Sho"]
+RAW_PATHS += ["{'A': 1}", "[['Kids\\' 12\" \\\\x41 \\u00e9\\n']]", "['[\"x\"]']"]
+RAW_VOTES = ["[2, 3]", "[2,5]", "[ 7 , 7 ]", "[0, 0]", "[4, 3]", "[1, 1234567890]", "[4", " [1, 1]"]
 RAW_PRICES = ["19.99", "19.99", "$1,204.50", "$ 6", "-4", "$7.50 - $12.00", "$", "€9", "1d", "1e2"]
 LEXICON = {
     "good": ("0.60", None),
@@ -172,8 +173,7 @@ class _Draw(random.Random):
         }
 
     def raw_review(self) -> dict:
-        votes = ["[2, 3]", "[2,5]", "[ 7 , 7 ]", "[0, 0]", "[4, 3]", "[1, 1234567890]", "[4", " [1, 1]"]
-        pools = [REVIEWER_IDS, PRODUCT_IDS, NAMES, votes, TEXTS[::-1], RAW_RATINGS, TEXTS]
+        pools = [REVIEWER_IDS, PRODUCT_IDS, NAMES, RAW_VOTES, TEXTS[::-1], RAW_RATINGS, TEXTS]
         pools += [RAW_EPOCHS, RAW_DAYS]
         return dict(zip(schemas.RAW_REVIEW_COLUMNS, map(self.raw, pools)))
 

@@ -6,6 +6,7 @@ import io
 import math
 import re
 import warnings
+from datetime import datetime, timedelta
 
 from starloom.functions.cells import MISSING_MARKERS
 
@@ -22,9 +23,10 @@ def number(cell):
     return float(cell) if math.isfinite(float(cell)) else None
 
 
-def epoch(cell):
+def instant(cell):
     value = number(cell)
-    return int(value) if value is not None and abs(value) < 9e9 else 0
+    seconds = int(value) if value is not None and abs(value) < 9e9 else 0
+    return datetime(1970, 1, 1) + timedelta(seconds=seconds)
 
 
 def literal(cell):

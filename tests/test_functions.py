@@ -36,7 +36,7 @@ def test_only_exact_markers_are_missing(spark):
 
 def test_numbers(spark):
     numbers = {"5": 5.0, "+3": 3.0, " 4.25\n": 4.25, "2e1": 20.0, ".5": 0.5, "5.": 5.0}
-    others = ["2f", "1d", "4,5", "inf", "NaN", "1e999", "0x10", "٣", ".", "1 2", " 5", None]
+    others = ["2f", "1d", "4,5", "inf", "NaN", "1e999", "0x10", "٣", ".", "1 2", "\u00a05", None]
     check(spark, cells.parse_number, {**numbers, **dict.fromkeys(others)})
 
 
@@ -103,7 +103,7 @@ def test_literals_agree_with_python_also_when_cut_off(spark):
     draw = random.Random(3)
 
     def string():
-        return "".join(draw.choices("ax5'\"\\\n\x07é\xa0​👍[]{},:.+ ", k=draw.randrange(6)))
+        return "".join(draw.choices("ax5'\"\\\n\x07é\xa0\u200b👍[]{},:.+ ", k=draw.randrange(6)))
 
     def value(depth):
         kind = draw.randrange(5 if depth else 3)
@@ -128,7 +128,7 @@ def test_a_very_long_literal_is_read_whole(spark):
 
 def test_words_and_blanks_follow_unicode(spark):
     check(spark, text.words, {"Isn't ÉTÉ_2x ΟΔΟΣ²": ["isn't", "été", "2x", "οδος"], "…": []})
-    check(spark, text.has_text, {"": False, "\t 　\x85": False, "​": True, None: None})
+    check(spark, text.has_text, {"": False, "\t\u00a0\u3000\x85": False, "\u200b": True, None: None})
     pairs = {"a b, c": ["a b", "b c"], "a": [], "": [], None: None}
     check(spark, lambda cell: text.word_pairs(text.words(cell)), pairs)
 

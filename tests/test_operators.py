@@ -160,9 +160,10 @@ def test_a_long_timeline_is_joined_block_by_block(spark, either_size):
     layout = "key string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
     asked = [(key, n, moment(n).date()) for key in ("long", "short") for n in range(-200, 1500)]
     rows = spark.createDataFrame(asked, "key string, n int, day date")
+    stored = spark.createDataFrame(versions, layout)
 
     joined = temporal.point_in_time_join(
-        rows, spark.createDataFrame(versions, layout), "key", "day", ["version"], backdate_first=True
+        rows, stored, "key", "day", ["version"], backdate_first=True
     )
 
     def in_force(key, n):

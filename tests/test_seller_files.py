@@ -58,11 +58,8 @@ def test_product_files_use_their_own_columns_as_defaults(spark, data_dir):
 
 
 def test_outcomes_equal_those_of_loading_file_after_file(spark, data_dir):
-    epoch_start = schemas.TIMESTAMP.fromInternal(0)
-    stored = {
-        (r["reviewer_id"], r["product_id"], (r["unix_review_timestamp"] - epoch_start).total_seconds())
-        for r in read_rows(data_dir, "landed_reviews")
-    }
+    landed = read_rows(data_dir, "landed_reviews")
+    stored = {tuple(row[name] for name in schemas.REVIEW_KEY) for row in landed}
     expected = []
     files = read_rows(data_dir, "review_files")
     for file in sorted(files, key=lambda file: (file["delivered_at"], file["file_id"])):
@@ -75,7 +72,7 @@ def test_outcomes_equal_those_of_loading_file_after_file(spark, data_dir):
             status = "rating_overflow"
         else:
             for record in usable:
-                written = by_hand.epoch(record.get("unixreviewtime"))
+                written = by_hand.instant(record.get("unixreviewtime"))
                 stored.add((record["reviewerid"], record["asin"], written))
         expected.append((file["file_id"], status, len(records), len(stored) - before))
     assert {row[1] for row in expected} == {"loaded", "missing_column", "rating_overflow"}
