@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starloom import schemas
 from starloom.filesystem import FileSystem
@@ -59,8 +60,8 @@ def scan_products(
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
     """Follow the CSV files that arrive in a folder, all with the declared text columns."""
-    layout = schemas.schema(**dict.fromkeys(header, schemas.TEXT))
-    return _with_origin(spark.readStream.schema(layout).options(**READ_OPTIONS).csv(folder))
+    reader = spark.readStream.schema(_all_text(header)).options(**READ_OPTIONS)
+    return _with_origin(reader.csv(folder))
 
 
 def as_review_feed(cells: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -79,7 +80,18 @@ def as_product_feed(cells: DataFrame, loaded_at: datetime | None = None) -> Data
 def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     if not FileSystem(spark, path).names(path):
         raise FileNotFoundError(f"No input files at {path}")
-    return _with_origin(spark.read.options(**READ_OPTIONS).csv(path, multiLine=multi_line))
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
+    cells = reader.csv(path)
+    # Data-frame exports begin with an unnamed index column. Spark gives it a name, and would then
+    # refuse every file for lacking that name.
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(cells.columns)]
+    if header != cells.columns:
+        cells = reader.schema(_all_text(header)).csv(path)
+    return _with_origin(cells)
+
+
+def _all_text(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, schemas.TEXT) for name in header])
 
 
 def _with_origin(cells: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def test_a_very_long_literal_is_read_whole(spark):
 
 def test_words_and_blanks_follow_unicode(spark):
     check(spark, text.words, {"Isn't ÉTÉ_2x ΟΔΟΣ²": ["isn't", "été", "2x", "οδος"], "…": []})
-    check(spark, text.has_text, {"": False, "\t\u00a0\u3000\x85": False, "\u200b": True, None: None})
+    blanks = dict.fromkeys(["", "\t\u00a0\u3000\x85"], False)
+    check(spark, text.has_text, {**blanks, "\u200b": True, None: None})
     pairs = {"a b, c": ["a b", "b c"], "a": [], "": [], None: None}
     check(spark, lambda cell: text.word_pairs(text.words(cell)), pairs)
 

@@ -100,6 +100,14 @@ def test_a_single_file_without_headlines_is_labelled_by_its_bodies(spark, wareho
     assert row[3:7] == (0, "awful", "Negative", datetime(1970, 1, 1))
 
 
+@pytest.mark.parametrize("start", ["", "\N{BYTE ORDER MARK}"])
+def test_an_export_with_an_unnamed_index_column_and_crlf(spark, warehouse, tmp_path, start):
+    lines = [f"{start},reviewerid,asin,unixreviewtime,overall\r", "0,R1,P1,0,4\r", "\r", "1,R2,P1"]
+    land(spark, warehouse, write_csv(tmp_path / "export" / "a.csv", *lines))
+    stored = warehouse.landed_reviews.read().select("reviewer_id", "product_id", "rating")
+    assert sorted(tuples(stored)) == [("R1", "P1", 4), ("R2", "P1", 0)]
+
+
 def test_a_first_run_can_be_queried_and_a_second_changes_no_row(spark, warehouse, folders):
     run_warehouse(spark, *folders, warehouse.location, MONDAY).register_views()
 
