@@ -57,11 +57,13 @@ def ratings_by_version_policy(reviews: DataFrame, history: DataFrame) -> DataFra
     key, columns = "product_id", ["category"]
 
     def under(stretches: DataFrame, *policies: str) -> DataFrame:
-        weight = F.col("count") if "count" in stretches.columns else F.lit(1).cast("long")
-        return stretches.withColumns({"count": weight, "policies": F.lit(list(policies))})
+        return stretches.withColumns({"policies": F.lit(list(policies)), "versions": F.lit(1)})
 
+    every_version = history.groupBy(key, *columns).agg(
+        F.lit(["all"]).alias("policies"), F.count("*").alias("versions")
+    )
     stretches = [
-        under(temporal.at_all_times(history.groupBy(key, *columns).count()), "all"),
+        temporal.at_all_times(every_version),
         under(temporal.at_all_times(temporal.current_versions(history, key, columns)), "current"),
         under(temporal.timeline(history, key, columns), "as_of", "backdated"),
         under(temporal.prehistory(history, key, columns), "backdated"),
@@ -71,10 +73,13 @@ def ratings_by_version_policy(reviews: DataFrame, history: DataFrame) -> DataFra
         .groupBy(key, "review_timestamp")
         .agg(*rating_totals())
     )
-    pairs, total = (F.sum(F.col(n) * F.col("count")) for n in ("review_count", "rating_tenths"))
+    paired = temporal.join_timeline(
+        daily, stack(stretches), key, "review_timestamp", "inner", keys_as_in=reviews
+    )
+    pairs = F.sum(F.col("versions") * F.col("review_count"))
+    total = F.sum(F.col("versions") * F.col("rating_tenths"))
     return (
-        temporal.join_timeline(daily, stack(stretches), key, "review_timestamp", "inner")
-        .withColumn("policy", F.explode("policies"))
+        paired.withColumn("policy", F.explode("policies"))
         .groupBy("policy", month_start("review_timestamp").alias("month_start"), "category")
         .agg(pairs.alias("review_count"), mean_rating(total, pairs).alias("avg_rating"))
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.keyed import typed_as_in
 from starloom.operators.sizing import hot_keys, is_small
 from starloom.scratch import materialize
 
@@ -46,7 +47,8 @@ class KeyedRows:
             return _equi_join(self.rows, lookup, self.on, how, where)
 
         by_hash = F.create_map(*[F.lit(part) for entry in self._pieces.items() for part in entry])
-        pieces = F.coalesce(F.try_element_at(by_hash, F.hash(*self.on)), F.lit(1))
+        key_hash = F.hash(*typed_as_in(self.rows, self.on))
+        pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
         salt = F.pmod(F.xxhash64(*self.spread_by), pieces).cast("int")
         salted = self.rows.withColumn("_salt", salt)
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

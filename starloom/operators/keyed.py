@@ -1,6 +1,6 @@
 """Upholding keys: choosing among rows that share one, and meeting stored rows with new ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,10 +16,9 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choose, order: Sequence) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+def typed_as_in(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The key columns of any frame in the types they have in `rows`, so equal keys hash alike."""
+    return [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -89,3 +88,11 @@ def schema_drift(stored: StructType, batch: StructType) -> list[Drift]:
     old, new = ({f.name: f.dataType.simpleString() for f in side} for side in (stored, batch))
     compared = [Drift(name, old.get(name), new.get(name)) for name in {**old, **new}]
     return [drift for drift in compared if drift.stored_type != drift.batch_type]
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]
+) -> DataFrame:
+    rest = F.struct(*[name for name in rows.columns if name not in keys])
+    chosen = rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
+    return chosen.select(*keys, "_chosen.*").select(*rows.columns)

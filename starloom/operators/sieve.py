@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.keyed import typed_as_in
+
 # The filter never has more rows than this, of two integers each: 64 MB to broadcast.
 WORDS = 2**22
 BITS_PER_KEY = 4
@@ -17,11 +19,11 @@ class KeySieve:
     """A Bloom filter of a batch's keys, in which all bits of one key share a 64-bit word.
 
     Joining a day's batch to years of stored rows would shuffle all of them. Sifted first, only
-    those that may match are shuffled. The key columns must have the same types on both sides.
+    those that may match are shuffled.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], row_count: int) -> None:
-        digest = F.xxhash64(*keys)
+        digest = F.xxhash64(*typed_as_in(batch, keys))
         self._word = digest.bitwiseAND(WORDS - 1)
         self._bits = reduce(Column.bitwiseOR, [_bit(digest, n) for n in range(BITS_PER_KEY)])
         self._is_selective = row_count <= CAPACITY

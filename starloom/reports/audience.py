@@ -33,7 +33,7 @@ def profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
     standing = F.when(F.col("category").isNotNull(), F.struct(-F.col("review_count"), "category"))
     categories = products.select("product_id", "category")
     return (
-        lookup_join(per_product, categories, ["product_id"], spread_by=["reviewer_id"])
+        lookup_join(per_product, categories, ["product_id"], keys_as_in=reviews)
         .groupBy("reviewer_id", "category")
         .agg(*totals)
         .groupBy("reviewer_id")

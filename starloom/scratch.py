@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -19,6 +19,7 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_MEASURE_WAIT_SECONDS = 30
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
@@ -69,9 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take the named aggregates during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return write_measured(rows, materialize, **measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -80,6 +79,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, measured["row_count"]
 
 
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Call `write`, which returns the written rows, and take the named aggregates on the way.
+
+    Spark reports them through an event queue that drops events when it is overloaded. Rather than
+    wait for ever, they are then computed from the written rows.
+    """
+    observation, measured = Observation(), {}
+    named = [measure.alias(name) for name, measure in measures.items()]
+    written = write(rows.observe(observation, *named))
+    listener = threading.Thread(target=lambda: measured.update(observation.get), daemon=True)
+    listener.start()
+    listener.join(_MEASURE_WAIT_SECONDS)
+    return written, measured or written.agg(*named).first().asDict()
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)

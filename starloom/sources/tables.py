@@ -14,15 +14,15 @@ from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from starloom.filesystem import FileSystem
-from starloom.operators.keyed import SchemaDriftError, absent_from, schema_drift, upsert_by_key
+from starloom.operators.keyed import SchemaDriftError, schema_drift, upsert_by_key
 from starloom.operators.sieve import KeySieve
 from starloom.operators.sizing import is_small
-from starloom.scratch import materialize_counted
+from starloom.scratch import materialize_counted, write_measured
 
 
 def scan_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -128,16 +128,20 @@ class Table:
         if added or batch or not version.number:
             self._publish(version._replace(paths=version.paths + added), batch)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows`, which are unique by key, whose key is not stored yet.
+    def look_up(self, rows: DataFrame, how: str, *columns: Column) -> DataFrame:
+        """Join `rows`, which are unique by key, to `columns` of the stored rows with their key.
 
-        Only the key columns of the table are scanned, and hardly any of them are shuffled.
+        A large table is scanned for just those columns, and hardly any of its rows are shuffled.
         """
-        stored = self.read().select(*self.key)
-        if not is_small(stored):
+        stored = self.read().select(*self.key, *columns)
+        if self.version().paths and not is_small(stored):
             rows, count = materialize_counted(rows)
             stored = KeySieve(rows, self.key, count).possible_matches(stored)
-        return absent_from(rows, stored, self.key)
+        return rows.join(stored, self.key, how)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows`, which are unique by key, whose key is not stored yet."""
+        return self.look_up(rows, "left_anti")
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the `unseen` rows."""
@@ -215,10 +219,13 @@ class Table:
     def _write(self, rows: DataFrame, schema: StructType, parent: str) -> list[str]:
         """Write a new data folder, and return it unless it holds no rows."""
         folder = self._files.qualify(f"{parent}/{uuid.uuid4().hex}")
-        written = Observation()
-        counted = rows.select(*schema.names).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(folder)
-        return [folder] if written.get["rows"] else []
+
+        def write(ordered: DataFrame) -> DataFrame:
+            ordered.write.parquet(folder)
+            return scan_parquet(self.spark, schema, [folder])
+
+        _, measured = write_measured(rows.select(*schema.names), write, row_count=F.count("*"))
+        return [folder] if measured["row_count"] else []
 
     def _publish(self, version: Version, batch: Batch | None = None) -> None:
         """Record the successor of `version`; this fails if another writer got there first."""

@@ -110,7 +110,10 @@ class StarRefresh(StreamJob):
         return stream_landed(self.spark, *folders)
 
     def catch_up_with_landing(self) -> None:
-        """Take in whatever was appended to the warehouse's own landing tables since last time."""
+        """Take in whatever was appended to the warehouse's own landing tables since last time.
+
+        Rows that a table was started from are no appends; a daily run must carry those over first.
+        """
         tables = (self.warehouse.landed_reviews, self.warehouse.landed_products)
         for table in tables:
             table.ensure()
@@ -137,17 +140,14 @@ class StarRefresh(StreamJob):
         self.warehouse.dim_product.merge(sightings, combine, batch)
 
     def _update_reviewers(self, reviews: DataFrame, batch: Batch) -> None:
-        # Load times are kept rising, so a load cut in two cannot start two versions at once.
-        remembered = self.names.read().select(
-            "reviewer_id",
-            F.col("latest").alias("remembered"),
-            (F.col("ingestion_timestamp") + F.lit(timedelta(microseconds=1))).alias("not_before"),
+        arrived = reviews.groupBy("reviewer_id").agg(
+            F.max(signature()).alias("latest"), F.max("ingestion_timestamp").alias("loaded")
         )
+        # Load times are kept rising, so a load cut in two cannot start two versions at once.
+        not_before = F.col("ingestion_timestamp") + F.lit(timedelta(microseconds=1))
+        remembered = [F.col("latest").alias("remembered"), not_before.alias("not_before")]
         names = materialize(
-            reviews.groupBy("reviewer_id")
-            .agg(F.max(signature()).alias("latest"), F.max("ingestion_timestamp").alias("loaded"))
-            .join(remembered, "reviewer_id", "left")
-            .select(
+            self.names.look_up(arrived, "left", *remembered).select(
                 "reviewer_id",
                 F.greatest("latest", "remembered").alias("latest"),
                 F.greatest("loaded", "not_before").alias("ingestion_timestamp"),

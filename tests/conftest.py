@@ -19,7 +19,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -56,6 +57,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def run_ahead(request, test: str, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run `check` for the selected `name` cases of a test, several at a time.
+
+    Small jobs mostly wait for one thread to plan them, so side by side they end much sooner.
+    """
+    cases = [item for item in request.session.items if item.originalname == test]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def frame(spark: SparkSession, schema: StructType, *rows: Mapping) -> DataFrame:
     """Rows given as dictionaries; columns that one does not name are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

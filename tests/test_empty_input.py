@@ -2,8 +2,10 @@
 
 import pytest
 
-from starloom.catalog import jobs
+from starloom import catalog
+from tests.support import run_ahead
 
+JOBS = catalog.jobs()
 # These describe the calendar, the checks or the tables rather than reviews.
 ROWS_WITHOUT_INPUT = {
     "build_calendar": 11_322,
@@ -12,6 +14,14 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    def rows(name):
+        return JOBS[name](spark, empty_dir).collect()
+
+    return run_ahead(request, "test_job_on_empty_tables", rows)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -1,10 +1,11 @@
 """The building blocks: equal to the plain Spark forms, and even under a hot key."""
 
+import time
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas, scratch
@@ -32,7 +33,7 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how):
-    lookup = spark.range(900).selectExpr("id % 600 AS key", "id AS value")
+    lookup = spark.range(900).selectExpr("int(id % 600) AS key", "id AS value")
     expected = tuples(skewed.join(lookup, "key", how))
     assert_same_rows(tuples(lookup_join(skewed, lookup, ["key"], how)), expected)
 
@@ -186,3 +187,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark)
         assert passing.exists()
     assert lasting.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert lasting.exists() and not passing.exists()
+
+
+def test_measures_are_computed_if_spark_never_reports_them(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_MEASURE_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60) or {}))
+    assert scratch.materialize_counted(spark.range(7))[1] == 7

@@ -1,14 +1,19 @@
 """Jobs on seller files, against Python's own CSV reader."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from starloom import schemas
+from starloom.filesystem import FileSystem
 from starloom.plans import landing
 from starloom.plans.queries import clean_product_files, load_review_files_atomically
 from starloom.sources import seller_files
+from starloom.sources.dataset import scan_table
 from starloom.sources.queries import scan_review_files
 from tests import by_hand
-from tests.support import assert_same_rows, read_rows, supplied, tuples
+from tests.support import assert_same_rows, read_rows, supplied, tuples, write_csv
 
 
 @pytest.fixture(params=["supplied", "awkward"])
@@ -93,7 +98,8 @@ def test_no_row_of_a_refused_file_is_stored(spark, warehouse, tmp_path):
     outcomes = warehouse.table("outcomes", key=["file_id"])
 
     files = seller_files.scan_files(spark, str(tmp_path / "in"))
-    landing.land_review_files(warehouse.landed_reviews, outcomes, files)
+    for _ in range(2):
+        landing.land_review_files(warehouse.landed_reviews, outcomes, files)
 
     stored = warehouse.landed_reviews.read().select("reviewer_id", "rating", "sentiment")
     assert tuples(stored) == [("R1", 1, "Negative")]
@@ -102,3 +108,23 @@ def test_no_row_of_a_refused_file_is_stored(spark, warehouse, tmp_path):
         (1, "loaded", 2, 1),
         (2, "missing_column", 1, 0),
     ]
+
+
+def test_files_survive_the_layout_used_on_remote_stores(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "qualify", lambda _, path: f"hdfs:{path}")
+    recorded = scan_table(spark, awkward_dir, "review_files")
+    files = seller_files.scan_files(spark, seller_files.write_files(recorded, f"{tmp_path}/out"))
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+    assert_same_rows(*(tuples(seller_files.review_records(side)) for side in (files, recorded)))
+
+
+def test_plainly_named_files_get_an_id_and_their_modification_time(spark, tmp_path):
+    for seconds, name in enumerate(["a.csv", "b c.csv"], start=1):
+        write_csv(tmp_path / name, "asin", name)
+        os.utime(tmp_path / name, (seconds, seconds))
+    rows = seller_files.records(seller_files.scan_files(spark, str(tmp_path)), ["asin"]).collect()
+    assert len({row.file_id for row in rows}) == 2
+    assert {row.asin: row.delivered_at for row in rows} == {
+        "a.csv": datetime(1970, 1, 1, 0, 0, 1),
+        "b c.csv": datetime(1970, 1, 1, 0, 0, 2),
+    }
