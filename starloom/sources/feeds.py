@@ -30,6 +30,7 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     # A file with line breaks inside cells is read by a single task, so files are kept modest.
     "maxRecordsPerFile": "500000",
 }

@@ -43,11 +43,13 @@ DAYS += [date(2017, 10, 15), date(2023, 3, 5), date(2024, 1, 1), date(2024, 3, 3
 DAYS += [date(2024, 2, 26) + timedelta(days) for days in range(9)]
 RAW_DAYS = ["03 4, 2024", "3  04,  2024", "02 29, 2024", "10 15, 2017", "12 30, 2030", "1 1, 2000"]
 RAW_DAYS += ["12 31, 2030", "02 30, 2024", "13 1, 2024", " 03 4, 2024", "03 4, 2024\n", "1 1, 0000"]
+RAW_DAYS += ["1 2, 0001", "10 10, 1582", "12 31, 9999"]
 LOADS = [datetime(2020, 12, 31, 23), datetime(2021, 1, 1), datetime(2023, 6, 1, 4)]
 LOADS += [datetime(2024, 4, 2, 4), datetime(2024, 4, 2, 16), datetime(2025, 1, 1, 0, 0, 0, 1)]
 BOUNDS = [datetime(2024, 2, 27) + timedelta(hours=12 * step) for step in range(12)]
 BOUNDS += [datetime(2023, 11, 1), datetime(2024, 5, 1)]
-DELIVERIES = [datetime(2025, 6, 26, 4) + timedelta(hours=8 * step) for step in range(7)]
+DELIVERIES = [datetime(2025, 6, 26, 4) + timedelta(hours=8 * step) for step in range(6)]
+DELIVERIES += [datetime(2025, 6, 28, 4, 0, 0, 123456)]
 RAW_RANKS = ["{'Shoes': 12, 'Art': 1}", '{"Men\'s": -3.9}', "{'A': ' 512 '}", "{'A': '3.9'}", "{}"]
 RAW_RANKS += ["{'D\\xe9cor': 2147483648}", "{'': +7.}", "{'A': [1]}", "[14]", "731", "{'A': 1", "x"]
 RAW_RANKS += ["{'A': 1} {'B': 2}", "{'A': true}", "'text'", " ", "1, 2"]
