@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.literals import extract_named_lists
 from starloom.operators.joins import lookup_join
+from starloom.operators.keyed import filled
 from starloom.operators.sizing import on_all_cores
 
 
@@ -13,7 +14,7 @@ def listed_links(products: DataFrame, *relations: str) -> DataFrame:
 
     If `relations` are named, only their lists are unrolled.
     """
-    cells = on_all_cores(products.select("product_id", "related_products").dropna())
+    cells = on_all_cores(filled(products, "product_id", "related_products"))
     lists = cells.select(
         "product_id",
         F.explode(extract_named_lists(F.col("related_products"))).alias("relation", "ids"),

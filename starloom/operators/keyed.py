@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,11 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of the rows that have them all. Unlike `dropna`, the test reaches the scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns))).select(*columns)
+
+
 def typed_as_in(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The key columns of any frame in the types they have in `rows`, so equal keys hash alike."""
     return [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]

@@ -15,7 +15,7 @@ from starloom.functions.measures import (
     tenths,
 )
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import first_per_key, top_per_key
+from starloom.operators.keyed import filled, first_per_key, top_per_key
 from starloom.operators.ordered import OrderedGroups
 from starloom.plans.cleaning import has_review_ids, review_key
 from starloom.schemas import FEED_ORDER, REVIEW_KEY
@@ -112,7 +112,7 @@ def price_bands(reviews: DataFrame, products: DataFrame, bands: int = 4) -> Data
 
 def rank_correlations(reviews: DataFrame, landed_products: DataFrame) -> DataFrame:
     """Spearman correlation of sales rank with review volume and rating, per sales category."""
-    ranked = landed_products.select("product_id", "sales_category", "sales_rank").dropna()
+    ranked = filled(landed_products, "product_id", "sales_category", "sales_rank")
     variables = {
         "sales": F.col("sales_rank").cast("double"),
         "volume": F.col("review_count").cast("double"),

@@ -10,6 +10,7 @@ from starloom import schemas
 from starloom.functions.dates import in_calendar
 from starloom.functions.measures import sums
 from starloom.operators.joins import lookup_join
+from starloom.operators.keyed import filled
 from starloom.operators.temporal import current_versions
 from starloom.plans.dimensions import product_attributes
 from starloom.plans.fact import review_fact
@@ -51,7 +52,7 @@ class Star:
         per_product = self.reviews.groupBy("product_id", *periods).agg(*measures)
         _, *names = per_product.columns
         return (
-            per_product.join(self.products.select("product_id", attribute).dropna(), "product_id")
+            per_product.join(filled(self.products, "product_id", attribute), "product_id")
             .groupBy(attribute, *names[: len(periods)])
             .agg(*sums(*names[len(periods) :]))
         )

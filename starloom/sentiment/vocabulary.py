@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import is_low, on_star_scale, rating_totals, sums
 from starloom.functions.text import words
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import top_per_key
+from starloom.operators.keyed import filled, top_per_key
 from starloom.operators.sizing import on_all_cores
 from starloom.schemas import REVIEW_KEY
 from starloom.scratch import materialize_measured
@@ -19,7 +19,7 @@ SKETCHES = 512
 
 def complaint_terms(reviews: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Each brand's commonest headline words among those found more in low ratings than others."""
-    brands = products.select("product_id", "brand").dropna()
+    brands = filled(products, "product_id", "brand")
     rated = _rated_headlines(reviews).select(*REVIEW_KEY, "rating", "review_summary")
     low = is_low(F.col("rating"))
     counts = (
