@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import catalog, schemas
 from starloom.plans.daily_run import StepFailed, run_warehouse
-from starloom.plans.landing import Labeller
+from starloom.plans.landing import Labeller, land_review_files
 from starloom.plans.warehouse import Warehouse
 from starloom.sentiment.batches import deployed_scorer, enrich_batched
 from starloom.sentiment.keywords import with_keyword_sentiment
 from starloom.sentiment.polarity import Lexicon
 from starloom.session import build_session
+from starloom.sources import seller_files
 from starloom.streaming.loads import IntradayLoad, ProductIngestion, ReviewIngestion
 
 log = logging.getLogger("starloom")
@@ -64,6 +65,16 @@ def follow(options: argparse.Namespace) -> None:
     load.catch_up(options.reviews, options.products)
 
 
+def sellers(options: argparse.Namespace) -> None:
+    """Land review files with differing headers, each wholly or not at all."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse)
+    files = seller_files.scan_files(spark, options.reviews)
+    outcomes = warehouse.review_file_outcomes
+    land_review_files(warehouse.landed_reviews, outcomes, files, _labeller(spark, options))
+    _emit(outcomes.read(), options)
+
+
 def sql(options: argparse.Namespace) -> None:
     """Query the warehouse tables by name."""
     spark = build_session()
@@ -109,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
             add_group(subparser)
         return subparser.add_argument
 
-    option = command(run, _add_load_options)
+    option = command(run, _add_load_options, _add_product_folder)
     option(
         "--run-time",
         type=datetime.fromisoformat,
@@ -119,10 +130,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--retry-delay", type=float, default=300, help="seconds before a failed step is retried")
     option("--single-line", action="store_true", help="no cell has a line break: split large files")
 
-    option = command(follow, _add_load_options)
+    option = command(follow, _add_load_options, _add_product_folder)
     option("--review-header", default=",".join(schemas.RAW_REVIEW_COLUMNS))
     option("--product-header", default=",".join(schemas.RAW_PRODUCT_COLUMNS))
 
+    command(sellers, _add_load_options, _add_output_options)
+
     option = command(sql, _add_output_options)
     option("statement")
     option("--warehouse", required=True, help="the warehouse's folder")
@@ -137,13 +150,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reviews", required=True, help="folder of review CSV files")
-    parser.add_argument("--products", required=True, help="folder of product CSV files")
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
     scorer = parser.add_mutually_exclusive_group()
     scorer.add_argument("--lexicon", help="label by this Parquet table of word polarities")
     scorer.add_argument("--keywords", action="store_true", help="ignore an installed TextBlob")
 
 
+def _add_product_folder(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--products", required=True, help="folder of product CSV files")
+
+
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, help="otherwise print this many rows")

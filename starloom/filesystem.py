@@ -23,6 +23,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
+    def has_content(self, path: str) -> bool:
+        """Whether `path` is a file, or a folder with anything in it."""
+        return self.exists(path) and len(self._hadoop.listStatus(self._path(path))) > 0
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of `folder`; none if it is missing."""
         if not self.exists(folder):

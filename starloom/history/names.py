@@ -19,7 +19,7 @@ def name_history(reviews: DataFrame) -> DataFrame:
     )
     begins = ~F.col("name").eqNullSafe(F.col("previous.name"))
     numbered = (
-        OrderedGroups.many(instants, ["reviewer_id"], ["at"])
+        OrderedGroups.slicing_hot(instants, ["reviewer_id"], ["at"])
         .with_preceding(maxima={"previous": F.struct("at", "name")})
         .with_preceding(sums={"begun": begins.cast("int")})
         .rows.withColumn("own_version", F.col("begun") + begins.cast("int"))

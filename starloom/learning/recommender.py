@@ -54,7 +54,8 @@ def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
 def _most_popular(seen: DataFrame, activity: DataFrame, count: int, busiest: int) -> DataFrame:
     """For someone with n products the n + `count` most popular, so that `count` are unseen."""
     sizes = seen.groupBy(F.lit("all").alias("chart"), "item").agg(F.count("*").alias("size"))
-    chart = OrderedGroups.few(sizes, ["chart"], [F.desc("size"), "item"]).numbered("rank").rows
+    by_size = OrderedGroups.slicing_all(sizes, ["chart"], [F.desc("size"), "item"])
+    chart = by_size.numbered("rank").rows
     depth = F.col("count") + count
     # A long list of ranks is unrolled in pieces, which are dealt out over the tasks.
     pieces = activity.withColumn(

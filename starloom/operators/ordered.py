@@ -37,25 +37,25 @@ class OrderedGroups:
     has_slices: bool = True
 
     @classmethod
-    def few(
+    def slicing_all(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """For a handful of large groups: slice them all, and write them so that the cuts stay."""
+        """For few groups or modest input: slice everything, and write it so that the cuts stay."""
         ranged = rows.repartitionByRange(*keys, *order)
         return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
     @classmethod
-    def many(
+    def slicing_hot(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """For mostly small groups: slice only the hot ones, sparing the rest a second shuffle."""
+        """For many small groups: slice only the hot ones, sparing the rest a second shuffle."""
         rows = materialize(rows)
         whole = rows.withColumn(_SLICE, F.lit(_WHOLE_GROUP))
         hot = hot_keys(rows, keys)
         if not hot:
             return cls(whole, keys, order, has_slices=False)
         is_hot = F.hash(*keys).isin(*hot)
-        sliced = cls.few(rows.where(is_hot), keys, order).sliced
+        sliced = cls.slicing_all(rows.where(is_hot), keys, order).sliced
         return cls(whole.where(~is_hot).unionByName(sliced), keys, order)
 
     @property

@@ -100,6 +100,6 @@ def _smallest_of_each_trail(busy: DataFrame, count: int) -> DataFrame:
     digest = {
         f"trail_{half}": F.xxhash64(F.lit(half), "member").cast("decimal(28,0)") for half in (0, 1)
     }
-    ordered = OrderedGroups.many(busy, ["item"], [F.desc("activity"), "member"])
+    ordered = OrderedGroups.slicing_hot(busy, ["item"], [F.desc("activity"), "member"])
     trails = ordered.with_preceding(sums=digest).rows
     return top_per_key(trails, ["member", *digest], ["size", "item"], count).select(*busy.columns)

@@ -52,7 +52,9 @@ def where_by_file(rows: DataFrame, condition: Column) -> DataFrame:
     except AnalysisException:
         return matching
     files = [name for (name,) in matching.select(file).distinct().take(MAX_NAMED_FILES + 1)]
-    return matching.where(file.isin(files)) if len(files) <= MAX_NAMED_FILES else matching
+    if len(files) > MAX_NAMED_FILES or None in files:
+        return matching
+    return matching.where(file.isin(files))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:

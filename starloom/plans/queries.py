@@ -77,7 +77,7 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_review_files_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sellers' review files, each wholly or not at all; the outcome of each file."""
     warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
-    outcomes = warehouse.table("review_file_outcomes", key=["file_id"])
+    outcomes = warehouse.review_file_outcomes
     files = deliver_seller_files(spark, data_dir, "review_files")
     landing.land_review_files(warehouse.landed_reviews, outcomes, files)
     return outcomes.read()

@@ -51,6 +51,7 @@ class Warehouse:
         self.dim_reviewer = self.table("dim_reviewer", schemas.REVIEWER_VERSIONS, ["reviewer_id"])
         self.calendar = self.table("calendar", schemas.CALENDAR, ["date_day"])
         self.fact = self.table("fact", schemas.FACT, ["review_sk"])
+        self.review_file_outcomes = self.table("review_file_outcomes", key=["file_id"])
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str = "", *copies: str) -> "Warehouse":

@@ -90,7 +90,7 @@ def history_faults(versions: DataFrame, key: list[str]) -> DataFrame:
         F.count_if(F.col("valid_to") <= F.col("valid_from")).alias("bad_intervals"),
         F.max("valid_to").alias("reach"),
     )
-    in_order = OrderedGroups.many(starts, key, ["valid_from"]).with_preceding(
+    in_order = OrderedGroups.slicing_hot(starts, key, ["valid_from"]).with_preceding(
         sums={"open_before": F.col("open_rows")}, maxima={"reach_before": F.col("reach")}
     )
     overlapped = (F.col("open_before") > 0) | (F.col("reach_before") > F.col("valid_from"))

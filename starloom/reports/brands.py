@@ -1,6 +1,6 @@
 """Brands by the sentiment of their reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import OrderedGroups
@@ -38,12 +38,13 @@ def ranked_brands(counts: DataFrame) -> DataFrame:
     """Every brand's place by each of the two counts, numbered across tasks; ties go by name."""
     columns = [f"{side}_count" for side in SIDES]
     entries = counts.unpivot("brand", columns, "list", "count")
-    places = OrderedGroups.few(entries, ["list"], [F.desc("count"), "brand"]).numbered("place")
+    lists = OrderedGroups.slicing_all(entries, ["list"], [F.desc("count"), "brand"])
+    places = lists.numbered("place").rows
 
-    def on_list(side: str, column: str):
+    def on_list(side: str, column: str) -> Column:
         return F.max(F.when(F.col("list") == f"{side}_count", F.col(column)))
 
-    return places.rows.groupBy("brand").agg(
+    return places.groupBy("brand").agg(
         *[on_list(side, "count").alias(f"{side}_count") for side in SIDES],
         *[on_list(side, "place").alias(f"rn_{side}") for side in SIDES],
     )

@@ -68,7 +68,7 @@ def running_ratings(reviews: DataFrame, recent: timedelta = timedelta(days=90))
         .groupBy("product_id", "at")
         .agg(*[F.sum(value).alias(f"{name}_now") for name, value in measures.items()])
     )
-    before = OrderedGroups.many(moments, ["product_id"], ["at"]).with_preceding(
+    before = OrderedGroups.slicing_hot(moments, ["product_id"], ["at"]).with_preceding(
         sums={name: F.col(f"{name}_now") for name in measures}
     )
     recent_avg = mean_rating(
@@ -93,7 +93,7 @@ def price_bands(reviews: DataFrame, products: DataFrame, bands: int = 4) -> Data
         .groupBy("category", "product_price")
         .agg(F.count("*").alias("product_count"), *sums("review_count", "rating_tenths"))
     )
-    by_price = OrderedGroups.few(per_price, ["category"], ["product_price"])
+    by_price = OrderedGroups.slicing_all(per_price, ["category"], ["product_price"])
     sizes = by_price.rows.groupBy("category").agg(F.sum("product_count").alias("size"))
     placed = by_price.with_preceding(sums={"cheaper": F.col("product_count")}).rows
     band = 1 + F.floor(bands * F.col("cheaper") / F.col("size")).cast("int")
@@ -165,7 +165,8 @@ def most_helpful(feed: DataFrame, count: int = 3) -> DataFrame:
 def _with_mean_rank(values: DataFrame, keys: list[str]) -> DataFrame:
     """Add each `value`'s `rank` in its group; tied values share the mean of their places."""
     ties = values.groupBy(*keys, "value").count()
-    placed = OrderedGroups.few(ties, keys, ["value"]).with_preceding(sums={"below": F.col("count")})
+    by_value = OrderedGroups.slicing_all(ties, keys, ["value"])
+    placed = by_value.with_preceding(sums={"below": F.col("count")})
     rank = F.col("below") + (F.col("count") + 1) / 2
     ranks = placed.rows.select(*keys, "value", rank.alias("rank"))
     return lookup_join(values, ranks, [*keys, "value"], "inner")

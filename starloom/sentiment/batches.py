@@ -80,7 +80,8 @@ def score_deliveries(
         )
 
     lines = feed.select("line_id", "delivered_at", column)
-    numbered = OrderedGroups.few(lines, ["delivered_at"], ["line_id"]).numbered("place").rows
+    in_order = OrderedGroups.slicing_all(lines, ["delivered_at"], ["line_id"])
+    numbered = in_order.numbered("place").rows
     result = schemas.schema(
         line_id=schemas.LONG,
         delivered_at=schemas.TIMESTAMP,

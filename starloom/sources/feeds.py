@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from starloom import schemas
 from starloom.filesystem import FileSystem
 from starloom.functions.dates import instant
-from starloom.operators.sizing import on_all_cores
+from starloom.operators.sizing import is_small, on_all_cores
 
 # Quotes are escaped by doubling, and a file whose header differs fails rather than being misread.
 READ_OPTIONS = {
@@ -49,14 +49,16 @@ def scan_reviews(
 
     Pass `multi_line=False` if no cell holds a line break: Spark can then split a large file.
     """
-    return as_review_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    feed = as_review_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    return _spread(feed) if multi_line else feed
 
 
 def scan_products(
     spark: SparkSession, path: str, loaded_at: datetime | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read the product feed in a file or folder. See `scan_reviews`."""
-    return as_product_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    feed = as_product_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    return _spread(feed) if multi_line else feed
 
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
@@ -79,7 +81,7 @@ def as_product_feed(cells: DataFrame, loaded_at: datetime | None = None) -> Data
 
 
 def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    if not FileSystem(spark, path).names(path):
+    if not FileSystem(spark, path).has_content(path):
         raise FileNotFoundError(f"No input files at {path}")
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
     cells = reader.csv(path)
@@ -91,6 +93,14 @@ def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     return _with_origin(cells)
 
 
+def _spread(feed: DataFrame) -> DataFrame:
+    """Deal out a few large files that cannot be split, so that all cores share the cleaning."""
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if is_small(feed) or 2 * len(feed.inputFiles()) > cores:
+        return feed
+    return feed.repartition(cores, "line_id")
+
+
 def _all_text(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, schemas.TEXT) for name in header])
 

@@ -79,7 +79,9 @@ class Table:
         if not names:
             return Version(0, self.schema, [], {})
         stored = json.loads(self._files.read_text(f"{folder}/{names[-1]}"))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        paths = [path if ":/" in path else f"{self._root}/{path}" for path in stored["paths"]]
+        schema = StructType.fromJson(stored["schema"])
+        return Version(stored["number"], schema, paths, stored["batches"])
 
     def read(self) -> DataFrame:
         """The rows of the last complete state. Later writes do not affect the result."""
@@ -203,6 +205,10 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.location)
 
+    @cached_property
+    def _root(self) -> str:
+        return self._files.qualify(self.location)
+
     def _split_files(
         self, stored: DataFrame, changes: DataFrame, sieve: KeySieve
     ) -> tuple[list[str], list[str]]:
@@ -213,7 +219,8 @@ class Table:
         names = {posixpath.basename(uri) for (uri,) in hits.collect()}
         touched, untouched = [], []
         for uri in stored.inputFiles():
-            (touched if posixpath.basename(uri) in names else untouched).append(unquote(uri))
+            path = unquote(uri).replace("file:///", "file:/", 1)
+            (touched if posixpath.basename(uri) in names else untouched).append(path)
         return touched, untouched
 
     def _write(self, rows: DataFrame, schema: StructType, parent: str) -> list[str]:
@@ -233,7 +240,8 @@ class Table:
         state = {
             "number": number,
             "schema": version.schema.jsonValue(),
-            "paths": version.paths,
+            # Its own files are named relative to the table, so that it can be moved or copied.
+            "paths": [path.removeprefix(f"{self._root}/") for path in version.paths],
             "batches": {**version.batches, **dict([batch] if batch else [])},
         }
         self._files.create_text(f"{self.location}/versions/{number:010}.json", json.dumps(state))

@@ -19,65 +19,53 @@ from starloom.sentiment.keywords import with_keyword_sentiment
 from starloom.session import run_together
 from starloom.sources import feeds
 from starloom.sources.tables import Batch
-from starloom.streaming.runner import StreamJob, split_landed, stream_landed, stream_parquet
+from starloom.streaming.runner import FeedJob, StreamJob, split_landed, stream_landed
 
 
-class ReviewIngestion(StreamJob):
-    """Lands review CSV files as they arrive. The landing table itself remembers every key."""
+class ReviewIngestion(FeedJob):
+    """Lands review files as they arrive. The landing table itself remembers every key."""
 
     name = "review_ingestion"
+    usual_header = schemas.RAW_REVIEW_COLUMNS
 
     def __init__(
         self,
         warehouse: Warehouse,
-        header: Sequence[str] = tuple(schemas.RAW_REVIEW_COLUMNS),
+        header: Sequence[str] | None = None,
         labeller: Labeller = with_keyword_sentiment,
     ) -> None:
-        super().__init__(warehouse)
-        self.header = header
+        super().__init__(warehouse, header)
         self.labeller = labeller
 
-    def source(self, *folders: str) -> DataFrame:
-        """One folder of CSV files that all have `header`."""
-        return feeds.stream_csv(self.spark, *folders, self.header)
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """The batch load itself: it adds only unseen keys, so a replay adds nothing."""
         land_reviews(self.warehouse.landed_reviews, feeds.as_review_feed(rows), self.labeller)
 
 
-class ProductIngestion(StreamJob):
-    """Lands product CSV files as they arrive."""
+class ProductIngestion(FeedJob):
+    """Lands product files as they arrive."""
 
     name = "product_ingestion"
-
-    def __init__(
-        self, warehouse: Warehouse, header: Sequence[str] = tuple(schemas.RAW_PRODUCT_COLUMNS)
-    ) -> None:
-        super().__init__(warehouse)
-        self.header = header
-
-    def source(self, *folders: str) -> DataFrame:
-        """One folder of CSV files that all have `header`."""
-        return feeds.stream_csv(self.spark, *folders, self.header)
+    usual_header = schemas.RAW_PRODUCT_COLUMNS
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """The batch load itself: it adds only unseen keys, so a replay adds nothing."""
         land_products(self.warehouse.landed_products, feeds.as_product_feed(rows))
 
 
-class ProductHistoryUpdate(StreamJob):
-    """Keeps the product history current from partial deliveries; absent products stay open."""
+class ProductHistoryUpdate(FeedJob):
+    """Keeps the product history current from partial deliveries; absent products stay open.
 
-    name = "product_history"
+    The files of one delivery must appear in the folder together, for instance by one rename.
+    """
 
-    def source(self, *folders: str) -> DataFrame:
-        """One folder of raw product records as Parquet. A delivery must appear in it whole."""
-        return stream_parquet(self.spark, *folders, schemas.PRODUCT_FEED)
+    name = "product_history"
+    usual_header = schemas.RAW_PRODUCT_COLUMNS
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Merge all deliveries of the batch at once, keeping every version between them."""
-        sightings = materialize(product_attributes(exported_products(rows), "delivered_at"))
+        delivered = exported_products(feeds.as_product_feed(rows))
+        sightings = materialize(product_attributes(delivered, "delivered_at"))
         combine = partial(PRODUCTS.apply_sightings, seen_at="delivered_at")
         self.warehouse.dim_product.merge(sightings, combine, batch)
 

@@ -56,15 +56,16 @@ def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product history after a stream of partial deliveries was merged into it."""
     warehouse = Warehouse.scratch(spark, data_dir, "product_versions")
     feed = scan_table(spark, data_dir, "product_feed")
-    replay(ProductHistoryUpdate(warehouse).catch_up, [feed], "delivered_at")
+    job = ProductHistoryUpdate(warehouse, feed.columns)
+    replay(job.catch_up, [feed], "delivered_at", as_csv=True)
     return with_current_flag(warehouse.dim_product.read().drop("scd_id", "updated_at"))
 
 
 def stream_category_month_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live category-by-month report once all raw reviews have arrived."""
     feed, products = scan_tables(spark, data_dir, "review_feed", "landed_products")
-    job = CategoryMonthRatings(Warehouse.scratch(spark), products)
-    replay(job.catch_up, [feed], "delivered_at")
+    job = CategoryMonthRatings(Warehouse.scratch(spark), products, feed.columns)
+    replay(job.catch_up, [feed], "delivered_at", as_csv=True)
     return job.report()
 
 

@@ -1,5 +1,6 @@
 """Live reports. Each batch adds its counts and sums to stored totals, however old its reviews."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,16 @@ from starloom.reports.star import Star
 from starloom.schemas import DATE, DOUBLE, FEED_ORDER, LONG, REVIEW_KEY, TEXT, TIMESTAMP
 from starloom.scratch import materialize
 from starloom.sentiment.keywords import NEGATIVE
+from starloom.sources import feeds
 from starloom.sources.tables import Batch, Table
-from starloom.streaming.runner import StreamJob, stream_parquet
+from starloom.streaming.runner import FeedJob, StreamJob, stream_parquet
 
 
-class CategoryMonthRatings(StreamJob):
+class CategoryMonthRatings(FeedJob):
     """The category-by-month report, fed straight from raw reviews. A repeat never counts."""
 
     name = "category_month_ratings"
+    usual_header = schemas.RAW_REVIEW_COLUMNS
 
     SEEN = schemas.schema(reviewer_id=TEXT, product_id=TEXT, unix_review_timestamp=TIMESTAMP)
     # Raw ratings have no bounded size, so their whole tenths are added up as doubles.
@@ -32,16 +35,18 @@ class CategoryMonthRatings(StreamJob):
         month_start=DATE, category=TEXT, review_count=LONG, rating_tenths=DOUBLE
     )
 
-    def __init__(self, warehouse: Warehouse, landed_products: DataFrame) -> None:
-        super().__init__(warehouse)
+    def __init__(
+        self, warehouse: Warehouse, landed_products: DataFrame, header: Sequence[str] | None = None
+    ) -> None:
+        super().__init__(warehouse, header)
         self.products = product_attributes(landed_products)
         self.seen = warehouse.table("category_month_seen_reviews", self.SEEN, REVIEW_KEY)
         self.totals = warehouse.table(self.name, self.TOTALS, ["month_start", "category"])
 
-    def source(self, *folders: str) -> DataFrame:
-        """One folder of raw review records as Parquet."""
-        return (
-            stream_parquet(self.spark, *folders, schemas.REVIEW_FEED)
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Count the unseen reviews, and only then remember them, so a replay finds the same."""
+        reviews = (
+            feeds.as_review_feed(rows)
             .where(has_review_ids())
             .select(
                 *FEED_ORDER,
@@ -50,10 +55,7 @@ class CategoryMonthRatings(StreamJob):
                 F.rint(round_rating(F.col("overall")) * 10).alias("rating_tenths"),
             )
         )
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Count the unseen reviews, and only then remember them, so a replay finds the same."""
-        first_copies = first_per_key(rows, REVIEW_KEY, FEED_ORDER)
+        first_copies = first_per_key(reviews, REVIEW_KEY, FEED_ORDER)
         unseen = materialize(self.seen.unseen(first_copies))
         increments = Star(unseen.where(in_calendar(F.col("date_sk"))), self.products).totals(
             "category",

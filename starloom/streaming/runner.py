@@ -7,6 +7,7 @@ Spark's at-least-once delivery into exactly-once results.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.plans.warehouse import Warehouse
 from starloom.scratch import short_lived_scratch
+from starloom.sources import feeds
 from starloom.sources.tables import Batch
 
 
@@ -77,3 +79,17 @@ class StreamJob(ABC):
     def _handle(self, rows: DataFrame, number: int) -> None:
         with short_lived_scratch(self.spark):
             self.apply(rows, Batch(self.name, number))
+
+
+class FeedJob(StreamJob):
+    """A stream over one folder of CSV files that all have the same header."""
+
+    usual_header: Sequence[str]
+
+    def __init__(self, warehouse: Warehouse, header: Sequence[str] | None = None) -> None:
+        super().__init__(warehouse)
+        self.header = header or self.usual_header
+
+    def source(self, *folders: str) -> DataFrame:
+        """The records as text, bound to the declared header."""
+        return feeds.stream_csv(self.spark, *folders, self.header)

@@ -61,7 +61,7 @@ class LowRatingStreaks(StreamJob):
 
 def _streaks_within(rows: DataFrame) -> DataFrame:
     """One row per streak of the batch, with its first few reviews as `opening`."""
-    named = OrderedGroups.many(rows, ["product_id"], _ARRIVAL_ORDER).with_preceding(
+    named = OrderedGroups.slicing_all(rows, ["product_id"], _ARRIVAL_ORDER).with_preceding(
         sums={"streak": (~F.col("low")).cast("int")}
     )
     openings = top_per_key(named.rows.where("low"), _STREAK, _ARRIVAL_ORDER, STREAK_LENGTH)
@@ -83,7 +83,8 @@ def _continued(streaks: DataFrame, state: DataFrame) -> DataFrame:
 
 def _numbered_alerts(streaks: DataFrame, state: DataFrame) -> DataFrame:
     alerting = streaks.where(F.col("trigger").isNotNull())
-    numbered = OrderedGroups.many(alerting, ["product_id"], ["streak"]).numbered("place").rows
+    in_order = OrderedGroups.slicing_all(alerting, ["product_id"], ["streak"])
+    numbered = in_order.numbered("place").rows
     return lookup_join(numbered, state.select("product_id", "alert_count"), ["product_id"]).select(
         "product_id",
         (F.coalesce("alert_count", F.lit(0)) + F.col("place")).alias("alert_no"),

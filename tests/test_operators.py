@@ -44,7 +44,7 @@ def test_lookup_join_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 0.15
 
 
-@pytest.mark.parametrize("groups", [OrderedGroups.few, OrderedGroups.many])
+@pytest.mark.parametrize("groups", [OrderedGroups.slicing_all, OrderedGroups.slicing_hot])
 def test_ordered_groups_equal_a_window_without_its_large_task(skewed, groups):
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

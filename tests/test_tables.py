@@ -1,5 +1,6 @@
 """Stored tables: atomic changes, keyed writes, schema guard and repeated batches."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.keyed import Drift, SchemaDriftError
-from starloom.sources.tables import Batch
+from starloom.sources.tables import Batch, Table
 from tests.support import tuples
 
 LAYOUT = schemas.schema(key=schemas.TEXT, value=schemas.INT)
@@ -134,3 +135,12 @@ def test_appends_can_be_told_apart_until_they_are_compacted(table, pairs):
     assert table.version().includes(Batch("stream", 0))
     with pytest.raises(ValueError, match="rewritten"):
         table.appended_since(earlier)
+
+
+def test_a_copied_folder_is_a_table_of_its_own(spark, as_if_large, tmp_path, table, pairs):
+    table.append(pairs(a=1))
+    table.append(pairs(b=1))
+    table.upsert(pairs(b=2))
+    copy = Table(spark, str(shutil.copytree(table.location, tmp_path / "copy")))
+    assert content(copy) == [("a", 1), ("b", 2)]
+    assert all("/copy/" in file for file in copy.read().inputFiles())

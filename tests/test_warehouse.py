@@ -49,7 +49,7 @@ def contents(warehouse):
     return {name: sorted(map(repr, rows.collect())) for name, rows in warehouse.read_all().items()}
 
 
-def test_the_first_copy_in_file_order_is_landed_once(spark, warehouse, folders):
+def test_the_first_copy_in_file_order_is_landed_once(spark, either_size, warehouse, folders):
     land(spark, warehouse, folders[0])
     version = warehouse.landed_reviews.version()
     land(spark, warehouse, folders[0])
@@ -241,3 +241,10 @@ def test_following_from_the_command_line(spark, warehouse, folders):
     assert cli.main(["follow", *inputs, *headers, *lexicon]) == 0
     described = described_fact(warehouse).select("rating", "sentiment", "brand")
     assert sorted(tuples(described)) == [(2.0, "None", "Acme"), (5.0, "Positive", "Acme")]
+
+
+def test_seller_files_from_the_command_line(spark, warehouse, folders, capsys):
+    write_csv(Path(folders[0], "other.csv"), "asin,stars", "P1,5")
+    assert cli.main(["sellers", "--reviews", folders[0], "--warehouse", warehouse.location]) == 0
+    assert "missing_column" in capsys.readouterr().out
+    assert warehouse.landed_reviews.read().count() == 2
