@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import catalog, schemas
 from starloom.plans.daily_run import StepFailed, run_warehouse
-from starloom.plans.landing import Labeller, land_review_files
+from starloom.plans.landing import land_review_files
 from starloom.plans.warehouse import Warehouse
 from starloom.sentiment.batches import deployed_scorer, enrich_batched
-from starloom.sentiment.keywords import with_keyword_sentiment
+from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.sentiment.polarity import Lexicon
 from starloom.session import build_session
 from starloom.sources import seller_files

@@ -3,7 +3,9 @@
 After repeats are removed a product has one row per export, so its window is as short as the series.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
@@ -14,14 +16,14 @@ from starloom.plans.dimensions import PRODUCTS, product_attributes
 # The columns whose changes the change feed reports, in the order in which it lists them.
 COMPARED_COLUMNS = ("first_category", "product_brand", "product_price", "product_title")
 
-_IN_TIME = ("product_id", "delivered_at")
+_SIGHTING = ("product_id", "delivered_at")
 
 
 def exported_products(feed: DataFrame) -> DataFrame:
     """The compared columns of each product's first record in each delivery."""
     cleaned = clean_products(feed, keep=["line_id", "delivered_at"])
-    records = cleaned.select(*_IN_TIME, "line_id", *COMPARED_COLUMNS)
-    return first_per_key(records, _IN_TIME, ["line_id"]).drop("line_id")
+    records = cleaned.select(*_SIGHTING, "line_id", *COMPARED_COLUMNS)
+    return first_per_key(records, _SIGHTING, ["line_id"]).drop("line_id")
 
 
 def versions_from_exports(feed: DataFrame) -> DataFrame:
@@ -81,11 +83,11 @@ def changes_between_exports(feed: DataFrame) -> DataFrame:
     )
 
 
-def _in_time():
+def _in_time() -> WindowSpec:
     return Window.partitionBy("product_id").orderBy("delivered_at")
 
 
-def _neighbour(shift, adjacent_export: str, value: Column) -> Column:
+def _neighbour(shift: Callable, adjacent_export: str, value: Column) -> Column:
     """`value` in the product's row of the adjacent export; null if that export lacks it."""
     is_adjacent = shift("delivered_at").over(_in_time()) == F.col(adjacent_export)
     return F.when(is_adjacent, shift(value).over(_in_time()))

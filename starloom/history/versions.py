@@ -1,5 +1,7 @@
 """Reading the stored histories as of a date."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,43 +10,38 @@ from starloom.functions.measures import is_usable_price, mean_rating, rating_tot
 from starloom.operators import temporal
 from starloom.operators.keyed import stack
 from starloom.schemas import REVIEW_KEY
+from starloom.session import run_together
 
 
 def versions_at_review_time(
     reviews: DataFrame, product_history: DataFrame, reviewer_history: DataFrame
 ) -> DataFrame:
     """Each review's key with the product and reviewer versions in force on its written date."""
-    joined = reviews.select(*REVIEW_KEY, "review_timestamp")
-    for side, history, columns in (
-        ("product", product_history, ["product_scd_id", "category", "brand"]),
-        ("reviewer", reviewer_history, ["reviewer_name", "reviewer_scd_id"]),
-    ):
-        versions = history.withColumnRenamed("scd_id", f"{side}_scd_id")
-        joined = temporal.point_in_time_join(
-            joined, versions, f"{side}_id", "review_timestamp", columns, keys_as_in=reviews
-        )
-    return joined.select(
-        *REVIEW_KEY, "product_scd_id", "category", "brand", "reviewer_scd_id", "reviewer_name"
+    products = product_history.withColumnRenamed("scd_id", "product_scd_id")
+    reviewers = reviewer_history.withColumnRenamed("scd_id", "reviewer_scd_id")
+    product_columns = ["product_scd_id", "category", "brand"]
+    joined = _on_written_date(
+        reviews,
+        product_id=temporal.timeline(products, "product_id", product_columns),
+        reviewer_id=temporal.timeline(
+            reviewers, "reviewer_id", ["reviewer_name", "reviewer_scd_id"]
+        ),
     )
+    return joined.select(*REVIEW_KEY, *product_columns, "reviewer_scd_id", "reviewer_name")
 
 
 def inclusive_join_fanout(
     reviews: DataFrame, product_history: DataFrame, reviewer_history: DataFrame
 ) -> DataFrame:
     """The reviews that joins with inclusive validity bounds would multiply, and by how much."""
-    counted = reviews.select(*REVIEW_KEY, "review_timestamp")
-    for side, history in (("product", product_history), ("reviewer", reviewer_history)):
-        key, matches = f"{side}_id", f"{side}_matches"
-        stretches = temporal.inclusive_match_counts(history, key, matches)
-        counted = temporal.join_timeline(
-            counted, stretches, key, "review_timestamp", keys_as_in=reviews
-        ).fillna({matches: 0})
-    fact_rows = F.greatest("product_matches", F.lit(1)) * F.greatest("reviewer_matches", F.lit(1))
-    return (
-        counted.drop("review_timestamp")
-        .withColumn("fact_rows", fact_rows)
-        .where(F.col("fact_rows") > 1)
+    counts = temporal.inclusive_match_counts
+    counted = _on_written_date(
+        reviews,
+        product_id=counts(product_history, "product_id", "product_matches"),
+        reviewer_id=counts(reviewer_history, "reviewer_id", "reviewer_matches"),
     )
+    fact_rows = F.greatest("product_matches", F.lit(1)) * F.greatest("reviewer_matches", F.lit(1))
+    return counted.fillna(0).withColumn("fact_rows", fact_rows).where(F.col("fact_rows") > 1)
 
 
 def ratings_by_version_policy(reviews: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,9 +70,8 @@ def ratings_by_version_policy(reviews: DataFrame, history: DataFrame) -> DataFra
         .groupBy(key, "review_timestamp")
         .agg(*rating_totals())
     )
-    paired = temporal.join_timeline(
-        daily, stack(stretches), key, "review_timestamp", "inner", keys_as_in=reviews
-    )
+    lookup = temporal.TimelineLookup(stack(stretches), key)
+    paired = lookup.join(daily, "review_timestamp", "inner", keys_as_in=reviews)
     pairs = F.sum(F.col("versions") * F.col("review_count"))
     total = F.sum(F.col("versions") * F.col("rating_tenths"))
     return (
@@ -116,6 +112,15 @@ def catalogue_by_month(history: DataFrame) -> DataFrame:
     )
 
 
+def _on_written_date(reviews: DataFrame, **timelines: DataFrame) -> DataFrame:
+    """The reviews' keys with what each timeline, named by its key, holds on their written date."""
+    writes = [partial(temporal.TimelineLookup, rows, key) for key, rows in timelines.items()]
+    joined = dated = reviews.select(*REVIEW_KEY, "review_timestamp")
+    for lookup in run_together(reviews.sparkSession, *writes):
+        joined = lookup.join(joined, "review_timestamp", keys_as_in=dated)
+    return joined.drop("review_timestamp")
+
+
 def _next_month_start(day_number: Column) -> Column:
     """The number of the first month that starts on or after a day."""
     return month_number(F.date_from_unix_date(day_number - 1)) + 1

@@ -9,13 +9,14 @@ number of days that the history spans, however many rows the key has.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day, unknown_instant
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import first_per_key, last_per_key
+from starloom.operators.keyed import filled, first_per_key, last_per_key
 from starloom.scratch import materialize_measured
 
 ALWAYS = -(2**31)
@@ -84,38 +85,43 @@ def at_all_times(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"from_day": F.lit(ALWAYS), "until_day": F.lit(FOREVER)})
 
 
-def join_timeline(
-    rows: DataFrame,
-    stretches: DataFrame,
-    key: str,
-    at: str,
-    how: str = "left",
-    keys_as_in: DataFrame | None = None,
-) -> DataFrame:
-    """Join each row to the stretches of its key that hold its date `at`.
+class TimelineLookup:
+    """Stretches written once, to which dated rows can then be joined.
 
     A key with a long timeline is also matched on the block of days, so that no row is compared
-    with more than a block's worth of stretches. See `KeyedRows` for `keys_as_in`.
+    with more than a block's worth of stretches.
     """
-    number = F.unix_date(at)
-    holds = (F.col("from_day") <= number) & (number < F.col("until_day"))
-    # Only a long timeline gets an extent: its first and last bound.
-    whole_key, bound = Window.partitionBy(key), F.nullif("from_day", F.lit(ALWAYS))
-    is_long = F.count(bound).over(whole_key) > BLOCK_DAYS
-    extent = F.when(is_long, F.array(F.min(bound).over(whole_key), F.max(bound).over(whole_key)))
-    stretches, measured = materialize_measured(
-        stretches.withColumn("_extent", extent), long=F.count("_extent")
-    )
-    on, keys_as_in = [key], rows if keys_as_in is None else keys_as_in
-    if measured["long"]:
-        extents = stretches.select(key, "_extent").dropna().distinct()
-        rows = lookup_join(rows, extents, on, keys_as_in=keys_as_in)
-        rows = rows.withColumn("_block", _block(number))
-        blocks = F.sequence(_block(F.col("from_day")), _block(F.col("until_day") - 1))
-        stretches = stretches.withColumn("_in_block", F.explode(blocks))
-        holds &= F.col("_block") == F.col("_in_block")
-    joined = lookup_join(rows, stretches.drop("_extent"), on, how, holds, keys_as_in=keys_as_in)
-    return joined.drop("from_day", "until_day", "_extent", "_block", "_in_block")
+
+    def __init__(self, stretches: DataFrame, key: str) -> None:
+        # Only a long timeline gets an extent: its first and last bound.
+        whole_key, bound = Window.partitionBy(key), F.nullif("from_day", F.lit(ALWAYS))
+        extent = F.array(F.min(bound).over(whole_key), F.max(bound).over(whole_key))
+        is_long = F.count(bound).over(whole_key) > BLOCK_DAYS
+        self._stretches, measured = materialize_measured(
+            stretches.withColumn("_extent", F.when(is_long, extent)), long=F.count("_extent")
+        )
+        self._has_long_timelines = measured["long"] > 0
+        self._on = [key]
+
+    def join(
+        self, rows: DataFrame, at: str, how: str = "left", keys_as_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Join each row to the stretches of its key that hold its date `at`.
+
+        See `KeyedRows` for `keys_as_in`.
+        """
+        keys_as_in = rows if keys_as_in is None else keys_as_in
+        join = partial(lookup_join, on=self._on, keys_as_in=keys_as_in)
+        stretches, number = self._stretches, F.unix_date(at)
+        holds = (F.col("from_day") <= number) & (number < F.col("until_day"))
+        if self._has_long_timelines:
+            extents = filled(stretches, *self._on, "_extent").distinct()
+            rows = join(rows, extents).withColumn("_block", _block(number))
+            blocks = F.sequence(_block(F.col("from_day")), _block(F.col("until_day") - 1))
+            stretches = stretches.withColumn("_in_block", F.explode(blocks))
+            holds &= F.col("_block") == F.col("_in_block")
+        joined = join(rows, stretches.drop("_extent"), how=how, where=holds)
+        return joined.drop("from_day", "until_day", "_extent", "_block", "_in_block")
 
 
 def point_in_time_join(
@@ -125,11 +131,9 @@ def point_in_time_join(
     at: str,
     columns: Sequence[str],
     backdate_first: bool = False,
-    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add `columns` of the version in force on each row's date. No row is lost or multiplied."""
-    stretches = timeline(history, key, columns, backdate_first)
-    return join_timeline(rows, stretches, key, at, keys_as_in=keys_as_in)
+    return TimelineLookup(timeline(history, key, columns, backdate_first), key).join(rows, at)
 
 
 def inclusive_join(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import FileSystem
 from starloom.functions.dates import to_utc
@@ -15,7 +15,7 @@ from starloom.plans import dimensions, fact, landing, staging
 from starloom.plans.calendar import date_dimension
 from starloom.plans.warehouse import Warehouse
 from starloom.quality.suite import check_warehouse
-from starloom.sentiment.keywords import with_keyword_sentiment
+from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.session import run_together
 from starloom.sources import feeds
 
@@ -42,7 +42,7 @@ class DailyRun:
     review_folder: str
     product_folder: str
     run_time: datetime
-    labeller: landing.Labeller = with_keyword_sentiment
+    labeller: Labeller = with_keyword_sentiment
     multi_line: bool = True
     retry_delay_seconds: float = 0
 
@@ -109,7 +109,7 @@ class DailyRun:
     def _files(self) -> FileSystem:
         return FileSystem(self.warehouse.spark, self.warehouse.location)
 
-    def _scan(self, scan: Callable, folder: str):
+    def _scan(self, scan: Callable, folder: str) -> DataFrame:
         return scan(self.warehouse.spark, folder, self.run_time, self.multi_line)
 
     def _complete(self, step: Callable[[], None]) -> None:

@@ -10,9 +10,9 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.measures import tenths
 from starloom.operators.keyed import Drift, SchemaDriftError, newer_than_target
 from starloom.plans.cleaning import clean_reviews
-from starloom.plans.landing import Labeller, latest_delivery
+from starloom.plans.landing import latest_delivery
 from starloom.schemas import REVIEW_KEY
-from starloom.sentiment.keywords import or_unlabelled, with_keyword_sentiment
+from starloom.sentiment.keywords import Labeller, or_unlabelled, with_keyword_sentiment
 from starloom.sources.tables import Table
 
 

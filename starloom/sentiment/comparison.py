@@ -8,7 +8,12 @@ from starloom.functions.measures import on_star_scale, stars, sums
 from starloom.functions.text import has_text
 from starloom.operators.sizing import on_all_cores
 from starloom.scratch import materialize_counted
-from starloom.sentiment.keywords import keyword_label, or_unlabelled, with_keyword_sentiment
+from starloom.sentiment.keywords import (
+    Labeller,
+    keyword_label,
+    or_unlabelled,
+    with_keyword_sentiment,
+)
 from starloom.sentiment.polarity import Lexicon
 from starloom.sources.tables import Table
 
@@ -58,7 +63,7 @@ def conflicting_headlines(feed: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def repair_labels(landing: Table, labeller=with_keyword_sentiment) -> DataFrame:
+def repair_labels(landing: Table, labeller: Labeller = with_keyword_sentiment) -> DataFrame:
     """Label the stored reviews that have a headline but no label; return the rows changed."""
     lost = landing.read().where(F.col("sentiment").isNull() & has_text(F.col("review_summary")))
     labelled = labeller(lost, "review_summary").select(*lost.columns)

@@ -1,5 +1,6 @@
 """The default scorer: whichever list has more keywords in the text wins."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import has_text
 
+# Sets `sentiment` from the named text column, as `with_keyword_sentiment` and `Lexicon.score` do.
+Labeller = Callable[[DataFrame, str], DataFrame]
+
 POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
 # The label that staging gives to a review without one.
 UNLABELLED = "None"

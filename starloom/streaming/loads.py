@@ -12,10 +12,10 @@ from starloom.history.exports import exported_products
 from starloom.operators.keyed import last_per_key
 from starloom.plans.dimensions import PRODUCTS, REVIEWERS, product_attributes, signature
 from starloom.plans.fact import review_fact
-from starloom.plans.landing import Labeller, land_products, land_reviews
+from starloom.plans.landing import land_products, land_reviews
 from starloom.plans.warehouse import Warehouse
 from starloom.scratch import materialize
-from starloom.sentiment.keywords import with_keyword_sentiment
+from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.session import run_together
 from starloom.sources import feeds
 from starloom.sources.tables import Batch
