@@ -14,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The absolute form of `path`, with its scheme."""
@@ -23,9 +24,16 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
-    def has_content(self, path: str) -> bool:
-        """Whether `path` is a file, or a folder with anything in it."""
-        return self.exists(path) and len(self._hadoop.listStatus(self._path(path))) > 0
+    def has_data(self, path: str) -> bool:
+        """Whether an existing `path` is, or holds at any depth, a file that Spark would read."""
+        entries = self._hadoop.listStatusIterator(self._path(path))
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isFile() or self.has_data(entry.getPath().toString()):
+                return True
+        return False
 
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of `folder`; none if it is missing."""
@@ -38,20 +46,32 @@ class FileSystem:
         """Create `folder` and its parents."""
         self._hadoop.mkdirs(self._path(folder))
 
+    def make_unique_folder(self, parent: str) -> str:
+        """Create a new folder below `parent`."""
+        folder = f"{parent}/starloom-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that this object's `make_unique_folder` made; any other is refused."""
+        self._own_folders.remove(folder)
+        self._hadoop.delete(self._path(folder), True)
+
     def make_folder_until_exit(self, parent: str) -> str:
         """Create a new folder below `parent` that is removed when the application ends."""
-        folder = self._make_unique_folder(parent)
+        folder = self.make_unique_folder(parent)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Create a new folder below `parent` that is removed when the block ends."""
-        folder = self._make_unique_folder(parent)
+        folder = self.make_unique_folder(parent)
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
 
     def rename(self, source: str, target: str) -> None:
         """Move `source` to `target`, which must not exist yet."""
@@ -69,16 +89,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Like `create_file`, for UTF-8 text."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
-
-    def _make_unique_folder(self, parent: str) -> str:
-        folder = f"{parent}/starloom-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        return folder

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from starloom.operators.sizing import where_by_file
 
 
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name; absent ones null if `fill_missing`."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -24,7 +24,7 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
 
 def typed_as_in(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The key columns of any frame in the types they have in `rows`, so equal keys hash alike."""
-    return [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+    return [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in keys]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.functions.dates import instant
 from starloom.operators.keyed import stack
@@ -19,8 +18,8 @@ from starloom.sources.tables import Table
 class _InterruptedTable(Table):
     """A table whose writer is lost once the data files are there but before they are published."""
 
-    def _write(self, rows: DataFrame, schema: StructType, parent: str) -> list[str]:
-        super()._write(rows, schema, parent)
+    def _write(self, rows: DataFrame, label: str) -> list[str]:
+        super()._write(rows, label)
         raise InterruptedError(f"The write to {self.location} was stopped by the drill")
 
 

@@ -24,6 +24,15 @@ CORE_TABLES = (
     "fact",
 )
 HISTORIES = ("dim_product", "dim_reviewer")
+# What loads and runs record about themselves.
+RECORDS = (
+    "review_loads",
+    "product_loads",
+    "review_rejects",
+    "product_rejects",
+    "run_ledger",
+    "quality_report",
+)
 
 # Longer names that SQL may use as well, following the usual dbt conventions.
 SQL_ALIASES = {
@@ -58,7 +67,7 @@ class Warehouse:
         """A warehouse that lasts as long as the application, holding copies of stored state."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
         for name in copies:
-            warehouse.core_tables()[STORED_STATE[name]].start_from(*locate(spark, data_dir, name))
+            warehouse.core_tables()[STORED_STATE[name]].start_from(locate(spark, data_dir, name))
         return warehouse
 
     def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
@@ -81,12 +90,16 @@ class Warehouse:
         return {**rows, **{name: with_current_flag(rows[name]) for name in HISTORIES}}
 
     def register_views(self) -> None:
-        """Make the present state of the core tables queryable by name in `spark.sql`.
+        """Make the present state of the core tables and records queryable by name in `spark.sql`.
 
         `dim_date` is the calendar with its week, period and prior-year columns.
         """
         views = self.read_all()
         views |= {alias: views[name] for alias, name in SQL_ALIASES.items()}
         views["dim_date"] = with_period_columns(views["calendar"])
+        views |= {name: self.table(name).read() for name in RECORDS if self._holds(name)}
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+
+    def _holds(self, name: str) -> bool:
+        return self.table(name).version().number > 0

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -57,6 +57,27 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+class Passes:
+    """Scratch for an iteration in which each pass reads only what the one before it wrote."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = _block_folder.get() or _application_folder(spark)
+        self._files = FileSystem(spark, self._parent)
+        self._previous = ExitStack()
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass, then free what the pass before it wrote. The last one's results stay."""
+        folder = self._files.make_unique_folder(self._parent)
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+        self._previous.close()
+        self._previous.callback(self._files.remove_own_folder, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
@@ -68,6 +89,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_groups(rows: DataFrame, number: Column) -> list[DataFrame]:
+    """Like `materialize`, as one frame for each of the few values of an integer, in its order."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "groups")
+    writer = rows.withColumn("group", number).write.options(**_WRITE_OPTIONS)
+    writer.partitionBy("group").parquet(folder)
+    names = [name for name in FileSystem(spark, folder).names(folder) if name.startswith("group=")]
+    names.sort(key=lambda name: int(name.removeprefix("group=")))
+    return [spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take the named aggregates during the same pass."""
     return write_measured(rows, materialize, **measures)

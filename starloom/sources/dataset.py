@@ -4,12 +4,12 @@ A warehouse location can stand in for a data folder. Its landing tables and hist
 in their last complete state, so every job on stored state also runs on a live warehouse.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.scratch import scratch_folder
 from starloom.sources import feeds, seller_files
-from starloom.sources.tables import Table, scan_parquet
+from starloom.sources.tables import Table, Version
 
 TABLES = {
     "review_feed": schemas.REVIEW_FEED,
@@ -36,18 +36,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def locate(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The Parquet paths that make up a table of a data folder or of a warehouse."""
+def locate(spark: SparkSession, data_dir: str, name: str) -> Version:
+    """The Parquet files that make up a table of a data folder or of a warehouse."""
     if name in STORED_STATE:
         version = Table(spark, f"{data_dir}/{STORED_STATE[name]}").version()
         if version.number:
-            return version.paths
-    return [table_path(data_dir, name)]
+            return version
+    return Version(0, TABLES[name], paths=[table_path(data_dir, name)])
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared types."""
-    return scan_parquet(spark, TABLES[name], locate(spark, data_dir, name))
+    return locate(spark, data_dir, name).rows(spark)
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -55,9 +55,11 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [scan_table(spark, data_dir, name) for name in names]
 
 
-def deliver_feed(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Write a recorded feed back out as the CSV files it arrived in; return their folder."""
-    return feeds.write_feed(scan_table(spark, data_dir, name), scratch_folder(spark, name))
+def deliver_feed(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> str:
+    """Write a recorded feed, or some deliveries, back out as CSV files; return their folder."""
+    rows = scan_table(spark, data_dir, name)
+    chosen = rows if where is None else rows.where(where)
+    return feeds.write_feed(chosen, scratch_folder(spark, name))
 
 
 def deliver_seller_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,25 +4,33 @@ Plain Parquet cannot be overwritten while it is read, and an interrupted append
 rows behind. So each write goes to a new folder, and counts only once a small file under
 `versions/` lists it. Nothing is ever overwritten or removed: readers keep the state they started
 with, and a failed write leaves only files that no version names. A table has one writer at a time.
+
+Rows that replace stored ones are written beside them as a patch, so an upsert costs only its own
+rows. Readers anti-join the patches until `compact` folds them in.
 """
 
 import json
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from starloom.filesystem import FileSystem
-from starloom.operators.keyed import SchemaDriftError, schema_drift, upsert_by_key
-from starloom.operators.sieve import KeySieve
-from starloom.operators.sizing import is_small
-from starloom.scratch import materialize_counted, write_measured
+from starloom.operators.keyed import SchemaDriftError, absent_from, schema_drift, stack
+from starloom.operators.sizing import estimated_bytes, is_small
+from starloom.scratch import materialize, write_measured
+
+# Patches that are too large to broadcast are folded in once they reach this share of the rest.
+MAX_PATCH_SHARE = 0.25
+_PATCH_NO = StructField("_patch_no", LongType())
+
+Scan = Callable[[SparkSession, StructType, Sequence[str]], DataFrame]
 
 
 def scan_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -32,6 +40,13 @@ def scan_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
+def scan_converted(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Like `scan_parquet`, for files that may have other types; what does not convert is null."""
+    columns = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    parts = [spark.read.parquet(path).select(*columns) for path in paths]
+    return stack(parts) if parts else scan_parquet(spark, schema, paths)
+
+
 class Batch(NamedTuple):
     """One of a writer's increasing batch numbers. A table applies each at most once."""
 
@@ -44,8 +59,12 @@ class Version(NamedTuple):
 
     number: int
     schema: StructType | None
-    paths: list[str]
-    batches: dict[str, int]
+    key: list[str] = []
+    paths: list[str] = []
+    patches: list[str] = []
+    batches: dict[str, int] = {}
+    last_patch_no: int = 0
+    is_compaction: bool = False
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied already."""
@@ -53,6 +72,25 @@ class Version(NamedTuple):
             return False
         return batch.number <= self.batches[batch.writer]
 
+    def written_only_by(self, writer: str) -> bool:
+        """Whether no other writer, and no write without a batch, has brought any rows."""
+        return not self.paths or set(self.batches) == {writer}
+
+    def rows(self, spark: SparkSession, scan: Scan = scan_parquet) -> DataFrame:
+        """The rows of this state."""
+        if not self.patches:
+            return scan(spark, self.schema, self.paths)
+        return stack(self.parts(spark, scan))
+
+    def parts(self, spark: SparkSession, scan: Scan = scan_parquet) -> tuple[DataFrame, DataFrame]:
+        """The rows of keys that were never patched, and those of each other key's last patch."""
+        patched = scan_parquet(spark, StructType([*self.schema, _PATCH_NO]), self.patches)
+        unpatched = absent_from(scan(spark, self.schema, self.paths), patched, self.key)
+        if len(self.patches) > 1:
+            last = patched.groupBy(*self.key).agg(F.max(_PATCH_NO.name).alias(_PATCH_NO.name))
+            patched = patched.join(last, last.columns, "left_semi")
+        return unpatched, patched.select(*self.schema.names)
+
 
 class Table:
     """The table at `location`. Without a declared `schema` it takes that of its first write."""
@@ -68,77 +106,95 @@ class Table:
         self.location = location
         self.schema = schema
         self.key = list(key)
-        # Appends are kept apart from rewrites, so that a stream can follow just the new rows.
-        self.appends = f"{location}/appends"
-        self.rewrites = f"{location}/rewrites"
-
-    def version(self) -> Version:
-        """The last complete state; number 0 if the table was never written."""
-        folder = f"{self.location}/versions"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
-            return Version(0, self.schema, [], {})
-        stored = json.loads(self._files.read_text(f"{folder}/{names[-1]}"))
-        paths = [path if ":/" in path else f"{self._root}/{path}" for path in stored["paths"]]
-        schema = StructType.fromJson(stored["schema"])
-        return Version(stored["number"], schema, paths, stored["batches"])
+        self._seen_number = 0
+
+    def version(self, number: int | None = None) -> Version:
+        """The last complete state, or an earlier one. Number 0 is that before the first write."""
+        number = self._last_number() if number is None else number
+        if not number:
+            return Version(0, self.schema, self.key)
+        stored = json.loads(self._files.read_text(self._version_file(number)))
+        for name in ("paths", "patches"):
+            listed = stored.get(name, [])
+            stored[name] = [path if ":/" in path else f"{self._root}/{path}" for path in listed]
+        stored["schema"] = StructType.fromJson(stored["schema"])
+        return Version(**{"key": self.key, **stored})
 
     def read(self) -> DataFrame:
         """The rows of the last complete state. Later writes do not affect the result."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.location}")
-        return scan_parquet(self.spark, version.schema, version.paths)
-
-    def appended_since(self, earlier: Version) -> DataFrame:
-        """The rows added after an `earlier` state, provided that nothing was rewritten since."""
-        version = self.version()
-        if version.paths[: len(earlier.paths)] != earlier.paths:
-            raise ValueError(f"{self.location} was rewritten after version {earlier.number}")
-        return scan_parquet(self.spark, version.schema, version.paths[len(earlier.paths) :])
+        return version.rows(self.spark)
+
+    def changes(self, after: int, until: Version) -> Version | None:
+        """Just what was added and patched since version `after`; None if all rows were replaced."""
+        if not after:
+            return until
+        paths, patches = [], []
+        for old, new in pairwise(map(self.version, range(after, until.number + 1))):
+            if new.is_compaction:
+                continue
+            if new.paths[: len(old.paths)] != old.paths:
+                return None
+            paths += new.paths[len(old.paths) :]
+            patches += new.patches[len(old.patches) :]
+        return until._replace(paths=paths, patches=patches)
 
     def ensure(self) -> None:
         """Create the table, empty and with its declared types, if it is missing."""
-        self._files.make_folder(self.appends)
         version = self.version()
         if not version.number:
             self._publish(version)
 
-    def start_from(self, *paths: str) -> None:
-        """Create the table as a copy of unpartitioned Parquet data.
+    def start_from(self, source: Version) -> None:
+        """Create the table as a copy of another's state, or of unpartitioned Parquet data.
 
         Tables never change a file, so the copy shares the files and takes no time at any size.
         """
         version = self.version()
         if version.number:
             raise FileExistsError(f"There is a table at {self.location} already")
-        self._publish(version._replace(paths=[self._files.qualify(path) for path in paths]))
+        paths = [self._files.qualify(path) for path in source.paths]
+        shared = {"paths": paths, "patches": source.patches, "last_patch_no": source.last_patch_no}
+        self._publish(_after(version, None)._replace(**shared))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content."""
         version = _fitted(self.version()._replace(schema=self.schema), rows)
         if not version.includes(batch):
-            paths = self._write(rows, version.schema, self.rewrites)
-            self._publish(version._replace(paths=paths), batch)
+            self._replace(_after(version, batch), rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows`, without reading or rewriting stored ones."""
-        version = _fitted(self.version(), rows)
-        if version.includes(batch):
-            return
-        added = self._write(rows, version.schema, self.appends)
-        if added or batch or not version.number:
-            self._publish(version._replace(paths=version.paths + added), batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, label: str = "rows") -> None:
+        """Add `rows`, whose keys must be new, without reading or rewriting stored ones."""
+        self._update(self.version(), rows, None, batch, label)
+
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, new: DataFrame | None = None
+    ) -> None:
+        """Add `rows` in place of all stored rows with their keys, without reading those.
+
+        Rows whose keys are known to be `new` are appended in the same step. Raises
+        `SchemaDriftError`, before writing anything, if columns or types differ from the table's.
+        """
+        self._update(self.version(), new, rows, batch)
+
+    def appended_as(self, label: str) -> DataFrame:
+        """The rows that were appended under a label, until the table is compacted."""
+        version = self.version()
+        paths = [path for path in version.paths if posixpath.basename(path).startswith(f"{label}-")]
+        return scan_parquet(self.spark, version.schema, paths)
 
     def look_up(self, rows: DataFrame, how: str, *columns: Column) -> DataFrame:
         """Join `rows`, which are unique by key, to `columns` of the stored rows with their key.
 
-        A large table is scanned for just those columns, and hardly any of its rows are shuffled.
+        A large table is scanned for just those columns, and is not shuffled for a small batch.
         """
         stored = self.read().select(*self.key, *columns)
-        if self.version().paths and not is_small(stored):
-            rows, count = materialize_counted(rows)
-            stored = KeySieve(rows, self.key, count).possible_matches(stored)
+        if not is_small(stored):
+            rows = materialize(rows)
+            if is_small(keys := rows.select(*self.key)):
+                stored = stored.join(keys, self.key, "left_semi")
         return rows.join(stored, self.key, how)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -149,14 +205,6 @@ class Table:
         """Add the `unseen` rows."""
         self.append(self.unseen(rows))
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows`, which are unique by key, in place of stored rows with the same key.
-
-        Raises `SchemaDriftError`, before writing anything, if their columns or types differ.
-        """
-        _fitted(self.version(), rows)
-        self.merge(rows, partial(upsert_by_key, keys=self.key), batch)
-
     def merge(
         self,
         changes: DataFrame,
@@ -165,41 +213,32 @@ class Table:
     ) -> None:
         """Replace the stored rows that have a key of `changes` by `combine(those, changes)`.
 
-        `combine` may be given rows of other keys too and must pass them through. Only files with
-        a changed key are rewritten, and their other rows are copied without a shuffle. A small
-        table is simply combined as a whole.
+        `combine` must return rows for every key that it is given, since a small table is simply
+        combined as a whole.
         """
         version = self.version()
         if version.includes(batch):
             return
-        stored = scan_parquet(self.spark, version.schema or changes.schema, version.paths)
+        stored = version._replace(schema=version.schema or changes.schema).rows(self.spark)
         if not version.paths or is_small(stored):
-            merged, kept = combine(stored, changes), []
+            merged = combine(stored, changes)
+            self._replace(_after(_fitted(version, merged), batch), merged)
         else:
-            changes, count = materialize_counted(changes)
-            sieve = KeySieve(changes, self.key, count)
-            touched, untouched = self._split_files(stored, changes, sieve)
-            affected = scan_parquet(self.spark, stored.schema, touched)
-            combined = combine(sieve.possible_matches(affected), changes)
-            merged = combined.unionByName(sieve.certain_misses(affected))
-            kept = untouched if touched else version.paths
-        version = _fitted(version, merged)
-        paths = kept + self._write(merged, version.schema, self.rewrites)
-        self._publish(version._replace(paths=paths), batch)
+            changes = materialize(changes)
+            affected = stored.join(changes, self.key, "left_semi").select(*stored.columns)
+            self._update(version, None, combine(materialize(affected), changes), batch)
 
     def compact(self) -> None:
-        """Rewrite the table into files of even size, after many small writes."""
-        self.replace(self.read().hint("rebalance"))
+        """Fold in the patches and even out the files, after many small writes."""
+        version = self.version()
+        rows = version.rows(self.spark).hint("rebalance")
+        self._replace(version._replace(is_compaction=True), rows)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the last state no longer needs, for a retention policy to act on."""
-        used = {part for path in self.version().paths for part in path.split("/")}
-        return [
-            f"{parent}/{name}"
-            for parent in (self.appends, self.rewrites)
-            for name in self._files.names(parent)
-            if name not in used
-        ]
+        version, parent = self.version(), f"{self.location}/data"
+        used = set(map(posixpath.basename, version.paths + version.patches))
+        return [f"{parent}/{name}" for name in self._files.names(parent) if name not in used]
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -209,42 +248,85 @@ class Table:
     def _root(self) -> str:
         return self._files.qualify(self.location)
 
-    def _split_files(
-        self, stored: DataFrame, changes: DataFrame, sieve: KeySieve
-    ) -> tuple[list[str], list[str]]:
-        """The files of `stored` that hold a changed key, and the others."""
-        located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
-        candidates = sieve.possible_matches(located).distinct()
-        hits = candidates.join(changes, self.key, "left_semi").select("_file").distinct()
-        names = {posixpath.basename(uri) for (uri,) in hits.collect()}
-        touched, untouched = [], []
-        for uri in stored.inputFiles():
-            path = unquote(uri).replace("file:///", "file:/", 1)
-            (touched if posixpath.basename(uri) in names else untouched).append(path)
-        return touched, untouched
-
-    def _write(self, rows: DataFrame, schema: StructType, parent: str) -> list[str]:
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/versions/{number:010}.json"
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them."""
+        number, step = self._seen_number, 1
+        while step:
+            found = self._files.exists(self._version_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._seen_number = number
+        return number
+
+    def _replace(self, version: Version, rows: DataFrame) -> None:
+        paths = self._write(rows.select(*version.schema.names), "rows")
+        self._publish(version._replace(paths=paths, patches=[]))
+
+    def _update(
+        self,
+        version: Version,
+        new: DataFrame | None,
+        replacing: DataFrame | None,
+        batch: Batch | None,
+        label: str = "rows",
+    ) -> None:
+        for rows in (new, replacing):
+            version = version if rows is None else _fitted(version, rows)
+        if version.includes(batch):
+            return
+        names, paths, patches = version.schema.names, [], []
+        if new is not None:
+            paths += self._write(new.select(*names), label)
+        if replacing is not None and version.paths:
+            patch_no = F.lit(version.last_patch_no + 1).cast("long").alias(_PATCH_NO.name)
+            patches += self._write(replacing.select(*names, patch_no), "patch")
+        elif replacing is not None:
+            paths += self._write(replacing.select(*names), label)
+
+        successor = _after(version, batch)._replace(
+            paths=version.paths + paths,
+            patches=version.patches + patches,
+            last_patch_no=version.last_patch_no + len(patches),
+        )
+        if paths or patches or batch or not version.number:
+            self._publish(successor)
+        if patches and self._has_heavy_patches(successor):
+            self.compact()
+
+    def _has_heavy_patches(self, version: Version) -> bool:
+        patched = scan_parquet(self.spark, version.schema, version.patches)
+        if is_small(patched):
+            return False
+        rest = scan_parquet(self.spark, version.schema, version.paths)
+        return estimated_bytes(patched) > MAX_PATCH_SHARE * estimated_bytes(rest)
+
+    def _write(self, rows: DataFrame, label: str) -> list[str]:
         """Write a new data folder, and return it unless it holds no rows."""
-        folder = self._files.qualify(f"{parent}/{uuid.uuid4().hex}")
+        folder = f"{self._root}/data/{label}-{uuid.uuid4().hex}"
 
-        def write(ordered: DataFrame) -> DataFrame:
-            ordered.write.parquet(folder)
-            return scan_parquet(self.spark, schema, [folder])
+        def write(observed: DataFrame) -> DataFrame:
+            observed.write.parquet(folder)
+            return scan_parquet(self.spark, rows.schema, [folder])
 
-        _, measured = write_measured(rows.select(*schema.names), write, row_count=F.count("*"))
+        _, measured = write_measured(rows, write, row_count=F.count("*"))
         return [folder] if measured["row_count"] else []
 
-    def _publish(self, version: Version, batch: Batch | None = None) -> None:
+    def _publish(self, version: Version) -> None:
         """Record the successor of `version`; this fails if another writer got there first."""
-        number = version.number + 1
-        state = {
-            "number": number,
-            "schema": version.schema.jsonValue(),
-            # Its own files are named relative to the table, so that it can be moved or copied.
-            "paths": [path.removeprefix(f"{self._root}/") for path in version.paths],
-            "batches": {**version.batches, **dict([batch] if batch else [])},
-        }
-        self._files.create_text(f"{self.location}/versions/{number:010}.json", json.dumps(state))
+        state = version._replace(number=version.number + 1)._asdict()
+        state["schema"] = version.schema.jsonValue()
+        # Its own files are named relative to the table, so that it can be moved or copied.
+        for name in ("paths", "patches"):
+            state[name] = [path.removeprefix(f"{self._root}/") for path in state[name]]
+        self._files.create_text(self._version_file(state["number"]), json.dumps(state))
+
+
+def _after(version: Version, batch: Batch | None) -> Version:
+    """`version` with a write recorded. Writes without a batch count as one unnamed writer."""
+    writer, number = batch or ("", version.number)
+    return version._replace(batches={**version.batches, writer: number}, is_compaction=False)
 
 
 def _fitted(version: Version, rows: DataFrame) -> Version:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.keyed import Drift, SchemaDriftError
-from starloom.sources.tables import Batch, Table
+from starloom.sources.tables import Batch, Table, Version
 from tests.support import tuples
 
 LAYOUT = schemas.schema(key=schemas.TEXT, value=schemas.INT)
@@ -46,19 +46,32 @@ def test_stored_rows_win_an_insert_and_lose_an_upsert(either_size, table, pairs)
     assert content(table) == [("a", None), ("b", 1), ("c", 2), ("d", 3)]
 
 
-def test_a_large_upsert_rewrites_only_the_files_it_touches(as_if_large, table, pairs):
-    table.append(pairs(a=1, b=1))
-    untouched = set(table.read().inputFiles())
-    table.append(pairs(c=1, d=1))
-    before = set(table.read().inputFiles())
+def test_scattered_corrections_write_only_themselves(spark, as_if_large, table):
+    def numbered(step, value):
+        keys = spark.range(0, 40_000, step, numPartitions=8 if step == 1 else 1)
+        return keys.selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    table.append(numbered(1, 0))
+    base = set(table.read().inputFiles())
+    table.upsert(numbered(100, 1))
+    table.upsert(numbered(200, 2))
+
+    assert base < set(table.read().inputFiles()) and not table.unused_folders()
+    assert spark.read.parquet(*table.version().patches).count() == 600
+    assert dict(tuples(table.read().groupBy("value").count())) == {0: 39_600, 1: 200, 2: 200}
+
+    table.upsert(numbered(2, 3))
+    assert table.version().is_compaction and not table.version().patches
+    assert dict(tuples(table.read().groupBy("value").count())) == {0: 20_000, 3: 20_000}
+
 
-    table.upsert(pairs(e=2))
-    assert set(table.read().inputFiles()) > before
-    table.upsert(pairs(c=3))
+def test_a_merge_patches_only_the_changed_keys(either_size, table, pairs):
+    def added_up(stored, changes):
+        return stored.union(changes).groupBy("key").agg(F.sum("value").cast("int").alias("value"))
 
-    assert set(table.read().inputFiles()) & before == untouched
-    assert content(table) == [("a", 1), ("b", 1), ("c", 3), ("d", 1), ("e", 2)]
-    assert len(table.unused_folders()) == 1
+    for changes in (pairs(a=1, b=1), pairs(b=1, c=1), pairs(b=1)):
+        table.merge(changes, added_up)
+    assert content(table) == [("a", 1), ("b", 3), ("c", 1)]
 
 
 @pytest.mark.parametrize("write", ["append", "replace", "upsert"])
@@ -81,12 +94,12 @@ def test_a_reader_keeps_the_state_it_started_with(table, pairs):
 def test_a_copy_never_changes_its_source(spark, as_if_large, tmp_path, table, pairs):
     source = str(tmp_path / "source")
     pairs(a=1, b=1).write.parquet(source)
-    table.start_from(source)
+    table.start_from(Version(0, LAYOUT, paths=[source]))
     table.upsert(pairs(a=2))
     assert content(table) == [("a", 2), ("b", 1)]
     assert sorted(tuples(spark.read.parquet(source))) == [("a", 1), ("b", 1)]
     with pytest.raises(FileExistsError):
-        table.start_from(source)
+        table.start_from(Version(0, LAYOUT, paths=[source]))
 
 
 def test_drift_from_the_stored_schema_is_refused_before_writing(warehouse, table, pairs):
@@ -123,18 +136,20 @@ def test_the_slower_of_two_writers_fails(table, pairs):
     assert content(table) == [("fast", 1)]
 
 
-def test_appends_can_be_told_apart_until_they_are_compacted(table, pairs):
-    table.append(pairs(a=1))
-    earlier = table.version()
-    table.append(pairs(b=2), Batch("stream", 0))
-    assert tuples(table.appended_since(earlier)) == [("b", 2)]
-
+def test_changes_can_be_followed_through_a_compaction_but_not_a_replacement(spark, table, pairs):
+    table.append(pairs(a=1, b=1))
+    earlier = table.version().number
+    table.append(pairs(c=2, d=2), Batch("stream", 0))
+    table.upsert(pairs(a=3, c=3))
     table.compact()
+    assert len(table.read().inputFiles()) == 1 and table.version().includes(Batch("stream", 0))
+    table.upsert(pairs(a=4))
+
+    added, changed = table.changes(earlier, table.version()).parts(spark)
 
-    assert content(table) == [("a", 1), ("b", 2)] and len(table.read().inputFiles()) == 1
-    assert table.version().includes(Batch("stream", 0))
-    with pytest.raises(ValueError, match="rewritten"):
-        table.appended_since(earlier)
+    assert (tuples(added), sorted(tuples(changed))) == ([("d", 2)], [("a", 4), ("c", 3)])
+    table.replace(pairs(a=5))
+    assert table.changes(earlier, table.version()) is None
 
 
 def test_a_copied_folder_is_a_table_of_its_own(spark, as_if_large, tmp_path, table, pairs):
