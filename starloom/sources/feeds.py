@@ -10,21 +10,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from starloom import schemas
 from starloom.filesystem import FileSystem
 from starloom.functions.dates import instant
 from starloom.operators.sizing import is_small, on_all_cores
+from starloom.sources import csv_records
 
-# Quotes are escaped by doubling, and a file whose header differs fails rather than being misread.
-READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "recursiveFileLookup": "true",
-}
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -43,28 +35,44 @@ def write_feed(rows: DataFrame, folder: str) -> str:
 
 
 def scan_reviews(
-    spark: SparkSession, path: str, loaded_at: datetime | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    loaded_at: datetime | None = None,
+    multi_line: bool = True,
+    may_be_empty: bool = False,
 ) -> DataFrame:
-    """Read the review feed in a file or folder.
+    """Read the review feed in a file or folder. A missing path is an error, and so is an empty
+    folder unless it `may_be_empty`.
 
     Pass `multi_line=False` if no cell holds a line break: Spark can then split a large file.
     """
-    feed = as_review_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    records = _scan_csv(spark, path, multi_line, may_be_empty, schemas.RAW_REVIEW_COLUMNS)
+    feed = as_review_feed(records, loaded_at)
     return _spread(feed) if multi_line else feed
 
 
 def scan_products(
-    spark: SparkSession, path: str, loaded_at: datetime | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    loaded_at: datetime | None = None,
+    multi_line: bool = True,
+    may_be_empty: bool = False,
 ) -> DataFrame:
     """Read the product feed in a file or folder. See `scan_reviews`."""
-    feed = as_product_feed(_scan_csv(spark, path, multi_line), loaded_at)
+    records = _scan_csv(spark, path, multi_line, may_be_empty, schemas.RAW_PRODUCT_COLUMNS)
+    feed = as_product_feed(records, loaded_at)
     return _spread(feed) if multi_line else feed
 
 
-def stream_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
-    """Follow the CSV files that arrive in a folder, all with the declared text columns."""
-    reader = spark.readStream.schema(_all_text(header)).options(**READ_OPTIONS)
-    return _with_origin(reader.csv(folder))
+def stream_csv(
+    spark: SparkSession, folder: str, header: Sequence[str], max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow the CSV files that arrive in a folder, all with the declared text columns.
+
+    With `max_batch_bytes`, a backlog is taken in several batches, oldest files first.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return csv_records.read_records(spark.readStream.options(**limit), folder, header)
 
 
 def as_review_feed(cells: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -80,17 +88,14 @@ def as_product_feed(cells: DataFrame, loaded_at: datetime | None = None) -> Data
     return _bind(cells, schemas.RAW_PRODUCT_COLUMNS + derived, ["asin"], loaded_at)
 
 
-def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    if not FileSystem(spark, path).has_content(path):
+def _scan_csv(
+    spark: SparkSession, path: str, multi_line: bool, may_be_empty: bool, usual: Sequence[str]
+) -> DataFrame:
+    files = FileSystem(spark, path)
+    if not files.exists(path) or not (may_be_empty or files.has_data(path)):
         raise FileNotFoundError(f"No input files at {path}")
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
-    cells = reader.csv(path)
-    # Data-frame exports begin with an unnamed index column. Spark gives it a name, and would then
-    # refuse every file for lacking that name.
-    header = ["" if name == f"_c{place}" else name for place, name in enumerate(cells.columns)]
-    if header != cells.columns:
-        cells = reader.schema(_all_text(header)).csv(path)
-    return _with_origin(cells)
+    header = csv_records.read_header(spark, path) if files.has_data(path) else usual
+    return csv_records.read_records(spark.read, path, header or usual, multi_line)
 
 
 def _spread(feed: DataFrame) -> DataFrame:
@@ -101,15 +106,6 @@ def _spread(feed: DataFrame) -> DataFrame:
     return feed.repartition(cores, "line_id")
 
 
-def _all_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, schemas.TEXT) for name in header])
-
-
-def _with_origin(cells: DataFrame) -> DataFrame:
-    origin = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return cells.withColumn("_origin", origin)
-
-
 def _bind(
     cells: DataFrame, columns: Sequence[str], required: Sequence[str], loaded_at: datetime | None
 ) -> DataFrame:
@@ -120,7 +116,7 @@ def _bind(
     def column(name: str, kind: str, default: Column) -> Column:
         return (F.col(name).cast(kind) if name in header else default).alias(name)
 
-    return cells.select(
+    return csv_records.without_headers(cells).select(
         column("line_id", "long", F.struct("_origin", F.monotonically_increasing_id())),
         column("delivered_at", "timestamp_ntz", instant(loaded_at or datetime.now(timezone.utc))),
         *[column(name, "string", F.lit(None).cast("string")) for name in columns],

@@ -7,6 +7,7 @@ two patterns, so any mix of layouts is read in a single pass without a shuffle.
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.filesystem import FileSystem
 from starloom.functions.cells import present
-from starloom.functions.dates import unknown_instant
+from starloom.functions.dates import instant
 from starloom.operators.sizing import on_all_cores
 
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -49,17 +50,17 @@ def write_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:
     """Read every file below a folder as one row, without a byte order mark.
 
     Id and delivery time come from `file_id=7` and `delivered_at=2025-06-26T04_00_00` anywhere in
-    the path. Other files get a hash of their path and the time at which they were last modified.
+    the path. Other files get a hash of their path and the load time, by default the present.
     """
     named_id = F.regexp_extract("path", r"file_id=(-?\d+)", 1).try_cast("long")
     named_time = F.regexp_extract("path", r"delivered_at=([\d.T_-]*\d)", 1)
     delivered_at = F.coalesce(
         F.translate(named_time, "_", ":").try_cast("timestamp_ntz"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), unknown_instant()),
+        instant(loaded_at or datetime.now(timezone.utc)),
     )
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
         F.coalesce(named_id, F.xxhash64("path")).alias("file_id"),

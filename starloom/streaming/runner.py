@@ -82,14 +82,24 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A stream over one folder of CSV files that all have the same header."""
+    """A stream over one folder of CSV files that all have the same header.
+
+    With `max_batch_bytes` a backlog is taken in several batches, each saving its progress. A batch
+    may then end inside a delivery, and of two copies of a key the one in the older file wins.
+    """
 
     usual_header: Sequence[str]
 
-    def __init__(self, warehouse: Warehouse, header: Sequence[str] | None = None) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        header: Sequence[str] | None = None,
+        max_batch_bytes: int | None = None,
+    ) -> None:
         super().__init__(warehouse)
         self.header = header or self.usual_header
+        self.max_batch_bytes = max_batch_bytes
 
     def source(self, *folders: str) -> DataFrame:
         """The records as text, bound to the declared header."""
-        return feeds.stream_csv(self.spark, *folders, self.header)
+        return feeds.stream_csv(self.spark, *folders, self.header, self.max_batch_bytes)

@@ -118,13 +118,11 @@ def test_files_survive_the_layout_used_on_remote_stores(spark, awkward_dir, tmp_
     assert_same_rows(*(tuples(seller_files.review_records(side)) for side in (files, recorded)))
 
 
-def test_plainly_named_files_get_an_id_and_their_modification_time(spark, tmp_path):
-    for seconds, name in enumerate(["a.csv", "b c.csv"], start=1):
+def test_plainly_named_files_get_an_id_and_the_load_time(spark, tmp_path):
+    for name in ["a.csv", "b c.csv"]:
         write_csv(tmp_path / name, "asin", name)
-        os.utime(tmp_path / name, (seconds, seconds))
-    rows = seller_files.records(seller_files.scan_files(spark, str(tmp_path)), ["asin"]).collect()
+        os.utime(tmp_path / name, (1, 1))
+    files = seller_files.scan_files(spark, str(tmp_path), datetime(2025, 7, 1))
+    rows = seller_files.records(files, ["asin"]).collect()
     assert len({row.file_id for row in rows}) == 2
-    assert {row.asin: row.delivered_at for row in rows} == {
-        "a.csv": datetime(1970, 1, 1, 0, 0, 1),
-        "b c.csv": datetime(1970, 1, 1, 0, 0, 2),
-    }
+    assert {row.delivered_at for row in rows} == {datetime(2025, 7, 1)}
