@@ -1,14 +1,17 @@
 """Labelling through any Python scorer, such as a model or a service client, a batch at a time.
 
 A scorer takes a list of texts and returns their labels by position. It runs on the executors. A
-call that raises costs only its own batch the labels; one that returns the wrong number of labels
-fails the job, because its labels can no longer be matched to reviews.
+call that raises, or gives no answer in time, costs only its own batch the labels. One that returns
+the wrong number of labels fails the job, because its labels can no longer be matched to reviews.
 """
 
 import importlib.util
 import logging
 import sys
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, wait
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,7 +28,7 @@ from starloom.sentiment.keywords import (
     POSITIVE,
     POSITIVE_KEYWORDS,
 )
-from starloom.sentiment.polarity import FULL_SCORE, LABEL_THRESHOLD
+from starloom.sentiment.polarity import FULL_SCORE, LABEL_THRESHOLD, PLAIN_FACTOR, Lexicon
 
 # These functions run in Python workers; sending them along spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,24 +36,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Scorer = Callable[[list[str]], Sequence[str | None]]
 
 BATCH_SIZE = 500
+TIME_LIMIT_SECONDS = 30.0
 NO_LABEL = "none"
 
 
 def enrich_batched(
-    rows: DataFrame, column: str, scorer: Scorer, batch_size: int = BATCH_SIZE
+    rows: DataFrame,
+    column: str,
+    scorer: Scorer,
+    batch_size: int = BATCH_SIZE,
+    time_limit: float = TIME_LIMIT_SECONDS,
+    timed_out_as: str | None = None,
 ) -> DataFrame:
-    """Set `sentiment` from a text column, batching rows where they lie, without a shuffle."""
+    """Set `sentiment` from a text column, batching rows where they lie, without a shuffle.
+
+    The column `timed_out_as`, if named, tells whether a row's call was abandoned.
+    """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("sentiment string, timed_out boolean")
     def label(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks:
-            labels = []
+            labels, timed_out = [], []
             for start in range(0, len(chunk), batch_size):
-                texts = chunk.slice(start, batch_size).to_pylist()
-                labels += _call(scorer, texts) or [None] * len(texts)
-            yield pa.array(labels, pa.string())
+                answer = _call(scorer, chunk.slice(start, batch_size).to_pylist(), time_limit)
+                labels += answer.labels
+                timed_out += [answer.timed_out] * len(answer.labels)
+            fields = [pa.array(labels, pa.string()), pa.array(timed_out, pa.bool_())]
+            yield pa.StructArray.from_arrays(fields, ["sentiment", "timed_out"])
 
-    return rows.withColumn("sentiment", label(column))
+    results = {"sentiment": F.col("_answer.sentiment")}
+    if timed_out_as:
+        results[timed_out_as] = F.col("_answer.timed_out")
+    answered = rows.withColumn("_answer", label.asNondeterministic()(column))
+    return answered.withColumns(results).drop("_answer")
 
 
 def enrich_distinct(
@@ -62,7 +80,11 @@ def enrich_distinct(
 
 
 def score_deliveries(
-    feed: DataFrame, column: str, scorer: Scorer, batch_size: int = BATCH_SIZE
+    feed: DataFrame,
+    column: str,
+    scorer: Scorer,
+    batch_size: int = BATCH_SIZE,
+    time_limit: float = TIME_LIMIT_SECONDS,
 ) -> DataFrame:
     """Label a feed in reproducible batches: consecutive lines of one delivery.
 
@@ -72,11 +94,11 @@ def score_deliveries(
 
     def label(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by("line_id")
-        labels = _call(scorer, batch[column].to_pylist())
+        answer = _call(scorer, batch[column].to_pylist(), time_limit)
         return (
             batch.select(["line_id", "delivered_at", "batch_no"])
-            .append_column("batch_failed", pa.repeat(labels is None, len(batch)))
-            .append_column("sentiment", pa.array(labels or [None] * len(batch), pa.string()))
+            .append_column("batch_failed", pa.repeat(answer.failed, len(batch)))
+            .append_column("sentiment", pa.array(answer.labels, pa.string()))
         )
 
     lines = feed.select("line_id", "delivered_at", column)
@@ -107,7 +129,32 @@ def textblob_scorer(texts: list[str]) -> list[str]:
     """TextBlob's general-purpose polarity. That optional package must be on the executors."""
     from textblob import TextBlob
 
-    return _labels(texts, lambda text: TextBlob(text).polarity, LABEL_THRESHOLD / FULL_SCORE)
+    def label(text: str) -> str:
+        try:
+            return _labels([text], lambda t: TextBlob(t).polarity, LABEL_THRESHOLD / FULL_SCORE)[0]
+        except Exception as error:
+            logging.getLogger(__name__).warning("A text stays unlabelled: %r", error)
+            return NO_LABEL
+
+    return list(map(label, texts))
+
+
+def lexicon_scorer(lexicon: Lexicon) -> Scorer:
+    """The labels of `Lexicon.score` as a batch scorer."""
+    entries = lexicon.as_mapping()
+
+    def mean_score(text: str) -> float:
+        spaced = (c if c.isalpha() or c.isdecimal() or c == "'" else " " for c in text.lower())
+        scores, factor = [], None
+        for word in "".join(spaced).split():
+            polarity, next_factor = entries.get(word, (None, None))
+            if polarity is not None:
+                scaled = polarity * (PLAIN_FACTOR if factor is None else factor)
+                scores.append(max(-FULL_SCORE, min(FULL_SCORE, scaled)))
+            factor = next_factor
+        return sum(scores) / max(len(scores), 1)
+
+    return lambda texts: _labels(texts, mean_score, LABEL_THRESHOLD)
 
 
 def deployed_scorer() -> tuple[str, Scorer]:
@@ -128,18 +175,44 @@ def with_length_limit(scorer: Scorer, max_length: int) -> Scorer:
     return limited
 
 
-def _call(scorer: Scorer, texts: list[str | None]) -> list[str | None] | None:
-    """The labels of one batch, or None if the scorer failed."""
-    try:
-        labels = list(scorer([text or "" for text in texts]))
-    except ImportError:
-        raise
-    except Exception as error:
-        logging.getLogger(__name__).warning("%d texts stay unlabelled: %r", len(texts), error)
-        return None
+def stalling_on(scorer: Scorer, text: str | None) -> Scorer:
+    """A scorer that never answers a call holding `text`, for rehearsing a service that hangs."""
+
+    def stalling(texts: list[str]) -> Sequence[str | None]:
+        if text in texts:
+            threading.Event().wait()
+        return scorer(texts)
+
+    return stalling
+
+
+class _Answer(NamedTuple):
+    labels: list[str | None]
+    failed: bool = False
+    timed_out: bool = False
+
+
+def _call(scorer: Scorer, texts: list[str | None], time_limit: float) -> _Answer:
+    """Score one batch on a thread of its own, which is left behind if it takes too long."""
+    outcome, log = Future(), logging.getLogger(__name__)
+
+    def score() -> None:
+        try:
+            outcome.set_result(list(scorer([text or "" for text in texts])))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=score, daemon=True).start()
+    if not wait([outcome], time_limit).done:
+        log.warning("%d texts stay unlabelled: no answer in %g seconds", len(texts), time_limit)
+        return _Answer([None] * len(texts), failed=True, timed_out=True)
+    if (error := outcome.exception()) and not isinstance(error, ImportError):
+        log.warning("%d texts stay unlabelled: %r", len(texts), error)
+        return _Answer([None] * len(texts), failed=True)
+    labels = outcome.result()
     if len(labels) != len(texts):
         raise ValueError(f"The scorer returned {len(labels)} labels for {len(texts)} texts")
-    return [None if label is None or label.lower() == NO_LABEL else label for label in labels]
+    return _Answer([None if (label or "").lower() == NO_LABEL else label for label in labels])
 
 
 def _labels(texts: list[str], measure: Callable[[str], float], threshold: float) -> list[str]:

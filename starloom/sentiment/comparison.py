@@ -1,21 +1,13 @@
-"""Setting labels against stars and against each other, and filling in lost labels."""
+"""Setting labels against stars and against each other."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cells import is_present
 from starloom.functions.measures import on_star_scale, stars, sums
-from starloom.functions.text import has_text
 from starloom.operators.sizing import on_all_cores
-from starloom.scratch import materialize_counted
-from starloom.sentiment.keywords import (
-    Labeller,
-    keyword_label,
-    or_unlabelled,
-    with_keyword_sentiment,
-)
+from starloom.sentiment.keywords import keyword_label, or_unlabelled
 from starloom.sentiment.polarity import Lexicon
-from starloom.sources.tables import Table
 
 
 def agreement_with_stars(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -61,13 +53,3 @@ def conflicting_headlines(feed: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.col("matched_words").alias("body_matches"),
         )
     )
-
-
-def repair_labels(landing: Table, labeller: Labeller = with_keyword_sentiment) -> DataFrame:
-    """Label the stored reviews that have a headline but no label; return the rows changed."""
-    lost = landing.read().where(F.col("sentiment").isNull() & has_text(F.col("review_summary")))
-    labelled = labeller(lost, "review_summary").select(*lost.columns)
-    repaired, count = materialize_counted(labelled.where(F.col("sentiment").isNotNull()))
-    if count:
-        landing.upsert(repaired)
-    return repaired

@@ -6,6 +6,7 @@ as whole ten-thousandths and a mean that sits exactly on a threshold is never mi
 """
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,29 @@ MAX_INLINE_WORDS = 20_000
 
 
 class Lexicon:
-    """A scorer built from rows of `word`, `polarity` and `factor`."""
+    """A scorer built from rows of `word`, `polarity` and `factor`. No word may be listed twice."""
 
     def __init__(self, entries: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> None:
         hundredths = [
             F.round(F.col(name) * 100).cast("int").alias(name) for name in ("polarity", "factor")
         ]
-        self._entries = entries.select("word", *hundredths)
+        self._entries = entries.where(F.isnotnull("word")).select("word", *hundredths)
         listed = self._entries.withColumn("hash", F.hash("word")).take(max_inline_words + 1)
-        self._buckets = _hash_table(listed) if len(listed) <= max_inline_words else None
+        if len(listed) <= max_inline_words:
+            self._buckets = _hash_table(listed)
+            commonest = Counter(entry["word"] for entry in listed).most_common(1)
+        else:
+            self._buckets = None
+            commonest = self._entries.groupBy("word").count().orderBy(F.desc("count")).take(1)
+        for word, times in commonest:
+            if times > 1:
+                raise ValueError(f"The lexicon lists {word!r} {times} times")
+
+    def as_mapping(self) -> dict[str, tuple[int | None, int | None]]:
+        """Each word's polarity and factor in hundredths, for a lexicon small enough to inline."""
+        if self._buckets is None:
+            raise ValueError("This lexicon is too large to be held in memory; use `score`")
+        return {word: (polarity, factor) for word, polarity, factor in self._entries.collect()}
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
         """Set `matched_words`, `polarity` and `sentiment` from a text column; nulls if blank."""

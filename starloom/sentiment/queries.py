@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from starloom.functions.cells import is_present, present
 from starloom.operators.sizing import on_all_cores
 from starloom.plans.dimensions import product_attributes
+from starloom.plans.fact import follow_landing, review_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import REVIEW_KEY
 from starloom.sentiment import batches, comparison, keywords, vocabulary
 from starloom.sentiment.polarity import Lexicon
+from starloom.sentiment.relabelling import relabel, repair_labels
 from starloom.sources.dataset import scan_table, scan_tables
 
 # The longest headline that the default batch scorer accepts.
 MAX_HEADLINE_LENGTH = 400
+# The lexicon answers in milliseconds, so a rehearsal need not wait long for a call that hangs.
+REHEARSAL_TIME_LIMIT_SECONDS = 3.0
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,21 +38,28 @@ def polarity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lexicon(entries).score(headlines, "review_summary").drop("review_summary")
 
 
-def deployed_polarity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relabel every landed headline with the deployment's scorer, beside the stored label.
+def relabel_stored_reviews(
+    spark: SparkSession, data_dir: str, time_limit: float = REHEARSAL_TIME_LIMIT_SECONDS
+) -> DataFrame:
+    """Each fact row's label before and after a switch to the lexicon as a batch scorer.
 
-    That is TextBlob's polarity where the package is installed and the keyword rule where it is
-    not. The column `scorer` says which of them made the labels.
+    As a rehearsal, the scorer hangs at first on every call that holds the longest headline.
     """
-    name, scorer = batches.deployed_scorer()
-    reviews = scan_table(spark, data_dir, "landed_reviews").select(
-        *REVIEW_KEY, "review_summary", F.col("sentiment").alias("stored_sentiment")
-    )
-    return batches.enrich_distinct(reviews, "review_summary", scorer).withColumns(
-        {
-            "changed": ~F.col("sentiment").eqNullSafe(F.col("stored_sentiment")),
-            "scorer": F.lit(name),
-        }
+    warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
+    follow_landing(warehouse.fact, warehouse.landed_reviews)
+    before = warehouse.fact.read()
+    headline = F.col("review_summary")
+    longest_first = F.struct(-F.length(headline), headline)
+    (longest,) = before.where(headline != "").agg(F.min_by(headline, longest_first)).first()
+
+    scorer = batches.lexicon_scorer(Lexicon(scan_table(spark, data_dir, "sentiment_lexicon")))
+    stalled = relabel(warehouse, batches.stalling_on(scorer, longest), time_limit, scorer)
+    timed_out = review_fact(stalled).select("review_sk", F.lit(True).alias("timed_out"))
+    return (
+        before.select("review_sk", F.col("sentiment").alias("old_sentiment"))
+        .join(warehouse.fact.read().select("review_sk", "sentiment"), "review_sk")
+        .join(timed_out, "review_sk", "left")
+        .fillna({"timed_out": False})
     )
 
 
@@ -64,9 +75,9 @@ def batched_sentiment_scoring(
 
 def repair_failed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the labels that failed batches left null, and show every stored label afterwards."""
-    landing = Warehouse.scratch(spark, data_dir, "landed_reviews").landed_reviews
-    repaired = comparison.repair_labels(landing).select(*REVIEW_KEY, F.lit(True).alias("repaired"))
-    stored = landing.read().select(*REVIEW_KEY, "sentiment")
+    warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
+    repaired = repair_labels(warehouse).select(*REVIEW_KEY, F.lit(True).alias("repaired"))
+    stored = warehouse.landed_reviews.read().select(*REVIEW_KEY, "sentiment")
     return stored.join(repaired, REVIEW_KEY, "left").fillna({"repaired": False})
 
 

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from starloom import schemas
-from starloom.sentiment import batches, comparison
+from starloom.plans.fact import review_fact
+from starloom.sentiment import batches
 from starloom.sentiment.keywords import with_keyword_sentiment
 from starloom.sentiment.polarity import Lexicon
-from starloom.sentiment.queries import deployed_polarity_labels
+from starloom.sentiment.queries import relabel_stored_reviews
+from starloom.sentiment.relabelling import repair_labels
 from starloom.sources.dataset import scan_table
 from tests import awkward
-from tests.support import assert_same_rows, frame, plan, tuples
+from tests.support import assert_same_rows, frame, plan, supplied, tuples
 
 
 def texts(spark, values):
@@ -94,19 +96,41 @@ def test_general_purpose_polarity_has_strict_thresholds(monkeypatch):
     monkeypatch.setitem(batches.sys.modules, "textblob", package)
     name, scorer = batches.deployed_scorer()
     assert name == "textblob"
-    labels = scorer(["0.61", "0.6", "-0.6", "-0.61", " "])
-    assert labels == ["Positive", "Neutral", "Neutral", "Negative", "none"]
+    labels = scorer(["0.61", "0.6", "-0.6", "-0.61", " ", "fails"])
+    assert labels == ["Positive", "Neutral", "Neutral", "Negative", "none", "none"]
 
 
-def test_relabelling_covers_every_review_and_names_its_scorer(spark, awkward_dir, monkeypatch):
-    monkeypatch.setitem(batches.sys.modules, "textblob", None)
-    reviews = scan_table(spark, awkward_dir, "landed_reviews")
-    stored = reviews.withColumnRenamed("sentiment", "stored")
-    expected = with_keyword_sentiment(stored, "review_summary").selectExpr(
-        *schemas.REVIEW_KEY, "sentiment", "NOT sentiment <=> stored", "'keyword'"
+@pytest.mark.parametrize("max_inline_words", [100, 1])
+def test_a_word_listed_twice_is_refused_at_any_size(spark, max_inline_words):
+    rows = [{"word": "fine", "polarity": Decimal(value)} for value in ("0.9", "0.1")]
+    with pytest.raises(ValueError, match="'fine' 2 times"):
+        Lexicon(frame(spark, schemas.LEXICON, *rows), max_inline_words)
+
+
+def test_a_call_that_hangs_costs_only_its_own_batch(spark):
+    scorer = batches.stalling_on(batches.keyword_scorer, "3")
+    rows = spark.range(6, numPartitions=1).selectExpr("string(id) AS text")
+    scored = batches.enrich_batched(rows, "text", scorer, 2, time_limit=1, timed_out_as="late")
+    answered, abandoned = [("Neutral", False)] * 2, [(None, True)] * 2
+    assert tuples(scored.drop("text")) == answered + abandoned + answered
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward"])
+def test_relabelling_reaches_the_fact_in_spite_of_calls_that_hang(spark, awkward_dir, folder):
+    data_dir = awkward_dir if folder == "awkward" else supplied(folder)
+    fact = review_fact(scan_table(spark, data_dir, "landed_reviews"))
+    lexicon = Lexicon(scan_table(spark, data_dir, "sentiment_lexicon"))
+    expected = lexicon.score(fact.withColumnRenamed("sentiment", "old"), "review_summary").collect()
+    _, longest = min((-len(row.review_summary or ""), row.review_summary or "") for row in expected)
+
+    rows = relabel_stored_reviews(spark, data_dir).collect()
+
+    assert_same_rows(
+        [row[:3] for row in rows], [(r.review_sk, r.old, r.sentiment or "None") for r in expected]
     )
-    result = deployed_polarity_labels(spark, awkward_dir).drop("review_summary", "stored_sentiment")
-    assert_same_rows(tuples(result), tuples(expected))
+    hanging = {row.review_sk for row in expected if row.review_summary == longest}
+    timed_out = {row.review_sk for row in rows if row.timed_out}
+    assert hanging <= timed_out and len(timed_out) <= 500 * len(hanging)
 
 
 def test_repair_fills_only_lost_labels_and_only_once(spark, warehouse):
@@ -126,7 +150,7 @@ def test_repair_fills_only_lost_labels_and_only_once(spark, warehouse):
     landing.append(frame(spark, schemas.LANDED_REVIEWS, *rows))
     others = tuples(landing.read().drop("sentiment"))
 
-    assert [comparison.repair_labels(landing).count() for _ in range(2)] == [2, 0]
+    assert [repair_labels(warehouse).count() for _ in range(2)] == [2, 0]
 
     labels = [row.sentiment for row in landing.read().orderBy("reviewer_id").collect()]
     assert labels == ["Negative", "Neutral", None, None, "mixed"]
