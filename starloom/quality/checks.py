@@ -7,7 +7,10 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +34,13 @@ class Check(ABC):
         """What breaks the assertion; no rows means that it holds."""
 
     def offending_values(self, tables: Tables) -> DataFrame:
-        """Each value of the column that breaks the assertion, with its `count` of violations."""
+        """Each value of the column that breaks the assertion, with the `count` of its rows."""
         return self.violations(tables).groupBy(self.column).count()
 
+    def failures(self) -> Column:
+        """How many failures a row of `offending_values` stands for."""
+        return F.col("count")
+
     def labels(self) -> list[Column]:
         """The columns that identify this check in a report."""
         return [
@@ -67,6 +74,14 @@ class UniqueCheck(Check):
         counts = tables[self.table].select(self.column).dropna().groupBy(self.column).count()
         return counts.where(F.col("count") > 1)
 
+    def offending_values(self, tables: Tables) -> DataFrame:
+        """The violations, which are counted already."""
+        return self.violations(tables)
+
+    def failures(self) -> Column:
+        """A repeated value is one failure, however many rows have it."""
+        return F.lit(1).cast("long")
+
 
 @dataclass(frozen=True)
 class RelationshipCheck(Check):
@@ -98,10 +113,21 @@ class TypeCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         """One row that names the stored type, if that is another."""
         rows = tables[self.table]
-        stored = dict(rows.dtypes)[self.column]
+        stored = self._stored_type(rows)
         mismatch = rows.sparkSession.range(int(stored != self.expected), numPartitions=1)
         return mismatch.select(F.lit(stored).alias(self.column))
 
+    def _stored_type(self, rows: DataFrame) -> str:
+        """The type in the footers of the table's Parquet files, not the one they are read with."""
+        if files := [unquote(uri) for uri in rows.inputFiles()]:
+            try:
+                rows = rows.sparkSession.read.option("mergeSchema", True).parquet(*files)
+            except (Py4JJavaError, PySparkException) as error:
+                if "CANNOT_MERGE" not in str(error):
+                    raise
+                return "mixed"
+        return dict(rows.dtypes).get(self.column, "absent")
+
 
 def not_null(table: str, *columns: str) -> list[RowCheck]:
     """One check for each column that must always have a value."""
@@ -155,7 +181,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             counted = F.struct(*check.labels(), F.count_if(check.fails()).alias("failures"))
             row_checks[check.table].append(counted)
         else:
-            failures = F.coalesce(F.sum("count"), F.lit(0)).alias("failures")
+            failures = F.coalesce(F.sum(check.failures()), F.lit(0)).alias("failures")
             results.append(check.offending_values(tables).agg(*check.labels(), failures))
     for table, counts in row_checks.items():
         results.append(tables[table].agg(F.array(*counts).alias("all")).select(F.inline("all")))
@@ -163,7 +189,10 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 
 def list_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Every `offending_value` of every check; its `failures` add up to those of `run_checks`."""
+    """Every `offending_value` of every check, and the `row_count` that has it.
+
+    Its `failures` add up to those of `run_checks`.
+    """
     row_checks = defaultdict(list)
     results = []
     for check in checks:
@@ -171,11 +200,13 @@ def list_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         if isinstance(check, RowCheck):
             row_checks[check.table].append(F.when(check.fails(), F.struct(*finding)))
         else:
-            results.append(check.offending_values(tables).select(*finding, "count"))
+            counted = [check.failures().alias("failures"), F.col("count").alias("row_count")]
+            results.append(check.offending_values(tables).select(*finding, *counted))
     for table, findings in row_checks.items():
         found = tables[table].select(F.inline(F.array(*findings))).dropna(subset=["check_name"])
-        results.append(found.groupBy(*found.columns).count())
-    return stack(results).withColumnRenamed("count", "failures")
+        counted = [F.count("*").alias(name) for name in ("failures", "row_count")]
+        results.append(found.groupBy(*found.columns).agg(*counted))
+    return stack(results)
 
 
 def failed_row_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

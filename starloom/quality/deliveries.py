@@ -18,41 +18,44 @@ _LONGEST_PLAIN_VALUE = 64
 
 def review_rejects(feed: DataFrame) -> DataFrame:
     """The ratings, epochs and dates that are there but unreadable; the load replaces them."""
+    return feed.where(has_review_ids()).select(F.inline(unreadable_review_cells()))
+
+
+def product_rejects(feed: DataFrame) -> DataFrame:
+    """The rank, category and price cells that are there but cannot be parsed."""
+    return feed.where(has_product_id()).select(F.inline(unreadable_product_cells()))
+
+
+def unreadable_review_cells() -> Column:
+    """The rows of `review_rejects` for one feed line."""
     readable = {
         "overall": lambda cell: cells.parse_number(cell).isNotNull(),
         "unixreviewtime": lambda cell: cells.parse_epoch(cell).isNotNull(),
         "reviewtime": lambda cell: cells.parse_review_date(cell).isNotNull(),
     }
     ids = [F.col("reviewerid").alias("reviewer_id"), F.col("asin").alias("product_id")]
-    return _unreadable_cells(feed.where(has_review_ids()), readable, ids)
+    return _unreadable_cells(readable, ids)
 
 
-def product_rejects(feed: DataFrame) -> DataFrame:
-    """The rank, category and price cells that are there but cannot be parsed."""
+def unreadable_product_cells() -> Column:
+    """The rows of `product_rejects` for one feed line."""
     readable = {
         "salesrank": literals.is_literal,
         "categories": literals.is_literal,
         "price": lambda cell: cells.parse_price(cell).isNotNull(),
     }
-    ids = [F.col("asin").alias("product_id")]
-    return _unreadable_cells(feed.where(has_product_id()), readable, ids)
+    return _unreadable_cells(readable, [F.col("asin").alias("product_id")])
 
 
 def _unreadable_cells(
-    feed: DataFrame, readable: Mapping[str, Callable[[Column], Column]], ids: Sequence[Column]
-) -> DataFrame:
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(is_present(F.col(name)) & ~test(F.col(name)), F.col(name)).alias("raw_value"),
-        )
-        for name, test in readable.items()
-    ]
-    return (
-        feed.select("*", F.inline(F.array(*findings)))
-        .where(F.col("raw_value").isNotNull())
-        .select("line_id", "column_name", *ids, "raw_value")
-    )
+    readable: Mapping[str, Callable[[Column], Column]], ids: Sequence[Column]
+) -> Column:
+    def finding(name: str) -> Column:
+        cell = F.col(name)
+        row = F.struct("line_id", F.lit(name).alias("column_name"), *ids, cell.alias("raw_value"))
+        return F.when(is_present(cell) & ~readable[name](cell), row)
+
+    return F.array_compact(F.array(*map(finding, readable)))
 
 
 def audit_review_load(feed: DataFrame, landed: DataFrame) -> DataFrame:

@@ -50,12 +50,13 @@ def product_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store("product_rejects", rejects)
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored totals of each delivery: read, rejected, already stored, repeated, inserted."""
     reviews = scan_tables(spark, data_dir, "review_feed", "landed_reviews")
     products = scan_tables(spark, data_dir, "product_feed", "landed_products")
     totals = [deliveries.audit_review_load(*reviews), deliveries.audit_product_load(*products)]
-    audit = Warehouse.scratch(spark).table("load_audit", key=["feed", "delivered_at"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    audit = warehouse.table("load_audit", key=["feed", "delivered_at"])
     audit.upsert(stack(totals))
     return audit.read()
 
@@ -81,11 +82,13 @@ def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_reviews(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the landed reviews as passing and quarantined ones; the latter with their reasons."""
     landed = scan_tables(spark, data_dir, "landed_reviews", "landed_products")
     passing, failing = stored.split_off_bad_reviews(*landed)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     _, quarantine = run_together(
         spark,
         partial(warehouse.store, "passing_reviews", passing),
@@ -96,10 +99,11 @@ def quarantine_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dimension_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product versions that lack a title or brand or have a negative price."""
-    paths = locate(spark, data_dir, "product_versions")
+    history = locate(spark, data_dir, "product_versions")
     # The types in the files are being checked, so the declared ones are not imposed on them.
-    rows = spark.read.parquet(*paths) if paths else scan_table(spark, data_dir, "product_versions")
-    return stored.unsound_product_versions(rows)
+    if history.paths:
+        history = history._replace(schema=spark.read.parquet(*history.paths).schema)
+    return stored.unsound_product_versions(history.rows(spark))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import FIRST_DAY, LAST_DAY
+from starloom.operators.history import with_current_flag
 from starloom.plans.warehouse import Warehouse
 from starloom.quality.checks import (
     Check,
@@ -18,6 +19,7 @@ from starloom.quality.checks import (
 )
 from starloom.schemas import CALENDAR, FACT
 from starloom.sentiment.keywords import NEGATIVE, NEUTRAL, POSITIVE, UNLABELLED
+from starloom.sources.tables import scan_converted
 
 ACCEPTED_LABELS = (POSITIVE, NEGATIVE, NEUTRAL, UNLABELLED)
 
@@ -60,4 +62,7 @@ WAREHOUSE_CHECKS: list[Check] = [
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """Run every declared check, store the outcome as `quality_report`, and return it."""
-    return warehouse.store("quality_report", run_checks(warehouse.read_all(), WAREHOUSE_CHECKS))
+    # A wrongly typed file must fail its own check without stopping the others.
+    products = warehouse.dim_product.version().rows(warehouse.spark, scan_converted)
+    tables = {**warehouse.read_all(), "dim_product": with_current_flag(products)}
+    return warehouse.store("quality_report", run_checks(tables, WAREHOUSE_CHECKS))

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.quality import checks, queries, stored
+from starloom.quality.suite import check_warehouse
 from starloom.sources.dataset import scan_table
+from starloom.sources.tables import Version
 from tests.support import assert_same_rows, tuples
 
 CASES = [
     (checks.not_null("rows", "id")[0], {None: 2}),
-    (checks.unique("rows", "id"), {"b": 1}),
+    (checks.unique("rows", "id"), {"b": 3}),
     (checks.id_format("rows", "id"), {"b": 3}),
     (checks.accepted_values("rows", "id", ["B000000001", "B"]), {"b": 3}),
     (checks.relationship("rows", "id", "parents", "key"), {"b": 3}),
@@ -25,11 +27,13 @@ def test_a_check_fails_on_bad_rows_and_passes_on_sound_ones(spark, check, offend
     parents = spark.createDataFrame([("B000000001",)] * 2 + [(None,)], "key string")
     bad = {"rows": spark.createDataFrame(values, "id string, size int"), "parents": parents}
     sound = {**bad, "rows": spark.createDataFrame([("B000000001", 1.0)], "id string, size double")}
-    failures = sum(offenders.values())
+    failures = len(offenders) if check.name == "unique" else sum(offenders.values())
 
     assert check.violations(bad).count() == failures
     assert tuples(checks.run_checks(bad, [check]))[0][3:] == (failures, False)
-    assert dict(row[3:] for row in tuples(checks.list_failures(bad, [check]))) == offenders
+    listed = checks.list_failures(bad, [check]).collect()
+    assert {row.offending_value: row.row_count for row in listed} == offenders
+    assert sum(row.failures for row in listed) == failures
     assert tuples(checks.run_checks(sound, [check]))[0][3:] == (0, True)
 
 
@@ -45,3 +49,17 @@ def test_a_price_stored_as_text_is_refused(spark, awkward_dir):
     history = scan_table(spark, awkward_dir, "product_versions")
     with pytest.raises(TypeError, match="stored as string"):
         stored.unsound_product_versions(history.withColumn("product_price", F.lit("1")))
+
+
+@pytest.mark.parametrize("types", [["float"], ["double", "string"]])
+def test_a_wrongly_typed_file_fails_the_type_check(spark, warehouse, awkward_dir, tmp_path, types):
+    history = scan_table(spark, awkward_dir, "product_versions")
+    paths = [str(tmp_path / f"as {kind}") for kind in types]
+    for kind, path in zip(types, paths):
+        history.withColumn("product_price", F.lit(-1).cast(kind)).write.parquet(path)
+    warehouse.dim_product.start_from(Version(0, history.schema, paths=paths))
+
+    report = check_warehouse(warehouse).where("column_name = 'product_price'")
+
+    failures = dict(tuples(report.select("check_name", "failures")))
+    assert failures == {"column_type": 1, "at_least": len(types) * history.count()}
