@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.operators.joins import lookup_join
-from starloom.sources import seller_files
+from starloom.plans.database_landing import DatabaseLanding
+from starloom.plans.dimensions import product_attributes
+from starloom.plans.fact import review_fact
+from starloom.plans.warehouse import Warehouse
+from starloom.sources import feeds, seller_files
 from starloom.sources.database import Database, DatabaseTable
-from starloom.sources.dataset import deliver_seller_files, scan_table
+from starloom.sources.dataset import deliver_feed, deliver_seller_files, scan_table
 
 
 def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +42,24 @@ def database_round_trip(
         "product_id", "product_title", "product_description", "product_price"
     )
     return lookup_join(reviews, products, ["product_id"], spread_by=schemas.REVIEW_KEY)
+
+
+def load_existing_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Add both feeds to landing tables in a database; the fact built from that database alone.
+
+    Without `database`, an embedded one is first filled with the stored landing tables.
+    """
+    landing = DatabaseLanding(spark, database or Database.embedded(spark))
+    if database is None:
+        for table, name in ((landing.reviews, "reviews"), (landing.products, "products")):
+            table.ensure()
+            table.append(scan_table(spark, data_dir, f"landed_{name}"))
+
+    landing.land_reviews(feeds.scan_reviews(spark, deliver_feed(spark, data_dir, "review_feed")))
+    landing.land_products(feeds.scan_products(spark, deliver_feed(spark, data_dir, "product_feed")))
+    fact = Warehouse.scratch(spark).fact
+    fact.replace(review_fact(landing.reviews.read()))
+    products = product_attributes(landing.products.read()).select("product_id", "category", "brand")
+    return lookup_join(fact.read(), products, ["product_id"], spread_by=["review_sk"])
