@@ -10,12 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import catalog, schemas
+from starloom.functions.dates import instant
+from starloom.plans import publishing
 from starloom.plans.daily_run import StepFailed, run_warehouse
 from starloom.plans.landing import land_review_files
+from starloom.plans.ledger import TOTALS
+from starloom.plans.reconciliation import reconcile_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.sentiment.batches import deployed_scorer, enrich_batched
 from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.sentiment.polarity import Lexicon
+from starloom.sentiment.relabelling import repair_labels
 from starloom.session import build_session
 from starloom.sources import seller_files
 from starloom.streaming.loads import IntradayLoad, ProductIngestion, ReviewIngestion
@@ -50,6 +55,9 @@ def run(options: argparse.Namespace) -> None:
         multi_line=not options.single_line,
         retry_delay_seconds=options.retry_delay,
     )
+    ledger = warehouse.table("run_ledger").read()
+    for totals in ledger.where(ledger["run_at"] == instant(options.run_time)).collect():
+        log.info("%s: %s", totals["feed"], ", ".join(f"{totals[name]} {name}" for name in TOTALS))
     for check in warehouse.table("quality_report").read().where("NOT passed").collect():
         log.warning("%s.%s fails %s in %d cases", *check[:4])
 
@@ -58,9 +66,10 @@ def follow(options: argparse.Namespace) -> None:
     """Carry only the files that arrived since the last call into the star."""
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
+    labeller, limit = _labeller(spark, options), options.max_batch_bytes
     load = IntradayLoad(
-        ReviewIngestion(warehouse, options.review_header.split(","), _labeller(spark, options)),
-        ProductIngestion(warehouse, options.product_header.split(",")),
+        ReviewIngestion(warehouse, options.review_header.split(","), labeller, limit),
+        ProductIngestion(warehouse, options.product_header.split(","), limit),
     )
     load.catch_up(options.reviews, options.products)
 
@@ -75,6 +84,22 @@ def sellers(options: argparse.Namespace) -> None:
     _emit(outcomes.read(), options)
 
 
+def repair(options: argparse.Namespace) -> None:
+    """Label the reviews that failed scorer calls left without a label."""
+    spark = build_session()
+    _emit(repair_labels(Warehouse(spark, options.warehouse), _labeller(spark, options)), options)
+
+
+def reconcile(options: argparse.Namespace) -> None:
+    """Compare the fact with a full build from landing, and mend what differs."""
+    _emit(reconcile_fact(Warehouse(build_session(), options.warehouse)), options)
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Write the star as plain Parquet tables for other tools."""
+    publishing.publish(Warehouse(build_session(), options.warehouse), options.to)
+
+
 def sql(options: argparse.Namespace) -> None:
     """Query the warehouse tables by name."""
     spark = build_session()
@@ -133,12 +158,17 @@ def _parser() -> argparse.ArgumentParser:
     option = command(follow, _add_load_options, _add_product_folder)
     option("--review-header", default=",".join(schemas.RAW_REVIEW_COLUMNS))
     option("--product-header", default=",".join(schemas.RAW_PRODUCT_COLUMNS))
+    option("--max-batch-bytes", type=int, help="take a backlog in batches of about this size")
 
     command(sellers, _add_load_options, _add_output_options)
+    command(repair, _add_warehouse, _add_scorer_options, _add_output_options)
+    command(reconcile, _add_warehouse, _add_output_options)
+
+    option = command(publish, _add_warehouse)
+    option("--to", required=True, help="the folder that gets one subfolder per table")
 
-    option = command(sql, _add_output_options)
+    option = command(sql, _add_warehouse, _add_output_options)
     option("statement")
-    option("--warehouse", required=True, help="the warehouse's folder")
 
     option = command(job, _add_output_options)
     option("name", choices=catalog.jobs(), metavar="name", help="see the command `jobs`")
@@ -150,7 +180,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reviews", required=True, help="folder of review CSV files")
+    _add_warehouse(parser)
+    _add_scorer_options(parser)
+
+
+def _add_warehouse(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
+
+
+def _add_scorer_options(parser: argparse.ArgumentParser) -> None:
     scorer = parser.add_mutually_exclusive_group()
     scorer.add_argument("--lexicon", help="label by this Parquet table of word polarities")
     scorer.add_argument("--keywords", action="store_true", help="ignore an installed TextBlob")

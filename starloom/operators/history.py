@@ -41,6 +41,21 @@ class SlowlyChanging:
         )
         return self._merge(history, versions, instant(as_of) if close_missing else _open_end())
 
+    def changed_keys(self, history: DataFrame, source: DataFrame) -> DataFrame:
+        """The keys, once or more, for which a full `snapshot` would open or close a version."""
+        sides = [history.where(F.col("valid_to").isNull()), source]
+        held, seen = (
+            rows.select(self.key, self._values().alias("_values"), F.lit(side).alias("_side"))
+            for side, rows in enumerate(sides)
+        )
+        return (
+            held.union(seen)
+            .groupBy(self.key, "_values")
+            .agg((F.min("_side") == F.max("_side")).alias("_on_one_side"))
+            .where("_on_one_side")
+            .select(self.key)
+        )
+
     def apply_sightings(self, history: DataFrame, sightings: DataFrame, seen_at: str) -> DataFrame:
         """The history after several partial snapshots, all applied in one pass.
 

@@ -1,5 +1,6 @@
 """The scheduled run, from both CSV feeds to a checked star. Any scheduler can start it."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import FileSystem
 from starloom.functions.dates import to_utc
-from starloom.plans import dimensions, fact, landing, staging
+from starloom.plans import dimensions, fact, ledger, staging
 from starloom.plans.calendar import date_dimension
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import HISTORIES, Warehouse
 from starloom.quality.suite import check_warehouse
 from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.session import run_together
@@ -32,9 +33,9 @@ class StepFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run, identified by its `run_time`.
+    """One run, identified by its `run_time`. An empty input folder means no new deliveries.
 
-    Every step ends in one atomic write and is then recorded under `_runs/` in the warehouse. Steps
+    Every step ends in atomic writes and is then recorded under `_runs/` in the warehouse. Steps
     can be repeated without harm, so a stop between the write and the record loses nothing either.
     """
 
@@ -53,8 +54,10 @@ class DailyRun:
             [self.stage_reviews, self.stage_products],
             [self.snapshot_products, self.snapshot_reviewers, self.build_calendar],
             [self.load_fact],
+            [self.record_ledger],
             [self.check_quality],
         ]
+        self._note_start()
         for steps in stages:
             run_together(self.warehouse.spark, *[partial(self._complete, step) for step in steps])
 
@@ -63,14 +66,12 @@ class DailyRun:
         return [name for name in self._files().names(self._journal) if not name.startswith(".")]
 
     def land_reviews(self) -> None:
-        """Add the unseen reviews of the review folder."""
-        feed = self._scan(feeds.scan_reviews, self.review_folder)
-        landing.land_reviews(self.warehouse.landed_reviews, feed, self.labeller)
+        """Add the unseen reviews of the review folder, and store the totals and rejects."""
+        self._load.land_reviews(self._scan(feeds.scan_reviews, self.review_folder), self.labeller)
 
     def land_products(self) -> None:
-        """Add the unseen products of the product folder."""
-        feed = self._scan(feeds.scan_products, self.product_folder)
-        landing.land_products(self.warehouse.landed_products, feed)
+        """Add the unseen products of the product folder, and store the totals and rejects."""
+        self._load.land_products(self._scan(feeds.scan_products, self.product_folder))
 
     def stage_reviews(self) -> None:
         """Replace the staged reviews."""
@@ -95,22 +96,41 @@ class DailyRun:
         self.warehouse.calendar.replace(date_dimension(self.warehouse.spark))
 
     def load_fact(self) -> None:
-        """Carry the reviews past the fact's high-water mark into it."""
-        fact.load_fact(self.warehouse.fact, self.warehouse.staged_reviews.read())
+        """Carry every review that was landed or changed since the last load into the fact."""
+        fact.follow_landing(self.warehouse.fact, self.warehouse.landed_reviews)
+
+    def record_ledger(self) -> None:
+        """Store what this run loaded and changed."""
+        ledger.record_run(self._load, json.loads(self._files().read_text(self._start_note)))
 
     def check_quality(self) -> None:
         """Store the outcome of every declared check. Failed checks hold nothing back."""
         check_warehouse(self.warehouse)
 
+    @property
+    def _load(self) -> ledger.Load:
+        name = f"{to_utc(self.run_time):%Y%m%dT%H%M%S.%f}"
+        return ledger.Load(self.warehouse, name, self.run_time)
+
     @property
     def _journal(self) -> str:
-        return f"{self.warehouse.location}/_runs/{to_utc(self.run_time):%Y%m%dT%H%M%S.%f}"
+        return f"{self.warehouse.location}/_runs/{self._load.name}"
+
+    @property
+    def _start_note(self) -> str:
+        return f"{self._journal}/.versions_at_start"
+
+    def _note_start(self) -> None:
+        if not self._files().exists(self._start_note):
+            tables = self.warehouse.core_tables()
+            numbers = {name: tables[name].version().number for name in HISTORIES}
+            self._files().create_text(self._start_note, json.dumps(numbers))
 
     def _files(self) -> FileSystem:
         return FileSystem(self.warehouse.spark, self.warehouse.location)
 
     def _scan(self, scan: Callable, folder: str) -> DataFrame:
-        return scan(self.warehouse.spark, folder, self.run_time, self.multi_line)
+        return scan(self.warehouse.spark, folder, self.run_time, self.multi_line, may_be_empty=True)
 
     def _complete(self, step: Callable[[], None]) -> None:
         name = step.__name__

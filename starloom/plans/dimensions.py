@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.history import SlowlyChanging
+from starloom.operators.sizing import is_small
 from starloom.scratch import materialize
-from starloom.sources.tables import Table
+from starloom.sources.tables import Batch, Table
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -52,9 +53,33 @@ def reviewer_dimension(history: DataFrame, reviews: DataFrame, as_of: datetime)
 
 def snapshot_products(history: Table, products: DataFrame, as_of: datetime) -> None:
     """Bring the stored product history up to date."""
-    history.replace(product_dimension(history.read(), products, as_of))
+    if _is_rewritten_whole(history):
+        history.replace(product_dimension(history.read(), products, as_of), _snapshot(history))
+    else:
+        _patch_changed_keys(history, PRODUCTS, product_attributes(products), as_of)
 
 
 def snapshot_reviewers(history: Table, reviews: DataFrame, as_of: datetime) -> None:
     """Bring the stored reviewer history up to date."""
-    history.replace(reviewer_dimension(history.read(), reviews, as_of))
+    if _is_rewritten_whole(history):
+        history.replace(reviewer_dimension(history.read(), reviews, as_of), _snapshot(history))
+    else:
+        _patch_changed_keys(history, REVIEWERS, materialize(reviewer_attributes(reviews)), as_of)
+
+
+def _snapshot(history: Table) -> Batch:
+    return Batch("snapshot", history.version().number)
+
+
+def _is_rewritten_whole(history: Table) -> bool:
+    """True at the first snapshot, which also drops repeated rows, and while a history is small."""
+    return _snapshot(history).writer not in history.version().batches or is_small(history.read())
+
+
+def _patch_changed_keys(
+    history: Table, dimension: SlowlyChanging, source: DataFrame, as_of: datetime
+) -> None:
+    def combine(stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return dimension.snapshot(stored, source.join(keys, dimension.key, "left_semi"), as_of)
+
+    history.merge(dimension.changed_keys(history.read(), source), combine)

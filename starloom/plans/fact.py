@@ -13,7 +13,7 @@ from starloom.plans.cleaning import clean_reviews
 from starloom.plans.landing import latest_delivery
 from starloom.schemas import REVIEW_KEY
 from starloom.sentiment.keywords import Labeller, or_unlabelled, with_keyword_sentiment
-from starloom.sources.tables import Table
+from starloom.sources.tables import Batch, Table, Version
 
 
 def review_fact(reviews: DataFrame) -> DataFrame:
@@ -34,16 +34,45 @@ def review_fact(reviews: DataFrame) -> DataFrame:
     )
 
 
+def follow_landing(fact: Table, landing: Table, until: Version | None = None) -> None:
+    """Carry into the fact all that landing has published since the version it last took.
+
+    Load times play no part, so no landed review can be missed, and changed labels follow too. The
+    work is that of the changes: landing has proved its added rows new, so they are appended, unless
+    something else has written to the fact as well.
+    """
+    landed, held = until or landing.version(), fact.version()
+    batch = Batch("landing", landed.number)
+    if held.includes(batch):
+        return
+    changes = landing.changes(held.batches.get(batch.writer, 0), landed)
+    if changes is None:
+        fact.replace(review_fact(landed.rows(fact.spark)), batch)
+    elif not held.written_only_by(batch.writer):
+        fact.upsert(review_fact(changes.rows(fact.spark)), batch)
+    elif changes.patches:
+        added, changed = map(review_fact, changes.parts(fact.spark))
+        fact.upsert(changed, batch, new=added)
+    else:
+        fact.append(review_fact(changes.rows(fact.spark)), batch)
+
+
 def load_fact(fact: Table, reviews: DataFrame, stamps: Mapping[str, Column] | None = None) -> None:
-    """Upsert the reviews that were landed after everything in the fact; all of them at first.
+    """Upsert the reviews that were loaded after everything in the fact; all of them at first.
 
-    The high-water mark is on the load time, so a review is taken however old its date is.
-    `stamps` are further columns to write with each row, such as a run number.
+    This is for sources without versions, whose load times only rise. The high-water mark is on the
+    load time, so a review is taken however old its date is. `stamps` are further columns to write
+    with each row, such as a run number.
     """
     fact.ensure()
-    fresh = newer_than_target(reviews, fact.read(), "ingestion_timestamp")
+    held = fact.version()
+    batch = Batch("high_water_mark", held.number)
+    if held.written_only_by(batch.writer):
+        # Each such write lies wholly past the one before, so the last one holds the mark.
+        held = held._replace(paths=(held.paths + held.patches)[-1:], patches=[])
+    fresh = newer_than_target(reviews, held.rows(fact.spark), "ingestion_timestamp")
     if not fresh.isEmpty():
-        fact.upsert(review_fact(fresh).withColumns(dict(stamps or {})))
+        fact.upsert(review_fact(fresh).withColumns(dict(stamps or {})), batch)
 
 
 def apply_corrections(

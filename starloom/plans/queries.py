@@ -1,16 +1,17 @@
 """Warehouse loads over a data folder. Each works in a scratch warehouse and changes no input."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom import schemas
 from starloom.functions.dates import in_calendar, instant
 from starloom.operators.history import with_current_flag
-from starloom.plans import dimensions, fact, landing, recovery, staging
+from starloom.plans import dimensions, fact, landing, publishing, recovery, staging
 from starloom.plans.calendar import date_dimension
 from starloom.plans.cleaning import clean_products
 from starloom.plans.daily_run import DailyRun, run_warehouse
@@ -18,11 +19,13 @@ from starloom.plans.warehouse import Warehouse
 from starloom.reports import monthly
 from starloom.reports.star import Star, described_fact
 from starloom.scratch import scratch_folder
+from starloom.sentiment.relabelling import repair_labels
 from starloom.session import run_together
 from starloom.sources import feeds, seller_files
 from starloom.sources.dataset import STORED_STATE, deliver_feed, deliver_seller_files, scan_table
 
 DEFAULT_RUN_TIME = datetime(2025, 7, 1, 4)
+SUCCESSIVE_RUN_TIMES = tuple(datetime(2025, 6, day, 4) for day in (27, 28, 29, 30))
 # A backfill of the fact pauses at the start of these years before it takes the rest.
 BACKFILL_YEARS = (2021, 2022, 2024, 2025)
 
@@ -45,6 +48,41 @@ def warehouse_resume_after_stop(
     return recovery.table_census(warehouse, run_time)
 
 
+def warehouse_run_ledger(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = SUCCESSIVE_RUN_TIMES
+) -> DataFrame:
+    """The stored ledger of successive scheduled runs: load totals and changes to the star.
+
+    Each run gets the deliveries that arrived since the run before it, and the last all that remain.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir, *STORED_STATE)
+    missed = [(F.col("delivered_at") >= instant(moment)).cast("int") for moment in run_times[:-1]]
+    for run_no, run_time in enumerate(run_times):
+        folders = _deliver_feeds(spark, data_dir, where=sum(missed, F.lit(0)) == run_no)
+        DailyRun(warehouse, *folders, run_time).execute()
+    return warehouse.table("run_ledger").read()
+
+
+def publish_star(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The four standard reports in SQL, from a star published again after labels were repaired."""
+    warehouse = Warehouse.scratch(spark, data_dir, *STORED_STATE)
+    reviews, products = warehouse.landed_reviews, warehouse.landed_products
+    run_together(
+        spark,
+        partial(fact.follow_landing, warehouse.fact, reviews),
+        partial(warehouse.calendar.replace, date_dimension(spark)),
+        partial(dimensions.snapshot_products, warehouse.dim_product, products.read(), as_of),
+        partial(dimensions.snapshot_reviewers, warehouse.dim_reviewer, reviews.read(), as_of),
+    )
+    folder = scratch_folder(spark, "published")
+    publishing.publish(warehouse, folder)
+    repair_labels(warehouse)
+    publishing.publish(warehouse, folder)
+    return publishing.query_published(spark, folder, publishing.STANDARD_REPORTS_SQL)
+
+
 def first_load_to_report(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -167,7 +205,7 @@ def upsert_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _deliver_feeds(spark: SparkSession, data_dir: str) -> list[str]:
+def _deliver_feeds(spark: SparkSession, data_dir: str, where: Column | None = None) -> list[str]:
     """The folders of the review feed and the product feed."""
-    names = ("review_feed", "product_feed")
-    return run_together(spark, *[partial(deliver_feed, spark, data_dir, name) for name in names])
+    deliver = partial(deliver_feed, spark, data_dir, where=where)
+    return run_together(spark, partial(deliver, "review_feed"), partial(deliver, "product_feed"))

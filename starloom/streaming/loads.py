@@ -1,7 +1,7 @@
 """The warehouse loads as streams."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.history.exports import exported_products
+from starloom.operators.history import SlowlyChanging
 from starloom.operators.keyed import last_per_key
 from starloom.plans.dimensions import PRODUCTS, REVIEWERS, product_attributes, signature
-from starloom.plans.fact import review_fact
-from starloom.plans.landing import land_products, land_reviews
+from starloom.plans.fact import follow_landing, review_fact
+from starloom.plans.ledger import Load
 from starloom.plans.warehouse import Warehouse
-from starloom.scratch import materialize
+from starloom.scratch import materialize, short_lived_scratch
 from starloom.sentiment.keywords import Labeller, with_keyword_sentiment
 from starloom.session import run_together
 from starloom.sources import feeds
-from starloom.sources.tables import Batch
+from starloom.sources.tables import Batch, Table, Version
 from starloom.streaming.runner import FeedJob, StreamJob, split_landed, stream_landed
 
 
@@ -33,13 +34,15 @@ class ReviewIngestion(FeedJob):
         warehouse: Warehouse,
         header: Sequence[str] | None = None,
         labeller: Labeller = with_keyword_sentiment,
+        max_batch_bytes: int | None = None,
     ) -> None:
-        super().__init__(warehouse, header)
+        super().__init__(warehouse, header, max_batch_bytes)
         self.labeller = labeller
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """The batch load itself: it adds only unseen keys, so a replay adds nothing."""
-        land_reviews(self.warehouse.landed_reviews, feeds.as_review_feed(rows), self.labeller)
+        load = _as_load(self.warehouse, batch)
+        load.land_reviews(feeds.as_review_feed(rows, load.run_at), self.labeller)
 
 
 class ProductIngestion(FeedJob):
@@ -50,13 +53,15 @@ class ProductIngestion(FeedJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """The batch load itself: it adds only unseen keys, so a replay adds nothing."""
-        land_products(self.warehouse.landed_products, feeds.as_product_feed(rows))
+        load = _as_load(self.warehouse, batch)
+        load.land_products(feeds.as_product_feed(rows, load.run_at))
 
 
 class ProductHistoryUpdate(FeedJob):
     """Keeps the product history current from partial deliveries; absent products stay open.
 
-    The files of one delivery must appear in the folder together, for instance by one rename.
+    The files of one delivery must appear in the folder together, for instance by one rename, and
+    stay in one batch, so `max_batch_bytes` does not suit this job.
     """
 
     name = "product_history"
@@ -86,7 +91,6 @@ class StarRefresh(StreamJob):
             product_id=schemas.TEXT,
             reviewer_name=schemas.TEXT,
         ),
-        ingestion_timestamp=schemas.TIMESTAMP,
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -98,19 +102,26 @@ class StarRefresh(StreamJob):
         return stream_landed(self.spark, *folders)
 
     def catch_up_with_landing(self) -> None:
-        """Take in whatever was appended to the warehouse's own landing tables since last time.
+        """Take in what the warehouse's own landing tables have published since last time.
 
-        Rows that a table was started from are no appends; a daily run must carry those over first.
+        Only complete versions are followed, so no row of a failed load reaches the star, and rows
+        that were replaced in landing do. Each table remembers the last version that it took.
         """
-        tables = (self.warehouse.landed_reviews, self.warehouse.landed_products)
-        for table in tables:
-            table.ensure()
-        self.catch_up(*[table.appends for table in tables])
+        warehouse = self.warehouse
+        reviews, products = warehouse.landed_reviews, warehouse.landed_products
+        landed = reviews.version()
+        following = [
+            (products, products.version(), self._update_products, [warehouse.dim_product]),
+            (reviews, landed, self._update_reviewers, [warehouse.dim_reviewer, self.names]),
+        ]
+        with short_lived_scratch(self.spark):
+            run_together(self.spark, *[partial(_follow, *arguments) for arguments in following])
+            follow_landing(warehouse.fact, reviews, landed)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Update the two dimensions side by side, and the fact once both are done.
 
-        A load that was stopped and retried may have written its rows twice, so keys can repeat.
+        A row may arrive twice, so keys can repeat.
         """
         reviews, products = split_landed(rows)
         run_together(
@@ -124,29 +135,21 @@ class StarRefresh(StreamJob):
     def _update_products(self, products: DataFrame, batch: Batch) -> None:
         attributes = product_attributes(products, "ingestion_timestamp")
         sightings = last_per_key(attributes, ["product_id"], ["ingestion_timestamp"])
-        combine = partial(PRODUCTS.apply_sightings, seen_at="ingestion_timestamp")
-        self.warehouse.dim_product.merge(sightings, combine, batch)
+        self.warehouse.dim_product.merge(sightings, partial(_continue_history, PRODUCTS), batch)
 
     def _update_reviewers(self, reviews: DataFrame, batch: Batch) -> None:
         arrived = reviews.groupBy("reviewer_id").agg(
-            F.max(signature()).alias("latest"), F.max("ingestion_timestamp").alias("loaded")
-        )
-        # Load times are kept rising, so a load cut in two cannot start two versions at once.
-        not_before = F.col("ingestion_timestamp") + F.lit(timedelta(microseconds=1))
-        remembered = [F.col("latest").alias("remembered"), not_before.alias("not_before")]
-        names = materialize(
-            self.names.look_up(arrived, "left", *remembered).select(
-                "reviewer_id",
-                F.greatest("latest", "remembered").alias("latest"),
-                F.greatest("loaded", "not_before").alias("ingestion_timestamp"),
-            )
+            F.max(signature()).alias("latest"),
+            F.max("ingestion_timestamp").alias("ingestion_timestamp"),
         )
+        known = self.names.look_up(arrived, "left", F.col("latest").alias("remembered"))
+        names = materialize(known.withColumn("latest", F.greatest("latest", "remembered")))
         sightings = names.select("reviewer_id", "latest.reviewer_name", "ingestion_timestamp")
-        combine = partial(REVIEWERS.apply_sightings, seen_at="ingestion_timestamp")
+        combine = partial(_continue_history, REVIEWERS)
         run_together(
             self.spark,
             partial(self.warehouse.dim_reviewer.merge, sightings, combine, batch),
-            partial(self.names.upsert, names, batch),
+            partial(self.names.upsert, names.select(*self.NAMES.names), batch),
         )
 
 
@@ -169,3 +172,32 @@ class IntradayLoad:
             partial(self.products.catch_up, product_folder),
         )
         self.star.catch_up_with_landing()
+
+
+def _as_load(warehouse: Warehouse, batch: Batch) -> Load:
+    return Load(warehouse, f"{batch.writer}.{batch.number}", datetime.now(timezone.utc), batch)
+
+
+def _follow(
+    landing: Table,
+    landed: Version,
+    update: Callable[[DataFrame, Batch], None],
+    targets: Sequence[Table],
+) -> None:
+    """Call `update` with the rows up to `landed` that any of its `targets` has not taken yet."""
+    batch = Batch("landing", landed.number)
+    taken = min(table.version().batches.get(batch.writer, 0) for table in targets)
+    if taken < landed.number:
+        update((landing.changes(taken, landed) or landed).rows(landing.spark), batch)
+
+
+def _continue_history(
+    dimension: SlowlyChanging, history: DataFrame, sightings: DataFrame
+) -> DataFrame:
+    """Apply one sighting per key. However it is stamped, it comes after the stored versions."""
+    last_bound = F.max(F.greatest("valid_from", "valid_to")) + F.lit(timedelta(microseconds=1))
+    earliest = history.groupBy(dimension.key).agg(last_bound.alias("not_before"))
+    timed = sightings.join(earliest, dimension.key, "left").withColumn(
+        "seen_at", F.greatest("ingestion_timestamp", "not_before")
+    )
+    return dimension.apply_sightings(history, timed, "seen_at")

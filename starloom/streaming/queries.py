@@ -25,11 +25,12 @@ _LANDED = ("landed_reviews", "landed_products")
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that arriving CSV files add to the landing table, each once across restarts."""
     warehouse = Warehouse.scratch(spark, data_dir, "landed_reviews")
-    at_start = warehouse.landed_reviews.version()
+    landing = warehouse.landed_reviews
+    at_start = landing.version().number
     feed = scan_table(spark, data_dir, "review_feed")
     job = ReviewIngestion(warehouse, feed.columns)
     replay(job.catch_up, [feed], "delivered_at", as_csv=True)
-    return warehouse.landed_reviews.appended_since(at_start)
+    return landing.changes(at_start, landing.version()).rows(spark)
 
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:

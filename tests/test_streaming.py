@@ -31,26 +31,30 @@ def test_everything_in_one_batch(spark, awkward_dir, monkeypatch, name):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_after_every_write_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, name):
     """The stream dies right after each write of data, so every batch is replayed half done."""
-    publish, catch_up = Table._publish, StreamJob.catch_up
-    stops = threading.Semaphore(40)
+    publish = Table._publish
+    stops = threading.Semaphore(60)
 
-    def publish_and_die(table, version, batch=None):
-        publish(table, version, batch)
-        if version.paths and version.paths[-1].startswith(f"file:{table.location}"):
+    def publish_and_die(table, version):
+        publish(table, version)
+        if any(table.location in path for path in version.paths + version.patches):
             raise ConnectionError("stopped by the test")
 
-    def restart_until_done(job, *folders):
-        while stops.acquire(blocking=False):
-            try:
-                return catch_up(job, *folders)
-            except StreamingQueryException as error:
-                assert "stopped by the test" in str(error)
-                restarts.append(job.name)
-        pytest.fail("The stream makes no progress")
+    def restarting(catch_up):
+        def until_done(job, *folders):
+            while stops.acquire(blocking=False):
+                try:
+                    return catch_up(job, *folders)
+                except (StreamingQueryException, ConnectionError) as error:
+                    assert "stopped by the test" in str(error)
+                    restarts.append(job.name)
+            pytest.fail("The stream makes no progress")
+
+        return until_done
 
     restarts = []
     monkeypatch.setattr(Table, "_publish", publish_and_die)
-    monkeypatch.setattr(StreamJob, "catch_up", restart_until_done)
+    for job, method in [(StreamJob, "catch_up"), (StarRefresh, "catch_up_with_landing")]:
+        monkeypatch.setattr(job, method, restarting(getattr(job, method)))
     check(spark, name, awkward_dir, monkeypatch, waves=2)
     assert len(restarts) >= 2
 
@@ -72,14 +76,16 @@ def test_waves_keep_order_and_equal_times_together(spark, awkward_dir):
         assert so_far == [time for time in everything if time <= so_far[-1]]
 
 
-def test_a_load_cut_in_two_and_written_twice_leaves_sound_histories(spark, warehouse, awkward_dir):
+def test_a_load_cut_in_two_and_written_twice_leaves_sound_histories(
+    spark, warehouse, awkward_dir, tmp_path
+):
     reviews, products = scan_tables(spark, awkward_dir, "landed_reviews", "landed_products")
     older = "unix_review_timestamp < '2024-03-01'"
-    job = StarRefresh(warehouse)
+    job, inboxes = StarRefresh(warehouse), [f"{tmp_path}/reviews", f"{tmp_path}/products"]
     for part in (reviews.where(older), reviews.where(f"NOT {older}")):
-        warehouse.landed_reviews.append(part.union(part))
-        warehouse.landed_products.append(products.union(products))
-        job.catch_up_with_landing()
+        for rows, inbox in zip((part, products), inboxes):
+            rows.union(rows).write.parquet(inbox, mode="append")
+        job.catch_up(*inboxes)
 
     assert warehouse.fact.read().count() == reviews.count()
     for table, source in ((warehouse.dim_reviewer, reviews), (warehouse.dim_product, products)):
