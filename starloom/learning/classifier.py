@@ -1,82 +1,67 @@
-"""A text classifier that trains in a fixed number of passes and scores without a shuffle."""
+"""A text classifier that trains in one pass and keeps every term, however rare."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import word_pairs, words
+from starloom.learning.bayes import NaiveBayes
+from starloom.operators.joins import lookup_join
 from starloom.operators.sizing import on_all_cores
-from starloom.scratch import materialize_counted
-
-# Every text has this term, so that a vocabulary is never empty.
-_ANY_TEXT = "<text>"
+from starloom.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial naive Bayes over the distinct terms of a whole text.
+    """Naive Bayes over the distinct terms of a whole text.
 
     It is fitted by counting, so the model does not depend on how the examples are partitioned.
     """
 
-    model: PipelineModel
+    model: NaiveBayes
+    use_word_pairs: bool
 
     @classmethod
     def train(
         cls, examples: DataFrame, smoothing: float = 1.0, use_word_pairs: bool = False
     ) -> "TextClassifier":
         """Learn from rows of `text` and `label`. Word pairs let it see negation."""
-        distinct = examples.groupBy("text", "label").agg(F.count("*").alias("_weight"))
-        training, count = materialize_counted(_with_terms(distinct, "text").drop("text"))
-        if not count:
-            return cls(PipelineModel([]))
-        terms = "_words_and_pairs" if use_word_pairs else "_words"
-        labels = StringIndexer(inputCol="label", outputCol="_class").fit(training)
-        stages = [
-            CountVectorizer(inputCol=terms, outputCol="_features", binary=True),
-            NaiveBayes(
-                featuresCol="_features",
-                labelCol="_class",
-                weightCol="_weight",
-                predictionCol="_best_class",
-                probabilityCol="",
-                rawPredictionCol="",
-                smoothing=smoothing,
-            ),
-            IndexToString(inputCol="_best_class", outputCol="_label", labels=labels.labels),
-        ]
-        return cls(Pipeline(stages=stages).fit(labels.transform(training)))
+        distinct = examples.groupBy("text", "label").agg(F.count("*").alias("weight"))
+        return cls(NaiveBayes.fit(_with_terms(distinct, use_word_pairs), smoothing), use_word_pairs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """Read a classifier written by `save`."""
-        return cls(PipelineModel.read().session(spark).load(path))
+        smoothing, use_word_pairs = spark.read.parquet(f"{path}/settings").first()
+        return cls(NaiveBayes(spark.read.parquet(f"{path}/counts"), smoothing), use_word_pairs)
 
     def save(self, path: str) -> None:
         """Write the classifier to a new folder."""
-        self.model.save(path)
+        counts = self.model.counts
+        counts.write.parquet(f"{path}/counts")
+        settings = {"smoothing": self.model.smoothing, "use_word_pairs": self.use_word_pairs}
+        row = [F.lit(value).alias(name) for name, value in settings.items()]
+        counts.sparkSession.range(1, numPartitions=1).select(*row).write.parquet(f"{path}/settings")
 
     def predict(
         self, rows: DataFrame, column: str, output: str = "sentiment", default: str | None = None
     ) -> DataFrame:
         """Set `output` to the label of a text column: null for null, `default` if never trained.
 
-        With its defaults this method can be handed to a load as its labeller.
+        Each distinct text is scored once. With its defaults this method can be handed to a load as
+        its labeller.
         """
-        scored, label = rows, F.lit(default).cast("string")
-        if self.model.stages:
-            scored = self.model.transform(_with_terms(on_all_cores(rows), column))
-            label = F.col("_label")
+        keyed = materialize(rows.withColumn("_text_id", F.sha2(column, 256)))
+        texts = keyed.select("_text_id", column).toDF("text_id", "text").dropna().distinct()
+        labels = self.model.classify(_with_terms(on_all_cores(texts), self.use_word_pairs))
+        label = F.when(F.col(column).isNotNull(), F.coalesce("_label", F.lit(default)))
         kept = [name for name in rows.columns if name != output]
-        return scored.select(*kept, F.when(F.col(column).isNotNull(), label).alias(output))
+        labelled = lookup_join(keyed, labels.toDF("_text_id", "_label"), ["_text_id"])
+        return labelled.select(*kept, label.alias(output))
 
 
-def _with_terms(rows: DataFrame, column: str) -> DataFrame:
-    tokens = F.array_prepend(words(F.coalesce(column, F.lit(""))), _ANY_TEXT)
-    return rows.withColumn("_words", tokens).withColumn(
-        "_words_and_pairs", F.concat("_words", word_pairs(F.col("_words")))
-    )
+def _with_terms(rows: DataFrame, use_word_pairs: bool) -> DataFrame:
+    terms = F.concat("words", word_pairs(F.col("words"))) if use_word_pairs else F.col("words")
+    split = rows.withColumn("words", words(F.coalesce("text", F.lit(""))))
+    return split.withColumn("terms", F.array_distinct(terms))

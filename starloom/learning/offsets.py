@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import on_star_scale, rating_totals, sums
 from starloom.operators.joins import KeyedRows, lookup_join
-from starloom.scratch import materialize, materialize_measured
+from starloom.scratch import Passes, materialize, materialize_measured
 
 MIDDLE_RATING = 3.0
 
@@ -71,6 +71,7 @@ class _OffsetSystem:
         """
         residual, direction = F.col("residual"), F.col("direction")
         state, previous_norm = self._start(), None
+        passes = Passes(state.sparkSession)
         while True:
             error, norm = state.agg(
                 F.max(F.abs(residual) / F.col("margin")), F.sum(residual**2 / F.col("weight"))
@@ -79,9 +80,10 @@ class _OffsetSystem:
                 return state.select("product_id", "review_count", "rating_tenths", "product_offset")
             momentum = norm / previous_norm if previous_norm else 0.0
             state = state.withColumn("direction", residual / F.col("weight") + momentum * direction)
-            state, measured = materialize_measured(
-                self._with_image(state), curvature=F.sum(direction * F.col("image"))
-            )
+            with passes.next():
+                state, measured = materialize_measured(
+                    self._with_image(state), curvature=F.sum(direction * F.col("image"))
+                )
             step, previous_norm = norm / measured["curvature"], norm
             moved = {
                 "product_offset": F.col("product_offset") + step * direction,

@@ -1,67 +1,63 @@
-"""Item-to-item recommendations: people who reviewed your products also reviewed these.
+"""Recommendations from communities of products that the same people review.
 
-A product's score for a reviewer adds up two things: for each product they reviewed, the share of
-its audience that also reviewed the candidate, and the candidate's share of all reviewers. Only the
-nearest neighbours of a product pass on a share, so the work grows with the number of reviews and
-reviewers are never paired with the whole catalogue.
+A reviewer is taken to pick a community as often as they have before, or now and then the whole
+catalogue, and then a product in it by popularity. Every review counts in that model. Since a score
+rises with popularity inside each community, walking the top of each chart finds a reviewer's best
+products exactly, and reviewers are never paired with the whole catalogue.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.learning.communities import find_communities
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import top_per_key
 from starloom.operators.ordered import OrderedGroups
-from starloom.operators.overlap import nearest_by_overlap
-from starloom.scratch import materialize, materialize_measured
+from starloom.scratch import materialize, materialize_counted
 
-NEIGHBOURS = 10
-# Added to an audience before taking a share of it, so that tiny audiences say little.
-SHRINKAGE = 10
-POPULARITY_WEIGHT = 3
+# Added to a community's reviews before taking a share of them, so that tiny ones say little.
+SHRINKAGE = 50
+# The whole catalogue counts as much as this many of a reviewer's own reviews.
+CATALOGUE_WEIGHT = 5
 _RANKS_PER_ROW = 2**16
 
 
 def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products that each reviewer has not reviewed, or all there are."""
     pairs = reviews.select("product_id", "reviewer_id").toDF("item", "member")
-    seen = materialize(pairs.distinct())
-    activity, measured = materialize_measured(
-        seen.groupBy("member").count(), members=F.count("*"), busiest=F.max("count")
+    seen, total = materialize_counted(pairs.distinct())
+    items = materialize(find_communities(seen))
+
+    # Each item is in its community's chart and in that of the catalogue, which has no name.
+    in_charts = F.explode(F.array(F.array("community"), F.array())).alias("chart")
+    entries = items.select(in_charts, "item", "size")
+    by_size = OrderedGroups.slicing_all(entries, ["chart"], [F.desc("size"), "item"])
+    charts = by_size.numbered("rank").rows
+    loyalty = F.when(F.size("chart") > 0, F.count("*") / (F.max("volume") + SHRINKAGE)).otherwise(0)
+    tastes = (
+        lookup_join(seen, items, ["item"], "inner")
+        .select("member", "volume", in_charts)
+        .groupBy("member", "chart")
+        .agg(
+            (F.count("*") + count).alias("depth"),
+            (loyalty + CATALOGUE_WEIGHT / max(total, 1)).alias("weight"),
+        )
     )
-    share = (F.col("shared") / (F.col("size") + SHRINKAGE)).cast("decimal(10,9)")
-    neighbours = nearest_by_overlap(seen, NEIGHBOURS, min_shared=2).select(
-        "item", "other", "other_size", share.alias("affinity")
-    )
-    similar = lookup_join(seen, neighbours, ["item"], "inner").select(
-        "member", F.col("other").alias("item"), F.col("other_size").alias("size"), "affinity"
-    )
-    popular = _most_popular(seen, activity, count, measured["busiest"] or 0)
-
-    popularity = POPULARITY_WEIGHT * F.max("size") / max(measured["members"], 1)
-    score = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) + popularity
     candidates = (
-        similar.unionByName(popular, allowMissingColumns=True)
+        lookup_join(_each_rank(materialize(tastes)), charts, ["chart", "rank"], "inner")
         .unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(F.col("member").alias("reviewer_id"), F.col("item").alias("product_id"))
-        .agg(score.alias("score"), F.count("seen").alias("seen"))
+        .agg(F.max(F.col("weight") * F.col("size")).alias("score"), F.count("seen").alias("seen"))
         .where(F.col("seen") == 0)
     )
     best = top_per_key(candidates, ["reviewer_id"], [F.desc("score"), "product_id"], count)
     return best.select("reviewer_id", "rank_no", "product_id", "score")
 
 
-def _most_popular(seen: DataFrame, activity: DataFrame, count: int, busiest: int) -> DataFrame:
-    """For someone with n products the n + `count` most popular, so that `count` are unseen."""
-    sizes = seen.groupBy(F.lit("all").alias("chart"), "item").agg(F.count("*").alias("size"))
-    by_size = OrderedGroups.slicing_all(sizes, ["chart"], [F.desc("size"), "item"])
-    chart = by_size.numbered("rank").rows
-    depth = F.col("count") + count
-    # A long list of ranks is unrolled in pieces, which are dealt out over the tasks.
-    pieces = activity.withColumn(
-        "first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
-    ).repartition("member", "first")
-    last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), depth)
-    wanted = pieces.select("member", F.explode(F.sequence("first", last)).alias("rank"))
-    top_of_chart = chart.where(F.col("rank") <= busiest + count).drop("chart")
-    return lookup_join(wanted, top_of_chart, ["rank"], "inner").drop("rank")
+def _each_rank(tastes: DataFrame) -> DataFrame:
+    """One row per `rank` up to `depth`. A long list is unrolled in pieces, on several tasks."""
+    firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))
+    pieces = tastes.withColumn("first", F.explode(firsts)).repartition("member", "chart", "first")
+    last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), "depth")
+    ranks = F.explode(F.sequence("first", last)).alias("rank")
+    return pieces.select("member", "chart", "weight", ranks)

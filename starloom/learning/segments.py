@@ -10,6 +10,8 @@ from starloom.scratch import materialize_measured
 from starloom.sentiment.keywords import sentiment_totals
 
 FEATURES = ("log_reviews", "avg_rating", "negative_share")
+# The fit ends when its centres stop moving. Reaching this number of passes instead is an error.
+MAX_PASSES = 10_000
 
 
 def habits(reviews: DataFrame) -> DataFrame:
@@ -46,9 +48,11 @@ def with_segments(profiles: DataFrame, count: int = 5, seed: int = 0) -> DataFra
     ]
     point = array_to_vector(F.array(*standardized))
     distinct = profiles.groupBy(*FEATURES).count().sortWithinPartitions(*FEATURES)
-    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(
+    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=MAX_PASSES, tol=1e-3).fit(
         distinct.withColumn("features", point)
     )
+    if model.summary.numIter >= MAX_PASSES:
+        raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes")
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     assigned = model.transform(profiles.withColumn("features", point))

@@ -1,54 +1,60 @@
-"""Themes of review bodies, found from the words that keep sharing a sentence.
+"""Themes of review bodies, found by clustering their sentences.
 
-A review touches several themes, such as fit and delivery, but a sentence usually has one. One pass
-counts the commonest words and a second how often they meet in a sentence. That table has a fixed
-size, and its non-negative factors are the themes. Unlike LDA this takes two passes instead of
-dozens, and the same reviews always give the same themes.
+A review touches several themes, such as fit and delivery, but a sentence usually has one. Each
+theme starts from a word that keeps unusually steady company. From there a mixture of word
+distributions is fitted by classification EM: count the words of each theme, move every sentence to
+its likeliest theme, and repeat. Words and sentences stay in tables, so no word is left out.
 """
 
 import json
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cells import present, round_rating
 from starloom.functions.measures import mean_rating, on_star_scale, sums, tenths
 from starloom.functions.text import has_text
-from starloom.operators.keyed import first_per_key
+from starloom.learning.bayes import ANY_TEXT, NaiveBayes
+from starloom.operators.joins import lookup_join
+from starloom.operators.keyed import absent_from, first_per_key, top_per_key
 from starloom.plans.cleaning import has_review_ids, review_key
 from starloom.schemas import FEED_ORDER, REVIEW_KEY
-from starloom.scratch import materialize, materialize_measured
+from starloom.scratch import Passes, materialize, materialize_measured
 
 SENTENCE_END = r"[.!?。]+"
 # Three letters or more, and not the name of an HTML entity.
 CONTENT_WORD = r"(?<![&\p{L}])\p{L}[\p{L}']{2,}"
-VOCABULARY_SIZE = 1000
-MIN_SENTENCE_SHARE = 0.001
-MAX_THEME_WORDS = 5
-# A word belongs to a theme if it has this much of the weight of the theme's heaviest word.
-MIN_WORD_WEIGHT = 0.25
+# The theme of reviews without any content word.
+NO_THEME = 0
+# Words keep company if they stand at most this far apart among a sentence's content words.
+COMPANY_DISTANCE = 4
+SMOOTHING = 0.1
+# The fit has settled once a pass moves at most this share of the sentences.
+SETTLED_SHARE = 0.005
+# A theme is named by this many words. That shortens only its name.
+NAMING_WORDS = 6
+_ALL_REVIEWS = -1
 
 
 def themes_by_category(feed: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """For each category and each of up to `count` themes, the reviews that mention it.
 
-    `review_share` is their part of the category's reviews with a body; a review can mention
-    several themes. `rating_gap` is their mean rating less that of the category.
+    Every review with a body counts under each theme of its sentences, or else under `NO_THEME`.
+    `review_share` is their part of the category's reviews with a body, and `rating_gap` their mean
+    rating less that of the category.
     """
-    reviews, measured = materialize_measured(
-        _reviews_as_sentences(feed), sentences=F.sum(F.size("sentences"))
-    )
-    sentences = reviews.select(F.explode("sentences").alias("terms"))
-    themes = discover_themes(sentences, measured["sentences"] or 0, count)
-    theme_words = F.from_json(F.lit(json.dumps(themes)), "array<array<string>>")
+    reviews = materialize(_reviews_as_sentences(feed))
+    said = reviews.select("review_no", "product_id", "tenths", F.explode_outer("sentences"))
+    said = said.withColumnRenamed("col", "terms").withColumn("text_id", _digest("terms"))
+    distinct = said.where(F.isnotnull("terms")).groupBy("text_id", "terms")
+    themed = discover_themes(distinct.agg(F.count("*").alias("weight")), count)
 
-    # Every review also counts under a theme 0, which gives the totals of its category.
-    mentioned = F.array_prepend(mentioned_themes(F.col("sentences"), theme_words), 0)
+    mentioned = F.collect_set(F.coalesce("label", F.lit(NO_THEME)))
     totals = (
-        reviews.withColumn("topic_no", F.explode(mentioned))
+        lookup_join(said.drop("terms"), themed.select("text_id", "label"), ["text_id"])
+        .groupBy("review_no", "product_id", "tenths")
+        .agg(F.explode(F.array_prepend(mentioned, _ALL_REVIEWS)).alias("topic_no"))
         .groupBy("product_id", "topic_no")
         .agg(F.count("*").alias("review_count"), F.count("tenths").alias("rated"), *sums("tenths"))
         .join(products, "product_id")
@@ -60,66 +66,90 @@ def themes_by_category(feed: DataFrame, products: DataFrame, count: int) -> Data
     def of_category(column: str) -> Column:
         return F.first(column).over(Window.partitionBy("category").orderBy("topic_no"))
 
+    names = F.from_json(F.lit(json.dumps(theme_names(themed))), "map<string, string>")
     return totals.select(
         "category",
         "topic_no",
-        F.array_join(F.get(theme_words, F.col("topic_no") - 1), ", ").alias("topic_words"),
+        F.coalesce(names[F.col("topic_no").cast("string")], F.lit("")).alias("topic_words"),
         "review_count",
         (F.col("review_count") / of_category("review_count")).alias("review_share"),
         "avg_rating",
         (F.col("avg_rating") - of_category("avg_rating")).alias("rating_gap"),
-    ).where(F.col("topic_no") > 0)
-
-
-def discover_themes(sentences: DataFrame, total: int, count: int) -> list[list[str]]:
-    """The words of up to `count` themes, strongest first, in `total` rows of distinct `terms`."""
-    commonest = materialize(
-        sentences.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .where(F.col("count") >= MIN_SENTENCE_SHARE * total)
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    vocabulary = sorted(row["term"] for row in commonest.collect())
-    if not vocabulary:
-        return []
-    company = dict(
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "vector")
-        .transform(sentences)
-        .select("vector", F.explode("terms").alias("term"))
-        .join(commonest, "term", "left_semi")
-        .groupBy("term")
-        .agg(Summarizer.sum(F.col("vector")))
-        .collect()
-    )
-    together = np.array([company[term].toArray() for term in vocabulary]).round()
-
-    themes = []
-    for weights in _factors(_association(together, total), count):
-        heaviest = np.argsort(-weights, kind="stable")[:MAX_THEME_WORDS]
-        chosen = heaviest[weights[heaviest] >= MIN_WORD_WEIGHT * weights.max()]
-        themes.append([vocabulary[index] for index in chosen])
-    return themes
+    ).where(F.col("topic_no") != _ALL_REVIEWS)
 
 
-def mentioned_themes(sentences: Column, themes: Column) -> Column:
-    """The numbers, from 1, of the themes that have two of their words in one of the sentences."""
+def discover_themes(sentences: DataFrame, count: int) -> DataFrame:
+    """Add a `label` from 1 to `count` to rows of `text_id`, distinct `terms` and `weight`.
 
-    def number_if_mentioned(theme: Column, index: Column) -> Column:
-        in_sentence = F.exists(
-            sentences,
-            lambda terms: F.arrays_overlap(terms, theme)
-            & (F.size(F.array_intersect(terms, theme)) >= 2),
-        )
-        return F.when(in_sentence, index + 1)
-
-    return F.array_compact(F.transform(themes, number_if_mentioned))
+    No pass lowers the likelihood, so the passes end without a limit on their number.
+    """
+    sentences, measured = materialize_measured(sentences, total=F.sum("weight"))
+    total = measured["total"] or 0
+    anchors = F.lit(_anchor_words(sentences, total, count)).cast("array<string>")
+    first_anchor = F.get(F.array_intersect(anchors, "terms"), 0)
+    themed = sentences.withColumn("label", F.array_position(anchors, first_anchor).cast("int"))
+
+    passes = Passes(sentences.sparkSession)
+    while True:
+        with passes.next():
+            model = NaiveBayes.fit(themed.where(F.isnotnull("label")), SMOOTHING)
+            before = themed.withColumnRenamed("label", "before")
+            moved = F.sum(F.when(~F.col("label").eqNullSafe(F.col("before")), F.col("weight")))
+            themed, measured = materialize_measured(
+                before.join(model.classify(sentences), "text_id"), moved=moved
+            )
+        themed = themed.drop("before")
+        if (measured["moved"] or 0) <= SETTLED_SHARE * total:
+            return themed
+
+
+def theme_names(themed: DataFrame) -> dict[int, str]:
+    """Each theme's most telling words: those that are common in it and rare elsewhere."""
+    counts = NaiveBayes.fit(themed, SMOOTHING).counts.where(F.col("term") != ANY_TEXT)
+    telling = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    scored = counts.withColumn("telling", telling)
+    best = top_per_key(scored, ["label"], [F.desc("telling"), "term"], NAMING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
+    return dict(best.groupBy("label").agg(F.array_join(in_order, ", ")).collect())
+
+
+def _anchor_words(sentences: DataFrame, total: int, count: int) -> list[str]:
+    """Up to `count` words with the steadiest company, none a close companion of a stronger one."""
+    ties = materialize(_association(sentences, total))
+    strength = F.struct(F.sum((F.col("tie") ** 2).cast("decimal(28,9)")).alias("sum"), "term")
+    words = materialize(
+        ties.groupBy("term").agg(strength.alias("strength"), F.max("tie").alias("closest"))
+    )
+    close = lookup_join(ties, words, ["term"], "inner").where(2 * F.col("tie") >= F.col("closest"))
+    rivals = words.select("term", "strength").toDF("other", "rival")
+    is_stronger = F.col("rival") > F.col("strength")
+    outshone = lookup_join(close, rivals, ["other"], "left_semi", is_stronger, keys_as_in=ties)
+    anchors = absent_from(words, outshone.select("term").distinct(), ["term"])
+    return [row["term"] for row in anchors.orderBy(F.desc("strength")).take(count)]
+
+
+def _association(sentences: DataFrame, total: int) -> DataFrame:
+    """How much more often `term` and `other` meet than by chance, damped for common words."""
+    placed = sentences.select("*", F.posexplode("terms").alias("at", "term"))
+    alone = materialize(placed.groupBy("term").agg(F.sum("weight").cast("double").alias("alone")))
+    start = F.greatest(F.col("at") - COMPANY_DISTANCE, F.lit(0))
+    around = F.slice("terms", start + 1, F.col("at") - start + COMPANY_DISTANCE + 1)
+    pairs = materialize(
+        placed.select("term", "weight", F.explode(around).alias("other"))
+        .groupBy("term", "other")
+        .agg(F.sum("weight").alias("together"))
+    )
+    counted, others = lookup_join(pairs, alone, ["term"], "inner"), alone.toDF("other", "also")
+    counted = lookup_join(counted, others, ["other"], "inner", keys_as_in=pairs)
+    chance = F.col("alone") * F.col("also")
+    excess = F.greatest(F.col("together") - chance / max(total, 1), F.lit(0.0))
+    # A word's row with itself only keeps words without company in the table.
+    tie = F.when(F.col("term") == F.col("other"), 0.0).otherwise(excess / chance**0.35)
+    return counted.select("term", "other", tie.alias("tie"))
 
 
 def _reviews_as_sentences(feed: DataFrame) -> DataFrame:
-    """The first copy of each review that has a body, with the distinct terms of each sentence."""
+    """The first copy of each review that has a body, with the content words of each sentence."""
     rating = round_rating(F.col("overall"))
     copies = feed.where(has_review_ids()).select(
         *review_key(),
@@ -127,34 +157,19 @@ def _reviews_as_sentences(feed: DataFrame) -> DataFrame:
         present(F.col("reviewtext")).alias("body"),
         F.when(on_star_scale(rating), tenths(rating)).alias("tenths"),
     )
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     sentences = F.transform(
         F.split(F.lower("body"), SENTENCE_END),
-        lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(CONTENT_WORD), 0)),
+        lambda text: F.array_except(F.regexp_extract_all(text, F.lit(CONTENT_WORD), 0), stop_words),
     )
     first_copies = first_per_key(copies, REVIEW_KEY, FEED_ORDER).where(has_text(F.col("body")))
-    return first_copies.select("product_id", "tenths", sentences.alias("sentences"))
-
-
-def _association(together: np.ndarray, total: int) -> np.ndarray:
-    """How much more often two words meet than by chance, damped for words that are everywhere."""
-    alone = np.outer(together.diagonal(), together.diagonal())
-    excess = np.maximum(together - alone / total, 0) / alone**0.35
-    np.fill_diagonal(excess, 0)
-    np.fill_diagonal(excess, excess.max(axis=1))
-    return excess
-
+    return first_copies.select(
+        F.monotonically_increasing_id().alias("review_no"),
+        "product_id",
+        "tenths",
+        F.filter(sentences, lambda terms: F.size(terms) > 0).alias("sentences"),
+    )
 
-def _factors(association: np.ndarray, count: int, sweeps: int = 100) -> np.ndarray:
-    """Symmetric non-negative factors, one per row (Ding, He and Simon, 2005).
 
-    Each starts from the word with the most association still unexplained.
-    """
-    unexplained, starts = association, []
-    while len(starts) < count and unexplained.max() > 1e-6:
-        strongest = unexplained[np.argmax((unexplained**2).sum(axis=1))]
-        starts.append(strongest / np.sqrt(strongest.max()))
-        unexplained = np.maximum(unexplained - np.outer(starts[-1], starts[-1]), 0)
-    factors = np.reshape(starts, (len(starts), len(association))) + 1e-4
-    for _ in range(sweeps):
-        factors *= 0.5 + 0.5 * (factors @ association) / (factors @ factors.T @ factors + 1e-12)
-    return factors
+def _digest(terms: str) -> Column:
+    return F.unhex(F.md5(F.array_join(terms, " ")))

@@ -1,6 +1,8 @@
 """Learned models against exact solutions, baselines and held-out rows."""
 
+import itertools
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -8,8 +10,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starloom.learning import queries
+from starloom.learning import queries, segments
 from starloom.learning.classifier import TextClassifier
+from starloom.learning.recommender import recommend
 from starloom.learning.segments import FEATURES
 from tests.support import assert_same_rows, read_rows, supplied, tuples, write_data_folder
 
@@ -106,6 +109,17 @@ def test_one_wordless_example_is_enough_to_train(spark):
     assert tuples(predicted) == [("…", "", "")]
 
 
+def test_a_rare_term_decides_among_more_than_262144_terms(spark):
+    common = spark.range(3000).selectExpr(
+        "array_join(sequence(100 * id, 100 * id + 99), ' ') AS text",
+        "explode(array('one', 'other')) AS label",
+    )
+    rare = spark.createDataFrame([("left", "one"), ("right", "other")], common.schema)
+    classifier = TextClassifier.train(common.union(rare))
+    assert classifier.model.counts.select("term").distinct().count() > 300_000
+    assert_same_rows(tuples(classifier.predict(rare, "text", "label")), tuples(rare))
+
+
 def histories(data_dir):
     seen, later = defaultdict(set), defaultdict(set)
     for row in read_rows(data_dir, "landed_reviews"):
@@ -148,6 +162,21 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > 1.2 * popular_hits
 
 
+def test_a_whole_community_can_be_recommended(spark):
+    """Two circles of 30 products; a newcomer to the smaller gets all 29 others of it first."""
+    pairs = [(f"{c}{p}", f"{c} fan {r}") for c in "ab" for p in range(30) for r in range(20)]
+    pairs += [(f"b{p}", f"extra {r}") for p in range(30) for r in range(2)] + [("a0", "newcomer")]
+    reviews = spark.createDataFrame(pairs, "product_id string, reviewer_id string")
+    listed = recommend(reviews, count=29).where("reviewer_id = 'newcomer'").collect()
+    assert {row.product_id for row in listed} == {f"a{p}" for p in range(1, 30)}
+
+
+def test_segments_that_have_not_settled_are_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        queries.reviewer_segments(spark, awkward_dir)
+
+
 def test_segments_are_tight_and_stable(spark, data_dir):
     reviews = pd.DataFrame(read_rows(data_dir, "landed_reviews")).astype({"rating": float})
     expected = reviews.groupby("reviewer_id").agg(
@@ -202,8 +231,31 @@ def test_topics_separate_planted_themes(spark, tmp_path):
         assert word in row.topic_words and row.review_share == pytest.approx(1 / 3)
 
 
-def test_topics_of_the_supplied_reviews_include_delivery(spark):
+def test_a_theme_outside_the_commonest_thousand_words_is_found(spark, tmp_path):
+    # Made-up bodies: each of 1,200 invented words is commoner than the three of the theme.
+    draw = random.Random(0)
+    invented = ["zz" + "".join(end) for end in itertools.product("abcdefghijk", repeat=3)][:1200]
+    words = [word for _ in range(16) for word in draw.sample(invented, 1200)]
+    bodies = [" ".join(words[at : at + 4]) for at in range(0, len(words), 4)]
+    bodies += ["The zipper snagged the lining."] * 12 + ["👍", "It is."]
+    feed = [
+        {"line_id": n, "reviewerid": f"R{n}", "asin": "P", "reviewtext": body}
+        for n, body in enumerate(bodies)
+    ]
+    folder = write_data_folder(tmp_path, review_feed=feed, landed_products=[{"product_id": "P"}])
+
+    rows = queries.review_topics(spark, folder, count=4).collect()
+
+    counts = {frozenset(row.topic_words.split(", ")[:3]): row.review_count for row in rows}
+    assert counts[frozenset(["zipper", "snagged", "lining"])] == 12
+    assert counts[frozenset([""])] == 2 and sum(counts.values()) == len(bodies)
+
+
+def test_topics_of_the_supplied_reviews_include_fit_durability_and_delivery(spark):
     result = queries.review_topics(spark, supplied("sf0.01")).toPandas()
     assert not result.duplicated(["category", "topic_no"]).any()
     assert result.review_share.between(0, 1).all()
-    assert result.topic_words.str.contains("parcel").any()
+    themes = [set(words.split(", ")) for words in result.topic_words.unique()]
+    fit, durability, delivery = {"sizes", "run"}, {"still", "wash"}, {"parcel", "reach"}
+    found = [[words <= theme for words in (fit, durability, delivery)] for theme in themes]
+    assert np.sum(found, axis=0).tolist() == [1, 1, 1] and np.sum(found, axis=1).max() == 1
