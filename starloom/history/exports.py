@@ -101,4 +101,6 @@ def _with_adjacent_exports(rows: DataFrame, feed: DataFrame) -> DataFrame:
         "next_export": F.lead("delivered_at").over(series),
     }
     exports = feed.select("delivered_at").distinct().withColumns(adjacent)
-    return lookup_join(rows, exports, ["delivered_at"], "inner", spread_by=["product_id"])
+    return lookup_join(
+        rows, exports, ["delivered_at"], "inner", spread_by=["product_id"], keys_as_in=feed
+    )

@@ -7,6 +7,7 @@ from starloom.functions.literals import extract_named_lists
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import filled
 from starloom.operators.sizing import on_all_cores
+from starloom.scratch import materialize
 
 
 def listed_links(products: DataFrame, *relations: str) -> DataFrame:
@@ -58,7 +59,7 @@ def link_table(products: DataFrame) -> DataFrame:
         link("high", "low", F.when(F.col("low") != F.col("high"), F.col("downward"))),
     )
     is_mutual = F.col("upward").isNotNull() & F.col("downward").isNotNull()
-    links = pairs.select(F.inline(directions), is_mutual.alias("is_mutual")).dropna()
+    links = materialize(pairs.select(F.inline(directions), is_mutual.alias("is_mutual")).dropna())
     known = products.select(F.col("product_id").alias("related_id"), F.lit(True).alias("is_known"))
     return (
         lookup_join(links, known, ["related_id"], spread_by=["product_id"])
@@ -69,7 +70,7 @@ def link_table(products: DataFrame) -> DataFrame:
 
 def product_edges(products: DataFrame, *relations: str) -> DataFrame:
     """The distinct links between two different known products, as `source` and `target`."""
-    edges = (
+    edges = materialize(
         listed_links(products, *relations)
         .select(F.col("product_id").alias("source"), F.col("related_id").alias("target"))
         .where(F.col("source") != F.col("target"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import KeyedRows, lookup_join
 from starloom.operators.keyed import absent_from, stack
-from starloom.scratch import materialize, materialize_counted, materialize_measured
+from starloom.scratch import Passes, materialize, materialize_counted, materialize_measured
 
 # PageRank steps chained into one plan, which shuffles the edges once for all of them.
 STEPS_PER_PASS = 5
@@ -34,11 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a long chain needs only a logarithmic number of them.
     """
     merges: list[DataFrame] = []
-    edges, remaining = materialize_counted(both_ways(edges))
+    passes = Passes(edges.sparkSession)
+    with passes.next():
+        edges, remaining = materialize_counted(both_ways(edges))
     while remaining or not merges:
         merges.append(_choose_leaders(edges, seed=len(merges)))
-        contracted = _follow(_follow(edges, "source", merges[-1]), "target", merges[-1])
-        edges, remaining = materialize_counted(both_ways(contracted))
+        with passes.next():
+            contracted = _follow(_follow(edges, "source", merges[-1]), "target", merges[-1])
+            edges, remaining = materialize_counted(both_ways(contracted))
 
     leaders = merges.pop()
     while merges:
@@ -103,12 +106,14 @@ def page_rank(
     outgoing = KeyedRows(weighted.where("source IS NOT NULL AND target IS NOT NULL"), ["source"])
 
     flow = state.select("node", F.lit(0.0).alias("inflow"), F.lit(1.0).alias("term"))
+    passes = Passes(edges.sparkSession)
     for steps in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        for _ in range(STEPS_PER_PASS):
-            flow = _push(outgoing, flow)
-        flow, measured = materialize_measured(
-            flow, growth=F.max(F.col("term") / (1 + F.col("inflow"))), inflow=F.sum("inflow")
-        )
+        with passes.next():
+            for _ in range(STEPS_PER_PASS):
+                flow = _push(outgoing, flow)
+            flow, measured = materialize_measured(
+                flow, growth=F.max(F.col("term") / (1 + F.col("inflow"))), inflow=F.sum("inflow")
+            )
         if (steps + 1) * (measured["growth"] or 0) <= tolerance / (1 + tolerance):
             break
 

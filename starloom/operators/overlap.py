@@ -1,30 +1,32 @@
-"""Exact nearest neighbours by Jaccard similarity, without pairing up the items of a hot member.
-
-Items meet through the members they share. Each member offers a *list* of its items as partners.
-An ordinary member lists them all, which is a bounded number. A busy member lists only those that
-could be among anyone's nearest:
-
-Put each item's busy members in order, busiest first, and call those before a member the item's
-*trail* there. If two items share only busy members, all they share lies on the trail up to the
-last of them. Items with the same trail are then interchangeable except for their size, and the
-smaller is always at least as similar. So of each trail the `count + 1` smallest items are enough.
-The memberships left off the lists are counted afterwards, for the pairs found, so that every
-overlap is exact.
+"""Exact nearest neighbours by Jaccard similarity, without pairing up the items of busy members.
+
+The items of an ordinary member, a bounded number, are paired up. Busy members become bits, 64 to a
+word and busiest first, so that what two items share of them is counted by one AND. The ordinary
+pairs and a few promising others give each item a floor: the similarity of its last neighbour so
+far. That leaves the pairs that share only busy members. Such a pair is looked for at the last
+member that it shares, and two rules prune it there without loss:
+
+- Items with the same members up to that one differ only in size, and the smaller is at least as
+  similar. So of each such *trail* the `count + 1` smallest items are enough.
+- The bits up to that member bound the overlap, so pairs under the floor never leave the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import absent_from, top_per_key
+from starloom.operators.keyed import top_per_key
 from starloom.operators.ordered import OrderedGroups
 from starloom.operators.sizing import on_all_cores
 from starloom.scratch import materialize, materialize_measured
 
 # A member with more items than this is busy. The value changes the plan, never the result.
 BUSY_ABOVE = 1000
+# Items that agree in their first or last so many busy members are tried first, to raise the floors.
+_SEED_LENGTHS = (2, 3, 4, 6)
 
 _PAIR = ["item", "size", "other", "other_size"]
+_TRAIL = ["trail_0", "trail_1"]
 
 
 def nearest_by_overlap(
@@ -35,19 +37,27 @@ def nearest_by_overlap(
     Returns `item`, `size`, `other`, `other_size`, `shared`, `similarity` and `rank_no`. Pairs
     with fewer than `min_shared` members in common are no neighbours; ties go to the smaller id.
     """
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        enough = pairs.where(F.col("shared") >= min_shared)
+        scored = enough.withColumn("similarity", _similarity(F.col("shared")))
+        return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
+
     edges, measured = materialize_measured(
         _with_degrees(memberships, min_shared), busiest=F.max("activity")
     )
+    is_busy = F.col("activity") > busy_above
+    meetings = _ordinary_meetings(edges.where(~is_busy))
     if (measured["busiest"] or 0) <= busy_above:
-        pairs = _pairs_of_ordinary_members(edges, min_shared)
-    else:
-        pairs = _pairs_with_busy_members(edges, count, busy_above)
+        return nearest(_both_ways(_added_up(meetings), min_shared))
 
-    union = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.where(F.col("shared") >= min_shared).withColumn(
-        "similarity", F.col("shared") / union
-    )
-    return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
+    masks = materialize(_masks(edges.where(is_busy)))
+    tried = _added_up(meetings.unionByName(_seed_pairs(masks, count)))
+    found = materialize(nearest(_both_ways(_with_busy_members(tried, masks, edges), min_shared)))
+    further = _added_up(_pairs_above_floor(masks, found, count, min_shared))
+    # A pair that is in both shares ordinary members too, and only `found` has counted those.
+    pairs = found.select(*_PAIR, "shared").unionByName(_with_busy_members(further, masks, edges))
+    return nearest(pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared")))
 
 
 def _with_degrees(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -55,51 +65,111 @@ def _with_degrees(memberships: DataFrame, min_shared: int) -> DataFrame:
     edges = materialize(memberships.select("item", "member").distinct())
     sizes = edges.groupBy("item").agg(F.count("*").alias("size"))
     activities = edges.groupBy("member").agg(F.count("*").alias("activity"))
-    edges = lookup_join(edges, sizes.where(F.col("size") >= min_shared), ["item"], "inner")
-    return lookup_join(edges, activities.where(F.col("activity") > 1), ["member"], "inner")
+    sized = lookup_join(edges, sizes.where(F.col("size") >= min_shared), ["item"], "inner")
+    active = activities.where(F.col("activity") > 1)
+    return lookup_join(sized, active, ["member"], "inner", keys_as_in=edges)
 
 
-def _as_partners(edges: DataFrame) -> DataFrame:
-    return edges.select("member", F.col("item").alias("other"), F.col("size").alias("other_size"))
+def _ordinary_meetings(edges: DataFrame) -> DataFrame:
+    """Each pair once for each member that it shares, the smaller item first."""
+    return (
+        on_all_cores(edges)
+        .join(_as_other(edges, "member"), "member")
+        .where(_is_smaller_first())
+        .select(*_PAIR, F.lit(1).alias("shared"))
+    )
 
 
-def _pairs_of_ordinary_members(edges: DataFrame, min_shared: int) -> DataFrame:
-    """With every list complete, each pair is counted once and then mirrored."""
-    pairs = (
-        on_all_cores(edges)
-        .join(_as_partners(edges), "member")
-        .where(F.col("item") < F.col("other"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
+def _masks(busy: DataFrame) -> DataFrame:
+    """Per item and `word`: its `bits`, and the number and a digest of its members `before`."""
+    members = busy.select(F.lit(0).alias("all"), "member", "activity").distinct()
+    ordered = OrderedGroups.slicing_all(members, ["all"], [F.desc("activity"), "member"])
+    places = ordered.numbered("place").rows.select("member", (F.col("place") - 1).alias("place"))
+    bit = _shift("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)
+    words = (
+        lookup_join(busy, places, ["member"], "inner")
+        .groupBy("item", "size", F.floor(F.col("place") / 64).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    sums = {name: F.xxhash64(F.lit(name), "word", "bits").cast("decimal(28,0)") for name in _TRAIL}
+    in_order = OrderedGroups.slicing_hot(words, ["item"], ["word"])
+    return in_order.with_preceding(sums={"before": F.bit_count("bits"), **sums}).rows
+
+
+def _with_busy_members(pairs: DataFrame, masks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the busy members that each pair has in common to its `shared`."""
+    own = masks.select("item", "word", "bits")
+    worded = lookup_join(pairs, own, ["item"], keys_as_in=edges)
+    both = worded.join(own.toDF("other", "word", "other_bits"), ["other", "word"], "left")
+    common = F.coalesce(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))), F.lit(0))
+    return both.groupBy(*_PAIR).agg((F.max("shared") + common).alias("shared"))
+
+
+def _seed_pairs(masks: DataFrame, count: int) -> DataFrame:
+    """Each item with the smallest items that begin or end with the same busy members."""
+    ends = [F.slice("members", at, length) for length in _SEED_LENGTHS for at in (1, -length)]
+    signed = (
+        masks.withColumn("members", _set_bits())
+        .select("item", "size", "word", F.explode(F.array_distinct(F.array(*ends))).alias("sign"))
+        .where(F.size("sign") > 0)
+    )
+    smallest = top_per_key(signed, ["word", "sign"], ["size", "item"], count + 1)
+    pairs = lookup_join(signed, _as_other(smallest, "word", "sign"), ["word", "sign"], "inner")
+    return _both_ways(pairs.withColumn("shared", F.lit(0)), 0).where(_is_smaller_first())
+
+
+def _pairs_above_floor(
+    masks: DataFrame, found: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """The pairs that busy members alone may lift to the item's floor."""
+    visits = materialize(
+        masks.withColumn("bit", F.explode(_set_bits()))
+        .withColumn("up_to", _shift("shiftleft", F.col("bits"), 63 - F.col("bit")))
+        .withColumn("onward", _shift("shiftrightunsigned", F.col("bits"), F.col("bit")))
+        .withColumn("most", F.col("before") + F.bit_count("up_to"))
+        .where(F.col("most") >= min_shared)
     )
+    member = ["word", "bit"]
+    smallest = top_per_key(visits, [*member, *_TRAIL, "up_to"], ["size", "item"], count + 1)
+    listed = _as_other(smallest, *member, F.struct("before", "up_to", "onward").alias("its"))
+
+    last = found.where(F.col("rank_no") == count).select("item", "similarity")
+    floor = F.coalesce("similarity", F.lit(0.0))
+    asking = lookup_join(visits, last, ["item"]).where(F.col("most") / F.col("size") >= floor)
+    in_word = F.bit_count(F.col("up_to").bitwiseAND(F.col("its.up_to")))
+    bound = F.least("before", "its.before") + in_word
+    is_last_shared = F.col("onward").bitwiseAND(F.col("its.onward")) == 1
+    may_count = is_last_shared & (bound >= min_shared) & (_similarity(bound) >= floor)
+    pairs = lookup_join(asking, listed, member, "inner", may_count, keys_as_in=visits)
+    return pairs.where(F.col("item") != F.col("other")).select(*_PAIR, F.lit(0).alias("shared"))
+
+
+def _as_other(rows: DataFrame, *more: Column | str) -> DataFrame:
+    return rows.select(F.col("item").alias("other"), F.col("size").alias("other_size"), *more)
+
+
+def _added_up(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _both_ways(pairs: DataFrame, min_shared: int) -> DataFrame:
     mirrored = [F.col(old).alias(new) for old, new in zip(_PAIR[2:] + _PAIR[:2], _PAIR)]
     directions = F.array(F.struct(*_PAIR), F.struct(*mirrored))
     return pairs.where(F.col("shared") >= min_shared).select(F.inline(directions), "shared")
 
 
-def _pairs_with_busy_members(edges: DataFrame, count: int, busy_above: int) -> DataFrame:
-    is_busy = F.col("activity") > busy_above
-    busy = edges.where(is_busy)
-    shortlisted = materialize(_smallest_of_each_trail(busy, count + 1))
-    listed = _as_partners(edges.where(~is_busy).unionByName(shortlisted))
-    meetings = lookup_join(edges, listed, ["member"], "inner", F.col("item") != F.col("other"))
-    pairs = materialize(meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared")))
-
-    unlisted = absent_from(busy, shortlisted, ["item", "member"])
-    to_check = lookup_join(pairs, _as_partners(unlisted).drop("other_size"), ["other"], "inner")
-    missed = lookup_join(to_check, busy.select("item", "member"), ["item", "member"], "left_semi")
-    return (
-        pairs.unionByName(missed.select(*_PAIR, F.lit(1).alias("shared")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-    )
+def _is_smaller_first() -> Column:
+    size, other_size = F.col("size"), F.col("other_size")
+    return (size < other_size) | ((size == other_size) & (F.col("item") < F.col("other")))
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _set_bits() -> Column:
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)
 
 
-def _smallest_of_each_trail(busy: DataFrame, count: int) -> DataFrame:
-    """A trail may be long, so it is identified by a 128-bit running digest of its members."""
-    digest = {
-        f"trail_{half}": F.xxhash64(F.lit(half), "member").cast("decimal(28,0)") for half in (0, 1)
-    }
-    ordered = OrderedGroups.slicing_hot(busy, ["item"], [F.desc("activity"), "member"])
-    trails = ordered.with_preceding(sums=digest).rows
-    return top_per_key(trails, ["member", *digest], ["size", "item"], count).select(*busy.columns)
+def _shift(function: str, value: Column, places: Column) -> Column:
+    return F.call_function(function, value, places.cast("int"))

@@ -2,9 +2,9 @@
 
 A date stands for the midnight at its start. The history is first flattened into a *timeline*: for
 each key, stretches of days `[from_day, until_day)` that do not overlap, counted from 1970. A row
-then meets at most one stretch, so the large side is shuffled once and never regrouped. Versions
-are merged by their day bounds before anything else, which limits the work for one key by the
-number of days that the history spans, however many rows the key has.
+then meets at most one stretch, so the large side is shuffled once and never regrouped. A long
+history is cut into segments that different tasks flatten, so only a key's distinct day bounds, and
+never its versions, pass through one task.
 """
 
 from collections.abc import Sequence
@@ -42,27 +42,22 @@ def timeline(
     """
     newest_first = -F.timestamp_diff("MICROSECOND", unknown_instant(), F.col("valid_from"))
     ties = [part for name in columns for part in (F.isnull(name).alias(f"_no_{name}"), name)]
+    stretches = _stretches(history, key)
+    versions = history.select(
+        key,
+        _next_midnight(F.col("valid_from")).alias("_start"),
+        F.coalesce(_next_midnight(F.col("valid_to")), F.lit(FOREVER)).alias("_end"),
+        F.struct(newest_first.alias("_age"), *ties).alias("_version"),
+    )
     spans = (
-        history.select(
-            key,
-            _next_midnight(F.col("valid_from")).alias("_start"),
-            F.coalesce(_next_midnight(F.col("valid_to")), F.lit(FOREVER)).alias("_end"),
-            F.struct(newest_first.alias("_age"), *ties).alias("_version"),
-        )
-        .where(F.col("_start") < F.col("_end"))
-        .groupBy(key, "_start", "_end")
+        _cut_into_segments(versions.where(F.col("_start") < F.col("_end")), stretches, key)
+        .groupBy(key, "_segment", "_start", "_end")
         .agg(F.min("_version").alias("_version"))
     )
-    bounds = F.array(_next_midnight(F.col("valid_from")), _next_midnight(F.col("valid_to")))
-    stretches = (
-        history.select(key, F.explode(F.array_compact(bounds)).alias("from_day"))
-        .distinct()
-        .withColumn("until_day", _following_day(key))
-    )
     in_force = (
-        stretches.join(spans, key)
+        stretches.join(spans, [key, "_segment"])
         .where((F.col("_start") <= F.col("from_day")) & (F.col("from_day") < F.col("_end")))
-        .groupBy(key, "from_day", "until_day")
+        .groupBy(key, "_segment", "from_day", "until_day")
         .agg(F.min("_version").alias("_version"))
         .select(key, "from_day", "until_day", *[f"_version.{name}" for name in columns])
     )
@@ -175,6 +170,45 @@ def inclusive_match_counts(history: DataFrame, key: str, name: str) -> DataFrame
     )
 
 
+def _stretches(history: DataFrame, key: str) -> DataFrame:
+    """The days between each two bounds of a key, in segments of about the root of their number."""
+    bounds = F.array(_next_midnight(F.col("valid_from")), _next_midnight(F.col("valid_to")))
+    in_time = Window.partitionBy(key).orderBy("from_day")
+    whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_segment = F.greatest(F.ceil(F.sqrt(F.count("*").over(whole_key))), F.lit(BLOCK_DAYS))
+    segment = ((F.row_number().over(in_time) - 1) / per_segment).cast("int")
+    return (
+        history.select(key, F.explode(F.array_compact(bounds)).alias("from_day"))
+        .distinct()
+        .withColumns({"until_day": _following_day(key), "_segment": segment})
+    )
+
+
+def _cut_into_segments(spans: DataFrame, stretches: DataFrame, key: str) -> DataFrame:
+    """Each span once per segment that it touches, cut to it, so that covering spans are alike."""
+    cuts = (
+        stretches.where(F.col("_segment") > 0)
+        .groupBy(key, "_segment")
+        .agg(F.min("from_day").alias("from_day"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("from_day")).alias("_cuts"))
+    )
+
+    def segment_of(day_number: Column) -> Column:
+        return F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= day_number)), F.lit(0))
+
+    def piece(segment: Column) -> Column:
+        return F.struct(
+            segment.alias("_segment"),
+            F.greatest("_start", F.get("_cuts", segment - 1)).alias("_start"),
+            F.least("_end", F.get("_cuts", segment)).alias("_end"),
+        )
+
+    touched = F.sequence(segment_of(F.col("_start")), segment_of(F.col("_end") - 1))
+    pieces = F.inline(F.transform(touched, piece))
+    return lookup_join(spans, cuts, [key]).select(key, "_version", pieces)
+
+
 def _block(day_number: Column) -> Column:
     """A day's block; days outside the key's `_extent` share the first or last. 0 without one."""
     first, last = F.col("_extent")[0], F.col("_extent")[1]

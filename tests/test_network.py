@@ -105,3 +105,25 @@ def test_members_of_every_item_do_not_pair_up_the_catalogue(spark):
     nearest = overlap.nearest_by_overlap(memberships, 2, min_shared=2)
     found = nearest.groupBy("other", "shared", "similarity").count()
     assert sorted(tuples(found)) == [(0, 2, 1.0, 49_999), (1, 2, 1.0, 49_999), (2, 2, 1.0, 2)]
+
+
+def test_dozens_of_unrelated_busy_members_leave_few_pairs(spark, monkeypatch):
+    belongs = np.random.default_rng(0).random((4000, 40)) < 0.3
+    memberships = spark.createDataFrame(np.argwhere(belongs).tolist(), "item int, member int")
+    scored, score = [], overlap._with_busy_members
+    monkeypatch.setattr(
+        overlap,
+        "_with_busy_members",
+        lambda pairs, *rest: scored.append(pairs.count()) or score(pairs, *rest),
+    )
+
+    nearest = overlap.nearest_by_overlap(memberships, 10, min_shared=2)
+
+    shared, sizes = belongs.astype(float) @ belongs.T, belongs.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    similarity = np.where(shared >= 2, shared / (sizes[:, None] + sizes - shared), 0)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(item, *ranked) for item, own in enumerate(best) for ranked in enumerate(own, 1)]
+    assert sorted(tuples(nearest.select("item", "rank_no", "other"))) == expected
+    assert belongs.sum(axis=0).min() > overlap.BUSY_ABOVE
+    assert sum(scored) < 0.02 * shared.sum()

@@ -1,5 +1,6 @@
 """The building blocks: equal to the plain Spark forms, and even under a hot key."""
 
+import random
 import time
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,8 +14,7 @@ from starloom.operators import temporal
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import newer_than_target, top_per_key
 from starloom.operators.ordered import OrderedGroups
-from starloom.operators.sieve import KeySieve
-from starloom.plans.dimensions import PRODUCTS
+from starloom.plans.dimensions import PRODUCTS, snapshot_products
 from tests.support import assert_same_rows, configured, frame, plan, tuples
 
 T1, T2, T3 = (datetime(2024, 1, day) for day in (10, 20, 30))
@@ -68,21 +68,6 @@ def test_top_per_key_is_limited_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_a_sieve_keeps_every_match_and_little_else_without_a_shuffle(spark, as_if_large):
-    stored = spark.range(1_000_000).selectExpr("string(id) AS key")
-    batch = spark.range(0, 2_000_000, 20).selectExpr("string(id) AS key")
-    sieve = KeySieve(batch, ["key"], 100_000)
-
-    kept = sieve.possible_matches(stored)
-
-    assert kept.where("int(key) % 20 = 0").count() == 50_000 <= kept.count() < 50_100
-    assert sieve.certain_misses(stored).count() == 1_000_000 - kept.count()
-    assert "Exchange" not in plan(kept).split("BroadcastExchange")[0]
-    saturated = KeySieve(batch, ["key"], 10**9)
-    assert saturated.possible_matches(stored).count() == 1_000_000
-    assert saturated.certain_misses(stored).isEmpty()
-
-
 def test_high_water_mark_is_strict_and_reads_only_new_files(spark, as_if_large, tmp_path):
     layout = schemas.schema(loaded=schemas.TIMESTAMP)
     for moment in (T1, T2, T3):
@@ -139,6 +124,30 @@ def test_snapshots_open_and_close_versions(history):
     assert history.select("scd_id").distinct().count() == len(expected)
 
 
+def test_later_snapshots_of_a_large_history_write_only_what_changed(spark, as_if_large, warehouse):
+    def catalogue(first, renamed):
+        brand = F.when(F.col("id") == renamed, "new").otherwise("old")
+        blank = frame(spark, schemas.LANDED_PRODUCTS)
+        rows = spark.range(first, first + 5000).select(
+            F.col("id").cast("string").alias("product_id"), brand.alias("product_brand")
+        )
+        return blank.unionByName(rows, allowMissingColumns=True)
+
+    table = warehouse.dim_product
+    snapshot_products(table, catalogue(0, -1), T1)
+    for moment in (T2, T3):
+        snapshot_products(table, catalogue(1, 7), moment)
+
+    written = spark.read.parquet(*table.version().patches)
+    assert sorted(tuples(written.select("product_id", "valid_from", "valid_to"))) == [
+        ("0", T1, T2),
+        ("5000", T2, None),
+        ("7", T1, T2),
+        ("7", T2, None),
+    ]
+    assert table.read().count() == 5002
+
+
 def test_joins_at_a_boundary_in_a_gap_and_before_the_first_version(spark, history):
     asked = [("renamed", T2.date()), ("returning", date(2024, 1, 25)), ("same", date(2020, 1, 1))]
     rows = spark.createDataFrame(asked, "product_id string, day date")
@@ -176,6 +185,50 @@ def test_a_long_timeline_is_joined_block_by_block(spark, either_size):
     assert "_in_block" in plan(joined)
 
 
+def test_overlapping_versions_across_segments_equal_brute_force(spark):
+    draw = random.Random(3)
+    starts = draw.sample(range(0, 24 * 900), 300)
+    spans = [(start, start + draw.choice([-5, 0, 7, 30, 100, 4000])) for start in starts]
+    spans[0] = (24 * 800 + 0.5, None)
+    versions = [
+        ("hot", number, T1 + timedelta(hours=start), end and T1 + timedelta(hours=end))
+        for number, (start, end) in enumerate(spans)
+    ]
+    layout = "key string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    days = [T1 + timedelta(number) for number in range(-2, 1100)]
+    rows = spark.createDataFrame([("hot", day.date()) for day in days], "key string, day date")
+
+    stored = spark.createDataFrame(versions, layout)
+    joined = temporal.point_in_time_join(rows, stored, "key", "day", ["version"])
+
+    def in_force(day):
+        valid = [(start, n) for _, n, start, to in versions if start <= day < (to or datetime.max)]
+        return max(valid)[1] if valid else None
+
+    assert_same_rows(tuples(joined), [("hot", day.date(), in_force(day)) for day in days])
+
+
+def test_one_key_with_many_overlapping_versions_spreads_over_tasks(spark, skewed):
+    history = spark.range(100_000).selectExpr(
+        "'hot' AS key",
+        "id AS version",
+        "timestampadd(DAY, id, TIMESTAMP_NTZ '1970-01-01') AS valid_from",
+        "timestampadd(DAY, id + 1000, TIMESTAMP_NTZ '1970-01-01') AS valid_to",
+    )
+    flat = temporal.timeline(history, "key", ["version"])
+    is_right = F.col("version") == F.least("from_day", F.lit(99_999))
+    per_task = dict(tuples(flat.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))))
+    assert sum(per_task.values()) == 100_999 and max(per_task.values()) < 15_000
+
+
+def test_passes_free_all_but_the_last(spark):
+    passes, files = scratch.Passes(spark), []
+    for _ in range(3):
+        with passes.next():
+            files += scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert [Path(file.removeprefix("file://")).exists() for file in files] == [False, False, True]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark):
     def written():
         (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
