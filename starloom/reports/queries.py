@@ -10,6 +10,8 @@ from starloom.operators.sizing import where_by_file
 from starloom.plans.dimensions import product_attributes
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import audience, brands, categories, monthly, products
+from starloom.reports.category_tree import tree_ratings
+from starloom.reports.restatements import restated_ratings
 from starloom.reports.star import Star
 from starloom.sources.dataset import scan_table, scan_tables
 
@@ -62,6 +64,22 @@ def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store("rating_rollup", subtotals)
 
 
+def category_tree_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, reviews, reviewers and mean rating at every level of the category tree."""
+    return tree_ratings(*scan_tables(spark, data_dir, "product_feed", "landed_reviews"))
+
+
+def report_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    old_at: datetime = datetime(2024, 1, 1, 4),
+    new_at: datetime = datetime(2025, 7, 1, 4),
+) -> DataFrame:
+    """The monthly category report at two instants, with each change traced to its cause."""
+    tables = scan_tables(spark, data_dir, "landed_reviews", "product_versions")
+    return restated_ratings(*tables, old_at, new_at)
+
+
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated audience of each category by month, year and overall, from stored sketches."""
     sketches = categories.monthly_audience_sketches(_star(spark, data_dir))
