@@ -100,6 +100,25 @@ def extract_first_category(cell: Column) -> Column:
     )
 
 
+def extract_category_paths(cell: Column) -> Column:
+    """The lists in a list, or the list itself if it starts with a string, as arrays of names.
+
+    A path ends before its first element that is no string or is empty.
+    """
+
+    def names(path: Column) -> Column:
+        texts = F.transform(path, lambda item: F.coalesce(_text(item), F.lit("")))
+        ended = F.array_append(texts, "")
+        return _let(ended, lambda found: F.slice(found, 1, F.array_position(found, "") - 1))
+
+    def paths(items: Column) -> Column:
+        inner = F.array_compact(F.transform(items, lambda item: item.try_cast("array<variant>")))
+        is_flat = _text(F.get(items, 0)).isNotNull()
+        return F.transform(F.when(is_flat, F.array(items)).otherwise(inner), names)
+
+    return _let(_read(cell, "array<variant>"), paths)
+
+
 def extract_named_lists(cell: Column) -> Column:
     """A dict of lists as `map<string, array<string>>`.
 
