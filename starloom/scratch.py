@@ -42,13 +42,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Whatever is written there is removed when the application, or else the enclosing
     `short_lived_scratch` block, ends.
     """
-    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of a block at its end, as a long-running stream must."""
-    parent = _application_folder(spark)
+    parent = application_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         token = _block_folder.set(folder)
         try:
@@ -61,7 +61,7 @@ class Passes:
     """Scratch for an iteration in which each pass reads only what the one before it wrote."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._parent = _block_folder.get() or _application_folder(spark)
+        self._parent = _block_folder.get() or application_folder(spark)
         self._files = FileSystem(spark, self._parent)
         self._previous = ExitStack()
 
@@ -128,7 +128,8 @@ def write_measured(
     return written, measured or written.agg(*named).first().asDict()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which lasts as long as it does."""
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _lock:
