@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import bundles, values_of
 from starloom.llm.byte_grams import MAX_ORDER, gram_chunks
 from starloom.llm.corpus import text_or_empty
+from starloom.llm.workers import share_code
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import stack
 from starloom.operators.sizing import on_all_cores
@@ -42,6 +43,7 @@ class KneserNey:
         """Count all non-empty values of `text`, copies included. A null language is read as ''."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
+        share_code(trusted.sparkSession)
         texts = trusted.where(F.col("text") != "").select(
             text_or_empty(language).alias("language"), F.col("text").cast("binary")
         )

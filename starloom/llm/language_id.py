@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.arrays import as_batch, bundles, rows_of
 from starloom.llm.corpus import literal, text_or_empty
 from starloom.llm.subword_model import SubwordModel, Subwords, letter_runs, subwords
+from starloom.llm.workers import share_code
 from starloom.operators.keyed import top_per_key
 from starloom.operators.sizing import on_all_cores
 
@@ -60,6 +61,7 @@ class LanguageIdentifier:
         a hash, so copies carry no extra weight and reruns agree. Rejection is calibrated so that
         the share `precision` of the accepted held-out texts and passages is right.
         """
+        share_code(labelled.sparkSession)
         examples = _sample(labelled, max_documents, seed).mapInArrow(
             _hash_examples, from_arrow_schema(_EXAMPLES)
         )
@@ -91,6 +93,7 @@ class LanguageIdentifier:
         A text that is null or has no letter is `und` with score 0 and rejected, and so is every
         text if nothing was learned. Repeated rows each get their row; no documents give no rows.
         """
+        share_code(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def guess_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

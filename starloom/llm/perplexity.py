@@ -19,6 +19,7 @@ from starloom.llm.arrays import values_of
 from starloom.llm.byte_grams import Chunk, gram_chunks
 from starloom.llm.corpus import text_or_empty
 from starloom.llm.kneser_ney import KneserNey
+from starloom.llm.workers import share_code
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordered import OrderedGroups
 from starloom.scratch import materialize, materialize_counted
@@ -64,6 +65,7 @@ def score_documents(
     copies tie. It is null for a null or empty text and in a language without a model. Repeated
     rows each get their row, other columns are ignored, and no documents give no rows.
     """
+    share_code(docs.sparkSession)
     order = model.order
 
     def request(block: pa.Table) -> pa.Table:

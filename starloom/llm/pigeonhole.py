@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import literal
+from starloom.llm.workers import share_code
 from starloom.scratch import materialize
 
 BITS = 64
@@ -109,6 +110,7 @@ class Planner:
     @classmethod
     def fit(cls, prints: DataFrame, distance: int) -> "Planner":
         """Group the bits and measure the buckets, on all fingerprints."""
+        share_code(prints.sparkSession)
         count, correlation = _bit_correlation(prints)
         groups = group_bits(correlation, _part_count(count, distance))
         buckets = prints.select(F.posexplode(_part_values(groups)).alias("part", "value"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.workers import share_code
 from starloom.operators.keyed import stack
 from starloom.scratch import materialize_measured
 
@@ -32,6 +33,7 @@ def round_dependently(
     missed by less than that item's weight. Otherwise it is rounded, which halves that bound.
     Items without weight are drawn on their own. The outcome depends only on the items and `seed`.
     """
+    share_code(items.sparkSession)
     lot = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(_LOTS))
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1) & (F.col("weight") > 0)
     goes_up = is_open & (F.col("nodes") > 1)

@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from starloom.llm.arrays import values_of
 from starloom.llm.corpus import document_key, keyed_rows, text_or_empty, unfold
 from starloom.llm.pigeonhole import hamming_links
+from starloom.llm.workers import share_code
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup_join
 from starloom.operators.sizing import on_all_cores
@@ -75,6 +76,7 @@ def drop_near_duplicates(
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    share_code(docs.sparkSession)
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("text"))
     schema = StructType([texts.schema["key"]]).add("fingerprint", LongType())
     return materialize(on_all_cores(texts).mapInArrow(partial(_hash_texts, shingle_words), schema))

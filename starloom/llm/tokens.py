@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starloom.llm.arrays import boundaries, ranges
+from starloom.llm.workers import share_code
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level BPE splits a text before it merges.
@@ -33,6 +34,7 @@ LONGEST_QUICK_WORD = 256
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors; by default the one in the folder `TOKENIZER_DIR`."""
+    share_code(spark)
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from starloom.llm.corpus import literal
 from starloom.llm.norm_buckets import SLACK, Vectors, search
+from starloom.llm.workers import share_code
 from starloom.operators.keyed import top_per_key
 from starloom.scratch import materialize, materialize_measured
 
@@ -48,6 +49,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    share_code(vectors.sparkSession)
     types = [side.schema["embedding"].dataType.elementType for side in (queries, vectors)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in types) else "double"
     queries, query_totals = _measured(_usable(queries, number))
