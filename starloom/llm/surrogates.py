@@ -43,7 +43,7 @@ def replace_personal_data(
 
     surrogate = written_like(kind, surface, F.col("surrogate")).alias("surrogate")
     in_order = F.sort_array(F.collect_set(F.struct("at", "lead", "kind", surrogate)))
-    edits = (
+    edits = materialize(
         lookup_join(mentions, assign_surrogates(mentions, secret), _ENTITY, "inner")
         .groupBy("key")
         .agg(in_order.alias("edits"))
@@ -52,7 +52,8 @@ def replace_personal_data(
     text = F.col("row.text")
     fillers = F.transform("edits", lambda edit: F.concat(edit["lead"], edit["surrogate"]))
     rewritten = F.when(F.isnotnull("edits"), interleave(between_mentions(text), fillers))
-    rows = keyed_rows(docs).join(materialize(edits), "key", "left").withColumn("new", rewritten)
+    # The edits grow with the corpus, so they are never broadcast.
+    rows = keyed_rows(docs).join(edits.hint("merge"), "key", "left").withColumn("new", rewritten)
     results = {"text": F.coalesce("new", text)}
     if length_column in docs.columns:
         length = F.length("new").cast(docs.schema[length_column].dataType)
