@@ -11,6 +11,7 @@ ROWS_WITHOUT_INPUT = {
     "build_calendar": 11_322,
     "quality_report": 48,
     "warehouse_resume_after_stop": 8,
+    "warehouse_run_ledger": 8,
 }
 
 
