@@ -3,17 +3,19 @@
 Sorted by the hashes of their turns, conversations arrive in depth-first order. A task then needs
 only the path to the last conversation: what the next one shares with it is in the tree already,
 and the rest is appended. An opening that very many conversations share, such as a system prompt,
-is cut along that order into slices of bounded size, which go to different tasks.
+is cut along that order into slices of bounded size, which go to different tasks. A conversation
+that opens like no other becomes a tree where it is, without a second shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, takewhile
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,11 +23,15 @@ from starloom.llm.arrays import as_batch, bundles, rows_of
 from starloom.llm.chat_template import ChatTemplate, EncodedTurn, Turn, parse, unescape
 from starloom.llm.corpus import text_or_empty
 from starloom.llm.tokens import load_encoder, share_tokenizer
+from starloom.operators.joins import lookup_join
+from starloom.operators.keyed import stack
 from starloom.operators.ordered import OrderedGroups
+from starloom.scratch import materialize
 
 MAX_TREE_TOKENS = 32_768
 SLICE_BYTES = 2**20
 _TURN_BYTES = 32
+_ENCODED_CHARS = 2 * 2**20
 _BATCH_TOKENS = 2**19
 
 _SPAN = [("start", pa.int32()), ("end", pa.int32())]
@@ -74,24 +80,23 @@ def build_trees(
     text; repeated rows all stay. A null role or text is empty, and null ids form one conversation.
     Other columns are ignored, and no rows give no trees. Trees do not depend on partitioning.
     """
-    said = [text_or_empty("role").alias("role"), text_or_empty().alias("text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.transform(in_order, lambda row: F.array(row["role"], row["text"])).alias("turns")
+    said = F.array(text_or_empty("role"), text_or_empty())
+    conversations = _in_order(turns, said)
+    places = materialize(_places_under_shared_roots(turns, said, slice_bytes))
+    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merging = (
+        conversations.join(places, "key")
+        .repartition(partitions, "root", "slice")
+        .sortWithinPartitions("root", "slice", "before")
+        .select(F.array("root", "slice").alias("group"), "key.conv_id", "turns")
+    )
+    alone = conversations.join(places, "key", "left_anti").select(
+        F.array("key.conv_id").alias("group"), "key.conv_id", "turns"
     )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    conversations = conversations.withColumn("path", path).withColumn("root", F.get("path", 0))
 
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_file)
     grow = partial(_grow_trees, tokenizer, max_tokens, train_end_marker)
-    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        conversations.join(_later_slices(conversations, slice_bytes), "conv_id", "left")
-        .repartition(partitions, "root", "slice")
-        .sortWithinPartitions("root", "slice", "path", "conv_id")
-        .select("root", "slice", "conv_id", "turns")
-        .mapInArrow(grow, from_arrow_schema(_TREES))
-    )
+    return stack([part.mapInArrow(grow, from_arrow_schema(_TREES)) for part in (merging, alone)])
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -158,35 +163,53 @@ def _sight(node: dict) -> list[dict]:
     return [*spans, {"start": start, "end": node["end"]}]
 
 
-def _later_slices(conversations: DataFrame, slice_bytes: int) -> DataFrame:
-    """The `slice` of each conversation that has `slice_bytes` before it under the same root."""
-    size = F.aggregate(
-        F.flatten("turns"),
-        F.size("turns").cast("long") * _TURN_BYTES,
-        lambda total, part: total + F.octet_length(part),
+def _in_order(turns: DataFrame, value: Column) -> DataFrame:
+    """Per conversation, its `key` and the `value` of each of its `turns`."""
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", value.alias("value"))))
+    return turns.groupBy(key).agg(ordered["value"].alias("turns"))
+
+
+def _places_under_shared_roots(turns: DataFrame, said: Column, slice_bytes: int) -> DataFrame:
+    """For each conversation that opens like another: its `root`, the bytes `before` it there in
+    depth-first order, and its `slice`. Only hashes and sizes are shuffled for this."""
+    size = F.octet_length(F.array_join(said, "")).cast("long") + _TURN_BYTES
+    outlines = _in_order(turns, F.struct(F.xxhash64(said).alias("hash"), size.alias("size")))
+    outlines = outlines.select(
+        "key",
+        F.get("turns.hash", 0).alias("root"),
+        F.col("turns.hash").alias("path"),
+        F.aggregate("turns.size", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"),
+    )
+    ordered = OrderedGroups.slicing_hot(outlines, ["root"], ["path", "key"])
+    shared = ordered.rows.groupBy("root").count().where("count > 1").select("root")
+    placed = ordered.with_preceding(sums={"before": F.col("size")}).rows
+    return lookup_join(placed, shared, ["root"], "left_semi", keys_as_in=ordered.rows).select(
+        "key", "root", "before", F.floor(F.col("before") / slice_bytes).alias("slice")
     )
-    sizes = conversations.select("conv_id", "root", "path", size.alias("size"))
-    ordered = OrderedGroups.slicing_hot(sizes, ["root"], ["path", "conv_id"])
-    before = ordered.with_preceding(sums={"before": F.col("size")}).rows
-    sliced = before.select("conv_id", F.floor(F.col("before") / slice_bytes).alias("slice"))
-    return sliced.where(F.col("slice") > 0)
 
 
 def _grow_trees(
     tokenizer: Broadcast, max_tokens: int, train_end_marker: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    template = ChatTemplate(load_encoder(tokenizer.value))
+    def conversations() -> Iterator[tuple]:
+        for rows in bundles(rows_of(batches), _characters, _ENCODED_CHARS):
+            template = ChatTemplate(load_encoder(tokenizer.value))
+            distinct = list({Turn(*turn) for *_, said in rows for turn in said})
+            encoded = dict(zip(distinct, template.encode(distinct, train_end_marker)))
+            for group, conv_id, said in rows:
+                turns = [Turn(*turn) for turn in said]
+                yield group, conv_id, turns, [encoded[turn] for turn in turns]
 
     def trees() -> Iterator[_Tree]:
-        for _, conversations in groupby(rows_of(batches), key=lambda row: row[:2]):
+        for _, members in groupby(conversations(), key=itemgetter(0)):
             tree = _Tree()
-            for *_, conv_id, said in conversations:
-                turns = [Turn(*turn) for turn in said]
-                tail = template.encode(turns[tree.shared(turns) :], train_end_marker)
+            for _, conv_id, turns, encoded in members:
+                tail = encoded[tree.shared(turns) :]
                 added = sum(len(turn.ids) for turn in tail)
                 if tree.tokens and added and tree.tokens + added > max_tokens:
                     yield tree
-                    tree, tail = _Tree(), template.encode(turns, train_end_marker)
+                    tree, tail = _Tree(), encoded
                 tree.add(conv_id, turns, tail)
             yield tree
 
@@ -194,6 +217,10 @@ def _grow_trees(
         yield as_batch([tree.row() for tree in finished], _TREES)
 
 
+def _characters(conversation: tuple) -> int:
+    return sum(len(role) + len(text) + _TURN_BYTES for role, text in conversation[-1])
+
+
 def _read_tree(template: ChatTemplate, *tree: pa.Scalar) -> Iterator[tuple]:
     tree_id, nodes, conversations = (tree[at].as_py() for at in (0, 4, 5))
     ids, positions, loss_mask = (cell.values.to_numpy(zero_copy_only=False) for cell in tree[1:4])

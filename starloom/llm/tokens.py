@@ -55,12 +55,13 @@ class Encoder:
         self.size = self.tokenizer.get_vocab_size()
 
         settings = json.loads(definition)
-        self._added = [token["content"].encode() for token in settings["added_tokens"]]
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._added = [token.encode() for token in added]
         self._quick = None
         if _is_plain_byte_level(settings):
             ranks = _byte_ranks(settings["model"]["vocab"], self._added)
             self._quick = tiktoken.Encoding(
-                "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+                "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
             )
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
@@ -90,6 +91,8 @@ class Encoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids of whole characters."""
+        if self._quick is not None:
+            return self._quick.decode(ids.tolist())
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def _encode_each(self, texts: Sequence[str]) -> list[list[int]]:
