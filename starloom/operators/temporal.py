@@ -42,7 +42,8 @@ def timeline(
     """
     newest_first = -F.timestamp_diff("MICROSECOND", unknown_instant(), F.col("valid_from"))
     ties = [part for name in columns for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    stretches = _stretches(history, key)
+    bounds = _day_bounds(history, key)
+    stretches = bounds.select(key, F.inline(F.transform("_days", _stretch)))
     versions = history.select(
         key,
         _next_midnight(F.col("valid_from")).alias("_start"),
@@ -50,7 +51,7 @@ def timeline(
         F.struct(newest_first.alias("_age"), *ties).alias("_version"),
     )
     spans = (
-        _cut_into_segments(versions.where(F.col("_start") < F.col("_end")), stretches, key)
+        _cut_into_segments(versions.where(F.col("_start") < F.col("_end")), bounds, key)
         .groupBy(key, "_segment", "_start", "_end")
         .agg(F.min("_version").alias("_version"))
     )
@@ -170,30 +171,33 @@ def inclusive_match_counts(history: DataFrame, key: str, name: str) -> DataFrame
     )
 
 
-def _stretches(history: DataFrame, key: str) -> DataFrame:
-    """The days between each two bounds of a key, in segments of about the root of their number."""
+def _day_bounds(history: DataFrame, key: str) -> DataFrame:
+    """Per key, the sorted `_days` on which a version starts or ends, and how many of them make a
+    segment: about the root of their number."""
     bounds = F.array(_next_midnight(F.col("valid_from")), _next_midnight(F.col("valid_to")))
-    in_time = Window.partitionBy(key).orderBy("from_day")
-    whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_segment = F.greatest(F.ceil(F.sqrt(F.count("*").over(whole_key))), F.lit(BLOCK_DAYS))
-    segment = ((F.row_number().over(in_time) - 1) / per_segment).cast("int")
+    per_segment = F.greatest(F.ceil(F.sqrt(F.size("_days"))), F.lit(BLOCK_DAYS))
     return (
-        history.select(key, F.explode(F.array_compact(bounds)).alias("from_day"))
-        .distinct()
-        .withColumns({"until_day": _following_day(key), "_segment": segment})
+        history.where(F.isnotnull(key))
+        .select(key, F.explode(bounds).alias("_day"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("_day")).alias("_days"))
+        .withColumn("_per_segment", per_segment)
     )
 
 
-def _cut_into_segments(spans: DataFrame, stretches: DataFrame, key: str) -> DataFrame:
-    """Each span once per segment that it touches, cut to it, so that covering spans are alike."""
-    cuts = (
-        stretches.where(F.col("_segment") > 0)
-        .groupBy(key, "_segment")
-        .agg(F.min("from_day").alias("from_day"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list("from_day")).alias("_cuts"))
+def _stretch(from_day: Column, at: Column) -> Column:
+    return F.struct(
+        from_day.alias("from_day"),
+        F.coalesce(F.get("_days", at + 1), F.lit(FOREVER)).alias("until_day"),
+        (at / F.col("_per_segment")).cast("int").alias("_segment"),
     )
 
+
+def _cut_into_segments(spans: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
+    """Each span once per segment that it touches, cut to it, so that covering spans are alike."""
+    starts = F.filter("_days", lambda _, at: (at > 0) & (at % F.col("_per_segment") == 0))
+    cuts = bounds.where(F.size("_days") > BLOCK_DAYS).select(key, starts.alias("_cuts"))
+
     def segment_of(day_number: Column) -> Column:
         return F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= day_number)), F.lit(0))
 
