@@ -24,7 +24,6 @@ from starloom.llm.chat_template import ChatTemplate, EncodedTurn, Turn, parse, u
 from starloom.llm.corpus import text_or_empty
 from starloom.llm.tokens import load_encoder, share_tokenizer
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import stack
 from starloom.operators.ordered import OrderedGroups
 from starloom.scratch import materialize
 
@@ -90,13 +89,16 @@ def build_trees(
         .sortWithinPartitions("root", "slice", "before")
         .select(F.array("root", "slice").alias("group"), "key.conv_id", "turns")
     )
-    alone = conversations.join(places, "key", "left_anti").select(
-        F.array("key.conv_id").alias("group"), "key.conv_id", "turns"
+    # An anti join would be pushed below the grouping, which both branches could then not share.
+    alone = (
+        conversations.join(places, "key", "left")
+        .where(F.isnull("root"))
+        .select(F.array("key.conv_id").alias("group"), "key.conv_id", "turns")
     )
 
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_file)
     grow = partial(_grow_trees, tokenizer, max_tokens, train_end_marker)
-    return stack([part.mapInArrow(grow, from_arrow_schema(_TREES)) for part in (merging, alone)])
+    return merging.union(alone).mapInArrow(grow, from_arrow_schema(_TREES))
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
