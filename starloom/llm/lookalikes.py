@@ -17,6 +17,7 @@ from starloom.llm.names import SCRIPTS
 EXACT_FORMAT_ATTEMPTS = 4
 
 _NUMBER_KINDS = ("phone", "card", "national_id")
+_CASELESS_KINDS = ("email", "ipv6_address")
 _SMALL_LETTERS = [
     *(letters for script in SCRIPTS.values() for letters in (script.vowels, script.consonants)),
     "àáâäèéêëìíîïòóôöùúûü",
@@ -33,7 +34,8 @@ def value_of(kind: Column, surface: Column) -> Column:
     """The form that all ways of writing one entity share."""
     return (
         F.when(kind.isin(*_NUMBER_KINDS), F.regexp_replace(surface, r"\D", ""))
-        .when(kind == "email", F.lower(surface))
+        .when(kind == "iban", F.replace(surface, F.lit(" ")))
+        .when(kind.isin(*_CASELESS_KINDS), F.lower(surface))
         .otherwise(surface)
     )
 
@@ -44,9 +46,11 @@ def written_like(kind: Column, surface: Column, stand_in: Column) -> Column:
     def cased(model: Column, character: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
+    recased = _join(F.zip_with(_chars(surface), _chars(stand_in), cased))
     return (
         F.when(kind.isin(*_NUMBER_KINDS), interleave(F.split(surface, r"\d"), _chars(stand_in)))
-        .when(kind == "email", _join(F.zip_with(_chars(surface), _chars(stand_in), cased)))
+        .when(kind == "iban", interleave(F.split(surface, r"\w"), _chars(stand_in)))
+        .when(kind.isin(*_CASELESS_KINDS), recased)
         .otherwise(stand_in)
     )
 
@@ -60,7 +64,7 @@ def draw_stand_in(kind: Column, value: Column, style: Column, seed: Column, atte
     """A value of the same kind, script and format, decided by `seed`.
 
     - An email address keeps its top-level domain and its pattern of letters and digits.
-    - A card number keeps its network digit and has a valid check digit.
+    - A card number keeps its network digit and an IBAN its country; check digits are valid.
     - An IP address is valid and keeps the width of each octet.
     - A name keeps its script and gender, and stays a given or a family name.
     """
@@ -77,8 +81,9 @@ def draw_stand_in(kind: Column, value: Column, style: Column, seed: Column, atte
         .when(kind == "email", F.concat(_scramble(below_top, seed), top_level))
         .when(kind == "ip_address", _ip_address(value, seed, keep_widths=not extra))
         .when(kind == "card", let(card_body, _with_check_digit))
+        .when(kind == "iban", _iban(value, seed))
         .when(kind.isin(*_NUMBER_KINDS), F.concat(leading_digit, _scramble(rest, seed)))
-        .when(value.rlike(r"\A\p{XDigit}+\z"), _scramble(longer, seed, _HEX_CLASSES))
+        .when(value.rlike(r"\A[\p{XDigit}:]+\z"), _scramble(longer, seed, _HEX_CLASSES))
         .otherwise(_scramble(longer, seed))
     )
 
@@ -107,6 +112,20 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(value: Column, seed: Column) -> Column:
+    """Another account in the same country, with check digits by ISO 7064."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def checked(account: Column) -> Column:
+        country = F.substring(value, 1, 2)
+        remainder = F.aggregate(_chars(F.concat(account, country, F.lit("00"))), F.lit(0), carry)
+        return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+    return let(_scramble(F.substr(value, F.lit(5)), seed), checked)
+
+
 def _ip_address(value: Column, seed: Column, keep_widths: bool) -> Column:
     def redraw(octet: Column, at: Column) -> Column:
         if not keep_widths:

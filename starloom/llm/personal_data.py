@@ -19,6 +19,8 @@ from starloom.llm.names import FEMALE_LAST_LETTERS, NEUTRAL_TITLES, SCRIPTS, TIT
 _ALNUM = r"\p{LC}\p{Nd}"
 _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_SHORTENED = rf"(?::{_HEXTET}){{1,5}}"
 _LABEL = rf"[{_ALNUM}-]{{1,63}}+"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
@@ -38,6 +40,8 @@ SHAPES = (
     Shape("card", r"(?<!\d\.)(?!(?:(?:19|20)\d\d[ -]){2})\d{4}(?:[ -]?\d{4}){3}"),
     Shape("card", r"(?<!\d\.)3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Shape("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Shape("ipv6_address", rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}{_SHORTENED})"),
+    Shape("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Shape("national_id", r"\d{3}-\d\d-\d{4}"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?)?"),
     Shape(
