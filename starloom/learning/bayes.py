@@ -33,7 +33,7 @@ class NaiveBayes:
         """The likeliest `label` of each `text_id`, from its distinct `terms`.
 
         Unknown terms are ignored and ties go to the smaller label. Without examples there are no
-        rows. One row per label is brought to the driver.
+        rows. Only one row per label is collected.
         """
         examples = F.max(F.when(F.col("term") == ANY_TEXT, F.col("count")))
         totals = sorted(self.counts.groupBy("label").agg(F.sum("count"), examples).collect())
