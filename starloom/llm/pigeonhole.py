@@ -26,7 +26,7 @@ from starloom.scratch import materialize
 
 BITS = 64
 # What a probe and a meeting point cost, counted in candidates compared.
-PROBE_COST = 4
+PROBE_COST = 8
 MEETING_COST = 16
 # Estimates list the sizes of the largest buckets, and take a mean for all others.
 LISTED_BUCKETS = 2**16
