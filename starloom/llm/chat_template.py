@@ -16,7 +16,7 @@ from starloom.llm.tokens import Encoder
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
-_TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
+_TURN = re.compile(f"{re.escape(START)}([^\n]*)\n([^<]*(?:<(?!\\|)[^<]*)*){re.escape(END)}\n")
 
 
 class Turn(NamedTuple):
@@ -65,7 +65,7 @@ class ChatTemplate:
             loss_mask = np.zeros(len(ids), bool)
             first = 1 + len(header)
             loss_mask[first : first + len(body) + train_end_marker] = turn.role == TRAINED_ROLE
-            found.append(EncodedTurn(ids.astype(np.int32), loss_mask))
+            found.append(EncodedTurn(ids.astype("<i4"), loss_mask))
         return found
 
     def decode(self, ids: np.ndarray) -> str:

@@ -9,7 +9,7 @@ that opens like no other becomes a tree where it is, without a second shuffle.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, takewhile
+from itertools import groupby, pairwise, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -38,9 +38,9 @@ _NODE = [*_SPAN, ("ancestors", pa.list_(pa.struct(_SPAN))), ("weight", pa.int32(
 _TREES = pa.schema(
     {
         "tree_id": pa.int64(),
-        "token_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
-        "loss_mask": pa.list_(pa.bool_()),
+        "token_ids": pa.binary(),
+        "position_ids": pa.binary(),
+        "loss_mask": pa.binary(),
         "nodes": pa.list_(pa.struct(_NODE)),
         "conversations": pa.list_(pa.struct([("conv_id", pa.int64()), ("node", pa.int32())])),
     }
@@ -74,6 +74,9 @@ def build_trees(
       and to its own node up to itself. `weight` counts the conversations that share the turn.
     - `conversations`: each `conv_id` with the `node` of its last turn.
 
+    Ids and positions are little-endian 32-bit numbers and the mask has a byte per token, as
+    `numpy.frombuffer` reads them.
+
     A tree is closed before it would pass `max_tokens`, and the next one repeats the shared turns;
     a longer conversation is not cut. Turns are ordered by number, null last, then by role and
     text; repeated rows all stay. A null role or text is empty, and null ids form one conversation.
@@ -111,10 +114,9 @@ def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> D
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = ChatTemplate(load_encoder(tokenizer.value))
-        for batch in batches:
-            found = (row for tree in zip(*batch.columns) for row in _read_tree(template, *tree))
-            for rows in bundles(found, lambda row: row[-1], _BATCH_TOKENS):
-                yield as_batch(rows, _CONVERSATIONS)
+        found = (row for tree in rows_of(batches) for row in _read_tree(template, tree))
+        for rows in bundles(found, itemgetter(-1), _BATCH_TOKENS):
+            yield as_batch(rows, _CONVERSATIONS)
 
     return trees.select(*_TREES.names).mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
@@ -145,15 +147,15 @@ class _Tree:
             self._path.append((turn, len(self._nodes)))
             self._nodes.append(dict(start=start, end=self.tokens, ancestors=ancestors, weight=0))
             self._turns.append(encoded)
-            self._positions.append(np.arange(depth, depth + len(encoded.ids), dtype=np.int32))
+            self._positions.append(np.arange(depth, depth + len(encoded.ids), dtype="<i4"))
         for _, node in self._path:
             self._nodes[node]["weight"] += 1
         self._conversations.append((conv_id, self._path[-1][1]))
 
     def row(self) -> tuple:
         """The finished tree."""
-        ids, loss_mask = map(np.concatenate, zip(*self._turns))
-        tree_id, positions = self._conversations[0][0], np.concatenate(self._positions)
+        ids, loss_mask = map(b"".join, zip(*self._turns))
+        tree_id, positions = self._conversations[0][0], b"".join(self._positions)
         return tree_id, ids, positions, loss_mask, self._nodes, self._conversations
 
 
@@ -223,14 +225,16 @@ def _characters(conversation: tuple) -> int:
     return sum(len(role) + len(text) + _TURN_BYTES for role, text in conversation[-1])
 
 
-def _read_tree(template: ChatTemplate, *tree: pa.Scalar) -> Iterator[tuple]:
-    tree_id, nodes, conversations = (tree[at].as_py() for at in (0, 4, 5))
-    ids, positions, loss_mask = (cell.values.to_numpy(zero_copy_only=False) for cell in tree[1:4])
+def _read_tree(template: ChatTemplate, tree: tuple) -> Iterator[tuple]:
+    tree_id, token_ids, position_ids, loss_mask, nodes, conversations = tree
+    per_token = np.frombuffer(token_ids, "<i4"), np.frombuffer(loss_mask, bool)
+    positions = np.frombuffer(position_ids, "<i4")
     for conversation in conversations:
-        spans = _sight(nodes[conversation["node"]])
-        seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-        edges = np.flatnonzero(np.diff(loss_mask[seen], prepend=False, append=False))
-        trained = [unescape(template.decode(run)) for run in np.split(ids[seen], edges)[1::2]]
-        formatted = template.decode(ids[seen])
-        tokens = int(positions[seen[-1]]) + 1
+        spans = [slice(span["start"], span["end"]) for span in _sight(nodes[conversation["node"]])]
+        ids, mask = (np.concatenate([values[span] for span in spans]) for values in per_token)
+        # A conversation opens with a marker, so every second run of the mask is trained on.
+        edges = [0, *(np.flatnonzero(mask[1:] != mask[:-1]) + 1).tolist(), len(ids)]
+        runs = [template.decode(ids[start:end]) for start, end in pairwise(edges)]
+        formatted, trained = "".join(runs), list(map(unescape, runs[1::2]))
+        tokens = int(positions[spans[-1].stop - 1]) + 1
         yield conversation["conv_id"], tree_id, formatted, parse(formatted), trained, tokens

@@ -6,6 +6,7 @@ All chat turns here are made up for the test.
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,11 +60,12 @@ def test_each_token_sees_exactly_what_it_would_see_in_its_own_conversation(spark
     prefixes = Counter(tuple(t[: n + 1]) for t in BRANCHING.values() for n in range(len(t)))
     sights = []
     for tree in trees:
-        assert len(tree.token_ids) == sum(node.end - node.start for node in tree.nodes)
+        ids, positions = (np.frombuffer(raw, "<i4") for raw in (tree.token_ids, tree.position_ids))
+        assert len(ids) == len(tree.loss_mask) == sum(node.end - node.start for node in tree.nodes)
         for node in tree.nodes:
             seen = [at for span in [*node.ancestors, node] for at in range(span.start, span.end)]
-            assert [tree.position_ids[at] for at in sorted(seen)] == list(range(len(seen)))
-            tokens = [tree.token_ids[at] for at in seen], [tree.loss_mask[at] for at in seen]
+            assert positions[sorted(seen)].tolist() == list(range(len(seen)))
+            tokens = ids[seen].tolist(), [tree.loss_mask[at] for at in seen]
             sights.append((tokens, node.weight))
     assert sorted(sights) == sorted((flat(prefix), count) for prefix, count in prefixes.items())
 
@@ -87,7 +89,7 @@ def test_odd_rows_come_back_exactly(spark):
 
 def test_the_end_marker_can_be_trained_too(spark):
     (tree,) = build_trees(turn_rows(spark, {6: BRANCHING[6]}), train_end_marker=True).collect()
-    assert tree.loss_mask[-4:] == [False, True, True, False] and sum(tree.loss_mask) == 2
+    assert list(tree.loss_mask[-4:]) == [0, 1, 1, 0] and sum(tree.loss_mask) == 2
 
 
 def test_a_hot_opening_is_split_into_bounded_trees_whatever_the_partitioning(spark, as_if_large):
@@ -100,7 +102,7 @@ def test_a_hot_opening_is_split_into_bounded_trees_whatever_the_partitioning(spa
     first = trees()
     rows = sorted(first.collect())
     assert turns_read(first) == conversations
-    assert all(len(row.token_ids) <= 120 and len(row.conversations) < 40 for row in rows)
+    assert all(len(row.loss_mask) <= 120 and len(row.conversations) < 40 for row in rows)
     assert len(rows) < 20
     with configured(spark, {"spark.sql.shuffle.partitions": "9"}):
         assert sorted(trees().collect()) == rows
