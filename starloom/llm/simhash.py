@@ -71,8 +71,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component, one row with the smallest id, with all its columns unchanged."""
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    kept = leaders.where("leads").select(F.col("leader").alias("key"))
-    return unfold(keyed_rows(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]))
+    kept = keyed_rows(docs).join(leaders.where("leads"), F.col("key") == F.col("leader"))
+    return unfold(kept.dropDuplicates(["leader"]))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
