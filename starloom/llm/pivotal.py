@@ -30,7 +30,8 @@ def round_dependently(
     `items` has a unique `key`, a `group`, the `group_items` it holds (an estimate will do),
     `weight` and `chance`; other columns are carried. One item per group is left over at the root.
     If `unbiased` it is drawn by its chance, so every item keeps its chance exactly and the total is
-    missed by less than that item's weight. Otherwise it is rounded, which halves that bound.
+    missed by less than that item's weight. Otherwise it is rounded, which halves that bound, and
+    the root steers (see `pivot`) so that a light item is left over rather than an outsized one.
     Items without weight are drawn on their own. The outcome depends only on the items and `seed`.
     """
     share_code(items.sparkSession)
@@ -43,8 +44,9 @@ def round_dependently(
     while True:
         nodes = F.ceil(F.col("nodes") / fan_in)
         pending = pending.withColumns({"nodes": nodes, "node": F.pmod("node", nodes)})
+        settle = _settler(len(levels), steer_root=not unbiased)
         met, measured = materialize_measured(
-            pending.groupBy("group", "node").applyInArrow(_settler(len(levels)), pending.schema),
+            pending.groupBy("group", "node").applyInArrow(settle, pending.schema),
             residuals=F.count_if(goes_up),
         )
         levels.append(met.where(~goes_up))
@@ -59,32 +61,51 @@ def round_dependently(
 
 
 def pivot(
-    weights: Sequence[float], chances: Sequence[float], draws: Sequence[float]
+    weights: Sequence[float], chances: Sequence[float], draws: Sequence[float], steer: bool = False
 ) -> list[float]:
-    """The chances after the item still open has met each next one, given a uniform draw each."""
+    """The chances after the item still open has met each next one, given a uniform draw each.
+
+    With `steer`, a draw is overruled if it leaves an item that those still to come can neither
+    fill nor empty, and the other outcome comes closer. Only an item that outweighs all later ones
+    together can be left so; its chance, and theirs, then give way to the total.
+    """
     chances, held = list(chances), None
-    for new, draw in enumerate(draws):
-        if not (weights[new] > 0 and 0 < chances[new] < 1):
-            continue
+    open_items = [at for at, chance in enumerate(chances) if weights[at] > 0 and 0 < chance < 1]
+    weight_ahead = sum(weights[item] for item in open_items)
+    mass_ahead = sum(weights[item] * chances[item] for item in open_items)
+
+    def stranded(mass: float, winner: int, loser: int) -> float:
+        """By how much the total must be missed at least, if `winner` takes all it can of `mass`."""
+        left, kept = (winner, mass) if mass < weights[winner] else (loser, mass - weights[winner])
+        return max(0.0, min(kept + mass_ahead - weight_ahead, weights[left] - kept - mass_ahead))
+
+    for new in open_items:
+        weight_ahead -= weights[new]
+        mass_ahead -= weights[new] * chances[new]
         if held is None:
             held = new
             continue
         held_mass = weights[held] * chances[held]
         mass = held_mass + weights[new] * chances[new]
         least, most = max(0.0, mass - weights[new]), min(weights[held], mass)
-        winner, loser = (held, new) if draw * (most - least) < held_mass - least else (new, held)
+        held_wins = draws[new] * (most - least) < held_mass - least
+        winner, loser = (held, new) if held_wins else (new, held)
+        if steer and stranded(mass, loser, winner) < stranded(mass, winner, loser):
+            winner, loser = loser, winner
         chances[winner] = min(1.0, mass / weights[winner])
         chances[loser] = max(0.0, (mass - weights[winner]) / weights[loser])
         held = next((item for item in (winner, loser) if 0 < chances[item] < 1), None)
     return chances
 
 
-def _settler(level: int) -> Callable[[pa.Table], pa.Table]:
+def _settler(level: int, steer_root: bool) -> Callable[[pa.Table], pa.Table]:
     def settle(node: pa.Table) -> pa.Table:
         """Heavy items meet first, so that the residual tends to be a light one."""
         node = node.sort_by([("weight", "descending"), ("lot", "ascending")])
         draws = np.random.default_rng([level, node["lot"][0].as_py()]).random(node.num_rows)
-        chances = pivot(node["weight"].to_pylist(), node["chance"].to_pylist(), draws.tolist())
+        weights, chances = (node[name].to_pylist() for name in ("weight", "chance"))
+        is_root = node["nodes"][0].as_py() <= 1
+        chances = pivot(weights, chances, draws.tolist(), steer=steer_root and is_root)
         return node.set_column(node.column_names.index("chance"), "chance", pa.array(chances))
 
     return settle

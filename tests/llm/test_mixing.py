@@ -58,6 +58,33 @@ def test_pivoting_keeps_the_mass_always_and_each_chance_on_average():
     assert outcomes.mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
+@pytest.mark.parametrize("chance", [0.1, 0.3, 0.7, 0.9])
+def test_steering_never_strands_mass_in_an_outsized_item(chance):
+    weights = np.array([2000, *range(45, 0, -1)])
+
+    def misses(steer):
+        draws = np.random.default_rng(0).random((300, len(weights))).tolist()
+        outcomes = [pivot(weights.tolist(), [chance] * len(weights), row, steer) for row in draws]
+        return abs(np.round(outcomes) @ weights - chance * weights.sum())
+
+    assert misses(steer=True).max() < 10 < 200 < misses(steer=False).max()
+
+
+def test_steering_keeps_the_chances_of_ordinary_items():
+    weights, chances = list(range(60, 0, -1)), [0.3] * 60
+    draws = np.random.default_rng(0).random((4000, 60)).tolist()
+    outcomes = np.array([pivot(weights, chances, row, steer=True) for row in draws])
+    assert outcomes.mean(axis=0)[:45] == pytest.approx(chances[:45], abs=0.03)
+
+
+def test_sources_with_one_outsized_document_come_near_their_targets(spark):
+    lengths = [(source, words) for source in range(12) for words in (2000, *range(1, 46))]
+    rows = [(n, prose(n, words), "en", str(source)) for n, (source, words) in enumerate(lengths)]
+    planned = plan_mix(documents(spark, rows), Mix(named_weights({}, 1), 0.3, unbiased=False))
+    taken = planned.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")))
+    assert [abs(words - target) < 10 for _, target, words in tuples(taken)] == [True] * 12
+
+
 def test_a_deep_tree_is_exact_for_a_hot_group_and_unbiased_for_single_items(spark):
     is_hot = F.col("id") < 1000
     items = spark.range(2000).select(
