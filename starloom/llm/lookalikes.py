@@ -1,8 +1,8 @@
 """Made-up values that look like the real ones they stand for. Built-in functions only.
 
 A mention's `surface` is how it is written. Its `value` is what makes it the same entity as another
-mention: the digits of a number, or an address in small letters. Stand-ins are drawn for values and
-then written in the manner of each surface.
+mention: the digits of a number, an address in small letters, or a name in capitals. Stand-ins are
+drawn for values and then written in the manner of each surface.
 """
 
 from string import digits
@@ -17,7 +17,7 @@ from starloom.llm.names import SCRIPTS
 EXACT_FORMAT_ATTEMPTS = 4
 
 _NUMBER_KINDS = ("phone", "card", "national_id")
-_CASELESS_KINDS = ("email", "ipv6_address")
+_CASELESS_KINDS = ("email", "ipv6_address", "mac_address")
 _SMALL_LETTERS = [
     *(letters for script in SCRIPTS.values() for letters in (script.vowels, script.consonants)),
     "àáâäèéêëìíîïòóôöùúûü",
@@ -36,6 +36,7 @@ def value_of(kind: Column, surface: Column) -> Column:
         F.when(kind.isin(*_NUMBER_KINDS), F.regexp_replace(surface, r"\D", ""))
         .when(kind == "iban", F.replace(surface, F.lit(" ")))
         .when(kind.isin(*_CASELESS_KINDS), F.lower(surface))
+        .when(kind == "name", F.upper(surface))
         .otherwise(surface)
     )
 
@@ -51,6 +52,7 @@ def written_like(kind: Column, surface: Column, stand_in: Column) -> Column:
         F.when(kind.isin(*_NUMBER_KINDS), interleave(F.split(surface, r"\d"), _chars(stand_in)))
         .when(kind == "iban", interleave(F.split(surface, r"\w"), _chars(stand_in)))
         .when(kind.isin(*_CASELESS_KINDS), recased)
+        .when((kind == "name") & (surface != F.upper(surface)), F.initcap(F.lower(stand_in)))
         .otherwise(stand_in)
     )
 
@@ -66,6 +68,7 @@ def draw_stand_in(kind: Column, value: Column, style: Column, seed: Column, atte
     - An email address keeps its top-level domain and its pattern of letters and digits.
     - A card number keeps its network digit and an IBAN its country; check digits are valid.
     - An IP address is valid and keeps the width of each octet.
+    - A street address keeps the width of its house number, which never starts with 0.
     - A name keeps its script and gender, and stays a given or a family name.
     """
     extra = max(attempt + 1 - EXACT_FORMAT_ATTEMPTS, 0)
@@ -77,12 +80,12 @@ def draw_stand_in(kind: Column, value: Column, style: Column, seed: Column, atte
     below_top = F.left(longer, F.length(longer) - F.length(top_level))
     card_body = F.concat(first, _scramble(F.substr(rest, F.lit(2)), seed))
     return (
-        F.when(kind == "name", _name(value, style, seed, extra))
+        F.when(kind == "name", F.upper(_name(value, style, seed, extra)))
         .when(kind == "email", F.concat(_scramble(below_top, seed), top_level))
         .when(kind == "ip_address", _ip_address(value, seed, keep_widths=not extra))
         .when(kind == "card", let(card_body, _with_check_digit))
         .when(kind == "iban", _iban(value, seed))
-        .when(kind.isin(*_NUMBER_KINDS), F.concat(leading_digit, _scramble(rest, seed)))
+        .when(kind.isin(*_NUMBER_KINDS, "street"), F.concat(leading_digit, _scramble(rest, seed)))
         .when(value.rlike(r"\A[\p{XDigit}:]+\z"), _scramble(longer, seed, _HEX_CLASSES))
         .otherwise(_scramble(longer, seed))
     )

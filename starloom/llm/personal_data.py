@@ -2,7 +2,7 @@
 
 Identifiers are found by their shape. A person is found by a form of address, or by a common given
 name before another capitalised word; from then on each word of that name is a mention wherever it
-stands in the same text, so "Smith" alone is caught once "Anna Smith" was.
+stands in the same text, so "Smith" and "SMITH" alone are caught once "Anna Smith" was.
 """
 
 import re
@@ -20,18 +20,26 @@ _ALNUM = r"\p{LC}\p{Nd}"
 _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
+_HEX_PAIR = r"\p{XDigit}{2}"
 _SHORTENED = rf"(?::{_HEXTET}){{1,5}}"
 _LABEL = rf"[{_ALNUM}-]{{1,63}}+"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+_STREET_TYPE = r"(?:Street|Road|Avenue|Lane|Boulevard|Terrace|Rd|Ave|Blvd)"
 
 
 class Shape(NamedTuple):
-    """How one kind of identifier is written: a `lead` that stays, and the `value` to replace."""
+    """How one kind of identifier is written: the `value` to replace, between a `lead` and a
+    `trail` that stay."""
 
     kind: str
     value: str
     lead: str = ""
+    trail: str = ""
+
+    def pattern(self) -> str:
+        """What matches the lead and the value, where the trail follows."""
+        return self.lead + self.value + (f"(?={self.trail})" if self.trail else "")
 
 
 # Sixteen digits count as a card whatever their check digit, unless they read as a list of years.
@@ -41,6 +49,8 @@ SHAPES = (
     Shape("card", r"(?<!\d\.)3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Shape("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Shape("ipv6_address", rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}{_SHORTENED})"),
+    Shape("mac_address", rf"(?<!\b{_HEX_PAIR}:){_HEX_PAIR}(?::{_HEX_PAIR}){{5}}(?!:{_HEX_PAIR})"),
+    Shape("street", rf"[1-9]\d{{0,4}}+(?: {_NAME}){{1,3}}?", trail=f" {_STREET_TYPE}{_END}"),
     Shape("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Shape("national_id", r"\d{3}-\d\d-\d{4}"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?)?"),
@@ -51,6 +61,13 @@ SHAPES = (
     ),
     Shape("secret", r"[A-Z0-9]{16}", lead=r"(?:AKIA|ASIA)"),
     Shape("secret", r"[A-Za-z0-9]{24,}+", lead=r"(?:gh[opsu]_|sk_live_)"),
+    Shape("secret", r"[\w-]{8,}+\.[\w-]{15,}[A-Za-z0-9]", lead=r"eyJ[\w-]{8,1024}+\.eyJ"),
+    Shape(
+        "secret",
+        r"[A-Za-z0-9+/\s]{31,}[A-Za-z0-9]",
+        lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----",
+        trail=r"[+/=]{0,8}+\s{0,64}+-----END",
+    ),
     Shape(
         "secret",
         rf"""[^\s"',;]{{5,}}[{_ALNUM}]""",
@@ -78,7 +95,7 @@ _PERSON = (
     rf"(?:(?:{_any_of(_TITLES)} ){{1,3}}{_NAME}(?: {_NAME})?"
     rf"|(?:{_any_of(_GIVEN_NAMES)} ){{1,3}}{_NAME}){_END}"
 )
-_IDENTIFIER = "|".join(shape.lead + shape.value for shape in SHAPES)
+_IDENTIFIER = "|".join(shape.pattern() for shape in SHAPES)
 
 
 def find_mentions(text: Column) -> Column:
@@ -100,7 +117,8 @@ def between_mentions(text: Column) -> Column:
 
 
 def _mention_pattern(names: Column) -> Column:
-    longest_first = F.sort_array(F.array_distinct(names["word"]), asc=False)
+    in_capitals = F.transform(names["word"], lambda word: F.upper(word))
+    longest_first = F.sort_array(F.array_union(names["word"], in_capitals), asc=False)
     choices = F.concat_ws("|", F.lit(_IDENTIFIER), longest_first)
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
@@ -137,5 +155,6 @@ def _describe(mention: Column, names: Column) -> Column:
         whole = rf"\A({shape.lead})(?:{shape.value})\z"
         found = described(shape.kind, F.regexp_extract(mention, whole, 1), F.lit(""))
         as_shapes.append(F.when(mention.rlike(whole), found))
-    style = F.array_max(F.filter(names, lambda name: name["word"] == mention)["style"])
+    namesakes = F.filter(names, lambda name: F.upper(name["word"]) == F.upper(mention))
+    style = F.array_max(namesakes["style"])
     return F.coalesce(*as_shapes, described("name", F.lit(""), style))
