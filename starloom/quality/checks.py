@@ -85,10 +85,14 @@ class UniqueCheck(Check):
 
 @dataclass(frozen=True)
 class RelationshipCheck(Check):
-    """Every value must occur in a column of a parent table."""
+    """Every value must occur in a column of a parent table.
+
+    A column with `few_values`, such as a date, is checked in the scan of its table's row checks.
+    """
 
     parent: str
     parent_column: str
+    few_values: bool = False
 
     def violations(self, tables: Tables) -> DataFrame:
         """The rows without a parent, whole."""
@@ -100,6 +104,17 @@ class RelationshipCheck(Check):
         counts = tables[self.table].select(self.column).dropna().groupBy(self.column).count()
         return counts.join(self._parent_keys(tables), self.column, "left_anti")
 
+    def count_beside(self, tables: Tables, others: Sequence[RowCheck]) -> DataFrame:
+        """The labels and `failures` of this check and of row checks of its table, from one scan."""
+        failing = F.array(*[F.count_if(check.fails()) for check in others]).alias("_failing")
+        filled = F.count(self.column).alias("_filled")
+        per_value = tables[self.table].groupBy(self.column).agg(filled, failing)
+        parents = self._parent_keys(tables).withColumn("_known", F.lit(True))
+        counts = [(check, F.col("_failing")[at]) for at, check in enumerate(others)]
+        counts.append((self, F.when(F.isnull("_known"), F.col("_filled"))))
+        totals = [(check, F.sum(count)) for check, count in counts]
+        return _report(per_value.join(parents, self.column, "left"), totals)
+
     def _parent_keys(self, tables: Tables) -> DataFrame:
         return tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
 
@@ -159,9 +174,11 @@ def unique(table: str, column: str) -> UniqueCheck:
     return UniqueCheck(table, column, "unique")
 
 
-def relationship(table: str, column: str, parent: str, parent_column: str) -> RelationshipCheck:
+def relationship(
+    table: str, column: str, parent: str, parent_column: str, few_values: bool = False
+) -> RelationshipCheck:
     """Values must occur in the parent's column."""
-    return RelationshipCheck(table, column, "relationship", parent, parent_column)
+    return RelationshipCheck(table, column, "relationship", parent, parent_column, few_values)
 
 
 def column_type(table: str, column: str, expected: str) -> TypeCheck:
@@ -172,22 +189,33 @@ def column_type(table: str, column: str, expected: str) -> TypeCheck:
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its `failures` and whether it `passed`.
 
-    All row checks of a table share a single scan of it.
+    All row checks of a table, and one relationship with few values, share a single scan of it.
     """
-    row_checks = defaultdict(list)
-    results = []
+    row_checks, others = defaultdict(list), []
     for check in checks:
-        if isinstance(check, RowCheck):
-            counted = F.struct(*check.labels(), F.count_if(check.fails()).alias("failures"))
-            row_checks[check.table].append(counted)
+        (row_checks[check.table] if isinstance(check, RowCheck) else others).append(check)
+    results = []
+    for check in others:
+        if isinstance(check, RelationshipCheck) and check.few_values and check.table in row_checks:
+            results.append(check.count_beside(tables, row_checks.pop(check.table)))
         else:
-            failures = F.coalesce(F.sum(check.failures()), F.lit(0)).alias("failures")
-            results.append(check.offending_values(tables).agg(*check.labels(), failures))
-    for table, counts in row_checks.items():
-        results.append(tables[table].agg(F.array(*counts).alias("all")).select(F.inline("all")))
+            total = F.sum(check.failures())
+            results.append(_report(check.offending_values(tables), [(check, total)]))
+    for table, own in row_checks.items():
+        totals = [(check, F.count_if(check.fails())) for check in own]
+        results.append(_report(tables[table], totals))
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
 
+def _report(rows: DataFrame, totals: Sequence[tuple[Check, Column]]) -> DataFrame:
+    """One row per check, with its aggregate over `rows` as `failures`."""
+    counted = [
+        F.struct(*check.labels(), F.coalesce(total, F.lit(0)).alias("failures"))
+        for check, total in totals
+    ]
+    return rows.agg(F.array(*counted).alias("all")).select(F.inline("all"))
+
+
 def list_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Every `offending_value` of every check, and the `row_count` that has it.
 

@@ -47,7 +47,7 @@ WAREHOUSE_CHECKS: list[Check] = [
     unique("fact", "review_sk"),
     relationship("fact", "reviewer_id", "dim_reviewer", "reviewer_id"),
     relationship("fact", "product_id", "dim_product", "product_id"),
-    relationship("fact", "date_sk", "calendar", "date_day"),
+    relationship("fact", "date_sk", "calendar", "date_day", few_values=True),
     between("fact", "rating", 1, 5),
     accepted_values("fact", "sentiment", ACCEPTED_LABELS),
     *_history_checks("dim_reviewer"),

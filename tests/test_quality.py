@@ -7,7 +7,7 @@ from starloom.quality import checks, queries, stored
 from starloom.quality.suite import check_warehouse
 from starloom.sources.dataset import scan_table
 from starloom.sources.tables import Version
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan, tuples
 
 CASES = [
     (checks.not_null("rows", "id")[0], {None: 2}),
@@ -37,6 +37,30 @@ def test_a_check_fails_on_bad_rows_and_passes_on_sound_ones(spark, check, offend
     assert tuples(checks.run_checks(sound, [check]))[0][3:] == (0, True)
 
 
+def test_a_relationship_with_few_values_shares_the_scan_of_the_row_checks(spark, tmp_path):
+    values = [(1, 3), (1, None), (2, 0), (2, 0), (2, 4), (None, None)]
+    spark.createDataFrame(values, "day int, size int").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    days = spark.createDataFrame([(1,), (1,), (None,)], "key int")
+    declared = [
+        *checks.not_null("rows", "day", "size"),
+        checks.at_least("rows", "size", 0),
+        checks.relationship("rows", "day", "days", "key", few_values=True),
+    ]
+
+    report = checks.run_checks({"rows": rows, "days": days}, declared)
+
+    assert plan(report).count("FileScan") == 1
+    assert sorted(row[1:4] for row in tuples(report)) == [
+        ("day", "not_null", 1),
+        ("day", "relationship", 3),
+        ("size", "at_least", 0),
+        ("size", "not_null", 2),
+    ]
+    on_no_rows = checks.run_checks({"rows": rows.limit(0), "days": days}, declared)
+    assert [row[3:] for row in tuples(on_no_rows)] == [(0, True)] * 4
+
+
 def test_listed_failures_add_up_to_the_report(spark, awkward_dir):
     failed = queries.quality_report(spark, awkward_dir).where("NOT passed").drop("passed")
     listed = queries.quality_failures(spark, awkward_dir)
