@@ -94,8 +94,9 @@ def _scan_csv(
     files = FileSystem(spark, path)
     if not files.exists(path) or not (may_be_empty or files.has_data(path)):
         raise FileNotFoundError(f"No input files at {path}")
-    header = csv_records.read_header(spark, path) if files.has_data(path) else usual
-    return csv_records.read_records(spark.read, path, header or usual, multi_line)
+    header = (csv_records.read_header(spark, path) if files.has_data(path) else None) or usual
+    records = csv_records.read_records(spark.read, path, header, multi_line)
+    return csv_records.without_headers(records, csv_records.read_lines(spark, path, header))
 
 
 def _spread(feed: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _bind(
     def column(name: str, kind: str, default: Column) -> Column:
         return (F.col(name).cast(kind) if name in header else default).alias(name)
 
-    return csv_records.without_headers(cells).select(
+    records = csv_records.without_headers(cells) if "_is_header" in header else cells
+    return records.select(
         column("line_id", "long", F.struct("_origin", F.monotonically_increasing_id())),
         column("delivered_at", "timestamp_ntz", instant(loaded_at or datetime.now(timezone.utc))),
         *[column(name, "string", F.lit(None).cast("string")) for name in columns],

@@ -58,6 +58,7 @@ def test_mixed_line_endings_quoted_breaks_and_nul(warehouse, tmp_path, land):
     [
         (in_a_batch, HEADER + b"\nR,P,5,0,x,surplus\n", "more cells than the header"),
         (in_a_batch, HEADER + b"\nR,P,5,0,x,,surplus\n", "more cells than the header"),
+        (in_a_batch, HEADER + b"\n,,5,0,no ids,surplus\n", "more cells than the header"),
         (in_a_batch, HEADER + b"\nR,P,5,0,x\n" + HEADER, "is repeated"),
         (in_a_stream, HEADER + b"\nR,P,5,0,x,\n", "more cells than the header"),
         (in_a_stream, b"who,what,stars,when,title\nR,P,5,0,x\n", "does not conform"),
@@ -69,6 +70,18 @@ def test_what_cannot_be_read_exactly_fails(warehouse, tmp_path, land, content, c
     assert warehouse.landed_reviews.read().isEmpty()
 
 
+def test_a_header_quoted_in_a_cell_is_text(spark, tmp_path):
+    quoted = b"see\n" + HEADER + b"\nabove"
+    folder = write_files(tmp_path / "in", {"one": HEADER + b'\nR,P,5,0,"' + quoted + b'"\n'})
+    assert tuples(feeds.scan_reviews(spark, folder).select("summary")) == [(quoted.decode(),)]
+
+
+def test_one_file_with_another_header_fails_the_scan(spark, tmp_path):
+    swapped = b"asin,reviewerid,overall,unixreviewtime,summary\nP,R,5,0,x\n"
+    with pytest.raises(ValueError, match="does not conform"):
+        feeds.scan_reviews(spark, write_files(tmp_path / "in", {**FILES, "swapped": swapped}))
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_random_cells_survive_a_file_larger_than_the_read_buffer(spark, tmp_path, multi_line):
     draw, characters = random.Random(0), 'ab "",,\r\x00\\#\té' + "\n" * multi_line
