@@ -5,13 +5,16 @@ that their members favour most beyond chance. A pass costs a few rows for each m
 are never paired up, however many a member has. The number of communities follows from the data.
 """
 
+from collections.abc import Collection
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import KeyedRows, lookup_join
-from starloom.operators.keyed import top_per_key
+from starloom.operators.keyed import filled, top_per_key
+from starloom.operators.ordered import with_codes
+from starloom.operators.sizing import dealt_by, hot_keys
 from starloom.scratch import Passes, materialize, materialize_measured
 
 # While communities form, a member speaks for this many of them.
@@ -27,36 +30,73 @@ def find_communities(memberships: DataFrame) -> DataFrame:
 
     A community is named after an item, and its `volume` is the sum of its items' sizes.
     """
-    activities = memberships.groupBy("member").agg(F.count("*").alias("activity"))
-    edges = materialize(lookup_join(memberships, activities, ["member"], "inner"))
-    by_item = KeyedRows(edges, ["item"])
-    size = F.count("*")
-    items = edges.groupBy("item").agg(
-        size.alias("size"), F.col("item").alias("community"), size.alias("volume")
-    )
+    # The passes know items and communities by codes, which break ties as their names would.
+    edges = memberships.where(F.isnotnull("member")).select(F.col("item").alias("name"), "member")
+    sizes = materialize(filled(edges, "name").groupBy("name").agg(F.count("*").alias("size")))
+    coded, measured = materialize_measured(with_codes(sizes, "name", "item"), edges=F.sum("size"))
+    items = coded.withColumns({"community": F.col("item"), "volume": F.col("size")})
+    by_item, hot_members = KeyedRows(edges, ["name"]), hot_keys(edges, ["member"])
 
     passes, modularity = Passes(edges.sparkSession), 0.0
     for number in count():
         with passes.next():
-            votes = _votes(materialize(by_item.join(items, "inner")))
+            placed = by_item.join(items).select("member", "item", "community", "volume")
+            votes = _votes(_with_loyalties(placed, measured["edges"] or 0, hot_members))
             # At first items only join larger ones, or two of them would just swap.
             items, reached = _regroup(items, votes, only_upward=number == 0)
         if reached <= (1 + MIN_IMPROVEMENT) * modularity:
             break
         modularity = reached
-    return items
+    founders = coded.select(F.col("item").alias("community"), F.col("name").alias("founder"))
+    named = lookup_join(items, founders, ["community"], "inner")
+    return named.selectExpr("name AS item", "size", "founder AS community", "volume")
 
 
-def _votes(edges: DataFrame) -> DataFrame:
-    """Per `item` and community `choice`, the `vote` of its members by their other items."""
+def _with_loyalties(edges: DataFrame, edge_count: int, hot_members: Collection[int]) -> DataFrame:
+    """Each edge once for every `choice` that its member speaks for.
+
+    With it come the `choice_volume`, the member's `activity` and how many items they `held` there.
+    """
+    is_hot = F.hash("member").isin(*hot_members)
+    gathered = dealt_by(edges.where(~is_hot), "member", LOYALTIES * edge_count)
+    loyal = _loyalties_in_place(gathered)
+    if hot_members:
+        return loyal.unionByName(_loyalties_by_join(materialize(edges.where(is_hot))))
+    return loyal
+
+
+def _loyalties_in_place(edges: DataFrame) -> DataFrame:
+    """For edges that lie together by member. This needs no further shuffle."""
+    member, holding = Window.partitionBy("member"), Window.partitionBy("member", "community")
+    strength = F.dense_rank().over(member.orderBy(F.desc("held"), F.desc("volume"), "community"))
+    choice = F.col("community").alias("choice"), F.col("volume").alias("choice_volume"), "held"
+    is_first = F.col("item") == F.min("item").over(holding)
+    loyalty = F.when((strength <= LOYALTIES) & F.col("is_first"), F.struct(*choice))
+    of_member = {"activity": F.count("*"), "loyalties": F.collect_list("loyalty")}
+    return (
+        edges.withColumns({"held": F.count("*").over(holding), "is_first": is_first})
+        .withColumn("loyalty", loyalty)
+        .withColumns({name: measure.over(member) for name, measure in of_member.items()})
+        .select(*edges.columns, "activity", F.inline("loyalties"))
+    )
+
+
+def _loyalties_by_join(edges: DataFrame) -> DataFrame:
+    """For the few members who have too many edges for one task."""
     held = edges.groupBy("member", F.col("community").alias("choice")).agg(
         F.count("*").alias("held"), F.max("volume").alias("choice_volume")
     )
     strongest = [F.desc("held"), F.desc("choice_volume"), "choice"]
-    loyalties = top_per_key(held, ["member"], strongest, LOYALTIES)
+    activities = edges.groupBy("member").agg(F.count("*").alias("activity"))
+    loyalties = top_per_key(held, ["member"], strongest, LOYALTIES).join(activities, "member")
+    return lookup_join(edges, loyalties.drop("rank_no"), ["member"], "inner")
+
+
+def _votes(loyal: DataFrame) -> DataFrame:
+    """Per `item` and community `choice`, the `vote` of its members by their other items."""
     others = F.col("held") - (F.col("choice") == F.col("community")).cast("int")
     return (
-        lookup_join(edges, loyalties, ["member"], "inner")
+        loyal.where(others > 0)
         .groupBy("item", "choice", (F.col("choice_volume") >= F.col("volume")).alias("upward"))
         .agg(F.sum(F.round(1000 * others / F.sqrt("activity")).cast("long")).alias("vote"))
     )
@@ -66,7 +106,7 @@ def _regroup(items: DataFrame, votes: DataFrame, only_upward: bool) -> tuple[Dat
     """The items after each has followed its best vote, and the modularity of those choices."""
     votes, measured = materialize_measured(votes, total=F.sum("vote"))
     total, scored = measured["total"] or 1, votes
-    for side in ("item", "choice"):
+    for side in ("choice", "item"):
         totals = votes.groupBy(side).agg(F.sum("vote").alias(f"{side}_total"))
         scored = lookup_join(scored, totals, [side], "inner", keys_as_in=votes)
     gain = F.col("vote") - RESOLUTION * F.col("item_total") * F.col("choice_total") / total
@@ -75,10 +115,9 @@ def _regroup(items: DataFrame, votes: DataFrame, only_upward: bool) -> tuple[Dat
         .groupBy("item")
         .agg(F.max(F.struct(F.ceil(gain).alias("gain"), "choice")).alias("best"))
     )
+    chosen = F.coalesce("best.choice", "community").alias("community")
     moved, measured = materialize_measured(
-        items.join(best, "item", "left").select(
-            "item", "size", F.coalesce("best.choice", "community").alias("community"), "best.gain"
-        ),
+        items.join(best, "item", "left").select("name", "item", "size", chosen, "best.gain"),
         gain=F.sum("gain"),
     )
     volumes = moved.groupBy("community").agg(F.sum("size").alias("volume"))

@@ -6,20 +6,22 @@ rises with popularity inside each community, walking the top of each chart finds
 products exactly, and reviewers are never paired with the whole catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.learning.communities import find_communities
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import top_per_key
 from starloom.operators.ordered import OrderedGroups
+from starloom.operators.sizing import dealt_by, hot_keys
 from starloom.scratch import materialize, materialize_counted
 
 # Added to a community's reviews before taking a share of them, so that tiny ones say little.
 SHRINKAGE = 50
 # The whole catalogue counts as much as this many of a reviewer's own reviews.
 CATALOGUE_WEIGHT = 5
-_RANKS_PER_ROW = 2**16
+# Charts travel to reviewers in pages of this many products. The value never changes the result.
+_RANKS_PER_PAGE = 16
 
 
 def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
@@ -32,7 +34,11 @@ def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
     in_charts = F.explode(F.array(F.array("community"), F.array())).alias("chart")
     entries = items.select(in_charts, "item", "size")
     by_size = OrderedGroups.slicing_all(entries, ["chart"], [F.desc("size"), "item"])
-    charts = by_size.numbered("rank").rows
+    pages = (
+        by_size.numbered("rank")
+        .rows.groupBy("chart", _page_of("rank").alias("page"))
+        .agg(F.collect_list(F.struct("item", "size")).alias("entries"))
+    )
     loyalty = F.when(F.size("chart") > 0, F.count("*") / (F.max("volume") + SHRINKAGE)).otherwise(0)
     tastes = (
         lookup_join(seen, items, ["item"], "inner")
@@ -43,21 +49,36 @@ def recommend(reviews: DataFrame, count: int = 10) -> DataFrame:
             (loyalty + CATALOGUE_WEIGHT / max(total, 1)).alias("weight"),
         )
     )
-    candidates = (
-        lookup_join(_each_rank(materialize(tastes)), charts, ["chart", "rank"], "inner")
-        .unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy(F.col("member").alias("reviewer_id"), F.col("item").alias("product_id"))
-        .agg(F.max(F.col("weight") * F.col("size")).alias("score"), F.count("seen").alias("seen"))
-        .where(F.col("seen") == 0)
+    wanted, page_count = materialize_counted(
+        tastes.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth")))).drop("depth")
     )
-    best = top_per_key(candidates, ["reviewer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("reviewer_id", "rank_no", "product_id", "score")
+    # What a reviewer has seen goes along as a page without a weight.
+    own = F.array(F.struct("item", F.lit(0).cast("long").alias("size"))).alias("entries")
+    offers = (
+        lookup_join(wanted, pages, ["chart", "page"], "inner")
+        .select("member", "weight", "entries")
+        .unionByName(seen.select("member", own), allowMissingColumns=True)
+    )
+
+    # Pages are unrolled only where their reviewer's list is made, unless one task cannot do that.
+    hot_members = hot_keys(seen, ["member"])
+    is_hot = F.hash("member").isin(*hot_members)
+    gathered = dealt_by(offers.where(~is_hot), "member", _RANKS_PER_PAGE * page_count + total)
+    best = _best_unseen(gathered, count)
+    return best.unionByName(_best_unseen(offers.where(is_hot), count)) if hot_members else best
 
 
-def _each_rank(tastes: DataFrame) -> DataFrame:
-    """One row per `rank` up to `depth`. A long list is unrolled in pieces, on several tasks."""
-    firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))
-    pieces = tastes.withColumn("first", F.explode(firsts)).repartition("member", "chart", "first")
-    last = F.least(F.col("first") + (_RANKS_PER_ROW - 1), "depth")
-    ranks = F.explode(F.sequence("first", last)).alias("rank")
-    return pieces.select("member", "chart", "weight", ranks)
+def _page_of(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _RANKS_PER_PAGE)
+
+
+def _best_unseen(offers: DataFrame, count: int) -> DataFrame:
+    score, is_seen = F.max(F.col("weight") * F.col("size")), F.bool_or(F.isnull("weight"))
+    candidates = (
+        offers.select("member", "weight", F.inline("entries"))
+        .groupBy("member", "item")
+        .agg(score.alias("score"), is_seen.alias("is_seen"))
+        .where(~F.col("is_seen"))
+    )
+    best = top_per_key(candidates, ["member"], [F.desc("score"), "item"], count)
+    return best.selectExpr("member AS reviewer_id", "rank_no", "item AS product_id", "score")

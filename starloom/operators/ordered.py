@@ -112,5 +112,11 @@ class OrderedGroups:
         )
 
 
+def with_codes(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number rows that are unique by `key`. The codes compare as the keys do, in fewer bytes."""
+    ordered = OrderedGroups.slicing_all(rows.withColumn("_all", F.lit(0)), ["_all"], [key])
+    return ordered.numbered(name).rows.drop("_all")
+
+
 def _plus(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))

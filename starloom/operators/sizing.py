@@ -14,6 +14,8 @@ MIN_PROBE_FRACTION = 0.001
 # Less input than this does not repay starting a task.
 MIN_TASK_BYTES = 32 * 2**10
 MAX_NAMED_FILES = 20_000
+# So many narrow rows can be grouped or sorted in a few hundred megabytes.
+UNROLLED_ROWS_PER_TASK = 2_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,6 +40,15 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def dealt_by(rows: DataFrame, key: str, unrolled_rows: int) -> DataFrame:
+    """Shuffle by `key` into enough tasks for the `unrolled_rows` that `rows` will turn into.
+
+    Left to itself, Spark sizes tasks by the bytes that they read, and these would then spill.
+    """
+    needed = unrolled_rows // UNROLLED_ROWS_PER_TASK
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def where_by_file(rows: DataFrame, condition: Column) -> DataFrame:
     """`rows.where(condition)`, opening the other columns only in files that have a match.
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from starloom.filesystem import FileSystem
 from starloom.session import is_local
 
-# Intermediate files are read once or twice, so a fast write matters more than a small file.
+# Intermediate files are read once or twice, so they get the fastest level of a dense codec.
 _WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
