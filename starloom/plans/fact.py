@@ -68,8 +68,10 @@ def load_fact(fact: Table, reviews: DataFrame, stamps: Mapping[str, Column] | No
     held = fact.version()
     batch = Batch("high_water_mark", held.number)
     if held.written_only_by(batch.writer):
-        # Each such write lies wholly past the one before, so the last one holds the mark.
-        held = held._replace(paths=(held.paths + held.patches)[-1:], patches=[])
+        # Each such write lies wholly past the one before, so the last one holds the mark. A patch
+        # that was left over when that write was folded in may hold only older rows.
+        writes = held.paths if held.is_compaction else held.paths + held.patches
+        held = held._replace(paths=writes[-1:], patches=[])
     fresh = newer_than_target(reviews, held.rows(fact.spark), "ingestion_timestamp")
     if not fresh.isEmpty():
         fact.upsert(review_fact(fresh).withColumns(dict(stamps or {})), batch)

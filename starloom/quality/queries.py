@@ -102,7 +102,7 @@ def product_dimension_violations(spark: SparkSession, data_dir: str) -> DataFram
     history = locate(spark, data_dir, "product_versions")
     # The types in the files are being checked, so the declared ones are not imposed on them.
     if history.paths:
-        history = history._replace(schema=spark.read.parquet(*history.paths).schema)
+        history = history._replace(schema=history.file_schema(spark))
     return stored.unsound_product_versions(history.rows(spark))
 
 

@@ -6,7 +6,7 @@ rows behind. So each write goes to a new folder, and counts only once a small fi
 with, and a failed write leaves only files that no version names. A table has one writer at a time.
 
 Rows that replace stored ones are written beside them as a patch, so an upsert costs only its own
-rows. Readers anti-join the patches until `compact` folds them in.
+rows. Readers anti-join the patches until they are folded in, by `compact` or once they are heavy.
 """
 
 import json
@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from starloom.filesystem import FileSystem
-from starloom.operators.keyed import SchemaDriftError, absent_from, schema_drift, stack
+from starloom.operators.keyed import SchemaDriftError, absent_from, filled, schema_drift, stack
 from starloom.operators.sizing import estimated_bytes, is_small
-from starloom.scratch import materialize, write_measured
+from starloom.scratch import materialize, materialize_counted, write_measured
 
 # Patches that are too large to broadcast are folded in once they reach this share of the rest.
 MAX_PATCH_SHARE = 0.25
+# Hashed keys fill much of a table, and unlike Snappy this codec halves hex digits.
+COMPRESSION = "zstd"
+# A batch is written out to learn its real size only while it looks smaller than this table share.
+_MAX_PROBED_SHARE = 0.25
 _PATCH_NO = StructField("_patch_no", LongType())
 
 Scan = Callable[[SparkSession, StructType, Sequence[str]], DataFrame]
@@ -84,13 +88,20 @@ class Version(NamedTuple):
 
     def parts(self, spark: SparkSession, scan: Scan = scan_parquet) -> tuple[DataFrame, DataFrame]:
         """The rows of keys that were never patched, and those of each other key's last patch."""
-        patched = scan_parquet(spark, StructType([*self.schema, _PATCH_NO]), self.patches)
+        patched = self.patch_rows(spark)
         unpatched = absent_from(scan(spark, self.schema, self.paths), patched, self.key)
         if len(self.patches) > 1:
-            last = patched.groupBy(*self.key).agg(F.max(_PATCH_NO.name).alias(_PATCH_NO.name))
-            patched = patched.join(last, last.columns, "left_semi")
+            patched = _of_last_patch(patched, self.key)
         return unpatched, patched.select(*self.schema.names)
 
+    def patch_rows(self, spark: SparkSession) -> DataFrame:
+        """The rows of all patches, outdated ones too, each with the number of its patch."""
+        return scan_parquet(spark, StructType([*self.schema, _PATCH_NO]), self.patches)
+
+    def file_schema(self, spark: SparkSession) -> StructType:
+        """The columns and types that the stored files have, whatever was declared."""
+        return spark.read.parquet(*self.paths).drop(_PATCH_NO.name).schema
+
 
 class Table:
     """The table at `location`. Without a declared `schema` it takes that of its first write."""
@@ -189,9 +200,11 @@ class Table:
         """Join `rows`, which are unique by key, to `columns` of the stored rows with their key.
 
         A large table is scanned for just those columns, and is not shuffled for a small batch.
+        A large batch is joined as it lies, so one that was just grouped by key is not moved again.
         """
         stored = self.read().select(*self.key, *columns)
-        if not is_small(stored):
+        is_minor = estimated_bytes(rows) <= _MAX_PROBED_SHARE * estimated_bytes(stored)
+        if not is_small(stored) and (is_minor or is_small(rows.select(*self.key))):
             rows = materialize(rows)
             if is_small(keys := rows.select(*self.key)):
                 stored = stored.join(keys, self.key, "left_semi")
@@ -280,8 +293,7 @@ class Table:
         if new is not None:
             paths += self._write(new.select(*names), label)
         if replacing is not None and version.paths:
-            patch_no = F.lit(version.last_patch_no + 1).cast("long").alias(_PATCH_NO.name)
-            patches += self._write(replacing.select(*names, patch_no), "patch")
+            patches += self._write_patch(version, replacing)
         elif replacing is not None:
             paths += self._write(replacing.select(*names), label)
 
@@ -293,7 +305,45 @@ class Table:
         if paths or patches or batch or not version.number:
             self._publish(successor)
         if patches and self._has_heavy_patches(successor):
-            self.compact()
+            self._fold_patches()
+
+    def _fold_patches(self) -> None:
+        """Rewrite the table, unless the patches bring mostly new keys.
+
+        Their files then simply count as stored rows, under one small patch for the other keys.
+        """
+        version = self.version()._replace(is_compaction=True)
+        patched = version.patch_rows(self.spark)
+        rest = scan_parquet(self.spark, version.schema, version.paths)
+        layers = stack([rest.withColumn(_PATCH_NO.name, F.lit(0)), patched])
+        key_hash = F.xxhash64(*version.key)
+        contested, count = materialize_counted(
+            filled(layers, *version.key, _PATCH_NO.name)
+            .groupBy(key_hash.alias("_hash"))
+            .agg((F.min(_PATCH_NO.name) < F.max(_PATCH_NO.name)).alias("_in_several"))
+            .where("_in_several")
+        )
+        if count and (not is_small(contested) or count > MAX_PATCH_SHARE * patched.count()):
+            self._replace(version, version.rows(self.spark))
+            return
+
+        patches = []
+        if count:
+            # A key that merely shares a contested hash is patched with its own rows: no harm done.
+            is_contested = [key_hash == F.col("_hash"), *map(F.isnotnull, version.key)]
+            rivals = materialize(layers.join(contested, is_contested, "left_semi"))
+            patches = self._write_patch(version, _of_last_patch(rivals, version.key))
+        self._publish(
+            version._replace(
+                paths=version.paths + version.patches,
+                patches=patches,
+                last_patch_no=version.last_patch_no + len(patches),
+            )
+        )
+
+    def _write_patch(self, version: Version, rows: DataFrame) -> list[str]:
+        patch_no = F.lit(version.last_patch_no + 1).cast("long").alias(_PATCH_NO.name)
+        return self._write(rows.select(*version.schema.names, patch_no), "patch")
 
     def _has_heavy_patches(self, version: Version) -> bool:
         patched = scan_parquet(self.spark, version.schema, version.patches)
@@ -307,7 +357,7 @@ class Table:
         folder = f"{self._root}/data/{label}-{uuid.uuid4().hex}"
 
         def write(observed: DataFrame) -> DataFrame:
-            observed.write.parquet(folder)
+            observed.write.parquet(folder, compression=COMPRESSION)
             return scan_parquet(self.spark, rows.schema, [folder])
 
         _, measured = write_measured(rows, write, row_count=F.count("*"))
@@ -323,6 +373,11 @@ class Table:
         self._files.create_text(self._version_file(state["number"]), json.dumps(state))
 
 
+def _of_last_patch(patched: DataFrame, key: Sequence[str]) -> DataFrame:
+    last = patched.groupBy(*key).agg(F.max(_PATCH_NO.name).alias(_PATCH_NO.name))
+    return patched.join(last, last.columns, "left_semi")
+
+
 def _after(version: Version, batch: Batch | None) -> Version:
     """`version` with a write recorded. Writes without a batch count as one unnamed writer."""
     writer, number = batch or ("", version.number)

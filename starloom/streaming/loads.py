@@ -11,6 +11,7 @@ from starloom import schemas
 from starloom.history.exports import exported_products
 from starloom.operators.history import SlowlyChanging
 from starloom.operators.keyed import last_per_key
+from starloom.operators.repeats import split_repeats
 from starloom.plans.dimensions import PRODUCTS, REVIEWERS, product_attributes, signature
 from starloom.plans.fact import follow_landing, review_fact
 from starloom.plans.ledger import Load
@@ -129,8 +130,9 @@ class StarRefresh(StreamJob):
             partial(self._update_products, products, batch),
             partial(self._update_reviewers, reviews, batch),
         )
-        fact_rows = last_per_key(review_fact(reviews), ["review_sk"], ["ingestion_timestamp"])
-        self.warehouse.fact.upsert(fact_rows, batch)
+        alone, suspects = split_repeats(review_fact(reviews), ["review_sk"])
+        latest = last_per_key(suspects, ["review_sk"], ["ingestion_timestamp"])
+        self.warehouse.fact.upsert(alone.unionByName(latest), batch)
 
     def _update_products(self, products: DataFrame, batch: Batch) -> None:
         attributes = product_attributes(products, "ingestion_timestamp")

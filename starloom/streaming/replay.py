@@ -11,6 +11,7 @@ from starloom.operators.keyed import stack
 from starloom.scratch import scratch_folder
 from starloom.session import run_together
 from starloom.sources import feeds
+from starloom.sources.tables import COMPRESSION
 
 
 def replay(
@@ -36,7 +37,7 @@ def replay(
         if as_csv:
             writer.options(**feeds.WRITE_OPTIONS).csv(f"{inbox}-held")
         else:
-            writer.parquet(f"{inbox}-held")
+            writer.parquet(f"{inbox}-held", compression=COMPRESSION)
         files.make_folder(inbox)
 
     run_together(spark, *[partial(hold_back, *pair) for pair in zip(tables, inboxes)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.keyed import Drift, SchemaDriftError
 from starloom.sources.tables import Batch, Table, Version
-from tests.support import tuples
+from tests.support import configured, tuples
 
 LAYOUT = schemas.schema(key=schemas.TEXT, value=schemas.INT)
 
@@ -65,6 +65,25 @@ def test_scattered_corrections_write_only_themselves(spark, as_if_large, table):
     assert dict(tuples(table.read().groupBy("value").count())) == {0: 20_000, 3: 20_000}
 
 
+@pytest.mark.parametrize("resent", [0, 10])
+def test_heavy_patches_of_mostly_new_keys_rewrite_nothing(spark, table, resent):
+    def numbered(start, end, value):
+        keys = spark.range(start, end, numPartitions=1)
+        return keys.selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        table.upsert(numbered(0, 2000, 0))
+        base = set(table.read().inputFiles())
+        table.upsert(numbered(2000 - resent, 4000, 1))
+        table.upsert(numbered(4000, 6000, 2).union(numbered(2000 - resent // 2, 2000, 2)))
+
+    version = table.version()
+    assert base < set(table.read().inputFiles())
+    assert version.patch_rows(spark).count() == resent and version.file_schema(spark) == LAYOUT
+    expected = {0: 2000 - resent, 1: 2000 + resent // 2, 2: 2000 + resent // 2}
+    assert dict(tuples(table.read().groupBy("value").count())) == expected
+
+
 def test_a_merge_patches_only_the_changed_keys(either_size, table, pairs):
     def added_up(stored, changes):
         return stored.union(changes).groupBy("key").agg(F.sum("value").cast("int").alias("value"))
