@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # What a null hashes as. It is the text that dbt-utils uses, so keys built there stay valid.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+_DIGEST_BYTES = 16
+_NO_DIGEST = " " * (_DIGEST_BYTES + 1)
 
 
 def surrogate_key(*parts: Column) -> Column:
@@ -13,6 +15,22 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def packed_key(key: Column) -> Column:
+    """An MD5 hex key as its 16 bytes, since a shuffle cannot compress hex digits.
+
+    Any other text is kept whole behind a longer prefix, so different keys always stay different.
+    """
+    is_digest = (F.octet_length(key) == 2 * _DIGEST_BYTES) & (F.lower(F.hex(F.unhex(key))) == key)
+    prefixed = F.concat(F.lit(_NO_DIGEST), key).cast("binary")
+    return F.when(is_digest, F.unhex(key)).otherwise(prefixed)
+
+
+def unpacked_key(packed: Column) -> Column:
+    """The text that `packed_key` was given."""
+    text = F.substr(packed, F.lit(len(_NO_DIGEST) + 1)).cast("string")
+    return F.when(F.length(packed) == _DIGEST_BYTES, F.lower(F.hex(packed))).otherwise(text)
+
+
 def version_id(key: Column, valid_from: Column) -> Column:
     """MD5 hex that names one version of a key in a type-2 history."""
     return F.md5(F.concat_ws("|", key.cast("string"), valid_from.cast("string")))

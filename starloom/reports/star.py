@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.dates import in_calendar
+from starloom.functions.keys import packed_key, unpacked_key
 from starloom.functions.measures import sums
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import filled
@@ -66,7 +67,8 @@ class Star:
 
 def described_fact(warehouse: Warehouse) -> DataFrame:
     """Every fact row once, with the current category, brand and reviewer name where known."""
-    described = fact = warehouse.fact.read()
+    fact = warehouse.fact.read()
+    described = fact.withColumn("review_sk", packed_key(F.col("review_sk")))
     attributes = []
     for history, key, columns in (
         (warehouse.dim_product, "product_id", ["category", "brand"]),
@@ -75,4 +77,5 @@ def described_fact(warehouse: Warehouse) -> DataFrame:
         current = current_versions(history.read(), key, columns)
         described = lookup_join(described, current, [key], spread_by=["review_sk"], keys_as_in=fact)
         attributes += columns
+    described = described.withColumn("review_sk", unpacked_key(F.col("review_sk")))
     return described.select(*schemas.FACT.names, *attributes)

@@ -56,10 +56,10 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def deliver_feed(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> str:
-    """Write a recorded feed, or some deliveries, back out as CSV files; return their folder."""
+    """Write a recorded feed, or some deliveries, as gzipped CSV files; return their folder."""
     rows = scan_table(spark, data_dir, name)
     chosen = rows if where is None else rows.where(where)
-    return feeds.write_feed(chosen, scratch_folder(spark, name))
+    return feeds.write_feed(chosen, scratch_folder(spark, name), gzipped=True)
 
 
 def deliver_seller_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -26,11 +26,12 @@ WRITE_OPTIONS = {
     # A file with line breaks inside cells is read by a single task, so files are kept modest.
     "maxRecordsPerFile": "500000",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
-def write_feed(rows: DataFrame, folder: str) -> str:
+def write_feed(rows: DataFrame, folder: str, gzipped: bool = False) -> str:
     """Write rows as headed CSV files into a new folder, and return that folder."""
-    on_all_cores(rows).write.options(**WRITE_OPTIONS).csv(folder)
+    on_all_cores(rows).write.options(**WRITE_OPTIONS, **(_GZIP if gzipped else {})).csv(folder)
     return folder
 
 
