@@ -9,21 +9,26 @@ member that it shares, and two rules prune it there without loss:
 - Items with the same members up to that one differ only in size, and the smaller is at least as
   similar. So of each such *trail* the `count + 1` smallest items are enough.
 - The bits up to that member bound the overlap, so pairs under the floor never leave the join.
+
+Throughout, items are known by codes that sort as their ids do. Ordinary pairs are shuffled as lists
+of such codes, and are unrolled only in the task that counts them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
-from starloom.operators.keyed import top_per_key
-from starloom.operators.ordered import OrderedGroups
-from starloom.operators.sizing import on_all_cores
-from starloom.scratch import materialize, materialize_measured
+from starloom.operators.keyed import stack, top_per_key
+from starloom.operators.ordered import OrderedGroups, with_codes
+from starloom.operators.sizing import dealt_by
+from starloom.scratch import materialize, materialize_counted, materialize_measured
 
 # A member with more items than this is busy. The value changes the plan, never the result.
 BUSY_ABOVE = 1000
 # Items that agree in their first or last so many busy members are tried first, to raise the floors.
 _SEED_LENGTHS = (2, 3, 4, 6)
+# The pairs of an item with more members than this are counted by many tasks instead of one.
+_POPULAR_ABOVE = 10_000
 
 _PAIR = ["item", "size", "other", "other_size"]
 _TRAIL = ["trail_0", "trail_1"]
@@ -37,22 +42,38 @@ def nearest_by_overlap(
     Returns `item`, `size`, `other`, `other_size`, `shared`, `similarity` and `rank_no`. Pairs
     with fewer than `min_shared` members in common are no neighbours; ties go to the smaller id.
     """
-
+    edges, edge_count = materialize_counted(memberships.select("item", "member").distinct())
+    items = materialize(_coded_items(edges, edge_count, min_shared))
+    found = _nearest(_with_degrees(edges, items), count, min_shared, busy_above)
+    found = coded = materialize(found.drop("size", "other_size", "similarity"))
+    for side, size in (("other", "other_size"), ("item", "size")):
+        names = items.select("code", "id", F.col("size").cast("long")).toDF(side, "id", size)
+        named = lookup_join(found, names, [side], "inner", keys_as_in=coded)
+        found = named.withColumn(side, F.col("id")).drop("id")
+    similarity = _similarity(F.col("shared")).alias("similarity")
+    return found.select(*_PAIR, "shared", similarity, "rank_no")
+
+
+def _nearest(edges: DataFrame, count: int, min_shared: int, busy_above: int) -> DataFrame:
     def nearest(pairs: DataFrame) -> DataFrame:
         enough = pairs.where(F.col("shared") >= min_shared)
         scored = enough.withColumn("similarity", _similarity(F.col("shared")))
         return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
 
+    is_busy = F.col("activity") > busy_above
     edges, measured = materialize_measured(
-        _with_degrees(memberships, min_shared), busiest=F.max("activity")
+        edges, busiest=F.max("activity"), met=F.sum(F.when(~is_busy, F.col("activity") - 1))
     )
-    is_busy = F.col("activity") > busy_above
-    meetings = _ordinary_meetings(edges.where(~is_busy))
+    pair_count = (measured["met"] or 0) // 2
+    lists = _larger_items(dealt_by(edges.where(~is_busy), "member", pair_count))
     if (measured["busiest"] or 0) <= busy_above:
-        return nearest(_both_ways(_added_up(meetings), min_shared))
+        is_popular = F.col("size") > _POPULAR_ABOVE
+        parts = [dealt_by(lists.where(~is_popular), "item", pair_count), lists.where(is_popular)]
+        counted = stack([_added_up(_meetings(part)) for part in parts])
+        return nearest(_both_ways(counted, min_shared))
 
     masks = materialize(_masks(edges.where(is_busy)))
-    tried = _added_up(meetings.unionByName(_seed_pairs(masks, count)))
+    tried = _added_up(_meetings(lists).unionByName(_seed_pairs(masks, count)))
     found = materialize(nearest(_both_ways(_with_busy_members(tried, masks, edges), min_shared)))
     further = _added_up(_pairs_above_floor(masks, found, count, min_shared))
     # A pair that is in both shares ordinary members too, and only `found` has counted those.
@@ -60,24 +81,37 @@ def nearest_by_overlap(
     return nearest(pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared")))
 
 
-def _with_degrees(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Distinct memberships that can take part in a pair, with `size` and `activity` counts."""
-    edges = materialize(memberships.select("item", "member").distinct())
-    sizes = edges.groupBy("item").agg(F.count("*").alias("size"))
+def _coded_items(edges: DataFrame, edge_count: int, min_shared: int) -> DataFrame:
+    """The `id`, `code` and `size` of each item that can take part in a pair."""
+    sizes = edges.groupBy(F.col("item").alias("id")).agg(F.count("*").alias("size"))
+    coded = with_codes(materialize(sizes.where(F.col("size") >= min_shared)), "id", "code")
+    narrow = "int" if edge_count < 2**30 else "long"
+    return coded.select("id", F.col("code").cast(narrow), F.col("size").cast(narrow))
+
+
+def _with_degrees(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """Coded memberships that can take part in a pair, with `size` and `activity` counts."""
     activities = edges.groupBy("member").agg(F.count("*").alias("activity"))
-    sized = lookup_join(edges, sizes.where(F.col("size") >= min_shared), ["item"], "inner")
+    sized = lookup_join(edges.withColumnRenamed("item", "id"), items, ["id"], "inner")
+    coded = sized.select(F.col("code").alias("item"), "member", "size")
     active = activities.where(F.col("activity") > 1)
-    return lookup_join(sized, active, ["member"], "inner", keys_as_in=edges)
+    return lookup_join(coded, active, ["member"], "inner", keys_as_in=edges)
+
 
+def _larger_items(edges: DataFrame) -> DataFrame:
+    """For each membership, the member's items that follow its own by size, as two lists."""
+    held = F.sort_array(F.collect_list(F.struct("size", "item"))).alias("held")
+    lists = edges.groupBy("member").agg(held).select("held.item", "held.size").toDF(*_PAIR[2:])
+    places = lists.select("*", F.posexplode("other").alias("at", "item"))
+    later = [F.slice(name, F.col("at") + 2, F.size(name)).alias(name) for name in _PAIR[2:]]
+    size = F.col("other_size")[F.col("at")].alias("size")
+    return places.where(F.col("at") + 1 < F.size("other")).select("item", size, *later)
 
-def _ordinary_meetings(edges: DataFrame) -> DataFrame:
+
+def _meetings(lists: DataFrame) -> DataFrame:
     """Each pair once for each member that it shares, the smaller item first."""
-    return (
-        on_all_cores(edges)
-        .join(_as_other(edges, "member"), "member")
-        .where(_is_smaller_first())
-        .select(*_PAIR, F.lit(1).alias("shared"))
-    )
+    others = F.inline(F.arrays_zip("other", "other_size"))
+    return lists.select("item", "size", others, F.lit(1).alias("shared"))
 
 
 def _masks(busy: DataFrame) -> DataFrame:

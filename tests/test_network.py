@@ -99,6 +99,24 @@ def test_nearest_by_overlap_is_exact_whoever_counts_as_busy(spark, either_size,
     assert_same_rows(tuples(nearest.select(*columns)), expected)
 
 
+@pytest.mark.parametrize("popular_above", [2, 10_000])
+def test_pairs_are_shuffled_as_one_list_per_membership(spark, monkeypatch, popular_above):
+    """Two members have all 30 items and a third has five, which makes 880 meetings."""
+    held = [(f"p{item}", who) for who, size in enumerate([30, 30, 5]) for item in range(size)]
+    shuffled, unroll = [], overlap._meetings
+    monkeypatch.setattr(overlap, "_POPULAR_ABOVE", popular_above)
+    monkeypatch.setattr(
+        overlap, "_meetings", lambda lists: shuffled.append(lists.count()) or unroll(lists)
+    )
+
+    nearest = overlap.nearest_by_overlap(spark.createDataFrame(held, "item string, member int"), 1)
+
+    found = nearest.groupBy("other", "size", "shared", "similarity").count()
+    expected = [("p0", 3, 4), ("p1", 3, 1), ("p10", 2, 24), ("p11", 2, 1)]
+    assert sorted(tuples(found)) == [(other, n, n, 1.0, rows) for other, n, rows in expected]
+    assert sum(shuffled) < len(held)
+
+
 def test_members_of_every_item_do_not_pair_up_the_catalogue(spark):
     """All pairs would be 2.5 billion rows for each of the two members."""
     memberships = spark.range(100_000).selectExpr("id DIV 2 AS item", "id % 2 AS member")
