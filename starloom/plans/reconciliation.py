@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.keyed import absent_from
+from starloom.functions.keys import packed_key, unpacked_key
 from starloom.plans.fact import review_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import FACT
 
+_VALUES = [name for name in FACT.names if name != "review_sk"]
+
 
 def fact_differences(fact: DataFrame, built: DataFrame) -> DataFrame:
     """One row per `review_sk` that is `missing` from the fact, `surplus` or `stale` in it.
@@ -15,17 +17,20 @@ def fact_differences(fact: DataFrame, built: DataFrame) -> DataFrame:
     `changed_columns` names what differs in a stale row, and `built` is the row as it should be.
     """
     held, wanted = F.col("held"), F.col("built")
-    both = fact.select("review_sk", F.struct(*FACT.names).alias("held")).join(
-        built.select("review_sk", F.struct(*FACT.names).alias("built")), "review_sk", "full"
+    key, values = packed_key(F.col("review_sk")).alias("key"), F.struct(*_VALUES)
+    both = fact.select(key, values.alias("held")).join(
+        built.select(key, values.alias("built")), "key", "full"
     )
+    review_sk = unpacked_key(F.col("key")).alias("review_sk")
+    whole = F.struct(review_sk, *[wanted[name].alias(name) for name in _VALUES])
     problem = F.when(held.isNull(), "missing").when(wanted.isNull(), "surplus").otherwise("stale")
-    changed = [F.when(~held[name].eqNullSafe(wanted[name]), name) for name in FACT.names]
+    changed = [F.when(~held[name].eqNullSafe(wanted[name]), name) for name in _VALUES]
     return both.where(~held.eqNullSafe(wanted)).select(
-        "review_sk",
+        review_sk,
         *[F.coalesce(wanted, held)[name].alias(name) for name in ("reviewer_id", "product_id")],
         problem.alias("problem"),
         F.when(problem == "stale", F.concat_ws(",", *changed)).alias("changed_columns"),
-        "built",
+        F.when(wanted.isNotNull(), whole).alias("built"),
     )
 
 
@@ -37,9 +42,9 @@ def reconcile_fact(warehouse: Warehouse) -> DataFrame:
     """
     fact, built = warehouse.fact.read(), review_fact(warehouse.landed_reviews.read())
     differences = warehouse.store("fact_differences", fact_differences(fact, built))
-    mended = differences.where(F.col("problem") != "surplus").select("built.*")
     if differences.where(F.col("problem") == "surplus").isEmpty():
-        warehouse.fact.upsert(mended)
+        warehouse.fact.upsert(differences.select("built.*"))
     else:
-        warehouse.fact.replace(absent_from(fact, differences, ["review_sk"]).unionByName(mended))
+        # The agreeing rows and the mended ones are together just the build, so no join is needed.
+        warehouse.fact.replace(built)
     return differences.drop("built")

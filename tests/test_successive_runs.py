@@ -23,7 +23,7 @@ from starloom.sentiment.keywords import with_keyword_sentiment
 from starloom.sources import feeds, seller_files
 from starloom.sources.tables import Table
 from starloom.streaming.loads import IntradayLoad, ProductIngestion, ReviewIngestion
-from tests.support import assert_same_rows, read_rows, tuples, write_csv
+from tests.support import assert_same_rows, plan, read_rows, tuples, write_csv
 
 SUNDAY, MONDAY, TUESDAY = (datetime(2025, *day, 4) for day in [(6, 29), (6, 30), (7, 1)])
 REVIEWS = "reviewerid,asin,overall,unixreviewtime,summary,reviewtime"
@@ -138,6 +138,22 @@ def test_reconciliation_finds_and_mends_each_difference(spark, warehouse, tmp_pa
     assert reconcile_fact(warehouse).isEmpty()
 
 
+def test_surplus_rows_are_removed_without_shuffling_the_fact_again(
+    spark, warehouse, as_if_large, tmp_path, monkeypatch
+):
+    landing.land_reviews(warehouse.landed_reviews, review_feed(spark, tmp_path / "a", "R1,P1,5,0"))
+    apply_corrections(warehouse.fact, review_feed(spark, tmp_path / "b", "R1,P1,5,0", "R2,P1,5,0"))
+    plans, replace = [], warehouse.fact.replace
+    monkeypatch.setattr(
+        warehouse.fact, "replace", lambda rows: plans.append(plan(rows)) or replace(rows)
+    )
+
+    assert tuples(reconcile_fact(warehouse).select("reviewer_id", "problem")) == [("R2", "surplus")]
+
+    assert_fact_equals_landing(warehouse)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_the_star_follows_only_what_landing_has_published(spark, warehouse, tmp_path, monkeypatch):
     reviews = write_csv(tmp_path / "reviews" / "a.csv", REVIEWS, "R1,P1,5,0")
     products = write_csv(tmp_path / "products" / "a.csv", PRODUCTS, "P1,Acme,1")
