@@ -3,12 +3,15 @@
 from copy import copy
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
 from starloom.operators.keyed import stack
+from starloom.operators.repeats import repeated_keys
 from starloom.plans.daily_run import DailyRun, StepFailed
 from starloom.plans.warehouse import HISTORIES, Warehouse
 from starloom.scratch import scratch_folder
@@ -44,21 +47,38 @@ def table_census(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Rows and distinct keys of every core table, and the versions opened and closed by a run."""
 
     def census(name: str, table: Table) -> DataFrame:
-        opened, closed = (
-            F.col(bound) == instant(run_time) if name in HISTORIES else F.lit(False)
-            for bound in ("valid_from", "valid_to")
-        )
-        return table.read().agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(*table.key).alias("key_count"),
-            F.count_if(opened).alias("opened_rows"),
-            F.count_if(closed).alias("closed_rows"),
-        )
+        if name in HISTORIES:
+            counts = _history_counts(table.read(), table.key, run_time)
+        else:
+            counts = _keyed_counts(table.read(), table.key)
+        return counts.select(F.lit(name).alias("table_name"), "*")
 
     return stack([census(name, table) for name, table in warehouse.core_tables().items()])
 
 
+def _history_counts(history: DataFrame, key: list[str], run_time: datetime) -> DataFrame:
+    return history.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*key).alias("key_count"),
+        F.count_if(F.col("valid_from") == instant(run_time)).alias("opened_rows"),
+        F.count_if(F.col("valid_to") == instant(run_time)).alias("closed_rows"),
+    )
+
+
+def _keyed_counts(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keys should not repeat here, so it is cheapest to count all and subtract the repeats."""
+    has_key = reduce(and_, map(F.isnotnull, key))
+    counted = rows.select(F.lit(1).alias("row"), has_key.cast("long").alias("keys"))
+    repeats = repeated_keys(rows, key).select((1 - F.col("count")).alias("keys"))
+    zero = F.lit(0).cast("long")
+    return stack([counted, repeats], fill_missing=True).agg(
+        F.count("row").alias("row_count"),
+        F.coalesce(F.sum("keys"), zero).alias("key_count"),
+        zero.alias("opened_rows"),
+        zero.alias("closed_rows"),
+    )
+
+
 def _start_and_stop(run: DailyRun, step: str) -> None:
     """Start a run that is rigged to stop at `step`. A failure anywhere else is a real one."""
     try:
