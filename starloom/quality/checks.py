@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import is_product_id
 from starloom.operators.joins import lookup_join
 from starloom.operators.keyed import stack
+from starloom.operators.repeats import repeated_keys
 
 Tables = Mapping[str, DataFrame]
 
@@ -71,8 +72,7 @@ class UniqueCheck(Check):
 
     def violations(self, tables: Tables) -> DataFrame:
         """Each repeated value with its `count`."""
-        counts = tables[self.table].select(self.column).dropna().groupBy(self.column).count()
-        return counts.where(F.col("count") > 1)
+        return repeated_keys(tables[self.table].select(self.column).dropna(), [self.column])
 
     def offending_values(self, tables: Tables) -> DataFrame:
         """The violations, which are counted already."""

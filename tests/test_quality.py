@@ -87,3 +87,11 @@ def test_a_wrongly_typed_file_fails_the_type_check(spark, warehouse, awkward_dir
 
     failures = dict(tuples(report.select("check_name", "failures")))
     assert failures == {"column_type": 1, "at_least": len(types) * history.count()}
+
+
+def test_a_large_column_is_proved_unique_without_shuffling_its_values(spark, as_if_large):
+    check, sound = checks.unique("rows", "key"), spark.range(500).selectExpr("md5(string(id)) key")
+    assert "hashpartitioning(key" not in plan(check.violations({"rows": sound}))
+
+    twice = spark.range(2).selectExpr("'repeated' AS key")
+    assert tuples(check.violations({"rows": sound.union(twice)})) == [("repeated", 2)]
